@@ -49,7 +49,7 @@ def card_master_upsert(snapshots: DataFrame, path: str, buckets: int = DEFAULT_B
     for day in snapshot_days(snapshots):
         sightings = snapshot_select(snapshots, day).dropna(subset="id").withColumn("seen", F.lit(day))
         master.merge(sightings, day.toordinal(), _update_master)
-    last_merged = date.fromordinal(max(master.version, 1))
+    last_merged = date.fromordinal(master.version) if master.version > 0 else None
     return master.read().withColumn("active", F.col("last_seen") == last_merged)
 
 
