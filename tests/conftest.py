@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from cardshelf.operators import joins
 from cardshelf.session import build_session
+from cardshelf.sources.jdbc import ServingTable, scratch_table
 from cardshelf.sources.tables import TABLE_SCHEMAS
 from cardshelf.workspace import CHECKPOINT_SETTING, small_frame
 from tests.awkward_tables import awkward_rows, write_tables
@@ -68,7 +69,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
         spark.conf.set(key, value)
 
     yield change
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:
@@ -81,3 +82,10 @@ def as_if_large(configure: Callable[[str, str], None], monkeypatch: pytest.Monke
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr(joins, "MIN_SLICE_ROWS", 1)
+
+
+@pytest.fixture
+def serving(spark: SparkSession) -> Iterator[ServingTable]:
+    """A serving table that does not exist yet, in a database embedded in the test process."""
+    with scratch_table(spark) as scratch:
+        yield scratch
