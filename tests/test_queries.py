@@ -41,11 +41,13 @@ STATEMENTS = {
 }
 
 
+def statement_of(name):
+    statements = importlib.import_module(f"{QUERIES[name].__module__}_sql")
+    return STATEMENTS.get(name) or getattr(statements, name.removeprefix("stream_").upper())
+
+
 def check(spark, name, data_dir):
-    query = QUERIES[name]
-    statements = importlib.import_module(f"{query.__module__}_sql")
-    sql = STATEMENTS.get(name) or getattr(statements, name.removeprefix("stream_").upper())
-    assert_matches_sql(query(spark, str(data_dir)), sql, data_dir)
+    assert_matches_sql(QUERIES[name](spark, str(data_dir)), statement_of(name), data_dir)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
