@@ -23,9 +23,9 @@ def comparable_text(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*((F.col(name) + 0.0).alias(name) if name == "cmc" else name for name in columns)))
 
 
-def fingerprint() -> Column:
-    """A SHA-256 digest of a whole card row, so that comparing versions shuffles 32 bytes and no long texts."""
-    return F.unhex(F.sha2(comparable_text(CARD_COLUMNS), 256))
+def fingerprint(columns: Sequence[str] = CARD_COLUMNS) -> Column:
+    """A SHA-256 digest of a card's columns, so that comparing versions shuffles 32 bytes and no long texts."""
+    return F.unhex(F.sha2(comparable_text(columns), 256))
 
 
 def traits() -> Column:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_KEY = "_end_of_text"
-_TYPE_BY_FIRST_CHARACTER = {'"': "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean", "n": "null"}
+# How Spark's name for the type of a variant starts, for every JSON type but numbers.
+_JSON_TYPES = {"ST": "string", "AR": "array", "OB": "object", "BO": "boolean", "VO": "null"}
 
 
 def is_json_object(text: Column) -> Column:
@@ -38,6 +39,6 @@ def is_record_line(line: Column | str) -> Column:
 
 def json_type(value: Column | str) -> Column:
     """The JSON type of a variant: string, number, boolean, array, object or null."""
-    types = F.create_map(*(F.lit(part) for entry in _TYPE_BY_FIRST_CHARACTER.items() for part in entry))
-    first_character = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
-    return F.coalesce(F.try_element_at(types, first_character), F.lit("number"))
+    types = F.create_map(*(F.lit(part) for entry in _JSON_TYPES.items() for part in entry))
+    spark_type = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    return F.coalesce(F.try_element_at(types, F.substring(spark_type, 1, 2)), F.lit("number"))

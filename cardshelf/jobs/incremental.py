@@ -1,6 +1,5 @@
 """Tables that grow with each snapshot. Every job works only on the days that it has not seen yet."""
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,10 +8,9 @@ from pyspark.sql import functions as F
 from cardshelf.operators.catalog import daily_catalogs
 from cardshelf.operators.sketches import DAILY_SKETCH_SCHEMA, daily_sketches
 from cardshelf.operators.snapshots import distinct_days, snapshot_days, snapshot_select
-from cardshelf.operators.widths import is_too_wide
-from cardshelf.schemas import REDUCED_FIELDS, SERVED_COLUMNS, SERVED_LANGUAGE, SERVING_WIDTHS, ddl
+from cardshelf.schemas import REDUCED_FIELDS, SERVED_LANGUAGE, ddl
 from cardshelf.sources.daily_table import DailyTable
-from cardshelf.sources.merge_table import DEFAULT_BUCKETS, MergeTable, hash_bucket
+from cardshelf.sources.merge_table import MergeTable
 
 _MASTER_VALUES = ("name", "multiverseid", "rarity", "imageurl")
 _MASTER_SCHEMA = (
@@ -40,12 +38,12 @@ def sketch_new_days(translations: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def card_master_upsert(snapshots: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def card_master_upsert(snapshots: DataFrame, path: str) -> DataFrame:
     """Merge the raw card table, day by day, into a master table of every card ever seen, and return it.
 
     A card that disappears keeps its last values and is no longer ``active``.
     """
-    master = MergeTable(snapshots.sparkSession, path, _MASTER_SCHEMA, hash_bucket(["id"], buckets))
+    master = MergeTable(snapshots.sparkSession, path, _MASTER_SCHEMA)
     for day in snapshot_days(snapshots):
         sightings = snapshot_select(snapshots, day).dropna(subset="id").withColumn("seen", F.lit(day))
         master.merge(sightings, day.toordinal(), _update_master)
@@ -65,54 +63,3 @@ def _update_master(stored: DataFrame, sightings: DataFrame) -> DataFrame:
         F.coalesce("seen", "last_seen").alias("last_seen"),
         (F.coalesce("updates", F.lit(0)) + changed.cast("int")).alias("updates"),
     )
-
-
-class ServingMerge:
-    """Keeps a stored copy of the served catalog current by applying only each day's differences.
-
-    Below ``root``, ``target`` is that copy and ``changes`` logs every ``insert`` and ``delete``.
-    A row that is too wide is logged there, uncut, as a ``reject`` and does not hold up the rest.
-    """
-
-    def __init__(self, served: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
-        """``served`` is what the target starts from. It is ignored if the target exists."""
-        spark, row = served.sparkSession, ddl(REDUCED_FIELDS)
-        self._root = root
-        self.target = MergeTable(spark, f"{root}/target", row, hash_bucket(SERVED_COLUMNS, buckets))
-        self.changes = DailyTable(spark, f"{root}/changes", f"snapshot_date date, {row}, action string")
-        self.target.merge(served.fillna(""), 0, lambda _stored, rows: rows.distinct())
-
-    def merge(
-        self,
-        cards: DataFrame,
-        translations: DataFrame,
-        language: str = SERVED_LANGUAGE,
-        widths: Mapping[str, int] = SERVING_WIDTHS,
-    ) -> None:
-        """Merge the snapshots after the last merged one. A day's changes are logged before they are applied."""
-        catalogs = catalog_backfill(cards, translations, f"{self._root}/catalogs", language)
-        for day in distinct_days(cards, "snapshot_date"):
-            if day.toordinal() <= self.target.version:
-                continue
-            is_today = F.col("snapshot_date") == day
-            differences = _differences(self.target.read(), catalogs.where(is_today), widths)
-            self.changes.put(day, differences)
-            applicable = self.changes.read().where(is_today & (F.col("action") != "reject"))
-            self.target.merge(applicable, day.toordinal(), _apply_changes)
-
-
-def _differences(target: DataFrame, source: DataFrame, widths: Mapping[str, int]) -> DataFrame:
-    """The rows on one side only, each with its ``action``. Both sides hold distinct rows."""
-    sides = target.withColumn("side", F.lit(-1)).unionByName(source.select(*SERVED_COLUMNS, F.lit(1).alias("side")))
-    action = F.when(F.col("side") < 0, "delete").when(is_too_wide(widths), "reject").otherwise("insert")
-    return (
-        sides.groupBy(*SERVED_COLUMNS)
-        .agg(F.sum("side").alias("side"))
-        .where(F.col("side") != 0)
-        .select(*SERVED_COLUMNS, action.alias("action"))
-    )
-
-
-def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    deletes, inserts = (changes.where(F.col("action") == action) for action in ("delete", "insert"))
-    return stored.join(deletes, list(SERVED_COLUMNS), "left_anti").unionByName(inserts.select(*SERVED_COLUMNS))

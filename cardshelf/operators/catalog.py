@@ -10,6 +10,9 @@ from cardshelf.operators.joins import balanced_join
 from cardshelf.schemas import SERVED_COLUMNS, SERVED_LANGUAGE
 from cardshelf.workspace import materialize
 
+# The selective column comes first, because Spark sorts fastest when the first key decides.
+CARD_OF_DAY = ["id", "snapshot_date"]
+
 # In a pair, the translation's columns that a card has too are told apart by this renaming.
 _PAIRED_NAMES = {"cardid": "id"} | {
     name: f"local_{name}" for name in ("name", "text", "type", "flavor", "imageurl", "multiverseid")
@@ -79,14 +82,19 @@ def localized_catalog(
     return project_reduced(join_translations(cards, wanted))
 
 
-def daily_catalogs(cards: DataFrame, translations: DataFrame, language: str = SERVED_LANGUAGE) -> DataFrame:
-    """The served catalog of every ``snapshot_date``: distinct rows, null as empty, with their ``copies``."""
+def daily_pairs(cards: DataFrame, translations: DataFrame, language: str = SERVED_LANGUAGE) -> DataFrame:
+    """The reduced rows of every ``snapshot_date``, null as empty. A row stands for its number of ``copies``."""
     pairs = count_pairs(
         cards.select("snapshot_date", "id", "name", "multiverseid"),
         images_in(translations, language).select("snapshot_date", "cardid", "imageurl"),
     )
-    reduced = project_reduced(pairs, keep=("snapshot_date", "copies")).fillna("")
-    return reduced.groupBy("snapshot_date", *SERVED_COLUMNS).agg(F.sum("copies").alias("copies"))
+    return project_reduced(pairs, keep=("snapshot_date", "copies")).fillna("")
+
+
+def daily_catalogs(cards: DataFrame, translations: DataFrame, language: str = SERVED_LANGUAGE) -> DataFrame:
+    """The served catalog of every ``snapshot_date``: distinct rows, null as empty, with their ``copies``."""
+    pairs = daily_pairs(cards, translations, language)
+    return pairs.groupBy("snapshot_date", *SERVED_COLUMNS).agg(F.sum("copies").alias("copies"))
 
 
 def count_copies(df: DataFrame) -> DataFrame:
@@ -119,4 +127,4 @@ def distinct_rows(df: DataFrame, collation: str | None = None) -> DataFrame:
 
 def _pair_keys(cards: DataFrame, translations: DataFrame) -> list[str]:
     both_dated = "snapshot_date" in cards.columns and "snapshot_date" in translations.columns
-    return ["snapshot_date", "id"] if both_dated else ["id"]
+    return CARD_OF_DAY if both_dated else ["id"]

@@ -8,40 +8,19 @@ from pyspark.sql import functions as F
 
 from cardshelf.functions.cards import comparable_text, fingerprint
 from cardshelf.functions.text import sorted_list
-from cardshelf.operators.catalog import filter_nonempty
+from cardshelf.operators.catalog import CARD_OF_DAY, filter_nonempty
 from cardshelf.operators.joins import balanced_join
 from cardshelf.operators.snapshots import distinct_days, snapshot_calendar
 from cardshelf.schemas import CARD_COLUMNS
 from cardshelf.workspace import materialize
 
-_CARD_OF_DAY = ["snapshot_date", "id"]
-
 
 def card_changes(cards: DataFrame) -> DataFrame:
-    """The cards ``added``, ``removed`` or ``changed`` since the previous snapshot, with the changed columns.
-
-    Whole rows are compared by digest first. Only the few cards whose versions differ are then
-    taken apart column by column.
-    """
-    days = distinct_days(cards, "snapshot_date")
-    cards = cards.dropna(subset="id")
-    versions = _on_both_sides(cards.select(*_CARD_OF_DAY, fingerprint().alias("version")), days)
-    differing = materialize(
-        _sides_seen(versions, [*_CARD_OF_DAY, "version"])
-        .groupBy(_CARD_OF_DAY)
-        .agg(
-            F.bool_or("before").alias("before"),
-            F.bool_or("after").alias("after"),
-            F.bool_and(F.col("before") & F.col("after")).alias("unchanged"),
-        )
-        .where(~F.col("unchanged"))
-    )
-    stayed = F.col("before") & F.col("after")
-    change_type = F.when(F.col("after"), "added").otherwise("removed")
-    came_or_went = differing.where(~stayed).select(*_CARD_OF_DAY, change_type.alias("change_type"))
-    suspects = differing.where(stayed).select(_CARD_OF_DAY)
-    changed = _changed_columns(balanced_join(_on_both_sides(cards, days), suspects, _CARD_OF_DAY))
-    return came_or_went.unionByName(changed.withColumn("change_type", F.lit("changed")), allowMissingColumns=True)
+    """The cards ``added``, ``removed`` or ``changed`` since the previous snapshot, with the changed columns."""
+    differing, changed_rows = _compare_days(cards, fingerprint())
+    came_or_went = differing.where(F.col("change_type") != "changed").select("snapshot_date", "id", "change_type")
+    changed = _changed_columns(changed_rows).withColumn("change_type", F.lit("changed"))
+    return came_or_went.unionByName(changed, allowMissingColumns=True)
 
 
 def legality_changes(cards: DataFrame) -> DataFrame:
@@ -49,23 +28,18 @@ def legality_changes(cards: DataFrame) -> DataFrame:
 
     Where entries conflict, the smallest legality counts. Cards missing on either day are left out.
     """
-    days = distinct_days(cards, "snapshot_date")
-    rows = _on_both_sides(cards.dropna(subset="id").select(*_CARD_OF_DAY, "legalities"), days)
+    _, changed_rows = _compare_days(cards.select(*CARD_OF_DAY, "legalities"), fingerprint(["legalities"]))
     is_after, legality = F.col("is_after"), F.col("legality")
-    differing = (
-        rows.select(*_CARD_OF_DAY, "is_after", F.inline("legalities"))
+    return (
+        changed_rows.select(*CARD_OF_DAY, "is_after", F.inline("legalities"))
         .dropna(subset=["format", "legality"])
-        .groupBy(*_CARD_OF_DAY, "format")
+        .groupBy("snapshot_date", "id", "format")
         .agg(
             F.min(F.when(~is_after, legality)).alias("old_legality"),
             F.min(F.when(is_after, legality)).alias("new_legality"),
         )
         .where(~F.col("old_legality").eqNullSafe(F.col("new_legality")))
     )
-    came_or_went = _sides_seen(rows, _CARD_OF_DAY).where(F.col("before") != F.col("after"))
-    return balanced_join(
-        materialize(differing), materialize(came_or_went.select(_CARD_OF_DAY)), _CARD_OF_DAY, "left_anti"
-    )
 
 
 def image_history(translations: DataFrame) -> DataFrame:
@@ -121,6 +95,27 @@ def translation_lag(cards: DataFrame, translations: DataFrame) -> DataFrame:
     )
 
 
+def _compare_days(cards: DataFrame, version: Column) -> tuple[DataFrame, DataFrame]:
+    """The cards whose set of versions differs from the day before, and both days' rows of those that stayed.
+
+    Only digests are shuffled to find them, so just the few changed cards are taken apart afterwards.
+    """
+    days = distinct_days(cards, "snapshot_date")
+    cards = cards.dropna(subset="id")
+    before, after = F.bool_or("before"), F.bool_or("after")
+    unchanged = F.bool_and(F.col("before") & F.col("after"))
+    change_type = F.when(~before, "added").when(~after, "removed").when(~unchanged, "changed")
+    versions = _on_both_sides(cards.select(*CARD_OF_DAY, version.alias("version")), days)
+    differing = materialize(
+        _sides_seen(versions, [*CARD_OF_DAY, "version"])
+        .groupBy(CARD_OF_DAY)
+        .agg(change_type.alias("change_type"))
+        .dropna(subset="change_type")
+    )
+    changed = differing.where(F.col("change_type") == "changed").select(CARD_OF_DAY)
+    return differing, balanced_join(_on_both_sides(cards, days), changed, CARD_OF_DAY)
+
+
 def _on_both_sides(rows: DataFrame, days: Sequence[date]) -> DataFrame:
     """File each row under two comparisons: as the later side of its own day and the earlier side of the next."""
     own_day = F.when(F.col("position") > 0, F.col("snapshot_date"))
@@ -144,11 +139,11 @@ def _changed_columns(rows: DataFrame) -> DataFrame:
     """The columns in which some value occurs on one side of a comparison only."""
     columns = [name for name in CARD_COLUMNS if name != "id"]
     texts = rows.withColumns({name: comparable_text([name]) for name in columns})
-    cells = texts.unpivot([*_CARD_OF_DAY, "is_after"], columns, "column_name", "value")
+    cells = texts.unpivot([*CARD_OF_DAY, "is_after"], columns, "column_name", "value")
     return (
-        _sides_seen(cells, [*_CARD_OF_DAY, "column_name", "value"])
+        _sides_seen(cells, [*CARD_OF_DAY, "column_name", "value"])
         .where(F.col("before") != F.col("after"))
-        .groupBy(_CARD_OF_DAY)
+        .groupBy(CARD_OF_DAY)
         .agg(sorted_list(F.collect_set("column_name"), ",").alias("changed_columns"))
     )
 

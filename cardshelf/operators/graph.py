@@ -7,11 +7,13 @@ components are left to the skew-aware join.
 from collections.abc import Iterator
 from itertools import repeat
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardshelf.operators.joins import balanced_join
-from cardshelf.workspace import store
+from cardshelf.workspace import materialize, store
 
 # A walk around a ring never ends, and no chain is longer than this many doublings.
 _MAX_DOUBLINGS = 40
@@ -21,18 +23,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For every linked ``node``, a ``component``: one arbitrary member that all connected nodes share.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). Every node merges into the
-    member of its neighbourhood with the lowest hash. That removes a constant share of the nodes
-    whatever the graph's shape, so a chain of N nodes takes about log N passes, each smaller than the last.
+    node with the lowest hash that one batch of links connects it to, which is at worst the lowest
+    of its neighbours. That removes a constant share of the nodes whatever the graph's shape, so a
+    chain of N nodes takes at most about log N passes, each smaller than the last.
     """
     merges = []
     while not links.isEmpty():
-        leaders = store(_pick_leaders(links, seed=len(merges)))
+        leaders = materialize(_pick_leaders(links, seed=len(merges)))
         links = store(_contract(links, leaders))
         merges.append(leaders)
     components = (merges.pop() if merges else links).toDF("node", "component")
     for leaders in reversed(merges):
         resolved = balanced_join(leaders, components.withColumnRenamed("node", "leader"), ["leader"], "left")
-        components = store(resolved.select("node", F.coalesce("component", "leader").alias("component")))
+        components = materialize(resolved.select("node", F.coalesce("component", "leader").alias("component")))
     return components
 
 
@@ -44,13 +47,13 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """
     at_sources = sources.select("node", F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("source"))
     # A source cannot improve: links into one are useless, and so is a source without any link left.
-    links = store(balanced_join(links, sources.select(F.col("node").alias("neighbour")), ["neighbour"], "left_anti"))
-    best = store(at_sources.join(links.select("node").distinct(), "node", "left_semi"))
+    links = materialize(balanced_join(links, sources.toDF("neighbour"), ["neighbour"], "left_anti"))
+    best = materialize(at_sources.join(links.select("node").distinct(), "node", "left_semi"))
     for routes in _lengthening_routes(links):
         offers = balanced_join(routes, best, ["node"]).select(
             F.col("neighbour").alias("node"), (F.col("hops") + F.col("length")).alias("hops"), "source"
         )
-        outcome = store(_accept_offers(best, offers))
+        outcome = materialize(_accept_offers(best, offers))
         best = outcome.drop("is_new")
         if outcome.where("is_new").isEmpty():
             break
@@ -58,11 +61,31 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _pick_leaders(links: DataFrame, seed: int) -> DataFrame:
-    def ticket(column: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), column).alias("hash"), F.col(column).alias("leader"))
+    tickets = {f"{end}_ticket": F.xxhash64(F.lit(seed), end) for end in ("node", "neighbour")}
+    return (
+        links.where(F.col("node") < F.col("neighbour"))
+        .withColumns(tickets)
+        .mapInArrow(lambda batches: map(_lowest_in_reach, batches), links.toDF("node", "leader").schema)
+        .groupBy("node")
+        .agg(F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader"))
+    )
+
 
-    lowest = F.least(F.min(ticket("neighbour")), ticket("node"))
-    return links.groupBy("node").agg(lowest["leader"].alias("leader"))
+def _lowest_in_reach(links: pa.RecordBatch) -> pa.RecordBatch:
+    """For each node in a batch, the node with the lowest ticket that the batch's own links lead to."""
+    encoded = pa.concat_arrays([links["node"], links["neighbour"]]).dictionary_encode()
+    tickets = np.empty(len(encoded.dictionary), np.int64)
+    tickets[encoded.indices] = np.concatenate([links["node_ticket"], links["neighbour_ticket"]])
+    # From here on a node is its rank by ticket.
+    by_ticket = np.argsort(tickets)
+    ends = np.argsort(by_ticket)[encoded.indices].reshape(2, -1)
+    leaders = np.arange(len(tickets))
+    while np.any(leaders[ends[0]] != leaders[ends[1]]):
+        np.minimum.at(leaders, leaders[ends].max(axis=0), leaders[ends].min(axis=0))
+        while np.any(leaders != leaders[leaders]):
+            leaders = leaders[leaders]
+    nodes = encoded.dictionary.take(by_ticket)
+    return pa.record_batch({"node": nodes, "leader": nodes.take(leaders)})
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -89,7 +112,7 @@ def _lengthening_routes(links: DataFrame) -> Iterator[DataFrame]:
     """
     steps = links.withColumn("length", F.lit(1).cast("bigint"))
     yield steps
-    walks = store(_first_steps(steps))
+    walks = materialize(_first_steps(steps))
     routes = steps
     for _ in range(_MAX_DOUBLINGS):
         if walks.dropna(subset="onward").isEmpty():

@@ -40,15 +40,13 @@ def page_refetch_ranges(responses: DataFrame) -> DataFrame:
     """
     roles = F.when(is_good_page(), F.array(F.lit(_CLOSES), F.lit(_OPENS))).otherwise(F.array(F.lit(_FAILED)))
     marks = page_audit(responses.where(F.col("page") >= 1)).select("run_date", "page", F.explode(roles).alias("role"))
-    runs = find_runs(
-        marks, marks.columns, lambda before, mark: (before["run_date"] == mark["run_date"]) & (mark["role"] != _OPENS)
-    )
+    runs = find_runs(marks, ["page", "role"], lambda _before, mark: mark["role"] != _OPENS, groups=["run_date"])
     opened, closed = F.col("first.role") == _OPENS, F.col("last.role") == _CLOSES
     done_before = F.when(opened, F.col("first.page")).otherwise(0)
     last_page = F.col("last.page") - closed.cast("int")
     failed_pages = F.col("length") - opened.cast("int") - closed.cast("int")
     return runs.where(done_before < last_page).select(
-        "first.run_date",
+        "run_date",
         (done_before + 1).alias("first_page"),
         last_page.alias("last_page"),
         failed_pages.alias("failed_pages"),

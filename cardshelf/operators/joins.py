@@ -18,6 +18,8 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 # A key is never cut into slices smaller than this, nor into more than MAX_SLICES.
 MIN_SLICE_ROWS = 10_000
 MAX_SLICES = 2048
+# The most of one side that a task holds in a hash table. Beyond that the join sorts, which can spill.
+HASH_TABLE_BYTES = 32 * 2**20
 
 _SKETCH_ENTRIES = 8 * MAX_SLICES
 _FIELD_BYTES = 8
@@ -36,7 +38,7 @@ class JoinProfile:
 def profile(df: DataFrame, keys: Sequence[str]) -> JoinProfile:
     """Measure ``df`` in one pass. A key is hot if it would fill over half of an average shuffle partition."""
     spark = df.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    partitions = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     most_slices = min(2 * partitions, MAX_SLICES)
     heaviest = F.call_function("approx_top_k", F.col("key"), F.lit(most_slices), F.lit(_SKETCH_ENTRIES))
     rows, size_bytes, heavy_keys = (
@@ -51,6 +53,11 @@ def profile(df: DataFrame, keys: Sequence[str]) -> JoinProfile:
     return JoinProfile(size_bytes or 0, slices)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions into which the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
@@ -97,7 +104,9 @@ def balanced_join(
     if right_profile.slices and how == "inner":
         right, left = _slice(right, left, keys, right_profile.slices, _RIGHT_SLICE)
         slice_columns.append(_RIGHT_SLICE)
-    return left.join(right.hint("merge"), keys + slice_columns, how).drop(*slice_columns)
+    bytes_per_task = right_profile.size_bytes / shuffle_partitions(left.sparkSession)
+    strategy = "shuffle_hash" if bytes_per_task <= HASH_TABLE_BYTES and not right_profile.slices else "merge"
+    return left.join(right.hint(strategy), keys + slice_columns, how).drop(*slice_columns)
 
 
 def _slice(

@@ -1,7 +1,7 @@
 """Work that depends on row order, without a window over the whole table or over one unbounded group.
 
-Rows are cut into ranges of about equal size, wherever the group boundaries fall. Each range is
-processed on its own, and only what touches the two ends of a range is reconciled afterwards.
+Rows are cut into ranges of bounded size, even in the middle of a group. Each range is processed on
+its own, and only what touches the two ends of a range is reconciled afterwards.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from cardshelf.operators.joins import profile, shuffle_partitions
 from cardshelf.workspace import materialize
 
 # Takes a row and the row after it, each as a struct.
@@ -20,8 +21,10 @@ ON_EDGE = "_on_edge"
 
 
 def in_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add the number of each row's sorted range. The bounds are sampled, so use the result only once."""
-    return df.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
+    """Cut the sorted rows into ranges of about equal size. The bounds are sampled, so use the result only once."""
+    numbered = df.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
+    # Hashing so few numbers would put several ranges in one task and none in the next.
+    return numbered.repartitionById(shuffle_partitions(df.sparkSession), RANGE)
 
 
 def is_on_edge(window: WindowSpec) -> Column:
@@ -31,7 +34,7 @@ def is_on_edge(window: WindowSpec) -> Column:
 
 def edges_together() -> Column:
     """A window key that gathers the edge rows of all ranges, two each, and leaves the rest in their range."""
-    return F.when(F.col(ON_EDGE), -1).otherwise(F.col(RANGE))
+    return F.when(~F.col(ON_EDGE), F.col(RANGE))
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -49,54 +52,61 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> Data
 
 
 def find_runs(
-    df: DataFrame, order: Sequence[str], continues: StepTest, count_steps: Mapping[str, StepTest] | None = None
+    df: DataFrame,
+    order: Sequence[str],
+    continues: StepTest,
+    count_steps: Mapping[str, StepTest] | None = None,
+    groups: Sequence[str] = (),
+    natural_range: Column | None = None,
 ) -> DataFrame:
-    """Collapse sorted rows into maximal runs in which every row ``continues`` the one before it.
+    """Collapse the distinct rows of each group into maximal runs in which every row ``continues`` the one before.
 
     Args:
-        order: columns that identify a row and sort it; put the grouping columns first.
+        order: the columns that identify a row within its group and sort it.
         count_steps: for each entry, the number of steps inside the run that pass its test.
+        natural_range: a number that never falls along ``order``, such as the minute of a timestamp.
+            Unless one of these ranges is measured as hot, they spare the two shuffles of sampled ones.
 
     Returns:
-        One row per run: its ``first`` and ``last`` row as structs, its ``length`` and the step counts.
+        One row per run: its ``groups``, its ``first`` and ``last`` row as structs, its ``length`` and the step counts.
     """
     count_steps = count_steps or {}
-    row = F.struct(*order, *(name for name in df.columns if name not in order))
-    single_rows = in_ranges(df, order).select(
-        RANGE,
-        row.alias("first"),
-        row.alias("last"),
-        F.lit(1).alias("length"),
-        *(F.lit(0).alias(name) for name in count_steps),
+    row = F.struct(*order, *df.drop(*groups, *order).columns)
+    single_rows = _distinct_in_ranges(df, groups, order, natural_range).withColumns(
+        {"first": row, "last": row, "length": F.lit(1), **dict.fromkeys(count_steps, F.lit(0))}
     )
-    pieces = _join_neighbours(single_rows, continues, count_steps, across_ranges=False)
-    runs = _join_neighbours(pieces, continues, count_steps, across_ranges=True)
-    return runs.select("first", "last", "length", *count_steps)
+
+    def join_neighbours(pieces: DataFrame, scope: str, sort_by: Sequence[str], across_ranges: bool) -> DataFrame:
+        window = Window.partitionBy(*groups, scope).orderBy(*sort_by)
+        previous, first = F.col("_previous"), F.col("first")
+        joins = F.coalesce((F.col("_new_range") == across_ranges) & continues(previous, first), F.lit(False))
+        steps = {name: F.count_if(joins & test(previous, first)) + F.sum(name) for name, test in count_steps.items()}
+        neighbours = {"_previous": F.lag("last").over(window), "_new_range": F.lag(RANGE).over(window) != F.col(RANGE)}
+        return (
+            pieces.withColumns(neighbours | {ON_EDGE: is_on_edge(window)})
+            .withColumn("_run", F.count_if(~joins).over(window.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*groups, F.col(scope).alias("_scope"), "_run")
+            .agg(
+                F.min("first").alias("first"),
+                *(F.max(name).alias(name) for name in ("last", RANGE, ON_EDGE)),
+                F.sum("length").alias("length"),
+                *(total.alias(name) for name, total in steps.items()),
+            )
+        )
+
+    pieces = join_neighbours(single_rows, RANGE, order, across_ranges=False)
+    runs = join_neighbours(pieces.withColumn("_scope", edges_together()), "_scope", ["first"], across_ranges=True)
+    return runs.select(*groups, "first", "last", "length", *count_steps)
 
 
-def _join_neighbours(
-    pieces: DataFrame, continues: StepTest, count_steps: Mapping[str, StepTest], across_ranges: bool
+def _distinct_in_ranges(
+    df: DataFrame, groups: Sequence[str], order: Sequence[str], natural_range: Column | None
 ) -> DataFrame:
-    """Join each piece of a run to the piece before it, either inside ranges or across their borders."""
-    window = Window.partitionBy("_group").orderBy("first")
-    previous, first = F.lag("last").over(window), F.col("first")
-    crosses_border = F.lag(RANGE).over(window) != F.col(RANGE)
-    joins = F.coalesce((crosses_border == across_ranges) & continues(previous, first), F.lit(False))
-    steps = {
-        name: F.col(name) + F.when(joins & test(previous, first), 1).otherwise(0) for name, test in count_steps.items()
-    }
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        pieces.withColumn("_group", edges_together() if across_ranges else F.col(RANGE))
-        .withColumns({"_starts": ~joins, ON_EDGE: is_on_edge(window), **steps})
-        .withColumn("_run", F.count_if("_starts").over(so_far))
-        .groupBy("_group", "_run")
-        .agg(
-            F.min("first").alias("first"),
-            *(F.max(name).alias(name) for name in ("last", RANGE, ON_EDGE)),
-            *(F.sum(name).alias(name) for name in ("length", *count_steps)),
-        )
-    )
+    if natural_range is not None:
+        rows = df.withColumn(RANGE, natural_range)
+        if not profile(rows.select(*groups, RANGE), [*groups, RANGE]).slices:
+            return rows.repartition(*groups, RANGE).distinct()
+    return in_ranges(df.distinct(), [*groups, *order])
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:

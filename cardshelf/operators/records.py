@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cardshelf.functions.json_text import is_json_object
 from cardshelf.functions.text import is_filled
 from cardshelf.operators.joins import broadcast_if_small
+from cardshelf.operators.ordering import top_per_group
 from cardshelf.schemas import CARDS, NESTED_TRANSLATIONS, api_spelling
 from cardshelf.workspace import materialize
 
@@ -22,16 +23,31 @@ GOOD_PAGE_STATES = ("ok", "empty")
 _CARD_OUTLINE = f"struct<{NESTED_TRANSLATIONS}:array<struct<>>>"
 
 
+def latest_responses(responses: DataFrame) -> DataFrame:
+    """The response to the last request for each page of each run, body included."""
+    return top_per_group(responses, ["page", "run_date"], [F.desc("request_id")], 1).drop("place")
+
+
 def only_latest(rows: DataFrame, responses: DataFrame) -> DataFrame:
     """Keep the rows whose ``request_id`` is the last request to its page in its run.
 
-    The winners are found without reading a body. Reduce bodies to what is needed before calling
-    this, and even a log too large for a broadcast shuffles none of them.
+    Unlike :func:`latest_responses`, this finds the winners without moving a body. It suits rows
+    that were boiled down from the bodies and are much smaller.
     """
     latest = responses.groupBy("run_date", "page").agg(F.max("request_id").alias("request_id"))
     return rows.join(broadcast_if_small(materialize(latest.select("request_id"))), "request_id")
 
 
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """Deal pages out to all cores if only a few tasks read them, as from a file with large row groups.
+
+    Taking a body apart costs far more than moving it. Input that keeps the cluster busy is not moved.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    reading_tasks = pages.select(F.spark_partition_id().alias("task")).agg(F.approx_count_distinct("task")).first()[0]
+    return pages if 2 * reading_tasks > cores else pages.repartition(cores, "page")
+
+
 def page_records(record_type: str = RAW_RECORD, key: str = CARDS) -> Column:
     """The records in ``body``, or null unless it is one complete JSON object with an array under ``key``."""
     return F.when(is_json_object(F.col("body")), _parse_records(record_type, key))
@@ -67,9 +83,14 @@ def is_good_page() -> Column:
 
 
 def extract_records(pages: DataFrame, key: str = CARDS) -> DataFrame:
-    """Replace each ``body`` by one raw ``record`` per element. A body without the array fails the job."""
+    """Replace each ``body`` by one raw ``record`` per element. A body without the array fails the job.
+
+    Pages that went through :func:`classify_pages` are not checked a second time.
+    """
+    is_classified = key == CARDS and "page_state" in pages.columns
+    records = F.when(is_good_page(), _parse_records(RAW_RECORD, key)) if is_classified else page_records(key=key)
     failure = F.raise_error(F.concat(F.lit("Page "), F.col("page").cast("string"), F.lit(f" has no {key} array")))
-    return pages.withColumn("record", F.explode(F.coalesce(page_records(key=key), failure))).drop("body")
+    return pages.withColumn("record", F.explode(F.coalesce(records, failure))).drop("body")
 
 
 def drop_nested(records: DataFrame, field: str = NESTED_TRANSLATIONS) -> DataFrame:

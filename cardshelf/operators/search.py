@@ -15,6 +15,8 @@ from cardshelf.operators.catalog import count_pairs
 from cardshelf.operators.joins import balanced_join
 from cardshelf.workspace import materialize
 
+SEARCH_KEY = ["prefix", "mode"]
+
 
 def term_mode(terms: DataFrame) -> DataFrame:
     """Add each ``term``'s ``mode``: ``empty``, ``id`` or ``name``."""
@@ -60,7 +62,7 @@ def search_batch(catalog: DataFrame, terms: DataFrame) -> DataFrame:
     """For every ``term_id``, the rows that :func:`search` finds for its ``term``."""
     wanted = materialize(classify_terms(terms).select("term_id", "mode", "prefix").dropna())
     offered = with_prefixes(search_keys(catalog), "key", prefix_lengths(wanted))
-    return balanced_join(offered, wanted, ["mode", "prefix"]).select("term_id", "mode", *catalog.columns)
+    return balanced_join(offered, wanted, SEARCH_KEY).select("term_id", "mode", *catalog.columns)
 
 
 def search_translated_names(cards: DataFrame, translations: DataFrame, terms: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def search_translated_names(cards: DataFrame, translations: DataFrame, terms: Da
     names = translations.select("cardid", "language", "name", F.lower("name").alias("key"))
     matches = balanced_join(with_prefixes(names, "key", prefix_lengths(wanted)), wanted, ["prefix"])
     return (
-        count_pairs(cards.select("id", "name"), matches.drop("prefix"))
+        count_pairs(cards.select("id", "name"), materialize(matches.drop("prefix")))
         .groupBy("term_id", "language", "local_name", "name")
         .agg(F.count("*").alias("printing_count"))
     )

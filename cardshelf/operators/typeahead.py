@@ -12,6 +12,7 @@ from cardshelf.workspace import materialize
 
 # The place of the wildcard in a spelling pattern that has none.
 _NO_WILDCARD = 0
+_PATTERN = ["rest", "wildcard"]
 
 
 def autocomplete_index(served: DataFrame, max_chars: int = 8, completions: int = 10) -> DataFrame:
@@ -57,12 +58,15 @@ def spelling_suggestions(keystrokes: DataFrame, served: DataFrame, min_chars: in
     offers = (
         prefixes.where(F.char_length("prefix") >= min_chars - 1)
         .withColumn("wildcard", F.explode(F.sequence(F.lit(_NO_WILDCARD), F.char_length("prefix"))))
-        .groupBy("wildcard", _without(F.col("prefix"), F.col("wildcard")).alias("rest"))
+        .withColumn("rest", _without(F.col("prefix"), F.col("wildcard")))
+        # A pattern fits at most one prefix per character, so combining before the shuffle would gain nothing.
+        .repartition(*_PATTERN)
+        .groupBy(_PATTERN)
         .agg(F.min(preference).alias("best"))
     )
     return (
         _correction_patterns(misses)
-        .join(offers.hint("merge"), ["wildcard", "rest"])
+        .join(offers.hint("merge"), _PATTERN)
         .groupBy("typed", "keystroke_count")
         .agg(F.min("best").alias("best"))
         .select("typed", F.col("best.prefix").alias("suggestion"), "best.name_count", "keystroke_count")

@@ -7,7 +7,7 @@ from cardshelf.operators.catalog import first_images
 from cardshelf.operators.graph import connected_components, nearest_sources
 from cardshelf.operators.joins import balanced_join
 from cardshelf.schemas import SERVED_LANGUAGE
-from cardshelf.workspace import materialize, store
+from cardshelf.workspace import materialize
 
 
 def variation_groups(cards: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def variation_groups(cards: DataFrame) -> DataFrame:
 def nearest_variation(cards: DataFrame, translations: DataFrame, language: str = SERVED_LANGUAGE) -> DataFrame:
     """For every card, the closest printing with an image in ``language``: itself, if it has one."""
     ids, links = _variation_graph(cards)
-    donors = store(first_images(translations, language))
+    donors = materialize(first_images(translations, language))
     nearest = nearest_sources(links, donors.select(F.col("id").alias("node"))).select(
         F.col("node").alias("id"), F.col("hops").cast("int"), F.col("source").alias("donor_id")
     )
@@ -39,4 +39,4 @@ def _variation_graph(cards: DataFrame) -> tuple[DataFrame, DataFrame]:
     listed = listed.where(F.col("node") != F.col("neighbour"))
     known = balanced_join(listed, ids.toDF("neighbour"), ["neighbour"], "left_semi")
     both_ways = F.stack(F.lit(2), "node", "neighbour", "neighbour", "node").alias("node", "neighbour")
-    return ids, store(known.select(both_ways).distinct())
+    return ids, materialize(known.select(both_ways).distinct())

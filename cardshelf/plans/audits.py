@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardshelf.jobs import landing
 from cardshelf.operators import ingest_audits, snapshot_audits
+from cardshelf.operators.records import spread_pages
 from cardshelf.sources.tables import all_snapshots, newest_snapshot, read_dated, read_table
 from cardshelf.workspace import scratch_folder
 
@@ -20,7 +21,7 @@ def page_refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that the API sends, against those that the raw tables declare."""
-    return ingest_audits.field_census(read_table(spark, data_dir, "api_pages"))
+    return ingest_audits.field_census(spread_pages(read_table(spark, data_dir, "api_pages")))
 
 
 def landed_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,9 +65,10 @@ def filter_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_translations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card's name beside each of its translated names, day by day and with repeats."""
     cards, translations = all_snapshots(spark, data_dir)
-    return catalog.join_translations(
+    pairs = catalog.join_translations(
         cards.select("snapshot_date", "id", "name"), translations.select("snapshot_date", "cardid", "language", "name")
     )
+    return pairs.select("snapshot_date", "id", "name", "language", "local_name")
 
 
 def project_reduced(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +110,8 @@ def search(spark: SparkSession, data_dir: str, term: str = "+1e5") -> DataFrame:
 
 
 def _card_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    responses = read_table(spark, data_dir, "api_pages")
-    return records.extract_records(records.only_latest(responses, responses).where(records.has_records()))
+    pages = records.latest_responses(read_table(spark, data_dir, "api_pages"))
+    return records.extract_records(pages.where(records.has_records()))
 
 
 def _describe(raw: DataFrame, id_key: str) -> DataFrame:

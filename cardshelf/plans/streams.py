@@ -5,41 +5,36 @@ from pyspark.sql import DataFrame, SparkSession
 from cardshelf.sources.tables import read_table
 from cardshelf.streaming.catalog import ImageUpsert, LocalizedCatalog, PageIngest
 from cardshelf.streaming.inbox import replay
-from cardshelf.streaming.job import StreamingJob
 from cardshelf.streaming.searches import SearchMisses, SearchTraffic, SearchVisits
 from cardshelf.workspace import scratch_folder
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The translations on the latest response for every page."""
-    return _replay(PageIngest(spark, scratch_folder(spark, "page-ingest")), data_dir, "api_pages")
+    return replay(PageIngest(spark, scratch_folder(spark, "page-ingest")), data_dir)
 
 
 def stream_localized_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The German catalog rows of every day, each emitted once its card and its translation have both arrived."""
-    return _replay(LocalizedCatalog(spark, scratch_folder(spark, "catalog")), data_dir, "cards", "translations")
+    return replay(LocalizedCatalog(spark, scratch_folder(spark, "catalog")), data_dir)
 
 
 def stream_image_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest image of every card and language."""
-    return _replay(ImageUpsert(spark, scratch_folder(spark, "images")), data_dir, "translations")
+    return replay(ImageUpsert(spark, scratch_folder(spark, "images")), data_dir)
 
 
 def stream_search_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keystrokes per search mode in one-hour windows that start every quarter hour."""
-    return _replay(SearchTraffic(spark, scratch_folder(spark, "traffic")), data_dir, "keystrokes")
+    return replay(SearchTraffic(spark, scratch_folder(spark, "traffic")), data_dir)
 
 
 def stream_search_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session's visits to the search page."""
-    return _replay(SearchVisits(spark, scratch_folder(spark, "visits")), data_dir, "keystrokes")
+    return replay(SearchVisits(spark, scratch_folder(spark, "visits")), data_dir)
 
 
 def stream_search_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prefixes that found nothing at least three times in a day."""
-    job = SearchMisses(spark, scratch_folder(spark, "misses"), read_table(spark, data_dir, "serving_cards"))
-    return _replay(job, data_dir, "keystrokes")
-
-
-def _replay(job: StreamingJob, data_dir: str, *tables: str) -> DataFrame:
-    return replay(job, {name: read_table(job.spark, data_dir, name) for name in tables})
+    served = read_table(spark, data_dir, "serving_cards")
+    return replay(SearchMisses(spark, scratch_folder(spark, "misses"), served), data_dir)

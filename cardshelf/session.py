@@ -21,3 +21,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("cardshelf").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session's tasks run as threads of the process that plans them."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -31,7 +31,7 @@ class DailyTable:
 
     def read(self) -> DataFrame:
         """The rows of all complete days."""
-        rows = self._spark.read.schema(self._schema).parquet(self._path).where(_is_one_of(self.complete_days()))
+        rows = self._spark.read.schema(self._schema).parquet(self._path).where(is_one_of(self.complete_days()))
         return rows.select("snapshot_date", *rows.drop("snapshot_date").columns)
 
     def fill(
@@ -43,20 +43,19 @@ class DailyTable:
             build: takes a filter on ``snapshot_date`` and returns the rows of the days that pass it.
             days_per_job: the most days in one write, and so the most work that a stop can lose.
         """
-        complete = self.complete_days()
-        missing = sorted(set(days) - set(complete))
+        missing = sorted(set(days) - set(self.complete_days()))
         for start in range(0, len(missing), days_per_job):
             batch = missing[start : start + days_per_job]
-            writer = build(_is_one_of(batch)).hint("rebalance", "snapshot_date").write.partitionBy("snapshot_date")
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
-            complete += batch
-            self._progress.save({"days": sorted(day.isoformat() for day in complete)})
+            self.put(batch, build(is_one_of(batch)))
         return missing
 
-    def put(self, day: date, rows: DataFrame) -> None:
-        """Store ``rows`` as one day, unless that day is complete."""
-        self.fill([day], lambda _wanted: rows.withColumn("snapshot_date", F.lit(day)))
+    def put(self, days: Sequence[date], rows: DataFrame) -> None:
+        """Store ``rows`` as the content of ``days``, which must not be complete yet."""
+        writer = rows.hint("rebalance", "snapshot_date").write.partitionBy("snapshot_date")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
+        self._progress.save({"days": sorted(day.isoformat() for day in [*self.complete_days(), *days])})
 
 
-def _is_one_of(days: Sequence[date]) -> Column:
+def is_one_of(days: Sequence[date]) -> Column:
+    """True where ``snapshot_date`` is one of ``days``."""
     return F.col("snapshot_date").isin(list(days))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cardshelf.operators.widths import is_too_wide
 from cardshelf.schemas import REDUCED_FIELDS, SERVED_COLUMNS, SERVING_WIDTHS, api_spelling, ddl
+from cardshelf.session import runs_in_one_process
 from cardshelf.workspace import small_frame
 
 URL_SETTING = "spark.cardshelf.jdbc.url"
@@ -167,7 +168,10 @@ def scratch_table(spark: SparkSession) -> Iterator[ServingTable]:
     It lives in the database that ``spark.cardshelf.jdbc.url`` names. Without that setting it lives
     in an embedded Derby database, which only a single-process session can use.
     """
-    table = ServingTable(spark.conf.get(URL_SETTING, EMBEDDED_URL), name=f"cards_{uuid.uuid4().hex}")
+    url = spark.conf.get(URL_SETTING, None)
+    if url is None and not runs_in_one_process(spark):
+        raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach.")
+    table = ServingTable(url or EMBEDDED_URL, name=f"cards_{uuid.uuid4().hex}")
     try:
         yield table
     finally:

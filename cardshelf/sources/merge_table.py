@@ -1,6 +1,7 @@
-"""Merging changes into a partitioned Parquet table, so that a crash or a replay does no harm."""
+"""Changing a Parquet table step by step, so that a crash or a replayed step does no harm."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Sequence, Set
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from cardshelf.sources.storage import Progress
 from cardshelf.workspace import small_frame
 
-DEFAULT_BUCKETS = 8
+DEFAULT_BUCKETS = 64
 
 # Takes the stored rows of the touched partitions and the changes; returns those partitions' new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -20,71 +21,80 @@ def hash_bucket(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
 
 
 class MergeTable:
-    """A Parquet table with a single writer, changed by merges that carry rising version numbers.
+    """A Parquet table with a single writer, changed in steps that carry rising version numbers.
 
-    Each partition has two folders. A merge writes the partitions that it touches to their idle
-    folders and then records the switch, so readers see all of a merge or none of it, untouched
-    partitions cost nothing, and old versions never pile up.
+    A step writes the partitions that it touches to a folder that is not in use, and then records
+    which folder holds which partitions. Readers see all of a step or none of it, untouched
+    partitions cost nothing, and a folder is reused once all of its partitions have moved on.
 
     Args:
-        partition: a number, a date or a short plain name, computed from a row's key columns.
+        partition: a whole number with few distinct values, such as a day, computed from a row's
+            key columns. Leave it out if every step changes the whole table anyway.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column | None = None) -> None:
         self._spark = spark
-        self._path = path
+        self._rows = f"{path}/rows"
         self._schema = schema
-        self._partition = partition.cast("string").alias("_partition")
+        self._is_partitioned = partition is not None
+        self._partition = (partition if self._is_partitioned else F.lit(0)).cast("int").alias("_partition")
         self._progress = Progress(spark, f"{path}/_progress")
 
     @property
     def version(self) -> int:
-        """The number of the last merge; -1 before the first."""
+        """The number of the last step; -1 before the first."""
         return self._progress.load().get("version", -1)
 
-    def read(self) -> DataFrame:
-        """The rows after the last merge."""
-        sides = self._progress.load().get("sides", {})
-        return self._read(self._spark, sides, sides)
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions to which ``rows`` belong."""
+        return set(rows.agg(F.collect_set(self._partition)).first()[0]) if self._is_partitioned else {0}
+
+    def read(self, partitions: Set[int] | None = None) -> DataFrame:
+        """The rows after the last step: all of them, or those of some partitions."""
+        contents = {
+            folder: wanted
+            for folder, held in self._contents().items()
+            if (wanted := held if partitions is None else held & partitions)
+        }
+        if not contents:
+            return small_frame(self._spark, [], self._schema)
+        is_current = " OR ".join(
+            f"_folder = {folder} AND _partition IN ({', '.join(map(str, held))})" for folder, held in contents.items()
+        )
+        reader = self._spark.read.schema(f"{self._schema}, _partition int, _folder int").option("basePath", self._rows)
+        return reader.parquet(*map(self._folder_path, contents)).where(is_current).drop("_folder", "_partition")
 
     def merge(self, changes: DataFrame, version: int, combine: Combine) -> None:
-        """Rewrite the partitions in which ``changes`` has rows, unless ``version`` is already merged.
+        """Rewrite the partitions in which ``changes`` has rows. It is read twice if the table is partitioned."""
+        if version > self.version:
+            touched = self.partitions_of(changes)
+            self.overwrite(combine(self.read(touched), changes), touched, version)
+
+    def overwrite(self, rows: DataFrame, partitions: Set[int], version: int) -> None:
+        """Make ``rows`` the only content of ``partitions``."""
+        self._commit(rows, partitions, version, replaced=partitions)
 
-        ``changes`` is read more than once.
-        """
-        state = self._progress.load()
-        if version <= state.get("version", -1):
+    def append(self, rows: DataFrame, partitions: Set[int], version: int) -> None:
+        """Add ``rows``, which belong to ``partitions``, without rewriting anything."""
+        self._commit(rows, partitions, version, replaced=set())
+
+    def _commit(self, rows: DataFrame, partitions: Set[int], version: int, replaced: Set[int]) -> None:
+        if version <= self.version:
             return
-        sides = state.get("sides", {})
-        touched = [row[0] for row in changes.select(self._partition).distinct().collect()]
-        idle_sides = {partition: 1 - sides.get(partition, 1) for partition in touched}
-        if touched:
-            stored = self._read(changes.sparkSession, touched, sides)
-            self._write(combine(stored, changes).select(stored.columns), idle_sides)
-        self._progress.save({"version": version, "sides": sides | idle_sides})
-
-    def upsert(self, rows: DataFrame, version: int, keys: Sequence[str], deletes: DataFrame | None = None) -> None:
-        """Merge ``rows`` in place of the stored rows that share their non-null ``keys``, or those of ``deletes``."""
-        outdated = rows.select(*keys) if deletes is None else rows.select(*keys).union(deletes.select(*keys))
-        self.merge(outdated, version, lambda stored, old: stored.join(old, list(keys), "left_anti").unionByName(rows))
-
-    def _read(self, spark: SparkSession, partitions: Iterable[str], sides: Mapping[str, int]) -> DataFrame:
-        folders = [f"{self._path}/rows/_partition={name}/_side={sides[name]}" for name in partitions if name in sides]
-        if not folders:
-            return small_frame(spark, [], self._schema)
-        return spark.read.schema(f"{self._schema}, _live boolean").parquet(*folders).where("_live").drop("_live")
-
-    def _write(self, rows: DataFrame, sides: Mapping[str, int]) -> None:
-        # One row per touched partition. It doubles as a placeholder, so that a partition that ends
-        # up empty still replaces whatever its idle folder held.
-        targets = small_frame(rows.sparkSession, sides.items(), "_partition string, _side int")
-        (
-            rows.select("*", self._partition, F.lit(True).alias("_live"))
-            .join(F.broadcast(targets), "_partition")
-            .unionByName(targets, allowMissingColumns=True)
-            .hint("rebalance", "_partition")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_partition", "_side")
-            .parquet(f"{self._path}/rows")
-        )
+        before = self._contents()
+        target = next(folder for folder in count() if folder not in before)
+        if partitions:
+            rows = rows.select("*", self._partition)
+            # Sorted files let a reader skip the partitions that it does not want.
+            rows = rows.sortWithinPartitions("_partition") if len(partitions) > 1 else rows
+            rows.write.parquet(self._folder_path(target), "overwrite")
+        after = {folder: held - replaced for folder, held in before.items()} | {target: partitions}
+        contents = {folder: sorted(held) for folder, held in after.items() if held}
+        self._progress.save({"version": version, "contents": contents})
+
+    def _contents(self) -> dict[int, set[int]]:
+        """The folders in use, each with the partitions whose current rows it holds."""
+        return {int(folder): set(held) for folder, held in self._progress.load().get("contents", {}).items()}
+
+    def _folder_path(self, folder: int) -> str:
+        return f"{self._rows}/_folder={folder}"

@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from cardshelf.operators.catalog import filter_nonempty, images_in
+from cardshelf.operators.catalog import CARD_OF_DAY, filter_nonempty, images_in
+from cardshelf.operators.joins import balanced_join
 from cardshelf.operators.records import only_latest, page_records
 from cardshelf.operators.snapshots import dated
-from cardshelf.schemas import NESTED_TRANSLATIONS, SERVED_LANGUAGE
+from cardshelf.schemas import CARDS, NESTED_TRANSLATIONS, PARTITION_FIELDS, SERVED_LANGUAGE, TRANSLATIONS
 from cardshelf.sources.merge_table import DEFAULT_BUCKETS, MergeTable, hash_bucket
 from cardshelf.sources.storage import Folder
 from cardshelf.streaming.job import StreamingJob
+from cardshelf.workspace import materialize
+
+_RESPONSE_COLUMNS = ("request_id", "run_date", "page", "http_status", "body")
+_IMAGE_COLUMNS = ("cardid", "language", "imageurl", *PARTITION_FIELDS)
 
 
 class PageIngest(StreamingJob):
@@ -20,6 +24,8 @@ class PageIngest(StreamingJob):
     late is still recognised as outdated. Bodies without an array of cards go to a quarantine.
     """
 
+    INPUTS = {"api_pages": _RESPONSE_COLUMNS}
+
     _ENTRY = "struct<language:string,name:string,multiverseid:string,imageUrl:string>"
     _CARD = f"struct<id:string,{NESTED_TRANSLATIONS}:array<{_ENTRY}>>"
     _SCHEMA = f"run_date date, page bigint, request_id bigint, cardid string, entry {_ENTRY}"
@@ -31,12 +37,8 @@ class PageIngest(StreamingJob):
     def __init__(self, spark: SparkSession, root: str, interval: str | None = None) -> None:
         super().__init__(spark, root, interval)
         block = F.pmod(F.floor(F.col("page") / self._PAGES_PER_BLOCK), F.lit(self._BLOCKS_PER_RUN))
-        self._table = MergeTable(spark, f"{root}/table", self._SCHEMA, F.concat_ws("_", "run_date", block))
-
-    def start(self, responses: DataFrame) -> StreamingQuery:
-        parsed = responses.withColumn("cards", page_records(self._CARD))
-        only_bad_bodies = parsed.withColumn("body", F.when(F.col("cards").isNull(), F.col("body")))
-        return self._for_each_batch(only_bad_bodies, "append", self._ingest)
+        partition = F.unix_date("run_date") * self._BLOCKS_PER_RUN + block
+        self._table = MergeTable(spark, f"{root}/table", self._SCHEMA, partition)
 
     def result(self) -> DataFrame:
         translations = self._table.read().dropna(subset="entry").select("run_date", "page", "cardid", "entry.*")
@@ -47,9 +49,14 @@ class PageIngest(StreamingJob):
         Folder(self.spark, f"{self.root}/quarantine").create()
         return self.spark.read.schema(f"{self._QUARANTINE_SCHEMA}, batch bigint").parquet(f"{self.root}/quarantine")
 
-    def _ingest(self, responses: DataFrame, batch_id: int) -> None:
-        bad = responses.where(F.col("cards").isNull()).select("request_id", "run_date", "page", "http_status", "body")
-        bad.write.parquet(f"{self.root}/quarantine/batch={batch_id}", "overwrite")
+    def _prepare(self, responses: DataFrame) -> DataFrame:
+        parsed = responses.select(*_RESPONSE_COLUMNS, page_records(self._CARD).alias("cards"))
+        return parsed.withColumn("body", F.when(F.col("cards").isNull(), F.col("body")))
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        responses = materialize(batch)
+        unusable = responses.where(F.col("cards").isNull()).drop("cards")
+        unusable.write.parquet(f"{self.root}/quarantine/batch={batch_id}", "overwrite")
         self._table.merge(responses, batch_id, self._replace_pages)
 
     @staticmethod
@@ -65,52 +72,54 @@ class PageIngest(StreamingJob):
 class LocalizedCatalog(StreamingJob):
     """Each distinct catalog row, appended as soon as both its card and its translation have arrived.
 
-    Both streams are made distinct before they are joined, so the join cannot emit a row twice.
-
-    Args:
-        spread: over how many partitions the images of one card are dealt out. Cards are kept
-            that many times in the state. Keep it fixed for the life of the checkpoint.
+    Rows wait for their partners in a stored table and not in the state of a stream-stream join,
+    which would keep all images of one card in a single task. A batch meets only its own days.
     """
 
+    INPUTS = {CARDS: ("id", "name", "multiverseid", *PARTITION_FIELDS), TRANSLATIONS: _IMAGE_COLUMNS}
+
     _SCHEMA = "snapshot_date date, id string, name string, multiverseid string, imageurl string"
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        interval: str | None = None,
-        language: str = SERVED_LANGUAGE,
-        spread: int = 4,
+        self, spark: SparkSession, root: str, interval: str | None = None, language: str = SERVED_LANGUAGE
     ) -> None:
         super().__init__(spark, root, interval)
+        day = F.unix_date("snapshot_date")
         self._language = language
-        self._spread = spread
-
-    def start(self, cards: DataFrame, translations: DataFrame) -> StreamingQuery:
-        printings = (
-            dated(cards)
-            .select("snapshot_date", "id", "name", "multiverseid")
-            .dropna(subset="id")
-            .dropDuplicates()
-            .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(self._spread - 1))))
-        )
-        images = (
-            images_in(dated(translations), self._language)
-            .select("snapshot_date", F.col("cardid").alias("id"), "imageurl")
-            .dropna(subset="id")
-            .dropDuplicates()
-            .withColumn("slice", F.pmod(F.hash("imageurl"), F.lit(self._spread)))
-        )
-        rows = printings.join(images, ["snapshot_date", "id", "slice"]).drop("slice")
-        return self._launch(rows.writeStream.format("parquet").option("path", f"{self.root}/table"))
+        self._arrived = MergeTable(spark, f"{root}/arrived", self._SCHEMA, day)
+        self._table = MergeTable(spark, f"{root}/table", self._SCHEMA, day)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(f"{self.root}/table")
+        return self._table.read()
+
+    def _prepare(self, cards: DataFrame, translations: DataFrame) -> DataFrame:
+        """Both kinds of row in one stream, each for the first time only. A row with an ``imageurl`` is an image."""
+        printings = dated(cards).select(*CARD_OF_DAY, "name", "multiverseid")
+        images = images_in(dated(translations), self._language).withColumnRenamed("cardid", "id")
+        rows = printings.unionByName(images.select(*CARD_OF_DAY, "imageurl"), allowMissingColumns=True)
+        return rows.dropna(subset="id").dropDuplicates()
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        """A pair is new if its card is, or if only its image is. It is stored before the batch counts as arrived."""
+        new = materialize(batch)
+        days = self._arrived.partitions_of(new)
+        (new_cards, new_images), (old_cards, old_images) = map(self._by_kind, (new, self._arrived.read(days)))
+        for_new_cards = balanced_join(old_images.unionByName(new_images), new_cards, CARD_OF_DAY)
+        for_old_cards = balanced_join(old_cards, new_images, CARD_OF_DAY)
+        self._table.append(for_new_cards.unionByName(for_old_cards), days, batch_id)
+        self._arrived.append(new, days, batch_id)
+
+    @staticmethod
+    def _by_kind(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        is_image = F.col("imageurl").isNotNull()
+        return rows.where(~is_image).drop("imageurl"), rows.where(is_image).select(*CARD_OF_DAY, "imageurl")
 
 
 class ImageUpsert(StreamingJob):
     """The newest image of every card and language, with the first and last day on which it had one."""
 
+    INPUTS = {TRANSLATIONS: _IMAGE_COLUMNS}
+
     _KEYS = ("cardid", "language")
     _SCHEMA = "cardid string, language string, imageurl string, first_date date, last_date date"
 
@@ -120,16 +129,16 @@ class ImageUpsert(StreamingJob):
         super().__init__(spark, root, interval)
         self._table = MergeTable(spark, f"{root}/table", self._SCHEMA, hash_bucket(self._KEYS, buckets))
 
-    def start(self, translations: DataFrame) -> StreamingQuery:
+    def result(self) -> DataFrame:
+        return self._table.read()
+
+    def _prepare(self, translations: DataFrame) -> DataFrame:
         day = F.col("snapshot_date")
         images = filter_nonempty(dated(translations)).dropna(subset=self._KEYS)
-        sightings = images.select(*self._KEYS, "imageurl", day.alias("first_date"), day.alias("last_date"))
-        return self._for_each_batch(
-            sightings, "append", lambda batch, batch_id: self._table.merge(batch, batch_id, self._keep_newest)
-        )
+        return images.select(*self._KEYS, "imageurl", day.alias("first_date"), day.alias("last_date"))
 
-    def result(self) -> DataFrame:
-        return self._table.read()
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._table.merge(batch, batch_id, self._keep_newest)
 
     def _keep_newest(self, stored: DataFrame, sightings: DataFrame) -> DataFrame:
         return (

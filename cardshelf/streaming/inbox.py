@@ -1,14 +1,12 @@
 """Folders into which Parquet files arrive, and feeding stored history through them."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardshelf.sources.storage import Folder
-from cardshelf.sources.tables import TABLE_SCHEMAS
+from cardshelf.sources.tables import TABLE_SCHEMAS, read_table
 from cardshelf.streaming.job import StreamingJob
-from cardshelf.workspace import scratch_folder
+from cardshelf.workspace import concurrently, scratch_folder
 
 DELIVERIES = 3
 
@@ -21,22 +19,26 @@ def read_inbox(spark: SparkSession, folder: str, table: str, max_bytes_per_batch
     return reader.parquet(folder)
 
 
-def replay(job: StreamingJob, tables: Mapping[str, DataFrame], deliveries: int = DELIVERIES) -> DataFrame:
-    """Run whole tables through a new job and return its result.
+def replay(job: StreamingJob, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """Run the stored tables that a new job takes as input through it, and return its result.
 
     The rows are dealt out in turn to several deliveries, with no regard for time or keys. The job
     stops after each delivery and resumes from its checkpoint for the next.
     """
     spark = job.spark
     folder = scratch_folder(spark, "replay")
-    for name, rows in tables.items():
-        dealt = rows.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(deliveries)))
-        dealt.write.partitionBy("delivery").parquet(f"{folder}/outbox/{name}")
+
+    def deal(name: str) -> None:
+        turn = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
+        rows = read_table(spark, data_dir, name).select(*job.INPUTS[name], turn.alias("delivery"))
+        rows.write.partitionBy("delivery").parquet(f"{folder}/outbox/{name}")
         Folder(spark, f"{folder}/inbox/{name}").create()
+
+    concurrently(spark, deal, job.INPUTS)
     for delivery in (f"delivery={number}" for number in range(deliveries)):
-        for name in tables:
+        for name in job.INPUTS:
             outbox = Folder(spark, f"{folder}/outbox/{name}")
             if delivery in outbox.entries():
                 outbox.move(delivery, Folder(spark, f"{folder}/inbox/{name}"))
-        job.start(*(read_inbox(spark, f"{folder}/inbox/{name}", name) for name in tables)).awaitTermination()
+        job.start(*(read_inbox(spark, f"{folder}/inbox/{name}", name) for name in job.INPUTS)).awaitTermination()
     return job.result()

@@ -1,13 +1,12 @@
 """What all streaming jobs share: where they keep things, and how they start."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-from cardshelf.workspace import materialize
+from pyspark.sql.streaming import StreamingQuery
 
 # Used where the session has no choice of its own.
 _STATE_SETTINGS = {
@@ -15,6 +14,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report would cost a second lookup per row.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -26,27 +27,34 @@ class StreamingJob(ABC):
             query processes what has arrived and then stops.
     """
 
+    # The tables that the job takes as streams, in order, and the columns that it reads of each.
+    INPUTS: ClassVar[Mapping[str, Sequence[str]]]
+
     def __init__(self, spark: SparkSession, root: str, interval: str | None = None) -> None:
         self.spark = spark
         self.root = root
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
-    @abstractmethod
     def start(self, *streams: DataFrame) -> StreamingQuery:
-        """Start the query, or resume it from its checkpoint."""
+        """Start the query on one stream per input, or resume it from its checkpoint."""
+        writer = self._prepare(*streams).writeStream.foreachBatch(self._apply).trigger(**self._trigger)
+        with _defaults(self.spark, _STATE_SETTINGS):
+            return writer.option("checkpointLocation", f"{self.root}/_checkpoint").start()
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The table as of the last finished batch."""
 
-    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
-        with _defaults(self.spark, _STATE_SETTINGS):
-            return writer.option("checkpointLocation", f"{self.root}/_checkpoint").trigger(**self._trigger).start()
+    @abstractmethod
+    def _prepare(self, *streams: DataFrame) -> DataFrame:
+        """The one stream whose batches are applied to the table."""
+
+    @abstractmethod
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the table up to date with a batch, which may have been applied before.
 
-    def _for_each_batch(self, stream: DataFrame, mode: str, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Each batch is computed exactly once, which commits its state, before ``apply`` reads it at will."""
-        writer = stream.writeStream.outputMode(mode)
-        return self._launch(writer.foreachBatch(lambda batch, batch_id: apply(materialize(batch), batch_id)))
+        Computing a batch is what commits its state, so a job with state materializes it first.
+        """
 
 
 @contextmanager

@@ -8,105 +8,118 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cardshelf.functions.dates import elapsed_micros, micros, utc_date
-from cardshelf.operators.joins import balanced_join
-from cardshelf.operators.search import classify_terms, search_keys, term_mode, with_prefixes
+from cardshelf.operators.search import SEARCH_KEY, classify_terms, search_keys, term_mode, with_prefixes
 from cardshelf.operators.search_log import VISIT_GAP, join_visits, visit_pieces
 from cardshelf.sources.merge_table import MergeTable
 from cardshelf.streaming.job import StreamingJob
 from cardshelf.workspace import materialize, store
 
 
-class SearchTraffic(StreamingJob):
+class _KeystrokeJob(StreamingJob):
+    """A job that sees each keystroke once, however often it is delivered."""
+
+    def _prepare(self, keystrokes: DataFrame) -> DataFrame:
+        return keystrokes.select(*self.INPUTS["keystrokes"]).dropDuplicates(["keystroke_id"])
+
+
+class SearchTraffic(_KeystrokeJob):
     """Keystrokes per search mode in sliding windows of typing time, and how many of them arrived late."""
 
+    INPUTS = {"keystrokes": ("keystroke_id", "typed_at", "received_at", "term")}
     WINDOW = "1 hour"
     SLIDE = "15 minutes"
     LATE_AFTER = timedelta(minutes=10)
 
-    _KEYS = ("window_start", "mode")
     _SCHEMA = "window_start timestamp, mode string, keystroke_count bigint, late_count bigint"
 
     def __init__(self, spark: SparkSession, root: str, interval: str | None = None) -> None:
         super().__init__(spark, root, interval)
-        self._table = MergeTable(spark, f"{root}/table", self._SCHEMA, utc_date("window_start"))
+        self._table = MergeTable(spark, f"{root}/table", self._SCHEMA, F.unix_date(utc_date("window_start")))
+
+    def result(self) -> DataFrame:
+        return self._table.read()
 
-    def start(self, keystrokes: DataFrame) -> StreamingQuery:
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Keystrokes are counted per slide first, and only those counts are repeated for the overlapping windows."""
         is_late = elapsed_micros("typed_at", "received_at") > micros(self.LATE_AFTER)
         counts = (
-            term_mode(keystrokes.dropDuplicates(["keystroke_id"]))
-            .groupBy(F.window("typed_at", self.WINDOW, self.SLIDE), "mode")
+            term_mode(batch)
+            .groupBy(F.window("typed_at", self.SLIDE)["start"].alias("slide_start"), "mode")
             .agg(F.count("*").alias("keystroke_count"), F.count_if(is_late).alias("late_count"))
-            .select(F.col("window.start").alias("window_start"), "mode", "keystroke_count", "late_count")
-        )
-        return self._for_each_batch(
-            counts, "update", lambda changed, batch_id: self._table.upsert(changed, batch_id, self._KEYS)
+            .withColumn("window_start", F.window("slide_start", self.WINDOW, self.SLIDE)["start"])
+            .drop("slide_start")
         )
+        self._table.merge(materialize(counts), batch_id, self._add_up)
 
-    def result(self) -> DataFrame:
-        return self._table.read()
+    @staticmethod
+    def _add_up(stored: DataFrame, counts: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in ("keystroke_count", "late_count"))
+        return stored.unionByName(counts).groupBy("window_start", "mode").agg(*totals)
 
 
-class SearchVisits(StreamingJob):
+class SearchVisits(_KeystrokeJob):
     """Each session's visits to the search page. A late keystroke may extend a visit or join two."""
 
-    _KEYS = ("session_id", "started_at")
+    INPUTS = {"keystrokes": ("keystroke_id", "session_id", "typed_at", "term")}
+
     _SCHEMA = "session_id bigint, started_at timestamp, ended_at timestamp, keystroke_count bigint, clears bigint"
 
     def __init__(self, spark: SparkSession, root: str, interval: str | None = None, gap: timedelta = VISIT_GAP) -> None:
         super().__init__(spark, root, interval)
         self._gap = gap
-        self._table = MergeTable(spark, f"{root}/table", self._SCHEMA, utc_date("started_at"))
-
-    def start(self, keystrokes: DataFrame) -> StreamingQuery:
-        new_keystrokes = keystrokes.dropna(subset="session_id").dropDuplicates(["keystroke_id"])
-        return self._for_each_batch(new_keystrokes.select("session_id", "typed_at", "term"), "append", self._absorb)
+        self._table = MergeTable(spark, f"{root}/table", self._SCHEMA, F.unix_date(utc_date("started_at")))
 
     def result(self) -> DataFrame:
         return self._table.read()
 
-    def _absorb(self, keystrokes: DataFrame, batch_id: int) -> None:
-        """Rebuild only the visits that the batch can reach; older days are neither read nor written."""
-        pieces = materialize(visit_pieces(keystrokes, self._gap))
-        earliest = pieces.agg(F.min(F.unix_micros("started_at"))).first()[0]
-        if earliest is None:
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Rebuild only the days on which the new keystrokes lie, or a visit starts that they can reach."""
+        pieces = materialize(visit_pieces(batch, self._gap))
+        reach = pieces.agg(F.min(F.unix_micros("started_at")) - micros(self._gap)).first()[0]
+        if reach is None:
             return
-        recent = self._table.read().where(F.col("ended_at") >= F.timestamp_micros(F.lit(earliest - micros(self._gap))))
-        superseded = recent.join(pieces, "session_id", "left_semi")
-        visits = join_visits(pieces.unionByName(superseded), self._gap)
-        self._table.upsert(materialize(visits), batch_id, self._KEYS, deletes=materialize(superseded))
+        recent = self._table.read().where(F.col("ended_at") >= F.timestamp_micros(F.lit(reach)))
+        days = self._table.partitions_of(recent.join(pieces, "session_id", "left_semi").unionByName(pieces))
+        self._table.overwrite(join_visits(self._table.read(days).unionByName(pieces), self._gap), days, batch_id)
 
 
-class SearchMisses(StreamingJob):
+class SearchMisses(_KeystrokeJob):
     """Alerts for the prefixes that find nothing in ``served`` at least ``min_misses`` times in a day."""
 
-    _KEYS = ("typed_date", "mode", "prefix")
+    INPUTS = {"keystrokes": ("keystroke_id", "typed_at", "term")}
+
     _SCHEMA = "typed_date date, mode string, prefix string, misses bigint, first_typed_at timestamp"
 
     def __init__(
         self, spark: SparkSession, root: str, served: DataFrame, interval: str | None = None, min_misses: int = 3
     ) -> None:
         super().__init__(spark, root, interval)
+        day = F.unix_date("typed_date")
         self._min_misses = min_misses
         self._answered = store(with_prefixes(search_keys(served).select("mode", "key").distinct(), "key").distinct())
-        self._table = MergeTable(spark, f"{root}/table", self._SCHEMA, F.col("typed_date"))
+        self._misses = MergeTable(spark, f"{root}/misses", self._SCHEMA, day)
+        self._alerts = MergeTable(spark, f"{root}/table", self._SCHEMA, day)
 
-    def start(self, keystrokes: DataFrame) -> StreamingQuery:
-        repeated = (
-            classify_terms(keystrokes.dropDuplicates(["keystroke_id"]))
+    def result(self) -> DataFrame:
+        return self._alerts.read()
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        """A prefix is looked up after counting, when it is one row per day however popular it is."""
+        new_misses = materialize(
+            classify_terms(batch)
             .dropna(subset="prefix")
-            .groupBy(utc_date("typed_at").alias("typed_date"), "mode", "prefix")
+            .groupBy(*SEARCH_KEY, utc_date("typed_at").alias("typed_date"))
             .agg(F.count("*").alias("misses"), F.min("typed_at").alias("first_typed_at"))
-            .where(F.col("misses") >= self._min_misses)
+            .join(self._answered, SEARCH_KEY, "left_anti")
         )
-        return self._for_each_batch(repeated, "update", self._raise_alerts)
-
-    def result(self) -> DataFrame:
-        return self._table.read()
-
-    def _raise_alerts(self, repeated: DataFrame, batch_id: int) -> None:
-        """The catalog is fixed, so a prefix always misses or never does, and is looked up after counting."""
-        alerts = balanced_join(repeated, self._answered, ["mode", "prefix"], "left_anti")
-        self._table.upsert(materialize(alerts), batch_id, self._KEYS)
+        days = self._misses.partitions_of(new_misses)
+        misses = (
+            self._misses.read(days)
+            .unionByName(new_misses)
+            .groupBy(*SEARCH_KEY, "typed_date")
+            .agg(F.sum("misses").alias("misses"), F.min("first_typed_at").alias("first_typed_at"))
+        )
+        self._misses.overwrite(misses, days, batch_id)
+        self._alerts.overwrite(self._misses.read(days).where(F.col("misses") >= self._min_misses), days, batch_id)

@@ -5,7 +5,7 @@ from itertools import pairwise
 import pytest
 
 from cardshelf.operators import graph
-from cardshelf.workspace import small_frame, store
+from cardshelf.workspace import materialize, small_frame, store
 from tests.samples import rows_of
 
 
@@ -41,10 +41,13 @@ def distances_from(start, edges):
 def tables_written(monkeypatch):
     written = []
     monkeypatch.setattr(graph, "store", lambda df: written.append(df) or store(df))
+    monkeypatch.setattr(graph, "materialize", lambda df: written.append(df) or materialize(df))
     return written
 
 
-def test_components_match_breadth_first_search(spark):
+@pytest.mark.parametrize("links_per_batch", ["3", "10000"])
+def test_components_match_breadth_first_search(spark, configure, links_per_batch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", links_per_batch)
     edges, _ = mixed_shapes()
     members = defaultdict(set)
     for node, component in graph.connected_components(links_of(spark, edges)).collect():
@@ -63,7 +66,8 @@ def test_nearest_sources_match_breadth_first_search(spark):
     assert rows_of(nearest) == sorted((node, *min(found)) for node, found in offers.items())
 
 
-def test_a_long_chain_is_one_component_after_few_passes(spark, tables_written):
+def test_a_long_chain_is_one_component_after_few_passes(spark, configure, tables_written):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
     components = graph.connected_components(links_of(spark, pairwise(range(2000))))
     assert [row["count"] for row in components.groupBy("component").count().collect()] == [2000]
     assert len(tables_written) < 50

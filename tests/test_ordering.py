@@ -15,7 +15,8 @@ def test_rows_are_numbered_without_gaps_across_ranges(spark, as_if_large, size):
 
 
 @pytest.mark.parametrize("density", [0.01, 0.3, 0.8, 1.0])
-def test_runs_match_a_walk_through_the_sorted_rows(spark, as_if_large, density):
+@pytest.mark.parametrize("range_width", [2, 7, 1000], ids=["tiny ranges", "small ranges", "one hot range"])
+def test_runs_match_a_walk_through_the_sorted_rows(spark, as_if_large, density, range_width):
     dice = random.Random(1)
     values = [value for value in range(600) if dice.random() < density]
     runs = []
@@ -26,10 +27,11 @@ def test_runs_match_a_walk_through_the_sorted_rows(spark, as_if_large, density):
             runs.append([value])
 
     found = find_runs(
-        small_frame(spark, [(value,) for value in dice.sample(values, k=len(values))], "value int"),
+        small_frame(spark, [(value,) for value in dice.sample(values, k=len(values)) + values[::5]], "value int"),
         ["value"],
         continues=lambda before, row: row["value"] - before["value"] <= 3,
         count_steps={"jumps": lambda before, row: row["value"] - before["value"] > 1},
+        natural_range=F.floor(F.col("value") / range_width),
     )
     assert rows_of(found.select("first.value", "last.value", "length", "jumps")) == [
         (run[0], run[-1], len(run), sum(value + 1 not in run for value in run[:-1])) for run in runs

@@ -3,10 +3,12 @@
 import json
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardshelf.jobs import exports
-from cardshelf.jobs.incremental import ServingMerge, card_master_upsert, catalog_backfill, sketch_new_days
+from cardshelf.jobs.incremental import card_master_upsert, catalog_backfill, sketch_new_days
+from cardshelf.jobs.serving_merge import ServingMerge
 from cardshelf.operators.sketches import catalog_counts
 from cardshelf.operators.snapshots import dated
 from cardshelf.sources.daily_table import DailyTable
@@ -26,10 +28,14 @@ def data_files(folder):
     return set(folder.rglob("part-*"))
 
 
+def upsert(stored, changes):
+    return stored.join(changes, "key", "left_anti").unionByName(changes)
+
+
 @pytest.fixture
 def counts(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), COUNTS, F.col("key") % 2)
-    table.upsert(small_frame(spark, [(1, 10), (2, 20), (3, 30)], COUNTS), 0, ["key"])
+    table.merge(small_frame(spark, [(1, 10), (2, 20), (3, 30)], COUNTS), 0, upsert)
     return table
 
 
@@ -53,21 +59,38 @@ def test_a_torn_progress_record_falls_back_to_the_one_before(spark, tmp_path):
 
 
 def test_a_merge_writes_only_the_partitions_it_touches(spark, tmp_path, counts):
-    even_files = data_files(tmp_path / "rows/_partition=0")
-    counts.upsert(small_frame(spark, [(1, 11), (5, 50)], COUNTS), 1, ["key"])
+    old_files = data_files(tmp_path)
+    counts.merge(small_frame(spark, [(1, 11), (5, 50)], COUNTS), 1, upsert)
     assert rows_of(counts.read()) == [(1, 11), (2, 20), (3, 30), (5, 50)]
-    assert data_files(tmp_path / "rows/_partition=0") == even_files != set()
+    assert old_files < data_files(tmp_path)
+    written = spark.read.parquet(*map(str, data_files(tmp_path) - old_files))
+    assert rows_of(written.select("key")) == [(1,), (3,), (5,)]
+
+
+def test_appended_rows_join_their_partition_until_it_is_rewritten(spark, counts):
+    for _ in range(2):
+        counts.append(small_frame(spark, [(4, 40)], COUNTS), {0}, version=1)
+    assert rows_of(counts.read({0})) == [(2, 20), (4, 40)]
+    counts.merge(small_frame(spark, [(4, 41)], COUNTS), 2, upsert)
+    assert rows_of(counts.read()) == [(1, 10), (2, 20), (3, 30), (4, 41)]
+
+
+def test_old_versions_do_not_pile_up(spark, tmp_path, counts):
+    for version in range(1, 5):
+        counts.merge(small_frame(spark, [(1, version)], COUNTS), version, upsert)
+    assert rows_of(counts.read()) == [(1, 4), (2, 20), (3, 30)]
+    assert len(list((tmp_path / "rows").iterdir())) == 3
 
 
 def test_a_version_is_merged_only_once(spark, counts):
-    counts.upsert(small_frame(spark, [(1, 99)], COUNTS), 0, ["key"])
+    counts.merge(small_frame(spark, [(1, 99)], COUNTS), 0, upsert)
     assert rows_of(counts.read()) == [(1, 10), (2, 20), (3, 30)]
 
 
 def test_an_emptied_partition_does_not_bring_back_old_rows(spark, counts):
     even_row = small_frame(spark, [(2, 21)], COUNTS)
-    counts.upsert(even_row, 1, ["key"])
-    counts.upsert(even_row.limit(0), 2, ["key"], deletes=even_row)
+    counts.merge(even_row, 1, upsert)
+    counts.merge(even_row, 2, DataFrame.subtract)
     assert rows_of(counts.read()) == [(1, 10), (3, 30)]
 
 
@@ -75,9 +98,9 @@ def test_a_merge_that_crashes_before_its_commit_is_invisible(spark, counts, monk
     changes = small_frame(spark, [(1, 11), (2, 21)], COUNTS)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Progress, "save", crash)
-        counts.upsert(changes, 1, ["key"])
+        counts.merge(changes, 1, upsert)
     assert rows_of(counts.read()) == [(1, 10), (2, 20), (3, 30)]
-    counts.upsert(changes, 1, ["key"])
+    counts.merge(changes, 1, upsert)
     assert rows_of(counts.read()) == [(1, 11), (2, 21), (3, 30)]
 
 
@@ -134,6 +157,29 @@ def test_merging_the_served_catalog_again_changes_nothing(spark, tmp_path, two_d
         ]
 
 
+def test_a_stopped_serving_merge_finishes_the_changes_it_logged(spark, tmp_path, two_days, monkeypatch):
+    job = ServingMerge(catalog_of(spark, [("Stale", "", "s")]), str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(MergeTable, "merge", crash)
+        job.merge(*two_days)
+    logged = rows_of(job.changes.read())
+    assert rows_of(job.target.read()) == [("Stale", "", "s")]
+    job.merge(*two_days)
+    assert rows_of(job.target.read()) == [("New", "", "a")]
+    assert rows_of(job.changes.read()) == logged
+
+
+def test_days_give_the_same_changes_one_by_one_as_together(spark, tmp_path, two_days):
+    cards, translations = two_days
+    together, one_by_one = (ServingMerge(catalog_of(spark, [("Old", "", "a")]), f"{tmp_path}/{n}") for n in "ab")
+    narrow = {"name": 2}
+    together.merge(cards, translations, widths=narrow)
+    for day in (MONDAY, TUESDAY):
+        one_by_one.merge(cards.where(F.col("snapshot_date") == day), translations, widths=narrow)
+    assert rows_of(together.changes.read()) == rows_of(one_by_one.changes.read())
+    assert [row[-1] for row in rows_of(together.changes.read())] == ["reject", "delete", "reject"]
+
+
 def test_rebuilding_the_language_catalogs_leaves_no_stale_language(spark, table, tmp_path, configure):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
     cards, unwieldy = table("cards", [{"id": "a"}]), "語" * 300
