@@ -36,9 +36,8 @@ def train_cost_model(cards: DataFrame, path: str) -> Evaluation:
     if median is None:
         scored = held_out.withColumn("predicted", F.lit(None).cast("double"))
     else:
-        regression = LinearRegression(
-            labelCol="cmc", solver="l-bfgs", regParam=0.05, elasticNetParam=1.0, maxIter=30, tol=1e-4
-        )
+        # The normal equations need a single pass over the names.
+        regression = LinearRegression(labelCol="cmc", solver="normal", regParam=0.05, elasticNetParam=1.0)
         model = fit_and_reload(training, features.drop("name", "tokens").columns, [regression], path)
         scored = _within_range(model.transform(held_out))
     guesses = {"model": F.col("predicted"), "baseline": F.lit(median).cast("double")}

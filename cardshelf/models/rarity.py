@@ -1,6 +1,6 @@
 """Predicting a card's rarity from its rules and traits, to fill in or question catalog values."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ _DESCRIPTION = ("text", "type", "colors", "cmc", "power", "toughness")
 
 
 def train_rarity_model(cards: DataFrame, path: str) -> Evaluation:
-    """Train a multinomial logistic regression on one snapshot, save it, and score it on the held-out names.
+    """Train a decision tree on one snapshot, save it, and score it on the held-out names.
 
     A name's rarity is the one that most of its printings have. The baseline always guesses the
     commonest rarity among the training names.
@@ -33,10 +33,11 @@ def train_rarity_model(cards: DataFrame, path: str) -> Evaluation:
         commonest = F.lit(None).cast("string")
         scored = held_out.withColumn("predicted", commonest)
     else:
-        rarities = StringIndexer(inputCol="rarity", outputCol="label").fit(training)
+        # The spare label for unseen rarities gives the tree the two classes that it needs at least.
+        rarities = StringIndexer(inputCol="rarity", outputCol="label", handleInvalid="keep").fit(training)
         commonest = F.lit(rarities.labels[0])
         stages = [
-            LogisticRegression(family="multinomial", regParam=0.03, elasticNetParam=1.0, maxIter=30, tol=1e-4),
+            DecisionTreeClassifier(maxDepth=5, minInstancesPerNode=10, seed=7),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=rarities.labels),
         ]
         numbers = features.drop("name", "tokens").columns

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +15,9 @@ from cardshelf.sources.storage import Folder
 
 logger = logging.getLogger(__name__)
 
-# Hashing fixes the size of a model, however large the vocabulary grows.
-TOKEN_SLOTS = 2**13
+# A model sees only the commonest tokens, which fixes its size however large the vocabulary grows.
+MAX_TOKENS = 512
+MIN_TOKEN_SHARE = 0.005
 
 _HELD_OUT_DIGITS = ("0", "1", "2", "3")
 # Larger numbers on a card are jokes or errors, and must not dominate a linear model.
@@ -73,10 +74,10 @@ def rules_features() -> dict[str, Column]:
 def fit_and_reload(
     training: DataFrame, numbers: Sequence[str], stages: Sequence[Estimator | Transformer], path: str
 ) -> PipelineModel:
-    """Fit ``stages`` on hashed ``tokens`` and the columns in ``numbers``, save the model and load it back."""
+    """Fit ``stages`` on common ``tokens`` and the columns in ``numbers``, save the model and load it back."""
     features = [
-        HashingTF(inputCol="tokens", outputCol="token_vector", numFeatures=TOKEN_SLOTS, binary=True),
-        VectorAssembler(inputCols=[*numbers, "token_vector"], outputCol="features"),
+        CountVectorizer(inputCol="tokens", outputCol="bag", vocabSize=MAX_TOKENS, minDF=MIN_TOKEN_SHARE, binary=True),
+        VectorAssembler(inputCols=[*numbers, "bag"], outputCol="features"),
     ]
     Pipeline(stages=[*features, *stages]).fit(training).write().overwrite().save(f"{path}/model")
     return load_model(path)
