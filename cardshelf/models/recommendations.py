@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardshelf.functions.text import is_filled
 from cardshelf.operators.joins import balanced_join
 from cardshelf.operators.ordering import number_rows, top_per_group
-from cardshelf.operators.search import classify_terms, search_keys, with_prefixes
+from cardshelf.operators.search import SEARCH_KEY, classify_terms, search_keys, with_prefixes
 from cardshelf.operators.search_log import settled_searches
 from cardshelf.workspace import materialize
 
@@ -53,13 +53,13 @@ def session_picks(keystrokes: DataFrame, served: DataFrame) -> DataFrame:
     keys = search_keys(served.where(is_filled("name"))).select("mode", "key", F.lower("name").alias("search_name"))
     unambiguous = (
         with_prefixes(keys.distinct(), "key")
-        .groupBy("mode", "prefix")
+        .groupBy(SEARCH_KEY)
         .agg(F.min("search_name").alias("search_name"), F.max("search_name").alias("last_name"))
         .where(F.col("search_name") == F.col("last_name"))
         .drop("last_name")
     )
     searches = settled_searches(keystrokes).select("session_id", "ended_at", F.col("final_term").alias("term"))
-    found = balanced_join(materialize(classify_terms(searches)), materialize(unambiguous), ["mode", "prefix"])
+    found = balanced_join(materialize(classify_terms(searches)), materialize(unambiguous), SEARCH_KEY)
     return found.groupBy("session_id", "search_name").agg(F.min("ended_at").alias("picked_at"))
 
 
@@ -107,7 +107,7 @@ def recommend(
     """
     picks = materialize(picks)
     popularity = names.join(picks.groupBy("search_name").count(), "search_name", "left").fillna(0)
-    ranked = materialize(number_rows(popularity, [F.desc("count"), "search_name"], "rank"))
+    ranked = number_rows(popularity, [F.desc("count"), "search_name"], "rank")
     ranks = ranked.select("search_name", "rank")
     picked = materialize(balanced_join(picks, ranks, ["search_name"]).drop("picked_at"))
 

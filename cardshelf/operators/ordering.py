@@ -5,6 +5,7 @@ its own, and only what touches the two ends of a range is reconciled afterwards.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ StepTest = Callable[[Column, Column], Column]
 RANGE = "_range"
 ON_EDGE = "_on_edge"
 
+# Spark's increasing ids count a task's rows in their lowest 33 bits.
+_IDS_PER_TASK = 2**33
+
 
 def in_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut the sorted rows into ranges of about equal size. The bounds are sampled, so use the result only once."""
@@ -32,9 +36,9 @@ def is_on_edge(window: WindowSpec) -> Column:
     return F.lag(RANGE).over(window).isNull() | F.lead(RANGE).over(window).isNull()
 
 
-def edges_together() -> Column:
-    """A window key that gathers the edge rows of all ranges, two each, and leaves the rest in their range."""
-    return F.when(~F.col(ON_EDGE), F.col(RANGE))
+def edges_together(df: DataFrame) -> DataFrame:
+    """Move the edge rows of all ranges, two each, to one range of their own."""
+    return df.withColumn(RANGE, F.when(~F.col(ON_EDGE), F.col(RANGE)))
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -42,13 +46,13 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> Data
     placed = materialize(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({RANGE: F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
+        .withColumns({RANGE: F.spark_partition_id(), "_position": F.monotonically_increasing_id() % _IDS_PER_TASK})
     )
-    # One row per range, so the window and the broadcast are bounded by the partition count.
-    ranges = placed.groupBy(RANGE).agg(F.count("*").alias("rows"), F.max("_position").alias("last"))
-    shifts = ranges.select(RANGE, (F.sum("rows").over(Window.orderBy(RANGE)) - F.col("last")).alias("_shift"))
-    number = F.col("_position") + F.col("_shift")
-    return placed.join(F.broadcast(shifts), RANGE).select(number.alias(name), *df.columns)
+    # One row per shuffle partition comes back, however many rows there are.
+    sizes = dict(placed.groupBy(RANGE).count().collect())
+    first_numbers = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    first_number = F.expr(f"array({', '.join(map(str, first_numbers))})")[F.col(RANGE)]
+    return placed.select((first_number + F.col("_position")).alias(name), *df.columns)
 
 
 def find_runs(
@@ -70,45 +74,20 @@ def find_runs(
     Returns:
         One row per run: its ``groups``, its ``first`` and ``last`` row as structs, its ``length`` and the step counts.
     """
+
+    def continues_in_next_range(before: Column, row: Column) -> Column:
+        return (before[RANGE] != row[RANGE]) & continues(before, row)
+
     count_steps = count_steps or {}
-    row = F.struct(*order, *df.drop(*groups, *order).columns)
+    row = F.struct(*order, RANGE, *df.drop(*groups, *order).columns)
     single_rows = _distinct_in_ranges(df, groups, order, natural_range).withColumns(
         {"first": row, "last": row, "length": F.lit(1), **dict.fromkeys(count_steps, F.lit(0))}
     )
-
-    def join_neighbours(pieces: DataFrame, scope: str, sort_by: Sequence[str], across_ranges: bool) -> DataFrame:
-        window = Window.partitionBy(*groups, scope).orderBy(*sort_by)
-        previous, first = F.col("_previous"), F.col("first")
-        joins = F.coalesce((F.col("_new_range") == across_ranges) & continues(previous, first), F.lit(False))
-        steps = {name: F.count_if(joins & test(previous, first)) + F.sum(name) for name, test in count_steps.items()}
-        neighbours = {"_previous": F.lag("last").over(window), "_new_range": F.lag(RANGE).over(window) != F.col(RANGE)}
-        return (
-            pieces.withColumns(neighbours | {ON_EDGE: is_on_edge(window)})
-            .withColumn("_run", F.count_if(~joins).over(window.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy(*groups, F.col(scope).alias("_scope"), "_run")
-            .agg(
-                F.min("first").alias("first"),
-                *(F.max(name).alias(name) for name in ("last", RANGE, ON_EDGE)),
-                F.sum("length").alias("length"),
-                *(total.alias(name) for name, total in steps.items()),
-            )
-        )
-
-    pieces = join_neighbours(single_rows, RANGE, order, across_ranges=False)
-    runs = join_neighbours(pieces.withColumn("_scope", edges_together()), "_scope", ["first"], across_ranges=True)
+    pieces = _join_neighbours(single_rows, [*groups, RANGE], order, continues, count_steps)
+    runs = _join_neighbours(edges_together(pieces), [*groups, RANGE], ["first"], continues_in_next_range, count_steps)
     return runs.select(*groups, "first", "last", "length", *count_steps)
 
 
-def _distinct_in_ranges(
-    df: DataFrame, groups: Sequence[str], order: Sequence[str], natural_range: Column | None
-) -> DataFrame:
-    if natural_range is not None:
-        rows = df.withColumn(RANGE, natural_range)
-        if not profile(rows.select(*groups, RANGE), [*groups, RANGE]).slices:
-            return rows.repartition(*groups, RANGE).distinct()
-    return in_ranges(df.distinct(), [*groups, *order])
-
-
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``place`` from 1.
 
@@ -117,3 +96,39 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("place", place).where(F.col("place") <= limit)
+
+
+def _distinct_in_ranges(
+    df: DataFrame, groups: Sequence[str], order: Sequence[str], natural_range: Column | None
+) -> DataFrame:
+    if natural_range is not None:
+        rows, keys = df.withColumn(RANGE, natural_range), [*groups, RANGE]
+        if not profile(rows.select(keys), keys).slices:
+            return rows.repartition(*keys).distinct()
+    return in_ranges(df.distinct(), [*groups, *order])
+
+
+def _join_neighbours(
+    pieces: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    continues: StepTest,
+    count_steps: Mapping[str, StepTest],
+) -> DataFrame:
+    """Within equal ``keys``, join each piece of a run to the piece before it if it continues that one."""
+    window = Window.partitionBy(*keys).orderBy(*order)
+    previous, first = F.col("_previous"), F.col("first")
+    joins = continues(previous, first).eqNullSafe(True)
+    steps = {name: F.sum(name) + F.count_if(joins & test(previous, first)) for name, test in count_steps.items()}
+    return (
+        pieces.withColumns({"_previous": F.lag("last").over(window), ON_EDGE: is_on_edge(window)})
+        .withColumn("_run", F.count_if(~joins).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy(*keys, "_run")
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.bool_or(ON_EDGE).alias(ON_EDGE),
+            F.sum("length").alias("length"),
+            *(total.alias(name) for name, total in steps.items()),
+        )
+    )

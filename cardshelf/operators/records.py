@@ -38,16 +38,6 @@ def only_latest(rows: DataFrame, responses: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(materialize(latest.select("request_id"))), "request_id")
 
 
-def spread_pages(pages: DataFrame) -> DataFrame:
-    """Deal pages out to all cores if only a few tasks read them, as from a file with large row groups.
-
-    Taking a body apart costs far more than moving it. Input that keeps the cluster busy is not moved.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    reading_tasks = pages.select(F.spark_partition_id().alias("task")).agg(F.approx_count_distinct("task")).first()[0]
-    return pages if 2 * reading_tasks > cores else pages.repartition(cores, "page")
-
-
 def page_records(record_type: str = RAW_RECORD, key: str = CARDS) -> Column:
     """The records in ``body``, or null unless it is one complete JSON object with an array under ``key``."""
     return F.when(is_json_object(F.col("body")), _parse_records(record_type, key))

@@ -8,6 +8,9 @@ The search therefore widens step by step, and a text drops out as soon as it has
 3. Sets that are still short are compared with the rest of their buckets. In crowded buckets a
    prefix filter (Xiao et al., 2008) first rules out the members that cannot reach the threshold.
 
+Before two sets are compared word by word, a 64-bit outline of each (Sandes et al., 2020) rules out
+most dissimilar pairs and never a similar one.
+
 Every reported similarity is exact. A pair right at the default threshold shares no bucket, and is
 missed, with a probability of 1.6%; at a similarity of 0.8 that falls to 0.001%.
 """
@@ -27,7 +30,12 @@ from cardshelf.operators.ordering import top_per_group
 from cardshelf.operators.text_search import rules_texts
 from cardshelf.workspace import materialize
 
-_SET_ID_HEX_DIGITS = 32
+_OUTLINE_BITS = 64
+# All that is known of a word set while its partners are sought.
+_OUTLINE = ("set_id", "size", "bits")
+_AS_OTHER = {name: f"other_{name}" for name in (*_OUTLINE, "words")}
+# Keeps a rounding error from tightening a filter.
+_ALLOWANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -54,72 +62,77 @@ def similar_cards(cards: DataFrame, settings: SimilaritySettings = SimilaritySet
     # One name more than is asked for, since a name is no substitute for itself.
     enough = settings.substitutes + 1
     sets = materialize(
-        top_per_group(named, ["set_id"], ["name"], enough)
-        .groupBy("set_id")
+        top_per_group(named, ["digest"], ["name"], enough)
+        .groupBy("digest")
         .agg(F.first("words").alias("words"), F.collect_list("name").alias("names"))
+        .withColumns({"set_id": F.xxhash64("digest"), "size": F.size("words"), "bits": _word_bits("words")})
     )
-    own_names = sets.select("set_id", "names", F.lit(1.0).alias("similarity"))
+    own_names = sets.select("digest", "names", F.lit(1.0).alias("similarity"))
     offers = own_names.unionByName(_similar_sets(sets, settings)).withColumn("other_name", F.explode("names"))
     shortlists = (
-        top_per_group(offers.drop("names"), ["set_id"], [F.desc("similarity"), "other_name"], enough)
-        .groupBy("set_id")
+        top_per_group(offers.drop("names"), ["digest"], [F.desc("similarity"), "other_name"], enough)
+        .groupBy("digest")
         .agg(F.sort_array(F.collect_list(F.struct("place", "other_name", "similarity"))).alias("shortlist"))
     )
     others = F.filter("shortlist", lambda offer: offer["other_name"] != F.col("name"))
     return (
-        balanced_join(named.drop("words"), materialize(shortlists), ["set_id"])
+        balanced_join(named.drop("words"), materialize(shortlists), ["digest"])
         .select("name", F.inline(F.slice(others, 1, settings.substitutes)))
         .drop("place")
     )
 
 
 def word_sets(cards: DataFrame) -> DataFrame:
-    """Each name's distinct rules ``words``, less the words of the name itself, and their digest ``set_id``."""
-    digest = F.unhex(F.substring(F.sha2(F.array_join("words", " "), 256), 1, _SET_ID_HEX_DIGITS))
+    """Each name's distinct rules ``words``, less the words of the name itself, and their ``digest``."""
     return (
         rules_texts(cards)
         .select("name", F.sort_array(F.array_except(words("text"), words("name"))).alias("words"))
         .where(F.size("words") > 0)
-        .withColumn("set_id", digest)
+        .withColumn("digest", F.unhex(F.sha2(F.array_join("words", " "), 256)))
     )
 
 
 def _similar_sets(sets: DataFrame, settings: SimilaritySettings) -> DataFrame:
-    """For each ``set_id``, the ``names`` and ``similarity`` of enough similar sets, or of all that were found."""
+    """For each ``digest``, the ``names`` and ``similarity`` of enough similar sets, or of all that were found."""
     members = materialize(_shared_buckets(sets, settings))
-    anchored = materialize(_verified(members.select("set_id", F.col("anchor").alias("other_id")), sets, settings))
+    with_anchors = members.select(*_OUTLINE, *(F.col(f"anchor_{name}").alias(_AS_OTHER[name]) for name in _OUTLINE))
+    anchored = materialize(_verified(_plausible(with_anchors, settings), sets, settings))
     satisfied = materialize(
         sets.select("set_id", "names")
-        .unionByName(anchored.drop("similarity"))
+        .unionByName(anchored.select("set_id", "names"))
         .groupBy("set_id")
         .agg(F.sum(F.size("names")).alias("found"))
         .where(F.col("found") > settings.substitutes)
         .select("set_id")
     )
+    members = members.select("bucket", "is_crowded", *_OUTLINE)
     seekers = materialize(members.join(satisfied, "set_id", "left_anti"))
-    is_crowded = F.col("bucket_size") > settings.crowded
-    roommates = members.where(~is_crowded).select("bucket", F.col("set_id").alias("other_id"))
-    pairs = balanced_join(seekers.where(~is_crowded).select("bucket", "set_id"), roommates, ["bucket"]).drop("bucket")
+    is_crowded = F.col("is_crowded")
+    roommates = members.where(~is_crowded).select("bucket", *_OUTLINE).withColumnsRenamed(_AS_OTHER)
+    pairs = _plausible(balanced_join(seekers.where(~is_crowded), roommates, ["bucket"]), settings)
     if not seekers.where(is_crowded).isEmpty():
         filtered = _sharing_a_rare_word(seekers.where(is_crowded), members.where(is_crowded), sets, settings.threshold)
-        pairs = pairs.unionByName(filtered)
-    return anchored.join(satisfied, "set_id", "left_semi").unionByName(_verified(pairs, sets, settings))
+        pairs = pairs.unionByName(_plausible(filtered, settings))
+    found = anchored.join(satisfied, "set_id", "left_semi").unionByName(_verified(pairs, sets, settings))
+    return found.drop("set_id")
 
 
 def _shared_buckets(sets: DataFrame, settings: SimilaritySettings) -> DataFrame:
-    """The members of the buckets that hold several sets, with the ``bucket_size`` and a random ``anchor``."""
+    """The members of the buckets that hold several sets, each beside its bucket's randomly chosen anchor."""
 
     def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"set_id": batch["set_id"], "buckets": _minhash_buckets(batch["hashes"], settings)})
+            yield batch.select(_OUTLINE).append_column("buckets", _minhash_buckets(batch["hashes"], settings))
 
-    hashed = sets.select("set_id", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
-    signed = materialize(hashed.mapInArrow(add_buckets, "set_id binary, buckets array<bigint>"))
-    members = signed.select("set_id", F.explode("buckets").alias("bucket"))
+    hashed = sets.select(*_OUTLINE, F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
+    signed = materialize(hashed.mapInArrow(add_buckets, "set_id bigint, size int, bits bigint, buckets array<bigint>"))
+    members = signed.select(*_OUTLINE, F.explode("buckets").alias("bucket"))
+    anchor = (F.min_by(name, F.xxhash64("bucket", "set_id")).alias(f"anchor_{name}") for name in _OUTLINE)
     shared = (
         members.groupBy("bucket")
-        .agg(F.count("*").alias("bucket_size"), F.min_by("set_id", F.xxhash64("bucket", "set_id")).alias("anchor"))
-        .where(F.col("bucket_size") > 1)
+        .agg(F.count("*").alias("members"), (F.count("*") > settings.crowded).alias("is_crowded"), *anchor)
+        .where(F.col("members") > 1)
+        .drop("members")
     )
     return balanced_join(members, materialize(shared), ["bucket"])
 
@@ -138,15 +151,34 @@ def _minhash_buckets(word_hashes: pa.ListArray, settings: SimilaritySettings) ->
     return pa.ListArray.from_arrays(offsets, buckets.T.ravel().view(np.int64))
 
 
+def _word_bits(word_list: str) -> Column:
+    """A long integer in which every word sets one bit."""
+
+    def set_bit(bits: Column, word: Column) -> Column:
+        place = F.pmod(F.hash(word), F.lit(_OUTLINE_BITS))
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+
+    return F.aggregate(word_list, F.lit(0).cast("bigint"), set_bit)
+
+
+def _plausible(pairs: DataFrame, settings: SimilaritySettings) -> DataFrame:
+    """The pairs of different sets that their outlines allow. A bit in only one outline is a word in only one set."""
+    unshared_at_least = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits")))
+    unshared_at_most = (F.col("size") + F.col("other_size")) * (1 - settings.threshold) / (1 + settings.threshold)
+    is_plausible = (F.col("set_id") != F.col("other_set_id")) & (unshared_at_least <= unshared_at_most + _ALLOWANCE)
+    return pairs.where(is_plausible).select("set_id", "other_set_id")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, settings: SimilaritySettings) -> DataFrame:
     """The distinct pairs that reach the threshold, with the other set's ``names``."""
-    pairs = materialize(pairs.where(F.col("set_id") != F.col("other_id")).distinct())
-    others = sets.withColumnsRenamed({"set_id": "other_id", "words": "other_words"})
-    with_words = balanced_join(pairs, sets.drop("names"), ["set_id"])
+    pairs = materialize(pairs.distinct())
+    others = sets.select("set_id", "words", "names").withColumnsRenamed(_AS_OTHER)
+    with_words = balanced_join(pairs, sets.select("set_id", "digest", "words"), ["set_id"])
     common = F.size(F.array_intersect("words", "other_words"))
+    similarity = common / (F.size("words") + F.size("other_words") - common)
     return (
-        balanced_join(with_words, others, ["other_id"], left_keys=pairs)
-        .select("set_id", "names", (common / (F.size("words") + F.size("other_words") - common)).alias("similarity"))
+        balanced_join(with_words, others, ["other_set_id"], left_keys=pairs)
+        .select("set_id", "digest", "names", similarity.alias("similarity"))
         .where(F.col("similarity") >= settings.threshold)
     )
 
@@ -164,20 +196,18 @@ def _sharing_a_rare_word(seekers: DataFrame, members: DataFrame, sets: DataFrame
     def signatures(side: DataFrame, is_seeker: bool) -> DataFrame:
         as_larger, as_smaller = F.lit(not is_seeker), F.lit(is_seeker)
         roles = F.when(F.col("in_short_prefix"), F.array(as_larger, as_smaller)).otherwise(F.array(as_larger))
-        located = side.select("set_id", "bucket").join(rare_words.hint("merge"), "set_id")
-        return materialize(located.select("set_id", "bucket", "word", F.explode(roles).alias("seeker_is_smaller")))
+        located = side.join(rare_words.hint("merge"), "set_id")
+        return materialize(located.select(*_OUTLINE, "bucket", "word", F.explode(roles).alias("seeker_is_smaller")))
 
-    others = signatures(members, is_seeker=False).withColumnRenamed("set_id", "other_id")
-    keys = ["bucket", "word", "seeker_is_smaller"]
-    return balanced_join(others, signatures(seekers, is_seeker=True), keys).drop(*keys)
+    others = signatures(members, is_seeker=False).withColumnsRenamed(_AS_OTHER)
+    return balanced_join(others, signatures(seekers, is_seeker=True), ["bucket", "word", "seeker_is_smaller"])
 
 
 def _rare_words(sets: DataFrame, threshold: float) -> DataFrame:
     """The words in each set's long prefix, and whether each is also ``in_short_prefix``."""
 
     def prefix_size(least_shared: float) -> Column:
-        # The small allowance keeps a rounding error from shortening a prefix.
-        return F.floor(F.col("size") * (1 - least_shared) + 1e-6) + 1
+        return F.floor(F.col("size") * (1 - least_shared) + _ALLOWANCE) + 1
 
     occurrences = materialize(sets.select("set_id", F.explode("words").alias("word")))
     return (

@@ -30,7 +30,7 @@ def shortest_unique_prefix(served: DataFrame) -> DataFrame:
     No name shares more with a name than its two neighbours in sorted order do.
     """
     names = in_ranges(search_names(served), ["search_name"]).withColumn("shared", F.lit(0))
-    names = _compare_with_neighbours(_compare_with_neighbours(names, F.col(RANGE)), edges_together())
+    names = _compare_with_neighbours(edges_together(_compare_with_neighbours(names)))
     chars = F.when(F.col("shared") < F.char_length("search_name"), F.col("shared") + 1)
     return names.select("search_name", F.left("search_name", chars).alias("prefix"), chars.alias("chars"))
 
@@ -73,9 +73,9 @@ def spelling_suggestions(keystrokes: DataFrame, served: DataFrame, min_chars: in
     )
 
 
-def _compare_with_neighbours(names: DataFrame, group: Column) -> DataFrame:
+def _compare_with_neighbours(names: DataFrame) -> DataFrame:
     name = F.col("search_name")
-    window = Window.partitionBy(group).orderBy(name)
+    window = Window.partitionBy(RANGE).orderBy(name)
     shared = (common_prefix_length(name, neighbour(name).over(window)) for neighbour in (F.lag, F.lead))
     return names.withColumns({"shared": F.greatest("shared", *shared), ON_EDGE: is_on_edge(window)})
 

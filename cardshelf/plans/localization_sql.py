@@ -49,7 +49,8 @@ GROUP BY n.id, n.name"""
 TRANSLATION_COVERAGE = f"""
 WITH {SNAPSHOTS},
 cells AS (
-    SELECT setname, id, unnest((SELECT list(DISTINCT language) FROM newest_translations WHERE language <> '')) AS language
+    SELECT setname, id,
+           unnest((SELECT list(DISTINCT language) FROM newest_translations WHERE language <> '')) AS language
     FROM (SELECT DISTINCT setname, id FROM newest_cards WHERE setname IS NOT NULL AND id IS NOT NULL))
 SELECT setname, c.language, count(DISTINCT id) AS card_count, count(DISTINCT cardid) AS translated,
        count(DISTINCT cardid) FILTER (imageurl <> '') AS illustrated, illustrated / card_count AS coverage

@@ -4,7 +4,9 @@ from cardshelf.plans.shared_sql import LINES, NULLS_AS_EMPTY, SNAPSHOTS, declare
 
 
 def _readable_records(kind: str) -> str:
-    return f"WITH {LINES} SELECT {declared_columns(kind)} FROM parsed_lines WHERE kind = '{kind}' AND record IS NOT NULL"
+    return f"""
+WITH {LINES}
+SELECT {declared_columns(kind)} FROM parsed_lines WHERE kind = '{kind}' AND record IS NOT NULL"""
 
 
 ALL_TRANSLATIONS = "SELECT * FROM translations"

@@ -104,8 +104,10 @@ def declared_columns(kind: str) -> str:
         "array<string>": "(record -> '{}')::VARCHAR[]",
     }
     legalities = """from_json(record -> '{}', '[{{"format": "VARCHAR", "legality": "VARCHAR"}}]')"""
-    fields = DECLARED_FIELDS[kind].items()
-    return ", ".join(f'{readers.get(data_type, legalities).format(key)} AS "{key.lower()}"' for key, data_type in fields)
+    return ", ".join(
+        f'{readers.get(data_type, legalities).format(key)} AS "{key.lower()}"'
+        for key, data_type in DECLARED_FIELDS[kind].items()
+    )
 
 
 def lists_as_text() -> str:

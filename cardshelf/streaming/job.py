@@ -38,7 +38,9 @@ class StreamingJob(ABC):
     def start(self, *streams: DataFrame) -> StreamingQuery:
         """Start the query on one stream per input, or resume it from its checkpoint."""
         writer = self._prepare(*streams).writeStream.foreachBatch(self._apply).trigger(**self._trigger)
-        with _defaults(self.spark, _STATE_SETTINGS):
+        # State is not repartitioned at run time, so it gets one partition per core and not Spark's fixed 200.
+        state_partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with _defaults(self.spark, _STATE_SETTINGS | state_partitions):
             return writer.option("checkpointLocation", f"{self.root}/_checkpoint").start()
 
     @abstractmethod

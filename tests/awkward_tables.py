@@ -22,7 +22,7 @@ DAYS = [date(2021, 12, 30), date(2021, 12, 31), date(2022, 1, 2), date(2022, 1,
 IDS = ["hot"] * 8 + [None, "", " ", "Hot"] + [f"c{number}" for number in range(22)]
 NAMES = [
     None, "", " ", "Kate", "KATE", "Kate ", "kath", "Katharine", "Katharina", " Kate", "Séance", "SEANCE", "12 Bells",
-    'Ash, the "Grey"', "two\nlines", "two\r\nlines\r", "back\\slash\\", "\\N", "﻿mark", "#hash", "100%_sure",
+    'Ash, the "Grey"', "two\nlines", "two\r\nlines\r", "back\\slash\\", "\\N", "\ufeffmark", "#hash", "100%_sure",
     "🕯" * 60, "￮ wide", "火の鳥", "Ærø", "null",
 ]
 NUMBERS = [None, "", " ", "12", "012", "120", "1207", "-12", "26", "0", "NaN", "9" * 10]
@@ -34,8 +34,11 @@ TEXTS = [
     "one two three four five six seven eight", "one two three four five six seven eight nine ten",
 ]
 COSTS = [None, 0.0, -0.0, 0.5, 1.0, 2.0, 2.0, 2.0000002, 3.0, -1.0, 1e6, 1e-40, float("nan"), float("inf")]
+LEGALITIES = [
+    {"format": name, "legality": status} for name in ("Open", "Vault", None) for status in ("Legal", "Ban", None)
+]
 TERMS = [
-    None, "", " ", " ", "k", "K", "ka", "kat", "kate", "kate ", "Kath", "kathe", "ktha", "xate", "kaate",
+    None, "", " ", "\u00a0", "k", "K", "ka", "kat", "kate", "kate ", "Kath", "kathe", "ktha", "xate", "kaate",
     "katharin", "katharinx", "séa", "seanse", "🕯", "🕯🕯🕯x", "two\n", "%", "100%", "12", " 12\n", "012.9", "+1e5", "-12",
     "-0", "0x1A", "0xFFFFFFFFFFFFFFFFF", "0b11", ".5", "Infinity", "1d", "12 b", "draw card", "REST now", "größe",
     "l", "lo", "lost", "Lost T", "lost w", "n" * 300,
@@ -80,7 +83,6 @@ def _some(dice: random.Random, pool: list, most: int = 3) -> list | None:
 
 
 def _card(dice: random.Random) -> dict:
-    legalities = [None] + [{"format": f, "legality": s} for f in ("Open", "Vault", None) for s in ("Legal", "Ban", None)]
     return {
         "id": dice.choice(IDS),
         "name": dice.choice(NAMES + UNSERVED_NAMES),
@@ -98,7 +100,7 @@ def _card(dice: random.Random) -> dict:
         "imageurl": dice.choice(IMAGES),
         "variations": _some(dice, [*IDS[7:], "gone"], most=1),
         "printings": _some(dice, ["AAA", "BBB", "CCC", "aaa", "", None], most=5),
-        "legalities": _some(dice, legalities, most=4),
+        "legalities": _some(dice, [None, *LEGALITIES], most=4),
     }
 
 

@@ -9,7 +9,8 @@ def test_refresh_then_search(spark, serving, tmp_path, capsys):
     for number, body in enumerate(PAGES, start=1):
         (tmp_path / f"{number}.json").write_text(body)
     database = ["--jdbc-url", serving.url, "--table", serving.name]
-    refresh = ["refresh", "--url-template", f"{tmp_path.as_uri()}/{{page}}.json", "--root", f"{tmp_path}/root", *database]
+    url_template = f"{tmp_path.as_uri()}/{{page}}.json"
+    refresh = ["refresh", "--url-template", url_template, "--root", f"{tmp_path}/root", *database]
 
     assert main([*refresh, "--last-page", "3", "--date", "2022-01-03"]) == 0
     assert json.loads(capsys.readouterr().out)["serving_rows"] == 8

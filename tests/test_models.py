@@ -22,7 +22,8 @@ def is_held_out(name):
     return hashlib.md5(name.encode()).hexdigest()[0] in "0123"
 
 
-HELD_OUT_NAME, TRAINING_NAME = (next(name for name in "abcdefgh" if is_held_out(name) == held) for held in (True, False))
+HELD_OUT_NAME = next(name for name in "abcdefgh" if is_held_out(name))
+TRAINING_NAME = next(name for name in "abcdefgh" if not is_held_out(name))
 
 
 @pytest.fixture(scope="module")
@@ -150,7 +151,7 @@ def test_recommendations_are_the_top_of_scoring_every_name(spark, themed_log, aw
     keystrokes, served = themed_log[:2] if source == "themed" else awkward
     picks = rows_of(session_picks(keystrokes, served).drop("picked_at"))
     popularity = Counter(name for _, name in picks)
-    affinity = {(name, related): value for name, related, value in related_names(session_picks(keystrokes, served)).collect()}
+    affinity = {row[:2]: row.affinity for row in related_names(session_picks(keystrokes, served)).collect()}
     names = {row.name.lower() for row in served.collect() if row.name}
 
     expected = []

@@ -1,6 +1,7 @@
 import random
 import unicodedata
 from collections import defaultdict
+from itertools import filterfalse
 
 import pytest
 
@@ -27,11 +28,11 @@ CASES = [
     ("-0x1A", "name", "-0x1a", 0),
     ("0x", "name", "0x", 0),
     ("１３", "name", "１３", 0),
-    ("İΣ", "name", "i̇ς", 0),
+    ("İΣ", "name", "i\u0307ς", 0),
     ("13", "id", "13", 3),
     ("001301", "id", "1301", 1),
     (" 13 ", "id", "13", 3),
-    (" 13　\n", "id", "13", 3),
+    ("\u00a013\u3000\n", "id", "13", 3),
     ("+13", "id", "13", 3),
     ("-13", "id", "-13", 0),
     ("-0", "id", "0", 0),
@@ -97,10 +98,10 @@ def test_suggestions_match_trying_every_single_edit(spark, table, as_if_large, l
 
 def test_collated_groups_match_folding_case_and_accents_by_hand(spark):
     def folded(text):
-        return text and "".join(c for c in unicodedata.normalize("NFD", text.casefold()) if not unicodedata.combining(c))
+        return text and "".join(filterfalse(unicodedata.combining, unicodedata.normalize("NFD", text.casefold())))
 
     dice = random.Random(3)
-    names = [None, "", "Séance", "SEANCE", "séance", "Seance ", "Se-ance", "Straße", "STRASSE"]
+    names = [None, "", "Séance", "SEANCE", "se\u0301ance", "Seance ", "Se-ance", "Straße", "STRASSE"]
     rows = [(dice.choice(names), dice.choice([None, "", "1"]), dice.choice(["i/a", "I/Á", "i/b"])) for _ in range(300)]
     groups = defaultdict(list)
     for row in rows:

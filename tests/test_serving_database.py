@@ -69,7 +69,7 @@ def test_a_load_that_breaks_off_leaves_the_old_rows_and_can_be_repeated(spark, l
 def test_rows_that_a_repeated_task_doubled_never_go_live(spark, loaded, monkeypatch, faulty_loads):
     new_rows, load = catalog_of(spark, [("new", "1", "i")]), jdbc.jdbc_load
     doubling = iter([True] * faulty_loads + [False])
-    monkeypatch.setattr(jdbc, "jdbc_load", lambda rows, table: load(rows.union(rows) if next(doubling) else rows, table))
+    monkeypatch.setattr(jdbc, "jdbc_load", lambda rows, into: load(rows.union(rows) if next(doubling) else rows, into))
     if faulty_loads < jdbc.LOAD_ATTEMPTS:
         serving_table_replace(new_rows, loaded)
         assert rows_of(jdbc_scan(spark, loaded)) == rows_of(new_rows)

@@ -43,7 +43,12 @@ def with_boilerplate(table, names, shared_words, own_words):
 @pytest.fixture
 def pairs_compared(monkeypatch):
     counts, verify = [], similarity._verified
-    monkeypatch.setattr(similarity, "_verified", lambda pairs, *rest: counts.append(pairs.count()) or verify(pairs, *rest))
+
+    def count_and_verify(pairs, *rest):
+        counts.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(similarity, "_verified", count_and_verify)
     return counts
 
 

@@ -188,7 +188,8 @@ def test_rebuilding_the_language_catalogs_leaves_no_stale_language(spark, table,
         exports.export_language_catalogs(cards, translations, str(tmp_path))
     assert len(list(tmp_path.glob("language_folder=*"))) == 3
     for language in languages:
-        assert rows_of(exports.read_language_catalogs(spark, str(tmp_path), language).select("language")) == [(language,)]
+        partition = exports.read_language_catalogs(spark, str(tmp_path), language)
+        assert rows_of(partition.select("language")) == [(language,)]
 
 
 def test_a_page_export_is_one_document_per_page_and_replaces_the_last(spark, tmp_path):
