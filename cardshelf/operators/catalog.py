@@ -13,6 +13,9 @@ from cardshelf.workspace import materialize
 # The selective column comes first, because Spark sorts fastest when the first key decides.
 CARD_OF_DAY = ["id", "snapshot_date"]
 
+# Up to this many rows of one card, joining them one by one is cheaper than counting repeats first.
+FEW_COPIES = 8
+
 # In a pair, the translation's columns that a card has too are told apart by this renaming.
 _PAIRED_NAMES = {"cardid": "id"} | {
     name: f"local_{name}" for name in ("name", "text", "type", "flavor", "imageurl", "multiverseid")
@@ -48,7 +51,7 @@ def join_translations(cards: DataFrame, translations: DataFrame) -> DataFrame:
     """
     keys = _pair_keys(cards, translations)
     translations = translations.withColumnsRenamed(_PAIRED_NAMES)
-    return balanced_join(cards.dropna(subset="id"), translations.dropna(subset="id"), keys)
+    return balanced_join(translations.dropna(subset="id"), cards.dropna(subset="id"), keys)
 
 
 def count_pairs(cards: DataFrame, translations: DataFrame) -> DataFrame:
@@ -66,6 +69,17 @@ def count_pairs(cards: DataFrame, translations: DataFrame) -> DataFrame:
     return pairs.withColumn("copies", F.col("copies") * F.col("_card_copies")).drop("_card_copies")
 
 
+def weighted_pairs(cards: DataFrame, translations: DataFrame) -> DataFrame:
+    """Pairs that are about to be aggregated: like :func:`count_pairs`, but a row may occur more than once.
+
+    One narrow shuffle of the cards' keys shows whether the two wide ones of counting are needed.
+    """
+    rows_per_card = cards.dropna(subset="id").groupBy(F.xxhash64(*_pair_keys(cards, translations))).count()
+    if rows_per_card.where(F.col("count") > FEW_COPIES).isEmpty():
+        return join_translations(cards, translations).withColumn("copies", F.lit(1).cast("bigint"))
+    return count_pairs(cards, translations)
+
+
 def project_reduced(pairs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The published columns: the English card's name and number with the translation's image."""
     return pairs.select(*keep, "name", "multiverseid", F.col("local_imageurl").alias("imageurl"))
@@ -76,15 +90,13 @@ def localized_catalog(
 ) -> DataFrame:
     """The reduced catalog of one snapshot: a row per card and translation in ``language``, repeats kept."""
     wanted = images_in(translations, language) if require_image else filter_language(translations, language)
-    # The join reads its inputs twice. The raw tables are JSON, so keep the few columns that it needs.
-    cards = materialize(cards.select("id", "name", "multiverseid"))
-    wanted = materialize(wanted.select("cardid", "imageurl"))
-    return project_reduced(join_translations(cards, wanted))
+    pairs = join_translations(cards.select("id", "name", "multiverseid"), wanted.select("cardid", "imageurl"))
+    return project_reduced(pairs)
 
 
 def daily_pairs(cards: DataFrame, translations: DataFrame, language: str = SERVED_LANGUAGE) -> DataFrame:
     """The reduced rows of every ``snapshot_date``, null as empty. A row stands for its number of ``copies``."""
-    pairs = count_pairs(
+    pairs = weighted_pairs(
         cards.select("snapshot_date", "id", "name", "multiverseid"),
         images_in(translations, language).select("snapshot_date", "cardid", "imageurl"),
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardshelf.functions.cards import has_image_in
 from cardshelf.functions.text import is_filled
-from cardshelf.operators.catalog import count_pairs, first_images
+from cardshelf.operators.catalog import count_pairs, first_images, weighted_pairs
 from cardshelf.operators.joins import balanced_join
 from cardshelf.schemas import NESTED_TRANSLATIONS, SERVED_LANGUAGE
 from cardshelf.workspace import materialize
@@ -16,7 +16,7 @@ NAME_ENTRIES = "array<struct<language:string,name:string>>"
 def catalog_all_languages(cards: DataFrame, translations: DataFrame) -> DataFrame:
     """The distinct image catalog of every language, with the translated name beside the English one."""
     images = translations.where(is_filled("language") & is_filled("imageurl"))
-    pairs = count_pairs(
+    pairs = weighted_pairs(
         cards.select("id", "name", "multiverseid"), images.select("cardid", "language", "name", "imageurl")
     )
     imageurl = F.col("local_imageurl").alias("imageurl")
