@@ -20,10 +20,9 @@ _NUMBER = rf"\A{_SPACE}(?:{_DECIMAL}|{_OTHER_BASES})?{_SPACE}\z"
 _HEX_DIGITS = rf"\A{_SPACE}0[xX]([0-9a-fA-F]+)"
 _INTEGER_DIGITS = rf"\A{_SPACE}[+-]?0*([0-9]+)"
 
-# Long hexadecimal numbers are converted seven digits at a time into limbs of nine decimal digits.
+# Spark's own conversion stops at 64 bits. Apache Commons Lang, which comes with Spark, has one without a limit.
 _HEX_DIGITS_IN_BIGINT = 15
-_HEX_STEP = 7
-_LIMB_DIGITS = 9
+_PARSE_BIG_INTEGER = ("org.apache.commons.lang3.math.NumberUtils", "createBigInteger")
 
 
 def search_mode(term: Column) -> Column:
@@ -51,24 +50,4 @@ def id_prefix(term: Column) -> Column:
 
 def _long_hex_to_decimal(digits: Column) -> Column:
     """The exact decimal text of a hexadecimal number of any length."""
-    padding = F.repeat(F.lit("0"), F.pmod(-F.length(digits), F.lit(_HEX_STEP)))
-    steps = F.regexp_extract_all(F.concat(padding, digits), F.lit(f".{{{_HEX_STEP}}}"), 0)
-    limbs = F.aggregate(steps, F.array(F.lit(0).cast("bigint")), _append_hex_step)
-    padded = F.transform(F.reverse(limbs), lambda limb: F.lpad(limb.cast("string"), _LIMB_DIGITS, "0"))
-    return F.regexp_replace(F.array_join(padded, ""), r"\A0+(?=[0-9])", "")
-
-
-def _append_hex_step(limbs: Column, step: Column) -> Column:
-    """Long multiplication: shift a number, lowest limb first, by one step and add that step's value."""
-    base = F.lit(10**_LIMB_DIGITS)
-
-    def carry_over(state: Column, limb: Column) -> Column:
-        value = limb * 16**_HEX_STEP + state["carry"]
-        done = F.array_append(state["done"], value % base)
-        return F.struct(done.alias("done"), F.call_function("div", value, base).alias("carry"))
-
-    def finish(state: Column) -> Column:
-        return F.when(state["carry"] > 0, F.array_append(state["done"], state["carry"])).otherwise(state["done"])
-
-    start = F.struct(F.array().cast("array<bigint>").alias("done"), F.conv(step, 16, 10).cast("bigint").alias("carry"))
-    return F.aggregate(limbs, start, carry_over, finish)
+    return F.reflect(*map(F.lit, _PARSE_BIG_INTEGER), F.concat(F.lit("0x"), digits))

@@ -98,15 +98,13 @@ def with_prefixes(df: DataFrame, column: str, lengths: Sequence[int] | None = No
 
     Give the ``lengths`` that are of interest unless the column's width is limited, as in the serving table.
     """
-    chars = F.char_length(column)
-    candidates = F.sequence(F.lit(1), chars) if lengths is None else F.lit(list(lengths)).cast("array<int>")
+    length = F.col("_length")
     return (
         df.where(is_filled(column))
-        .withColumn("_chars", chars)
-        .withColumn("_length", F.explode(candidates))
-        .where(F.col("_length") <= F.col("_chars"))
-        .withColumn("prefix", F.left(column, "_length"))
-        .drop(column, "_chars", "_length")
+        .withColumn("_length", F.explode(F.sequence(F.lit(1), F.char_length(column))))
+        .where(F.lit(True) if lengths is None else length.isin(*lengths))
+        .withColumn("prefix", F.left(column, length))
+        .drop(column, "_length")
     )
 
 

@@ -1,6 +1,6 @@
 """Changing a Parquet table step by step, so that a crash or a replayed step does no harm."""
 
-from collections.abc import Callable, Sequence, Set
+from collections.abc import Callable, Mapping, Sequence, Set
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +25,8 @@ class MergeTable:
 
     A step writes the partitions that it touches to a folder that is not in use, and then records
     which folder holds which partitions. Readers see all of a step or none of it, untouched
-    partitions cost nothing, and a folder is reused once all of its partitions have moved on.
+    partitions cost nothing, and a folder is reused once all of its partitions have moved on. A step
+    whose version is not above the table's does nothing.
 
     Args:
         partition: a whole number with few distinct values, such as a day, computed from a row's
@@ -51,18 +52,13 @@ class MergeTable:
 
     def read(self, partitions: Set[int] | None = None) -> DataFrame:
         """The rows after the last step: all of them, or those of some partitions."""
-        contents = {
-            folder: wanted
-            for folder, held in self._contents().items()
-            if (wanted := held if partitions is None else held & partitions)
-        }
-        if not contents:
-            return small_frame(self._spark, [], self._schema)
-        is_current = " OR ".join(
-            f"_folder = {folder} AND _partition IN ({', '.join(map(str, held))})" for folder, held in contents.items()
-        )
-        reader = self._spark.read.schema(f"{self._schema}, _partition int, _folder int").option("basePath", self._rows)
-        return reader.parquet(*map(self._folder_path, contents)).where(is_current).drop("_folder", "_partition")
+        return self._scan(self._contents(partitions))
+
+    def read_by_age(self, partitions: Set[int] | None = None) -> tuple[DataFrame, DataFrame]:
+        """Like :meth:`read`, in two parts: the rows that the last step wrote, and the older ones."""
+        contents, newest = self._contents(partitions), self._progress.load().get("newest_folder")
+        written_last = {newest: contents.pop(newest)} if newest in contents else {}
+        return self._scan(written_last), self._scan(contents)
 
     def merge(self, changes: DataFrame, version: int, combine: Combine) -> None:
         """Rewrite the partitions in which ``changes`` has rows. It is read twice if the table is partitioned."""
@@ -90,11 +86,23 @@ class MergeTable:
             rows.write.parquet(self._folder_path(target), "overwrite")
         after = {folder: held - replaced for folder, held in before.items()} | {target: partitions}
         contents = {folder: sorted(held) for folder, held in after.items() if held}
-        self._progress.save({"version": version, "contents": contents})
+        self._progress.save({"version": version, "newest_folder": target, "contents": contents})
 
-    def _contents(self) -> dict[int, set[int]]:
+    def _contents(self, partitions: Set[int] | None = None) -> dict[int, set[int]]:
         """The folders in use, each with the partitions whose current rows it holds."""
-        return {int(folder): set(held) for folder, held in self._progress.load().get("contents", {}).items()}
+        contents = {int(folder): set(held) for folder, held in self._progress.load().get("contents", {}).items()}
+        if partitions is None:
+            return contents
+        return {folder: held & partitions for folder, held in contents.items() if held & partitions}
+
+    def _scan(self, contents: Mapping[int, Set[int]]) -> DataFrame:
+        if not contents:
+            return small_frame(self._spark, [], self._schema)
+        is_current = " OR ".join(
+            f"_folder = {folder} AND _partition IN ({', '.join(map(str, held))})" for folder, held in contents.items()
+        )
+        reader = self._spark.read.schema(f"{self._schema}, _partition int, _folder int").option("basePath", self._rows)
+        return reader.parquet(*map(self._folder_path, contents)).where(is_current).drop("_folder", "_partition")
 
     def _folder_path(self, folder: int) -> str:
         return f"{self._rows}/_folder={folder}"

@@ -1,6 +1,6 @@
 """Structured Streaming jobs. They accept rows in any order and resume exactly where they stopped.
 
 Each job keeps its tables and its checkpoint below one root folder. None drops a row for being late,
-so none sets a watermark. Spark's state holds only what is needed to recognise a repeated row, and
-holds it in RocksDB; everything else lives in the tables, of which a batch touches only its own part.
+so no watermark could ever clear Spark's state store. What a job must remember therefore lives in
+stored tables, of which a batch reads and writes only its own partitions.
 """

@@ -10,6 +10,7 @@ from cardshelf.operators.snapshots import dated
 from cardshelf.schemas import CARDS, NESTED_TRANSLATIONS, PARTITION_FIELDS, SERVED_LANGUAGE, TRANSLATIONS
 from cardshelf.sources.merge_table import DEFAULT_BUCKETS, MergeTable, hash_bucket
 from cardshelf.sources.storage import Folder
+from cardshelf.streaming.arrivals import log_arrivals
 from cardshelf.streaming.job import StreamingJob
 from cardshelf.workspace import materialize
 
@@ -84,30 +85,27 @@ class LocalizedCatalog(StreamingJob):
         self, spark: SparkSession, root: str, interval: str | None = None, language: str = SERVED_LANGUAGE
     ) -> None:
         super().__init__(spark, root, interval)
-        day = F.unix_date("snapshot_date")
         self._language = language
-        self._arrived = MergeTable(spark, f"{root}/arrived", self._SCHEMA, day)
-        self._table = MergeTable(spark, f"{root}/table", self._SCHEMA, day)
+        self._table = MergeTable(spark, f"{root}/table", self._SCHEMA)
 
     def result(self) -> DataFrame:
         return self._table.read()
 
     def _prepare(self, cards: DataFrame, translations: DataFrame) -> DataFrame:
-        """Both kinds of row in one stream, each for the first time only. A row with an ``imageurl`` is an image."""
+        """Both kinds of row in one stream. A row with an ``imageurl`` is an image."""
         printings = dated(cards).select(*CARD_OF_DAY, "name", "multiverseid")
         images = images_in(dated(translations), self._language).withColumnRenamed("cardid", "id")
         rows = printings.unionByName(images.select(*CARD_OF_DAY, "imageurl"), allowMissingColumns=True)
-        return rows.dropna(subset="id").dropDuplicates()
+        return rows.dropna(subset="id")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        """A pair is new if its card is, or if only its image is. It is stored before the batch counts as arrived."""
-        new = materialize(batch)
-        days = self._arrived.partitions_of(new)
-        (new_cards, new_images), (old_cards, old_images) = map(self._by_kind, (new, self._arrived.read(days)))
+        """A pair is new if its card is, or if only its image is."""
+        arrivals = log_arrivals(batch, batch_id, f"{self.root}/arrivals", F.unix_date("snapshot_date"))
+        (new_cards, new_images), (old_cards, old_images) = map(self._by_kind, arrivals)
         for_new_cards = balanced_join(old_images.unionByName(new_images), new_cards, CARD_OF_DAY)
         for_old_cards = balanced_join(old_cards, new_images, CARD_OF_DAY)
-        self._table.append(for_new_cards.unionByName(for_old_cards), days, batch_id)
-        self._arrived.append(new, days, batch_id)
+        pairs = for_new_cards.unionByName(for_old_cards)
+        self._table.append(pairs, self._table.partitions_of(pairs), batch_id)
 
     @staticmethod
     def _by_kind(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

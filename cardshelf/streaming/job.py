@@ -1,23 +1,12 @@
 """What all streaming jobs share: where they keep things, and how they start."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-# Used where the session has no choice of its own.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the state's rows for the progress report would cost a second lookup per row.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class StreamingJob(ABC):
     """A streaming query and the table that it keeps up to date.
@@ -38,10 +27,7 @@ class StreamingJob(ABC):
     def start(self, *streams: DataFrame) -> StreamingQuery:
         """Start the query on one stream per input, or resume it from its checkpoint."""
         writer = self._prepare(*streams).writeStream.foreachBatch(self._apply).trigger(**self._trigger)
-        # State is not repartitioned at run time, so it gets one partition per core and not Spark's fixed 200.
-        state_partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _defaults(self.spark, _STATE_SETTINGS | state_partitions):
-            return writer.option("checkpointLocation", f"{self.root}/_checkpoint").start()
+        return writer.option("checkpointLocation", f"{self.root}/_checkpoint").start()
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -53,20 +39,4 @@ class StreamingJob(ABC):
 
     @abstractmethod
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the table up to date with a batch, which may have been applied before.
-
-        Computing a batch is what commits its state, so a job with state materializes it first.
-        """
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need to hold only that long."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+        """Bring the table up to date with a batch, which may have been applied before."""

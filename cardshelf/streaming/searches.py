@@ -1,33 +1,46 @@
 """Live figures on the search page, from the stream of keystrokes.
 
-Redeliveries are removed by ``keystroke_id``, which spreads evenly. Everything after that is added
-up inside each task before it is shuffled, so a popular term or a busy session is a few rows.
+Keystrokes are added up inside each task before they are shuffled, so a popular term or a busy
+session is a few rows.
 """
 
+from abc import abstractmethod
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardshelf.functions.dates import elapsed_micros, micros, utc_date
+from cardshelf.functions.dates import elapsed_micros, micros, period_number, utc_date
 from cardshelf.operators.search import SEARCH_KEY, classify_terms, search_keys, term_mode, with_prefixes
 from cardshelf.operators.search_log import VISIT_GAP, join_visits, visit_pieces
 from cardshelf.sources.merge_table import MergeTable
+from cardshelf.streaming.arrivals import log_arrivals
 from cardshelf.streaming.job import StreamingJob
 from cardshelf.workspace import materialize, store
 
 
 class _KeystrokeJob(StreamingJob):
-    """A job that sees each keystroke once, however often it is delivered."""
+    """A job that counts each keystroke once, however often it is delivered."""
+
+    INPUTS = {"keystrokes": ("keystroke_id", "session_id", "typed_at", "received_at", "term")}
 
     def _prepare(self, keystrokes: DataFrame) -> DataFrame:
-        return keystrokes.select(*self.INPUTS["keystrokes"]).dropDuplicates(["keystroke_id"])
+        return keystrokes.select(*self.INPUTS["keystrokes"])
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        """A redelivery is an exact copy, so it is looked for only in the hour of its first arrival."""
+        hour = period_number("received_at", timedelta(hours=1))
+        new_keystrokes, _ = log_arrivals(batch, batch_id, f"{self.root}/arrivals", hour)
+        self._count(new_keystrokes, batch_id)
+
+    @abstractmethod
+    def _count(self, keystrokes: DataFrame, batch_id: int) -> None:
+        """Bring the table up to date with the keystrokes that a batch brought for the first time."""
 
 
 class SearchTraffic(_KeystrokeJob):
     """Keystrokes per search mode in sliding windows of typing time, and how many of them arrived late."""
 
-    INPUTS = {"keystrokes": ("keystroke_id", "typed_at", "received_at", "term")}
     WINDOW = "1 hour"
     SLIDE = "15 minutes"
     LATE_AFTER = timedelta(minutes=10)
@@ -41,11 +54,11 @@ class SearchTraffic(_KeystrokeJob):
     def result(self) -> DataFrame:
         return self._table.read()
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _count(self, keystrokes: DataFrame, batch_id: int) -> None:
         """Keystrokes are counted per slide first, and only those counts are repeated for the overlapping windows."""
         is_late = elapsed_micros("typed_at", "received_at") > micros(self.LATE_AFTER)
         counts = (
-            term_mode(batch)
+            term_mode(keystrokes)
             .groupBy(F.window("typed_at", self.SLIDE)["start"].alias("slide_start"), "mode")
             .agg(F.count("*").alias("keystroke_count"), F.count_if(is_late).alias("late_count"))
             .withColumn("window_start", F.window("slide_start", self.WINDOW, self.SLIDE)["start"])
@@ -62,8 +75,6 @@ class SearchTraffic(_KeystrokeJob):
 class SearchVisits(_KeystrokeJob):
     """Each session's visits to the search page. A late keystroke may extend a visit or join two."""
 
-    INPUTS = {"keystrokes": ("keystroke_id", "session_id", "typed_at", "term")}
-
     _SCHEMA = "session_id bigint, started_at timestamp, ended_at timestamp, keystroke_count bigint, clears bigint"
 
     def __init__(self, spark: SparkSession, root: str, interval: str | None = None, gap: timedelta = VISIT_GAP) -> None:
@@ -74,9 +85,9 @@ class SearchVisits(_KeystrokeJob):
     def result(self) -> DataFrame:
         return self._table.read()
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _count(self, keystrokes: DataFrame, batch_id: int) -> None:
         """Rebuild only the days on which the new keystrokes lie, or a visit starts that they can reach."""
-        pieces = materialize(visit_pieces(batch, self._gap))
+        pieces = materialize(visit_pieces(keystrokes, self._gap))
         reach = pieces.agg(F.min(F.unix_micros("started_at")) - micros(self._gap)).first()[0]
         if reach is None:
             return
@@ -88,8 +99,6 @@ class SearchVisits(_KeystrokeJob):
 class SearchMisses(_KeystrokeJob):
     """Alerts for the prefixes that find nothing in ``served`` at least ``min_misses`` times in a day."""
 
-    INPUTS = {"keystrokes": ("keystroke_id", "typed_at", "term")}
-
     _SCHEMA = "typed_date date, mode string, prefix string, misses bigint, first_typed_at timestamp"
 
     def __init__(
@@ -105,10 +114,10 @@ class SearchMisses(_KeystrokeJob):
     def result(self) -> DataFrame:
         return self._alerts.read()
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _count(self, keystrokes: DataFrame, batch_id: int) -> None:
         """A prefix is looked up after counting, when it is one row per day however popular it is."""
         new_misses = materialize(
-            classify_terms(batch)
+            classify_terms(keystrokes)
             .dropna(subset="prefix")
             .groupBy(*SEARCH_KEY, utc_date("typed_at").alias("typed_date"))
             .agg(F.count("*").alias("misses"), F.min("typed_at").alias("first_typed_at"))

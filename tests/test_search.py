@@ -64,6 +64,12 @@ def test_hexadecimal_terms_of_any_length_are_exact(spark):
     assert [row[3] for row in classified] == [str(number) for number in numbers]
 
 
+def test_very_long_terms_are_classified_whole(spark):
+    terms = [hex(10**50_000), "7" * 100_000, "7" * 100_000 + "X", " " * 100_000 + "X"]
+    prefixes = [row[3] for row in rows_of(classify_terms(terms_of(spark, terms)))]
+    assert prefixes == ["1" + "0" * 50_000, *(term.lower() for term in terms[1:])]
+
+
 def test_a_batch_answers_each_term_like_a_single_search(spark):
     served = catalog_of(spark, [*SERVED_ROWS, (None, None, "de/0")])
     answers = rows_of(search_batch(served, terms_of(spark, [case[0] for case in CASES])))

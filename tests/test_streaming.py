@@ -1,5 +1,6 @@
 """Streaming jobs under chosen arrival orders, and after a crash in the middle of a batch."""
 
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -88,25 +89,58 @@ def test_an_alert_needs_three_distinct_misses(spark, root, deliver):
     assert rows_of(alerts.drop("first_typed_at")) == [(MONDAY, "name", "zz", 3)]
 
 
-@pytest.mark.parametrize("committed", [False, True], ids=["before the table commit", "after the table commit"])
-@pytest.mark.parametrize(("job_class", "counts"), [(SearchTraffic, [(3,)] * 4), (SearchVisits, [(3,)])])
-def test_a_batch_that_crashes_is_counted_exactly_once(spark, root, deliver, monkeypatch, job_class, counts, committed):
-    save = Progress.save
+@pytest.fixture
+def crash_after(monkeypatch):
+    """Within the block, a job dies once it has committed this many tables, or at the end of its batch."""
+
+    @contextmanager
+    def crashing(commits, job_class):
+        save, apply, allowed = Progress.save, job_class._apply, iter(range(commits))
 
-    def crash(progress, state):
-        if committed:
+        def save_or_crash(progress, state):
+            if next(allowed, None) is None:
+                raise ConnectionError
             save(progress, state)
-        raise ConnectionError
 
+        def apply_and_crash(job, batch, batch_id):
+            apply(job, batch, batch_id)
+            raise ConnectionError
+
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ConnectionError"):
+            patch.setattr(Progress, "save", save_or_crash)
+            patch.setattr(job_class, "_apply", apply_and_crash)
+            yield
+
+    return crashing
+
+
+@pytest.mark.parametrize("commits", [0, 1, 2])
+@pytest.mark.parametrize(("job_class", "counts"), [(SearchTraffic, [(3,)] * 4), (SearchVisits, [(3,)])])
+def test_a_batch_that_crashes_is_counted_exactly_once(spark, root, deliver, crash_after, job_class, counts, commits):
     deliver(job_class(spark, root), keystrokes=[keystroke(1, 0)])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Progress, "save", crash)
+    with crash_after(commits, job_class):
         deliver(job_class(spark, root), keystrokes=[keystroke(2, 1)])
     result = deliver(job_class(spark, root), keystrokes=[keystroke(2, 1), keystroke(3, 2)])
     assert rows_of(result.select("keystroke_count")) == counts
 
 
-def test_with_an_interval_a_job_keeps_running_and_holds_its_state_on_disk(spark, table, tmp_path, root):
+def test_misses_that_were_counted_before_a_crash_still_raise_their_alert(spark, root, deliver, crash_after):
+    job, misses = SearchMisses(spark, root, catalog_of(spark, [])), [keystroke(number, 0) for number in range(3)]
+    with crash_after(2, SearchMisses):
+        deliver(job, keystrokes=misses)
+    assert job.result().isEmpty()
+    assert rows_of(deliver(job, keystrokes=misses).select("prefix", "misses")) == [("a", 3)]
+
+
+@pytest.mark.parametrize("commits", [1, 2])
+def test_a_pair_is_emitted_once_despite_a_crash(spark, root, deliver, crash_after, commits):
+    job, image = LocalizedCatalog(spark, root), on(MONDAY, cardid="a", language="German", imageurl="de/a")
+    with crash_after(commits, LocalizedCatalog):
+        deliver(job, cards=[on(MONDAY, id="a")], translations=[image])
+    assert rows_of(deliver(job, cards=[], translations=[image])) == [(MONDAY, "a", None, None, "de/a")]
+
+
+def test_with_an_interval_a_job_keeps_running_and_holds_no_state_in_memory(spark, table, tmp_path, root):
     inbox, job = tmp_path / "inbox", SearchVisits(spark, root, interval="100 milliseconds")
     inbox.mkdir()
     query = job.start(read_inbox(spark, str(inbox), "keystrokes", max_bytes_per_batch=2**20))
@@ -115,7 +149,6 @@ def test_with_an_interval_a_job_keeps_running_and_holds_its_state_on_disk(spark,
         query.processAllAvailable()
         assert query.isActive
         assert job.result().count() == 1
-        assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+        assert query.lastProgress.stateOperators == []
     finally:
         query.stop()
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
