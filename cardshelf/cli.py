@@ -21,6 +21,8 @@ from cardshelf.sources.jdbc import ServingTable, jdbc_scan
 from cardshelf.sources.paged import PagedService
 
 _ROWS_SHOWN = 50
+# The parameters that some of the ready-made queries take, and how each is read from text.
+_QUERY_OPTIONS = {"day": date.fromisoformat, "language": str, "term": str}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -48,7 +50,11 @@ def _search(options: argparse.Namespace) -> int:
 
 
 def _run(options: argparse.Namespace) -> int:
-    return _deliver(QUERIES[options.query](build_session(options.master), options.data_dir), options.output)
+    query = QUERIES[options.query]
+    chosen = {name: getattr(options, name) for name in _QUERY_OPTIONS if getattr(options, name) is not None}
+    if unknown := chosen.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{options.query} does not take --{', --'.join(sorted(unknown))}")
+    return _deliver(query(build_session(options.master), options.data_dir, **chosen), options.output)
 
 
 def _list(_options: argparse.Namespace) -> int:
@@ -103,6 +109,8 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
     run.add_argument("query", choices=QUERIES, metavar="QUERY")
     run.add_argument("--data-dir", required=True, help="folder of the input tables")
+    for name, parse in _QUERY_OPTIONS.items():
+        run.add_argument(f"--{name}", type=parse, help="for the queries that take it")
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
     return parser

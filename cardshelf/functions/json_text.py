@@ -1,10 +1,13 @@
 """Strict checks and small conversions of JSON text."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_KEY = "_end_of_text"
+# A key that no JSON text can be expected to have.
+_END_KEY = f"end_{uuid.uuid4().hex}"
 # How Spark's name for the type of a variant starts, for every JSON type but numbers.
 _JSON_TYPES = {"ST": "string", "AR": "array", "OB": "object", "BO": "boolean", "VO": "null"}
 
@@ -13,13 +16,12 @@ def is_json_object(text: Column) -> Column:
     """True where the text is exactly one complete JSON object; never null.
 
     Spark's parsers stop after the first value and ignore what follows. The text is therefore put
-    in an array, ahead of a marker that holds its checksum, and the marker must come out second.
+    in an array, ahead of a marker, and the marker must come out second.
     """
-    checksum = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":"'), checksum, F.lit('"}]'))
-    values = F.from_json(wrapped, f"array<struct<{_END_KEY}:string>>", _STANDARD_JSON)
-    expected = F.array(*(F.struct(end.alias(_END_KEY)) for end in (F.lit(None).cast("string"), checksum)))
-    return values.eqNullSafe(expected)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":true}}]'))
+    markers = F.from_json(wrapped, f"array<struct<{_END_KEY}:boolean>>", _STANDARD_JSON)
+    expected = F.array(*(F.struct(F.lit(is_marker).cast("boolean").alias(_END_KEY)) for is_marker in (None, True)))
+    return markers.eqNullSafe(expected)
 
 
 def without_trailing_comma(line: Column | str) -> Column:

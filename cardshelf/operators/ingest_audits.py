@@ -79,9 +79,9 @@ def line_faults(landed_lines: DataFrame) -> DataFrame:
 
     The faults are ``blank``, ``broken``, ``no_id`` and ``key_case``, a declared key in the wrong case.
     """
-    fields = F.from_json("line_text", "map<string,string>")
-    id_key = F.when(F.col("kind") == CARDS, "id").otherwise("cardid")
-    undeclared = F.array_except(F.map_keys(fields), _declared_keys())
+    ids = F.from_json("line_text", "id string, cardid string")
+    card_id = F.when(F.col("kind") == CARDS, ids["id"]).otherwise(ids["cardid"])
+    undeclared = F.array_except(F.json_object_keys("line_text"), _declared_keys())
     miscased = F.exists(
         undeclared,
         lambda key: key.rlike(r"\A[A-Za-z]+\z") & F.array_contains(_declared_keys(lower_case=True), F.lower(key)),
@@ -89,7 +89,7 @@ def line_faults(landed_lines: DataFrame) -> DataFrame:
     fault = (
         F.when(is_blank("line_text"), "blank")
         .when(~is_record_line("line_text"), "broken")
-        .when(F.try_element_at(fields, id_key).isNull(), "no_id")
+        .when(card_id.isNull(), "no_id")
         .when(miscased, "key_case")
     )
     return landed_lines.withColumn("fault", fault).dropna(subset="fault")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardshelf.jobs import landing
 from cardshelf.operators import ingest_audits, snapshot_audits
-from cardshelf.sources.tables import all_snapshots, newest_snapshot, read_dated, read_table
+from cardshelf.sources.tables import all_snapshots, read_dated, read_snapshot, read_table
 from cardshelf.workspace import scratch_folder
 
 
@@ -60,4 +60,4 @@ def orphan_translations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multiverseid_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog numbers that more than one card of the newest snapshot claims."""
-    return snapshot_audits.multiverseid_conflicts(*newest_snapshot(spark, data_dir))
+    return snapshot_audits.multiverseid_conflicts(*read_snapshot(spark, data_dir))

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardshelf.models import cost, rarity, traits
 from cardshelf.operators import insights, overlap, similarity, variations
-from cardshelf.sources.tables import newest_cards, newest_snapshot
+from cardshelf.sources.tables import newest_cards, read_snapshot
 from cardshelf.workspace import scratch_folder
 
 
 def format_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legal, banned and restricted cards of each play format, and how many can be shown in German."""
-    return insights.format_pools(*newest_snapshot(spark, data_dir))
+    return insights.format_pools(*read_snapshot(spark, data_dir))
 
 
 def cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:

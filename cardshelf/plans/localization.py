@@ -7,46 +7,46 @@ from cardshelf.functions.text import LIST_SEPARATOR
 from cardshelf.jobs import exports
 from cardshelf.operators import localization, sketches, variations
 from cardshelf.schemas import NESTED_TRANSLATIONS
-from cardshelf.sources.tables import newest_snapshot, read_table
+from cardshelf.sources.tables import read_snapshot, read_table
 from cardshelf.workspace import scratch_folder
 
 
 def catalog_all_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image catalog of every language, as one table partitioned by language."""
     path = scratch_folder(spark, "languages")
-    exports.export_language_catalogs(*newest_snapshot(spark, data_dir), path)
+    exports.export_language_catalogs(*read_snapshot(spark, data_dir), path)
     return exports.read_language_catalogs(spark, path)
 
 
 def catalog_image_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card's best image: its German one, a reprint's German one, or its English one."""
-    return localization.catalog_image_fallback(*newest_snapshot(spark, data_dir))
+    return localization.catalog_image_fallback(*read_snapshot(spark, data_dir))
 
 
 def nearest_german_variation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every card, the closest variation whose German image can stand in for it."""
-    return variations.nearest_variation(*newest_snapshot(spark, data_dir))
+    return variations.nearest_variation(*read_snapshot(spark, data_dir))
 
 
 def missing_german_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards that the German catalog leaves out, and why."""
-    return localization.missing_cards(*newest_snapshot(spark, data_dir))
+    return localization.missing_cards(*read_snapshot(spark, data_dir))
 
 
 def translation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each set's cards that have an image in each language."""
-    return localization.translation_coverage(*newest_snapshot(spark, data_dir))
+    return localization.translation_coverage(*read_snapshot(spark, data_dir))
 
 
 def name_glossary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prevailing translation of every card name in every language."""
-    return localization.name_glossary(*newest_snapshot(spark, data_dir))
+    return localization.name_glossary(*read_snapshot(spark, data_dir))
 
 
 def card_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export one JSON document per card, and list each with its translated names as text."""
     path = scratch_folder(spark, "documents")
-    exports.export_card_documents(*newest_snapshot(spark, data_dir), path)
+    exports.export_card_documents(*read_snapshot(spark, data_dir), path)
     entries = F.transform(NESTED_TRANSLATIONS, lambda entry: F.concat_ws("=", entry["language"], entry["name"]))
     return exports.read_card_documents(spark, path).select(
         "id",

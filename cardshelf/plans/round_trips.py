@@ -12,7 +12,7 @@ from cardshelf.operators.catalog import count_copies, localized_catalog
 from cardshelf.operators.records import json_encode
 from cardshelf.schemas import CARD_COLUMNS, CARD_FIELDS, CARDS, REDUCED_FIELDS, TRANSLATION_FIELDS, TRANSLATIONS
 from cardshelf.sources import external, files, jdbc
-from cardshelf.sources.tables import newest_snapshot, read_table
+from cardshelf.sources.tables import read_snapshot, read_table
 from cardshelf.sources.warehouse import REDUCED, scratch_warehouse
 from cardshelf.workspace import concurrently, materialize, scratch_folder
 
@@ -94,7 +94,7 @@ def insert_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reduced table after the newest catalog has replaced the rows now served."""
     warehouse = scratch_warehouse(spark)
     warehouse.replace_reduced(read_table(spark, data_dir, "serving_cards"))
-    external.insert_overwrite(localized_catalog(*newest_snapshot(spark, data_dir)), warehouse.table_name(REDUCED))
+    external.insert_overwrite(localized_catalog(*read_snapshot(spark, data_dir)), warehouse.table_name(REDUCED))
     return warehouse.table(REDUCED).fillna("")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardshelf.jobs import exports
 from cardshelf.models import recommendations
 from cardshelf.operators import search, search_log, sketches, text_search, typeahead
-from cardshelf.sources.tables import all_snapshots, newest_cards, newest_snapshot, read_table
+from cardshelf.sources.tables import all_snapshots, newest_cards, read_snapshot, read_table
 from cardshelf.workspace import scratch_folder
 
 
@@ -34,7 +34,7 @@ def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_translated_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards that each saved search finds by a translated name."""
     terms = read_table(spark, data_dir, "search_terms")
-    return search.search_translated_names(*newest_snapshot(spark, data_dir), terms)
+    return search.search_translated_names(*read_snapshot(spark, data_dir), terms)
 
 
 def rules_text_search(spark: SparkSession, data_dir: str) -> DataFrame:

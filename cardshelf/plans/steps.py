@@ -7,7 +7,7 @@ from cardshelf.functions.text import sorted_list
 from cardshelf.operators import catalog, records, snapshots
 from cardshelf.operators import search as searching
 from cardshelf.operators.search_log import delivered_once
-from cardshelf.sources.tables import all_snapshots, newest_snapshot, read_dated, read_table
+from cardshelf.sources.tables import all_snapshots, read_dated, read_snapshot, read_table
 
 
 def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def join_translations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_reduced(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published columns for every pair in the newest snapshot, before any filter."""
-    cards, translations = newest_snapshot(spark, data_dir)
+    cards, translations = read_snapshot(spark, data_dir)
     return catalog.project_reduced(
         catalog.join_translations(cards.select("id", "name", "multiverseid"), translations.select("cardid", "imageurl"))
     )

@@ -1,5 +1,7 @@
 """The Parquet tables that the ready-made queries read, one ``NAME.parquet`` each below a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardshelf.operators.snapshots import dated, newest_day, snapshot_select
@@ -37,8 +39,8 @@ def newest_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_select(cards, newest_day(cards))
 
 
-def newest_snapshot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The cards and the translations of the newest day that has cards."""
+def read_snapshot(spark: SparkSession, data_dir: str, day: date | None = None) -> tuple[DataFrame, DataFrame]:
+    """The cards and the translations of one day: by default, of the newest day that has cards."""
     cards, translations = read_table(spark, data_dir, "cards"), read_table(spark, data_dir, "translations")
-    day = newest_day(cards)
+    day = day or newest_day(cards)
     return snapshot_select(cards, day), snapshot_select(translations, day)

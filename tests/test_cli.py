@@ -1,8 +1,11 @@
 import json
 
+import pytest
+
 from cardshelf.cli import main
 from cardshelf.plans.registry import QUERIES
-from tests.samples import PAGES
+from tests.awkward_tables import write_tables
+from tests.samples import MONDAY, PAGES, TUESDAY, on, rows_of
 
 
 def test_refresh_then_search(spark, serving, tmp_path, capsys):
@@ -29,6 +32,17 @@ def test_a_query_writes_its_whole_result(spark, data_root, tmp_path):
     assert spark.read.parquet(output).count() == QUERIES["term_modes"](spark, data_dir).count()
 
 
+def test_a_day_and_a_language_can_be_chosen(spark, tmp_path):
+    cards = [on(MONDAY, id="a", name="Old"), on(TUESDAY, id="a", name="New")]
+    images = [on(MONDAY, cardid="a", language=language, imageurl=language) for language in ("French", "German")]
+    data_dir, output = write_tables(tmp_path, {"cards": cards, "translations": images}), str(tmp_path / "result")
+    choice = ["--data-dir", data_dir, "--day", "2022-01-03", "--language", "French", "--output", output]
+    assert main(["run", "localized_catalog", *choice]) == 0
+    assert rows_of(spark.read.parquet(output)) == [("Old", None, "French")]
+    with pytest.raises(SystemExit, match="page_audit does not take --day, --language"):
+        main(["run", "page_audit", *choice])
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
