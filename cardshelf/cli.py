@@ -1,4 +1,4 @@
-"""The command line: refresh the catalog, search it, or run a ready-made query."""
+"""The command line: refresh the catalog, search it, follow arriving files, or run a ready-made query."""
 
 import argparse
 import inspect
@@ -19,10 +19,23 @@ from cardshelf.schemas import SERVED_LANGUAGE
 from cardshelf.session import build_session
 from cardshelf.sources.jdbc import ServingTable, jdbc_scan
 from cardshelf.sources.paged import PagedService
+from cardshelf.sources.tables import TABLE_SCHEMAS
+from cardshelf.streaming.catalog import ImageUpsert, LocalizedCatalog, PageIngest
+from cardshelf.streaming.inbox import follow_inbox
+from cardshelf.streaming.searches import SearchMisses, SearchTraffic, SearchVisits
+from cardshelf.workspace import job_folder
 
 _ROWS_SHOWN = 50
-# The parameters that some of the ready-made queries take, and how each is read from text.
-_QUERY_OPTIONS = {"day": date.fromisoformat, "language": str, "term": str}
+# The parameters that only some of the ready-made queries take.
+_QUERY_OPTIONS = ("root", "day", "language", "term")
+_STREAMING_JOBS = {
+    "page_ingest": PageIngest,
+    "localized_catalog": LocalizedCatalog,
+    "image_upsert": ImageUpsert,
+    "search_traffic": SearchTraffic,
+    "search_visits": SearchVisits,
+    "search_misses": SearchMisses,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -57,6 +70,14 @@ def _run(options: argparse.Namespace) -> int:
     return _deliver(query(build_session(options.master), options.data_dir, **chosen), options.output)
 
 
+def _stream(options: argparse.Namespace) -> int:
+    spark, job_class = build_session(options.master), _STREAMING_JOBS[options.job]
+    lookups = [spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{options.inbox}/{name}") for name in job_class.LOOKUPS]
+    job = job_class(spark, job_folder(spark, options.root, options.job), *lookups, interval=options.interval)
+    follow_inbox(job, options.inbox).awaitTermination()
+    return _deliver(job.result(), options.output)
+
+
 def _list(_options: argparse.Namespace) -> int:
     for name, query in QUERIES.items():
         print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
@@ -109,8 +130,17 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
     run.add_argument("query", choices=QUERIES, metavar="QUERY")
     run.add_argument("--data-dir", required=True, help="folder of the input tables")
-    for name, parse in _QUERY_OPTIONS.items():
-        run.add_argument(f"--{name}", type=parse, help="for the queries that take it")
+    run.add_argument("--root", help="folder below which to keep the query's table or model for the next run")
+    run.add_argument("--day", type=date.fromisoformat, help="the snapshot to use in place of the newest")
+    run.add_argument("--language", help=f"the language to use in place of {SERVED_LANGUAGE}")
+    run.add_argument("--term", help="what to search for")
+
+    stream = commands.add_parser("stream", parents=[output], help="keep a table up to date as files arrive")
+    stream.set_defaults(command=_stream)
+    stream.add_argument("job", choices=_STREAMING_JOBS)
+    stream.add_argument("--inbox", required=True, help="holds one folder of Parquet files per input table")
+    stream.add_argument("--root", required=True, help="folder below which to keep the job's tables and checkpoint")
+    stream.add_argument("--interval", help='such as "1 minute"; without it, the job stops once it has caught up')
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
     return parser

@@ -27,6 +27,7 @@ def load_snapshots(warehouse: Warehouse, landed_lines: DataFrame, kind: str) ->
     """
     lines = landed_lines.where(F.col("kind") == kind).select("run_date", F.col("line_text").alias("line"))
     is_broken = ~is_blank("line") & ~is_record_line("line")
+    # One number per day comes back.
     broken_lines = dict(lines.groupBy("run_date").agg(F.count_if(is_broken)).collect())
 
     def put_files(day: date) -> None:

@@ -81,6 +81,7 @@ def orphan_translations(cards: DataFrame, translations: DataFrame, language: str
     owners = translations.groupBy("snapshot_date", "cardid").agg(
         F.count("*").alias("orphan_rows"), F.count_if(has_image_in(language)).alias("german_images")
     )
+    # A card gathers at most one date per snapshot, however many rows it has.
     card_days = cards.groupBy(F.col("id").alias("cardid")).agg(F.collect_set("snapshot_date").alias("days"))
     today, days = F.col("snapshot_date"), F.col("days")
     return (

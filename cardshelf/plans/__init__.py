@@ -1,6 +1,9 @@
 """Ready-made queries. Each takes a session and a data folder and returns a DataFrame.
 
 A query reads the tables of :mod:`cardshelf.sources.tables`, runs one job or operator over all of
-their rows, and writes only to a new scratch folder. Beside each module, ``*_sql.py`` states in
-DuckDB's SQL what its queries return, and the tests hold the two against each other.
+their rows, and writes only to a new scratch folder. Most that build a table or a model also take
+a ``root`` below which to keep it, so that the next run can resume or replace it.
+
+Beside each module, ``*_sql.py`` states in DuckDB's SQL what its queries return, and the tests hold
+the two against each other.
 """

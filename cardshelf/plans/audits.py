@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardshelf.jobs import landing
 from cardshelf.operators import ingest_audits, snapshot_audits
 from cardshelf.sources.tables import all_snapshots, read_dated, read_snapshot, read_table
-from cardshelf.workspace import scratch_folder
+from cardshelf.workspace import job_folder
 
 
 def page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,10 +23,10 @@ def field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_audits.field_census(read_table(spark, data_dir, "api_pages"))
 
 
-def landed_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_line_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Split the landed lines into clean and quarantined ones, and list the faults."""
-    quarantine = landing.screen_lines(read_table(spark, data_dir, "landed_lines"), scratch_folder(spark, "lines"))
-    return quarantine.drop("line_text")
+    lines = read_table(spark, data_dir, "landed_lines")
+    return landing.screen_lines(lines, job_folder(spark, root, "screened_lines")).drop("line_text")
 
 
 def card_sightings(spark: SparkSession, data_dir: str) -> DataFrame:

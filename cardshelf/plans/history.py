@@ -5,17 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from cardshelf.jobs import exports, incremental
 from cardshelf.operators import changes, sketches
 from cardshelf.sources.tables import all_snapshots, read_dated, read_table
-from cardshelf.workspace import scratch_folder
+from cardshelf.workspace import job_folder
 
 
-def catalog_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The German catalog of every snapshot, built into one table partitioned by date."""
-    return incremental.catalog_backfill(*all_snapshots(spark, data_dir), scratch_folder(spark, "backfill"))
+    return incremental.catalog_backfill(*all_snapshots(spark, data_dir), job_folder(spark, root, "backfill"))
 
 
-def card_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_master_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The master table of every card ever seen, merged one snapshot at a time."""
-    return incremental.card_master_upsert(read_table(spark, data_dir, "cards"), scratch_folder(spark, "master"))
+    return incremental.card_master_upsert(read_table(spark, data_dir, "cards"), job_folder(spark, root, "master"))
 
 
 def card_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,10 +28,10 @@ def legality_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.legality_changes(read_dated(spark, data_dir, "cards"))
 
 
-def image_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def image_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The validity periods of every card image, as a stored table."""
     history = changes.image_history(read_dated(spark, data_dir, "translations"))
-    return exports.export_table(history, scratch_folder(spark, "image-history"))
+    return exports.export_table(history, job_folder(spark, root, "image_history"))
 
 
 def snapshot_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def translation_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.translation_lag(*all_snapshots(spark, data_dir))
 
 
-def approx_catalog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_catalog_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Estimates of the distinct cards and images per language, per day and so far, from stored daily sketches."""
     translations = read_dated(spark, data_dir, "translations")
-    return sketches.catalog_counts(incremental.sketch_new_days(translations, scratch_folder(spark, "sketches")))
+    return sketches.catalog_counts(incremental.sketch_new_days(translations, job_folder(spark, root, "sketches")))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardshelf.models import cost, rarity, traits
 from cardshelf.operators import insights, overlap, similarity, variations
 from cardshelf.sources.tables import newest_cards, read_snapshot
-from cardshelf.workspace import scratch_folder
+from cardshelf.workspace import job_folder
 
 
 def format_pools(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,16 +43,16 @@ def trait_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return traits.trait_itemsets(newest_cards(spark, data_dir))
 
 
-def card_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_archetypes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Card names clustered into archetypes by their colors, types and subtypes."""
-    return traits.card_archetypes(newest_cards(spark, data_dir), scratch_folder(spark, "archetypes"))
+    return traits.card_archetypes(newest_cards(spark, data_dir), job_folder(spark, root, "archetypes"))
 
 
-def rarity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def rarity_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The true and the predicted rarity of the names that the rarity model was not trained on."""
-    return rarity.train_rarity_model(newest_cards(spark, data_dir), scratch_folder(spark, "rarity")).predictions
+    return rarity.train_rarity_model(newest_cards(spark, data_dir), job_folder(spark, root, "rarity")).predictions
 
 
-def cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The true and the predicted cost of the names that the cost model was not trained on."""
-    return cost.train_cost_model(newest_cards(spark, data_dir), scratch_folder(spark, "cost")).predictions
+    return cost.train_cost_model(newest_cards(spark, data_dir), job_folder(spark, root, "cost")).predictions

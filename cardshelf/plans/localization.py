@@ -8,12 +8,12 @@ from cardshelf.jobs import exports
 from cardshelf.operators import localization, sketches, variations
 from cardshelf.schemas import NESTED_TRANSLATIONS
 from cardshelf.sources.tables import read_snapshot, read_table
-from cardshelf.workspace import scratch_folder
+from cardshelf.workspace import job_folder
 
 
-def catalog_all_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_all_languages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The image catalog of every language, as one table partitioned by language."""
-    path = scratch_folder(spark, "languages")
+    path = job_folder(spark, root, "languages")
     exports.export_language_catalogs(*read_snapshot(spark, data_dir), path)
     return exports.read_language_catalogs(spark, path)
 
@@ -43,9 +43,9 @@ def name_glossary(spark: SparkSession, data_dir: str) -> DataFrame:
     return localization.name_glossary(*read_snapshot(spark, data_dir))
 
 
-def card_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_documents(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export one JSON document per card, and list each with its translated names as text."""
-    path = scratch_folder(spark, "documents")
+    path = job_folder(spark, root, "documents")
     exports.export_card_documents(*read_snapshot(spark, data_dir), path)
     entries = F.transform(NESTED_TRANSLATIONS, lambda entry: F.concat_ws("=", entry["language"], entry["name"]))
     return exports.read_card_documents(spark, path).select(

@@ -3,6 +3,8 @@
 They show that a file system, a catalog or a database keeps the catalog's text intact, and what each costs.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,11 @@ from cardshelf.functions.cards import lists_as_text
 from cardshelf.functions.json_text import is_record_line
 from cardshelf.operators.catalog import count_copies, localized_catalog
 from cardshelf.operators.records import json_encode
-from cardshelf.schemas import CARD_COLUMNS, CARD_FIELDS, CARDS, REDUCED_FIELDS, TRANSLATION_FIELDS, TRANSLATIONS
+from cardshelf.operators.snapshots import distinct_days
+from cardshelf.schemas import CARD_COLUMNS, CARD_FIELDS, CARDS, KINDS, REDUCED_FIELDS, TRANSLATION_FIELDS, TRANSLATIONS
 from cardshelf.sources import external, files, jdbc
 from cardshelf.sources.tables import read_snapshot, read_table
-from cardshelf.sources.warehouse import REDUCED, scratch_warehouse
+from cardshelf.sources.warehouse import REDUCED, open_warehouse
 from cardshelf.workspace import concurrently, materialize, scratch_folder
 
 
@@ -27,9 +30,10 @@ def jsonl_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed line, after a trip through its kind's dated folder."""
     lines = read_table(spark, data_dir, "landed_lines").withColumnRenamed("line_text", "line")
-    warehouse, folders = scratch_warehouse(spark), lines.select("kind", "run_date").distinct().collect()
+    warehouse, days = open_warehouse(spark), distinct_days(lines, "run_date")
+    folders = [(kind, day) for kind in KINDS for day in days]
 
-    def land(folder: tuple) -> None:
+    def land(folder: tuple[str, date]) -> None:
         kind, day = folder
         warehouse.land(kind, lines.where((F.col("kind") == kind) & (F.col("run_date") == day)), day)
 
@@ -63,7 +67,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served rows, as an external table shows them that is declared over existing CSV files."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = open_warehouse(spark)
     table, folder = warehouse.table_name("served"), warehouse.folder("served")
     files.csv_write(read_table(spark, data_dir, "serving_cards"), folder)
     external.table_create(spark, table, REDUCED_FIELDS, "csv", folder, options=files.CSV_OPTIONS)
@@ -72,7 +76,7 @@ def table_create(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_add(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every translation, through a new table to which each archived day is added as a partition."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = open_warehouse(spark)
     days = warehouse.archive(TRANSLATIONS, read_table(spark, data_dir, "translations"))
     warehouse.drop(TRANSLATIONS)
     warehouse.register(TRANSLATIONS)
@@ -82,7 +86,7 @@ def partition_add(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card, with lists as text, from the files that an external table leaves behind when it is dropped."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = open_warehouse(spark)
     table, folder = warehouse.table_name(CARDS), warehouse.folder(CARDS)
     external.table_create(spark, table, CARD_FIELDS, "json", folder)
     external.insert_overwrite(read_table(spark, data_dir, "cards").select(*CARD_COLUMNS), table)
@@ -92,7 +96,7 @@ def table_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reduced table after the newest catalog has replaced the rows now served."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = open_warehouse(spark)
     warehouse.replace_reduced(read_table(spark, data_dir, "serving_cards"))
     external.insert_overwrite(localized_catalog(*read_snapshot(spark, data_dir)), warehouse.table_name(REDUCED))
     return warehouse.table(REDUCED).fillna("")

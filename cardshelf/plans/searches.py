@@ -6,7 +6,7 @@ from cardshelf.jobs import exports
 from cardshelf.models import recommendations
 from cardshelf.operators import search, search_log, sketches, text_search, typeahead
 from cardshelf.sources.tables import all_snapshots, newest_cards, read_snapshot, read_table
-from cardshelf.workspace import scratch_folder
+from cardshelf.workspace import job_folder
 
 
 def term_modes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +42,10 @@ def rules_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_search.rules_text_search(newest_cards(spark, data_dir), read_table(spark, data_dir, "search_terms"))
 
 
-def autocomplete_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def autocomplete_index(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The ten best completions of every short prefix, as a stored table."""
     index = typeahead.autocomplete_index(read_table(spark, data_dir, "serving_cards"))
-    return exports.export_table(index, scratch_folder(spark, "autocomplete"))
+    return exports.export_table(index, job_folder(spark, root, "autocomplete"))
 
 
 def shortest_unique_prefix(spark: SparkSession, data_dir: str) -> DataFrame:

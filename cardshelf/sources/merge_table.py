@@ -46,6 +46,11 @@ class MergeTable:
         """The number of the last step; -1 before the first."""
         return self._progress.load().get("version", -1)
 
+    @property
+    def partitions(self) -> set[int]:
+        """The partitions that have been written."""
+        return set().union(*self._contents().values())
+
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions to which ``rows`` belong."""
         return set(rows.agg(F.collect_set(self._partition)).first()[0]) if self._is_partitioned else {0}

@@ -98,6 +98,7 @@ def recorded_scan(responses: DataFrame, service: PagedService) -> DataFrame:
     if service.last_page is not None:
         responses = responses.where(F.col("page").between(service.first_page, service.last_page))
     recorded = F.struct("request_id", "http_status", "body")
+    # Later responses could never be asked for, so an address gathers no more than it has tries.
     reachable = top_per_group(responses, keys, ["request_id"], service.tries)
     addresses = reachable.groupBy(keys).agg(F.sort_array(F.collect_list(recorded)).alias("responses"))
     return _fetch(addresses, keys, service, from_recording)

@@ -102,6 +102,6 @@ class Warehouse:
         return csv_scan(self.spark, self.folder(REDUCED))
 
 
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse in a new scratch folder."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
+def open_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
+    """The warehouse at ``root``, or else an empty one in a new scratch folder."""
+    return Warehouse(spark, root or scratch_folder(spark, "warehouse"))

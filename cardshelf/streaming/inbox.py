@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cardshelf.sources.storage import Folder
 from cardshelf.sources.tables import TABLE_SCHEMAS, read_table
@@ -19,6 +20,11 @@ def read_inbox(spark: SparkSession, folder: str, table: str, max_bytes_per_batch
     return reader.parquet(folder)
 
 
+def follow_inbox(job: StreamingJob, inbox: str) -> StreamingQuery:
+    """Start a job on the folders below ``inbox`` that bear the names of its input tables."""
+    return job.start(*(read_inbox(job.spark, f"{inbox}/{name}", name) for name in job.INPUTS))
+
+
 def replay(job: StreamingJob, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Run the stored tables that a new job takes as input through it, and return its result.
 
@@ -40,5 +46,5 @@ def replay(job: StreamingJob, data_dir: str, deliveries: int = DELIVERIES) -> Da
             outbox = Folder(spark, f"{folder}/outbox/{name}")
             if delivery in outbox.entries():
                 outbox.move(delivery, Folder(spark, f"{folder}/inbox/{name}"))
-        job.start(*(read_inbox(spark, f"{folder}/inbox/{name}", name) for name in job.INPUTS)).awaitTermination()
+        follow_inbox(job, f"{folder}/inbox").awaitTermination()
     return job.result()

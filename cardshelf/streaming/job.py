@@ -18,6 +18,8 @@ class StreamingJob(ABC):
 
     # The tables that the job takes as streams, in order, and the columns that it reads of each.
     INPUTS: ClassVar[Mapping[str, Sequence[str]]]
+    # The fixed tables that its constructor takes after the root.
+    LOOKUPS: ClassVar[Sequence[str]] = ()
 
     def __init__(self, spark: SparkSession, root: str, interval: str | None = None) -> None:
         self.spark = spark

@@ -18,6 +18,8 @@ from cardshelf.streaming.arrivals import log_arrivals
 from cardshelf.streaming.job import StreamingJob
 from cardshelf.workspace import materialize, store
 
+_DAY = timedelta(days=1)
+
 
 class _KeystrokeJob(StreamingJob):
     """A job that counts each keystroke once, however often it is delivered."""
@@ -49,7 +51,7 @@ class SearchTraffic(_KeystrokeJob):
 
     def __init__(self, spark: SparkSession, root: str, interval: str | None = None) -> None:
         super().__init__(spark, root, interval)
-        self._table = MergeTable(spark, f"{root}/table", self._SCHEMA, F.unix_date(utc_date("window_start")))
+        self._table = MergeTable(spark, f"{root}/table", self._SCHEMA, period_number("window_start", _DAY))
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -80,18 +82,19 @@ class SearchVisits(_KeystrokeJob):
     def __init__(self, spark: SparkSession, root: str, interval: str | None = None, gap: timedelta = VISIT_GAP) -> None:
         super().__init__(spark, root, interval)
         self._gap = gap
-        self._table = MergeTable(spark, f"{root}/table", self._SCHEMA, F.unix_date(utc_date("started_at")))
+        self._table = MergeTable(spark, f"{root}/table", self._SCHEMA, period_number("ended_at", _DAY))
 
     def result(self) -> DataFrame:
         return self._table.read()
 
     def _count(self, keystrokes: DataFrame, batch_id: int) -> None:
-        """Rebuild only the days on which the new keystrokes lie, or a visit starts that they can reach."""
+        """Rebuild only the days on which the new keystrokes lie, or a visit ends that they can reach."""
         pieces = materialize(visit_pieces(keystrokes, self._gap))
-        reach = pieces.agg(F.min(F.unix_micros("started_at")) - micros(self._gap)).first()[0]
-        if reach is None:
+        earliest = pieces.agg(F.min(F.unix_micros("started_at"))).first()[0]
+        if earliest is None:
             return
-        recent = self._table.read().where(F.col("ended_at") >= F.timestamp_micros(F.lit(reach)))
+        first_day = (earliest - micros(self._gap)) // micros(_DAY)
+        recent = self._table.read({day for day in self._table.partitions if day >= first_day})
         days = self._table.partitions_of(recent.join(pieces, "session_id", "left_semi").unionByName(pieces))
         self._table.overwrite(join_visits(self._table.read(days).unionByName(pieces), self._gap), days, batch_id)
 
@@ -99,6 +102,8 @@ class SearchVisits(_KeystrokeJob):
 class SearchMisses(_KeystrokeJob):
     """Alerts for the prefixes that find nothing in ``served`` at least ``min_misses`` times in a day."""
 
+    LOOKUPS = ("serving_cards",)
+
     _SCHEMA = "typed_date date, mode string, prefix string, misses bigint, first_typed_at timestamp"
 
     def __init__(

@@ -46,6 +46,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, root: str | None, name: str) -> str:
+    """Where a job keeps its output: in a folder of its own below ``root``, or else in a new scratch folder."""
+    return f"{root.rstrip('/')}/{name}" if root else scratch_folder(spark, name)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, as a reliable checkpoint, for several later uses."""
     shared_folder(df.sparkSession)

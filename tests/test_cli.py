@@ -1,11 +1,12 @@
 import json
+from datetime import UTC, datetime
 
 import pytest
 
 from cardshelf.cli import main
 from cardshelf.plans.registry import QUERIES
 from tests.awkward_tables import write_tables
-from tests.samples import MONDAY, PAGES, TUESDAY, on, rows_of
+from tests.samples import MONDAY, PAGES, SERVED_ROWS, TUESDAY, catalog_of, on, rows_of
 
 
 def test_refresh_then_search(spark, serving, tmp_path, capsys):
@@ -43,6 +44,27 @@ def test_a_day_and_a_language_can_be_chosen(spark, tmp_path):
         main(["run", "page_audit", *choice])
 
 
+def test_a_query_resumes_from_what_it_keeps_below_its_root(spark, tmp_path):
+    for day in (MONDAY, TUESDAY):
+        data_dir = write_tables(tmp_path, {"cards": [on(day, id="a")]})
+        folders = ["--data-dir", data_dir, "--root", str(tmp_path), "--output", f"{tmp_path}/{day}"]
+        assert main(["run", "card_master_upsert", *folders]) == 0
+    master = spark.read.parquet(f"{tmp_path}/{TUESDAY}")
+    assert rows_of(master.select("first_seen", "last_seen")) == [(MONDAY, TUESDAY)]
+
+
+def test_a_streaming_job_catches_up_with_its_inbox(spark, table, tmp_path, capsys):
+    noon = datetime(2022, 1, 3, 12, tzinfo=UTC)
+    terms = enumerate(["amber", "zebra"] * 3)
+    keystrokes = [{"keystroke_id": n, "typed_at": noon, "received_at": noon, "term": term} for n, term in terms]
+    table("keystrokes", keystrokes).write.parquet(f"{tmp_path}/inbox/keystrokes")
+    catalog_of(spark, SERVED_ROWS).write.parquet(f"{tmp_path}/inbox/serving_cards")
+    assert main(["stream", "search_misses", "--inbox", f"{tmp_path}/inbox", "--root", str(tmp_path)]) == 0
+    shown = capsys.readouterr().out
+    assert "zebra" in shown
+    assert "amber" not in shown
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
