@@ -19,12 +19,15 @@ from cardshelf.schemas import SERVED_LANGUAGE
 from cardshelf.session import build_session
 from cardshelf.sources.jdbc import ServingTable, jdbc_scan
 from cardshelf.sources.paged import PagedService
+from cardshelf.sources.storage import AlreadyRunningError
 from cardshelf.sources.tables import TABLE_SCHEMAS
 from cardshelf.streaming.catalog import ImageUpsert, LocalizedCatalog, PageIngest
 from cardshelf.streaming.inbox import follow_inbox
 from cardshelf.streaming.searches import SearchMisses, SearchTraffic, SearchVisits
 from cardshelf.workspace import job_folder
 
+logger = logging.getLogger("cardshelf")
+
 _ROWS_SHOWN = 50
 # The parameters that only some of the ready-made queries take.
 _QUERY_OPTIONS = ("root", "day", "language", "term")
@@ -42,8 +45,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("cardshelf").setLevel(logging.INFO)
-    return options.command(options)
+    logger.setLevel(logging.INFO)
+    try:
+        return options.command(options)
+    except AlreadyRunningError as error:
+        logger.error("%s", error)
+        return 1
 
 
 def _refresh(options: argparse.Namespace) -> int:
@@ -80,7 +87,8 @@ def _stream(options: argparse.Namespace) -> int:
 
 def _list(_options: argparse.Namespace) -> int:
     for name, query in QUERIES.items():
-        print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+        purpose = inspect.getdoc(query).splitlines()[0].replace("``", "")
+        print(f"{name:28}{purpose}")
     return 0
 
 

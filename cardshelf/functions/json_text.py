@@ -1,5 +1,6 @@
 """Strict checks and small conversions of JSON text."""
 
+import re
 import uuid
 
 from pyspark.sql import Column
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A key that no JSON text can be expected to have.
 _END_KEY = f"end_{uuid.uuid4().hex}"
+_LEADING_STRING = r'\A"(?:[^"\\]++|\\.)*+"'
 # How Spark's name for the type of a variant starts, for every JSON type but numbers.
 _JSON_TYPES = {"ST": "string", "AR": "array", "OB": "object", "BO": "boolean", "VO": "null"}
 
@@ -39,6 +41,47 @@ def is_record_line(line: Column | str) -> Column:
     return is_json_object(without_trailing_comma(line))
 
 
+def json_value(record: Column | str, key: str) -> Column:
+    """A top-level value of a JSON object as text: decoded if it is a string, and as JSON if not."""
+    return F.from_json(record, f"`{key}` string")[key]
+
+
+def without_key(record: Column, key: str) -> Column:
+    """A JSON object without one top-level key. The object must be compact, as Spark's parser hands it out.
+
+    The key is cut out of the text and nothing else is decoded. A detour through ``variant`` would
+    round long numbers and, on a JVM whose default charset is not UTF-8, destroy non-ASCII text.
+    """
+    label = f',"{key}":'
+    # With a comma in place of the opening brace, the first key looks like any other.
+    members = F.overlay(record, F.lit(","), 1)
+
+    def as_object(*pieces: Column) -> Column:
+        return F.concat(F.lit("{"), F.ltrim(F.concat(*pieces), F.lit(",")))
+
+    def is_top_level(before: Column) -> Column:
+        return F.json_object_keys(as_object(before, F.lit("}"))).isNotNull()
+
+    def cut_after(before: Column) -> Column:
+        rest = F.substr(members, F.length(before) + len(label) + 1)
+        value = F.when(rest.startswith('"'), F.regexp_substr(rest, F.lit(_LEADING_STRING)))
+        value_length = F.length(F.coalesce(value, json_value(record, key), F.lit("null")))
+        return as_object(before, F.substr(rest, value_length + 1))
+
+    # Nested objects may have the key too. Counting an occurrence too many yields the whole text, and cuts nothing.
+    occurrences = F.sequence(F.lit(1), F.regexp_count(record, F.lit(re.escape(key))))
+    texts_before = F.transform(occurrences, lambda n: F.call_function("substring_index", members, F.lit(label), n))
+    shortened = F.get(F.transform(F.filter(texts_before, is_top_level), cut_after), 0)
+    return F.coalesce(F.when(record.contains(key), shortened), record)
+
+
+def with_key(record: Column, key: str, value: Column) -> Column:
+    """A compact JSON object with one top-level key set to a text, or to null."""
+    others = without_key(record, key)
+    rest = F.when(others == "{}", "}").otherwise(F.overlay(others, F.lit(","), 1))
+    return F.concat(F.rtrim(F.to_json(F.create_map(F.lit(key), value)), F.lit("}")), rest)
+
+
 def json_type(value: Column | str) -> Column:
     """The JSON type of a variant: string, number, boolean, array, object or null."""
     types = F.create_map(*(F.lit(part) for entry in _JSON_TYPES.items() for part in entry))

@@ -3,17 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardshelf.functions.json_text import is_blank, is_record_line, json_type
+from cardshelf.functions.json_text import is_blank, is_json_object, is_record_line, json_type
 from cardshelf.operators.ordering import find_runs
 from cardshelf.operators.records import (
     classify_pages,
     is_good_page,
-    nested_records,
     only_latest,
     page_records,
+    parse_records,
     union_pages,
 )
-from cardshelf.schemas import CARDS, DECLARED_FIELDS, TRANSLATIONS
+from cardshelf.schemas import CARDS, DECLARED_FIELDS, NESTED_TRANSLATIONS, TRANSLATIONS
 
 # A page that is done closes the range before it and opens the range after it.
 _CLOSES, _FAILED, _OPENS = 0, 1, 2
@@ -56,12 +56,13 @@ def page_refetch_ranges(responses: DataFrame) -> DataFrame:
 
 def field_census(responses: DataFrame) -> DataFrame:
     """How many records of each run carry each key with each JSON type, and whether a raw table declares it."""
-    card = F.col("card")
-    card_then_translations = F.coalesce(F.array_prepend(nested_records(card), card), F.array(card))
+    fields = "map<string,variant>"
+    nested = parse_records(f"struct<{NESTED_TRANSLATIONS}:array<{fields}>>")[NESTED_TRANSLATIONS]
+    by_kind = (F.lit(CARDS), parse_records(fields), F.lit(TRANSLATIONS), F.flatten(F.array_compact(nested)))
     per_response = (
-        responses.select("run_date", "request_id", F.explode(page_records()).alias("card"))
-        .select("run_date", "request_id", F.posexplode(card_then_translations).alias("position", "record"))
-        .withColumn("kind", F.when(F.col("position") == 0, CARDS).otherwise(TRANSLATIONS))
+        responses.where(is_json_object(F.col("body")))
+        .select("run_date", "request_id", F.stack(F.lit(2), *by_kind).alias("kind", "records"))
+        .select("run_date", "request_id", "kind", F.explode("records").alias("record"))
         .select("run_date", "request_id", "kind", F.explode("record").alias("key_name", "value"))
         .groupBy("run_date", "request_id", "kind", "key_name", json_type("value").alias("json_type"))
         .count()

@@ -1,7 +1,7 @@
 """From API responses to card and translation records.
 
-A raw record is a ``map<string, variant>`` in a column called ``record``. It keeps every key that
-the API sent, declared or not, so that landed files lose nothing.
+A raw record is the compact text of a JSON object, in a column called ``record``. It keeps every key
+that the API sent, declared or not, so that landed files lose nothing.
 """
 
 from functools import reduce
@@ -9,14 +9,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardshelf.functions.json_text import is_json_object
+from cardshelf.functions.json_text import is_json_object, with_key, without_key
 from cardshelf.functions.text import is_filled
 from cardshelf.operators.joins import broadcast_if_small
 from cardshelf.operators.ordering import top_per_group
 from cardshelf.schemas import CARDS, NESTED_TRANSLATIONS, api_spelling
 from cardshelf.workspace import materialize
 
-RAW_RECORD = "map<string,variant>"
 GOOD_PAGE_STATES = ("ok", "empty")
 
 # Just enough of a card to count its translations; the parser skips everything else.
@@ -38,9 +37,14 @@ def only_latest(rows: DataFrame, responses: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(materialize(latest.select("request_id"))), "request_id")
 
 
-def page_records(record_type: str = RAW_RECORD, key: str = CARDS) -> Column:
+def parse_records(record_type: str = "string", key: str = CARDS) -> Column:
+    """The records under ``key`` in a ``body`` that is known to be good."""
+    return F.from_json("body", f"`{key}` array<{record_type}>")[key]
+
+
+def page_records(record_type: str = "string", key: str = CARDS) -> Column:
     """The records in ``body``, or null unless it is one complete JSON object with an array under ``key``."""
-    return F.when(is_json_object(F.col("body")), _parse_records(record_type, key))
+    return F.when(is_json_object(F.col("body")), parse_records(record_type, key))
 
 
 def has_records(key: str = CARDS) -> Column:
@@ -78,49 +82,37 @@ def extract_records(pages: DataFrame, key: str = CARDS) -> DataFrame:
     Pages that went through :func:`classify_pages` are not checked a second time.
     """
     is_classified = key == CARDS and "page_state" in pages.columns
-    records = F.when(is_good_page(), _parse_records(RAW_RECORD, key)) if is_classified else page_records(key=key)
+    records = F.when(is_good_page(), parse_records(key=key)) if is_classified else page_records(key=key)
     failure = F.raise_error(F.concat(F.lit("Page "), F.col("page").cast("string"), F.lit(f" has no {key} array")))
     return pages.withColumn("record", F.explode(F.coalesce(records, failure))).drop("body")
 
 
 def drop_nested(records: DataFrame, field: str = NESTED_TRANSLATIONS) -> DataFrame:
     """Remove one key from every raw record that has it."""
-    return records.withColumn("record", _without_key(F.col("record"), field))
-
-
-def nested_records(record: Column, field: str = NESTED_TRANSLATIONS) -> Column:
-    """The raw records nested under ``field``; null where it is absent or null."""
-    return F.try_element_at(record, F.lit(field)).cast(f"array<{RAW_RECORD}>")
+    return records.withColumn("record", without_key(F.col("record"), field))
 
 
 def explode_children(
     records: DataFrame, field: str = NESTED_TRANSLATIONS, key: str = "id", foreign_key: str = "cardid"
 ) -> DataFrame:
     """Replace each raw record by the records nested in it, each stamped with its parent's key."""
-    stamp = F.create_map(F.lit(foreign_key), F.col("_parent"))
+    parent = F.from_json("record", f"`{key}` string, `{field}` array<string>")
+    # Unpacking the parent as a row of its own keeps Spark from parsing it once more to look for children.
     return (
-        records.withColumn("_parent", F.try_element_at("record", F.lit(key)))
-        .withColumn("record", F.explode(nested_records(F.col("record"), field)))
-        .withColumn("record", F.map_concat(_without_key(F.col("record"), foreign_key), stamp))
-        .drop("_parent")
+        records.select(*records.drop("record").columns, F.inline(F.array(parent)).alias("_parent", "_children"))
+        .withColumn("record", F.explode("_children"))
+        .withColumn("record", with_key(F.col("record"), foreign_key, F.col("_parent")))
+        .drop("_parent", "_children")
     )
 
 
 def json_encode(df: DataFrame) -> DataFrame:
     """Each row as one ``line`` of JSON: its raw ``record`` if it has one, otherwise all of its columns."""
     if "record" in df.columns:
-        return df.withColumn("line", F.to_json("record")).drop("record")
+        return df.withColumnRenamed("record", "line")
     return df.select(F.to_json(F.struct(*(F.col(name).alias(api_spelling(name)) for name in df.columns))).alias("line"))
 
 
 def union_pages(*batches: DataFrame) -> DataFrame:
     """All rows of several batches, repeats kept. A column that a batch lacks is null in its rows."""
     return reduce(lambda pooled, batch: pooled.unionByName(batch, allowMissingColumns=True), batches)
-
-
-def _parse_records(record_type: str, key: str) -> Column:
-    return F.from_json("body", f"`{key}` array<{record_type}>")[key]
-
-
-def _without_key(record: Column, key: str) -> Column:
-    return F.map_filter(record, lambda name, _: name != key)

@@ -1,8 +1,9 @@
 """Single steps of the refresh and of the search, each run on its own to show what it yields."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardshelf.functions.json_text import json_value
 from cardshelf.functions.text import sorted_list
 from cardshelf.operators import catalog, records, snapshots
 from cardshelf.operators import search as searching
@@ -115,11 +116,8 @@ def _card_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _describe(raw: DataFrame, id_key: str) -> DataFrame:
-    def field(key: str) -> Column:
-        return F.try_element_at("record", F.lit(key)).cast("string").alias(key)
-
-    key_names = sorted_list(F.map_keys("record"), ",").alias("key_names")
-    return raw.select("run_date", "page", field(id_key), field("name"), key_names)
+    values = (json_value("record", key).alias(key) for key in (id_key, "name"))
+    return raw.select("run_date", "page", *values, sorted_list(F.json_object_keys("record"), ",").alias("key_names"))
 
 
 def _printings(spark: SparkSession, data_dir: str) -> DataFrame:

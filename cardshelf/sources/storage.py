@@ -123,7 +123,7 @@ class RunLock(Folder):
         claims = self.entries()
         expired_before = claims.pop(self._claim) - self._lease / timedelta(milliseconds=1)
         if any(renewed > expired_before for renewed in claims.values()):
-            raise AlreadyRunningError(f"Another run holds a claim in {self._path}")
+            raise AlreadyRunningError(f"Another run holds {self._path}; a crashed one frees it after {self._lease}")
 
     def _renew(self) -> None:
         while not self._released.wait(self._lease.total_seconds() / 3):

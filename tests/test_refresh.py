@@ -79,6 +79,7 @@ def test_failed_runs_say_why_and_leave_the_serving_table_alone(spark, tmp_path,
     report = refresh([SECOND_PAGE, '{"error": "busy"}', None], TUESDAY)
     assert (report.outcome, report.card_rows, report.serving_rows) == (Outcome.BAD_PAGE, 0, 8)
     assert report.reason.endswith("2 (no_cards), 3 (no_body)")
+    assert refresh([], TUESDAY).reason == "the source has no pages"
     assert not (tmp_path / "cards/2022/01/04").exists()
 
     report = refresh([page({"id": "w", "name": "w" * 61, "foreignNames": [german("de/w")]})], TUESDAY)
