@@ -52,27 +52,24 @@ def without_key(record: Column, key: str) -> Column:
     The key is cut out of the text and nothing else is decoded. A detour through ``variant`` would
     round long numbers and, on a JVM whose default charset is not UTF-8, destroy non-ASCII text.
     """
-    label = f',"{key}":'
-    # With a comma in place of the opening brace, the first key looks like any other.
-    members = F.overlay(record, F.lit(","), 1)
-
-    def as_object(*pieces: Column) -> Column:
-        return F.concat(F.lit("{"), F.ltrim(F.concat(*pieces), F.lit(",")))
+    label, comma = f'"{key}":', F.lit(",")
 
     def is_top_level(before: Column) -> Column:
-        return F.json_object_keys(as_object(before, F.lit("}"))).isNotNull()
+        return F.json_object_keys(F.concat(F.rtrim(before, comma), F.lit("}"))).isNotNull()
 
     def cut_after(before: Column) -> Column:
-        rest = F.substr(members, F.length(before) + len(label) + 1)
-        value = F.when(rest.startswith('"'), F.regexp_substr(rest, F.lit(_LEADING_STRING)))
-        value_length = F.length(F.coalesce(value, json_value(record, key), F.lit("null")))
-        return as_object(before, F.substr(rest, value_length + 1))
-
-    # Nested objects may have the key too. Counting an occurrence too many yields the whole text, and cuts nothing.
-    occurrences = F.sequence(F.lit(1), F.regexp_count(record, F.lit(re.escape(key))))
-    texts_before = F.transform(occurrences, lambda n: F.call_function("substring_index", members, F.lit(label), n))
+        start = F.length(before) + len(label) + 1
+        quoted = F.regexp_substr(F.substr(record, start), F.lit(_LEADING_STRING))
+        value = F.when(F.substr(record, start, F.lit(1)) == '"', quoted).otherwise(json_value(record, key))
+        after = F.substr(record, start + F.length(F.coalesce(value, F.lit("null"))))
+        as_first_key = F.concat(before, F.ltrim(after, comma))
+        return F.when(before == "{", as_first_key).otherwise(F.concat(F.rtrim(before, comma), after))
+
+    # Nested objects may have the key too, so every occurrence is tried.
+    occurrences = F.sequence(F.lit(1), F.regexp_count(record, F.lit(re.escape(label))))
+    texts_before = F.transform(occurrences, lambda n: F.call_function("substring_index", record, F.lit(label), n))
     shortened = F.get(F.transform(F.filter(texts_before, is_top_level), cut_after), 0)
-    return F.coalesce(F.when(record.contains(key), shortened), record)
+    return F.coalesce(F.when(record.contains(label), shortened), record)
 
 
 def with_key(record: Column, key: str, value: Column) -> Column:

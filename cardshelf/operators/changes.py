@@ -14,6 +14,8 @@ from cardshelf.operators.snapshots import distinct_days, snapshot_calendar
 from cardshelf.schemas import CARD_COLUMNS
 from cardshelf.workspace import materialize
 
+_DAYS_PER_MASK = 64
+
 
 def card_changes(cards: DataFrame) -> DataFrame:
     """The cards ``added``, ``removed`` or ``changed`` since the previous snapshot, with the changed columns."""
@@ -151,17 +153,29 @@ def _changed_columns(rows: DataFrame) -> DataFrame:
 def _stretches(rows: DataFrame, keys: Sequence[str], days: Sequence[date]) -> DataFrame:
     """Per key, the calendar positions at which its unbroken stretches of days start and end, in order.
 
-    A key collects at most one number per snapshot, however many rows it has.
+    A key's days are gathered as bits of long integers, which Spark can combine in a hash table of fixed-width rows.
     """
-    seen = F.col("seen")
+
+    def mask_number(position: Column) -> Column:
+        return F.floor(position / _DAYS_PER_MASK).cast("int")
+
+    def bit(position: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(position, F.lit(_DAYS_PER_MASK)))
+
+    def is_seen(position: Column) -> Column:
+        return (F.get("masks", mask_number(position)).bitwiseAND(bit(position)) != 0).eqNullSafe(True)
+
+    own, calendar = F.col("position"), F.sequence(F.lit(0), F.lit(len(days) - 1))
+    mask_numbers = range(len(days) // _DAYS_PER_MASK + 1)
+    masks = F.array(*(F.bit_or(F.when(mask_number(own) == number, bit(own))) for number in mask_numbers))
     return (
         rows.join(snapshot_calendar(rows.sparkSession, days), "snapshot_date")
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("position")).alias("seen"))
+        .agg(masks.alias("masks"))
         .select(
             *keys,
-            F.array_except(seen, F.transform(seen, lambda position: position + 1)).alias("firsts"),
-            F.array_except(seen, F.transform(seen, lambda position: position - 1)).alias("lasts"),
+            F.filter(calendar, lambda position: is_seen(position) & ~is_seen(position - 1)).alias("firsts"),
+            F.filter(calendar, lambda position: is_seen(position) & ~is_seen(position + 1)).alias("lasts"),
         )
     )
 

@@ -132,7 +132,11 @@ def _card_names(cards: DataFrame) -> DataFrame:
 
 
 def _per_language(sets: DataFrame, languages: DataFrame) -> DataFrame:
-    """The cells of the coverage report. Each set opens one slot per language, and every language fills one."""
+    """The cells of the coverage report, which by definition are every set with every language.
+
+    Languages are free text, so their list is neither collected nor assumed to be small. Each set
+    opens as many slots as there are languages, and a language joins the slots that its hash names.
+    """
     slots = max(languages.count(), 1)
     opened = sets.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
     filled = languages.withColumn("slot", F.pmod(F.hash("language"), F.lit(slots)))

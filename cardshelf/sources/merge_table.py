@@ -1,5 +1,6 @@
 """Changing a Parquet table step by step, so that a crash or a replayed step does no harm."""
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence, Set
 from itertools import count
 
@@ -10,6 +11,8 @@ from cardshelf.sources.storage import Progress
 from cardshelf.workspace import small_frame
 
 DEFAULT_BUCKETS = 64
+# Without this limit, a partition would gather small files with every batch of a stream.
+MAX_FOLDERS_PER_PARTITION = 8
 
 # Takes the stored rows of the touched partitions and the changes; returns those partitions' new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -57,13 +60,14 @@ class MergeTable:
 
     def read(self, partitions: Set[int] | None = None) -> DataFrame:
         """The rows after the last step: all of them, or those of some partitions."""
-        return self._scan(self._contents(partitions))
-
-    def read_by_age(self, partitions: Set[int] | None = None) -> tuple[DataFrame, DataFrame]:
-        """Like :meth:`read`, in two parts: the rows that the last step wrote, and the older ones."""
-        contents, newest = self._contents(partitions), self._progress.load().get("newest_folder")
-        written_last = {newest: contents.pop(newest)} if newest in contents else {}
-        return self._scan(written_last), self._scan(contents)
+        contents = self._contents(partitions)
+        if not contents:
+            return small_frame(self._spark, [], self._schema)
+        is_current = " OR ".join(
+            f"_folder = {folder} AND _partition IN ({', '.join(map(str, held))})" for folder, held in contents.items()
+        )
+        reader = self._spark.read.schema(f"{self._schema}, _partition int, _folder int").option("basePath", self._rows)
+        return reader.parquet(*map(self._folder_path, contents)).where(is_current).drop("_folder", "_partition")
 
     def merge(self, changes: DataFrame, version: int, combine: Combine) -> None:
         """Rewrite the partitions in which ``changes`` has rows. It is read twice if the table is partitioned."""
@@ -76,8 +80,12 @@ class MergeTable:
         self._commit(rows, partitions, version, replaced=partitions)
 
     def append(self, rows: DataFrame, partitions: Set[int], version: int) -> None:
-        """Add ``rows``, which belong to ``partitions``, without rewriting anything."""
-        self._commit(rows, partitions, version, replaced=set())
+        """Add ``rows``, which belong to ``partitions``. Only partitions that lie in too many folders are rewritten."""
+        folders = Counter(partition for held in self._contents(partitions).values() for partition in held)
+        scattered = {partition for partition, number in folders.items() if number >= MAX_FOLDERS_PER_PARTITION}
+        if scattered:
+            rows = rows.unionByName(self.read(scattered))
+        self._commit(rows, partitions, version, replaced=scattered)
 
     def _commit(self, rows: DataFrame, partitions: Set[int], version: int, replaced: Set[int]) -> None:
         if version <= self.version:
@@ -91,7 +99,7 @@ class MergeTable:
             rows.write.parquet(self._folder_path(target), "overwrite")
         after = {folder: held - replaced for folder, held in before.items()} | {target: partitions}
         contents = {folder: sorted(held) for folder, held in after.items() if held}
-        self._progress.save({"version": version, "newest_folder": target, "contents": contents})
+        self._progress.save({"version": version, "contents": contents})
 
     def _contents(self, partitions: Set[int] | None = None) -> dict[int, set[int]]:
         """The folders in use, each with the partitions whose current rows it holds."""
@@ -100,14 +108,5 @@ class MergeTable:
             return contents
         return {folder: held & partitions for folder, held in contents.items() if held & partitions}
 
-    def _scan(self, contents: Mapping[int, Set[int]]) -> DataFrame:
-        if not contents:
-            return small_frame(self._spark, [], self._schema)
-        is_current = " OR ".join(
-            f"_folder = {folder} AND _partition IN ({', '.join(map(str, held))})" for folder, held in contents.items()
-        )
-        reader = self._spark.read.schema(f"{self._schema}, _partition int, _folder int").option("basePath", self._rows)
-        return reader.parquet(*map(self._folder_path, contents)).where(is_current).drop("_folder", "_partition")
-
     def _folder_path(self, folder: int) -> str:
         return f"{self._rows}/_folder={folder}"

@@ -80,11 +80,11 @@ def from_recording(_url: str, address: Mapping[str, Any], _service: PagedService
     return ((response["http_status"], response["body"]) for response in address["responses"])
 
 
-def paged_scan(spark: SparkSession, service: PagedService, transport: Transport = over_http) -> DataFrame:
-    """Fetch every page and return ``page``, ``url``, ``tries``, ``fetched``, ``http_status`` and ``body``.
+def request_pages(spark: SparkSession, service: PagedService, transport: Transport = over_http) -> DataFrame:
+    """Every ``page`` with its ``url``, ``tries``, ``fetched``, ``http_status`` and ``body``.
 
-    A try succeeds with status 200 and a body. A page on which all tries fail has no body. The
-    result is stored before it is returned, so reading it twice never calls the service twice.
+    A try succeeds with status 200 and a body. A page on which all tries fail has no body. Every
+    action on the result calls the service anew, so write it out once, or use :func:`paged_scan`.
     """
     if service.last_page is None:
         raise ValueError("A live service needs a last page.")
@@ -92,6 +92,11 @@ def paged_scan(spark: SparkSession, service: PagedService, transport: Transport
     return _fetch(pages, ["page"], service, transport)
 
 
+def paged_scan(spark: SparkSession, service: PagedService, transport: Transport = over_http) -> DataFrame:
+    """The result of :func:`request_pages`, stored so that reading it twice never calls the service twice."""
+    return _store_and_report(request_pages(spark, service, transport))
+
+
 def recorded_scan(responses: DataFrame, service: PagedService) -> DataFrame:
     """Like :func:`paged_scan` for each ``run_date`` in a log of responses, which plays the service."""
     keys = ["run_date", "page"]
@@ -101,7 +106,7 @@ def recorded_scan(responses: DataFrame, service: PagedService) -> DataFrame:
     # Later responses could never be asked for, so an address gathers no more than it has tries.
     reachable = top_per_group(responses, keys, ["request_id"], service.tries)
     addresses = reachable.groupBy(keys).agg(F.sort_array(F.collect_list(recorded)).alias("responses"))
-    return _fetch(addresses, keys, service, from_recording)
+    return _store_and_report(_fetch(addresses, keys, service, from_recording))
 
 
 def _fetch(addresses: DataFrame, keys: Sequence[str], service: PagedService, transport: Transport) -> DataFrame:
@@ -115,7 +120,11 @@ def _fetch(addresses: DataFrame, keys: Sequence[str], service: PagedService, tra
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     # Each task makes one request at a time, so the number of tasks is the limit on concurrency.
-    pages = store(addresses.repartition(service.concurrency, *keys).mapInArrow(fetch_batches, schema))
+    return addresses.repartition(service.concurrency, *keys).mapInArrow(fetch_batches, schema)
+
+
+def _store_and_report(requested: DataFrame) -> DataFrame:
+    pages = store(requested)
     failed = pages.where(~F.col("fetched")).agg(F.count("*").alias("pages"), F.min("page").alias("lowest")).first()
     if failed["pages"]:
         logger.warning("Could not fetch %d pages, the lowest being page %d", *failed)

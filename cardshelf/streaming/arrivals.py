@@ -3,14 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardshelf.operators.joins import split_by_keys
 from cardshelf.sources.merge_table import MergeTable
 
+# The batch that first brought a row.
+_BATCH = "_batch"
+
 
 def log_arrivals(batch: DataFrame, batch_id: int, path: str, partition: Column) -> tuple[DataFrame, DataFrame]:
     """Add a batch to the stored log of distinct rows at ``path``. A replayed batch gets the same answer.
 
     A streaming ``dropDuplicates`` would send every copy of a row to one task. Here copies are
-    combined before they are shuffled.
+    combined before they are shuffled, and a small batch shuffles only the logged rows that it repeats.
 
     Args:
         partition: how the log is partitioned. A batch should fall into few partitions.
@@ -18,15 +22,14 @@ def log_arrivals(batch: DataFrame, batch_id: int, path: str, partition: Column)
     Returns:
         The rows that no earlier batch has brought, and the earlier rows in the batch's partitions.
     """
-    log = MergeTable(batch.sparkSession, path, batch.schema.toDDL(), partition)
+    log = MergeTable(batch.sparkSession, path, f"{batch.schema.toDDL()}, {_BATCH} bigint", partition)
     partitions = log.partitions_of(batch)
-    logged = log.read(partitions).withColumn("is_new", F.lit(False))
-    unseen = (
-        logged.unionByName(batch.withColumn("is_new", F.lit(True)))
-        .groupBy(batch.columns)
-        .agg(F.bool_and("is_new").alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-    log.append(unseen, partitions, batch_id)
-    return log.read_by_age(partitions)
+    deliveries = batch.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
+    if partitions & log.partitions:
+        repeated, _ = split_by_keys(log.read(partitions), batch, batch.columns)
+        deliveries = deliveries.unionByName(repeated)
+    first_deliveries = deliveries.groupBy(batch.columns).agg(F.min(_BATCH).alias(_BATCH))
+    is_new = F.col(_BATCH) == batch_id
+    log.append(first_deliveries.where(is_new), partitions, batch_id)
+    logged = log.read(partitions)
+    return logged.where(is_new).drop(_BATCH), logged.where(~is_new).drop(_BATCH)

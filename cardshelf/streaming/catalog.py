@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardshelf.operators.catalog import CARD_OF_DAY, filter_nonempty, images_in
-from cardshelf.operators.joins import balanced_join
+from cardshelf.operators.joins import balanced_join, split_by_keys
 from cardshelf.operators.records import only_latest, page_records
 from cardshelf.operators.snapshots import dated
 from cardshelf.schemas import CARDS, NESTED_TRANSLATIONS, PARTITION_FIELDS, SERVED_LANGUAGE, TRANSLATIONS
@@ -86,7 +86,8 @@ class LocalizedCatalog(StreamingJob):
     ) -> None:
         super().__init__(spark, root, interval)
         self._language = language
-        self._table = MergeTable(spark, f"{root}/table", self._SCHEMA)
+        self._day = F.unix_date("snapshot_date")
+        self._table = MergeTable(spark, f"{root}/table", self._SCHEMA, self._day)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -100,12 +101,11 @@ class LocalizedCatalog(StreamingJob):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         """A pair is new if its card is, or if only its image is."""
-        arrivals = log_arrivals(batch, batch_id, f"{self.root}/arrivals", F.unix_date("snapshot_date"))
+        arrivals = log_arrivals(batch, batch_id, f"{self.root}/arrivals", self._day)
         (new_cards, new_images), (old_cards, old_images) = map(self._by_kind, arrivals)
         for_new_cards = balanced_join(old_images.unionByName(new_images), new_cards, CARD_OF_DAY)
         for_old_cards = balanced_join(old_cards, new_images, CARD_OF_DAY)
-        pairs = for_new_cards.unionByName(for_old_cards)
-        self._table.append(pairs, self._table.partitions_of(pairs), batch_id)
+        self._table.append(for_new_cards.unionByName(for_old_cards), self._table.partitions_of(batch), batch_id)
 
     @staticmethod
     def _by_kind(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -139,8 +139,9 @@ class ImageUpsert(StreamingJob):
         self._table.merge(batch, batch_id, self._keep_newest)
 
     def _keep_newest(self, stored: DataFrame, sightings: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(sightings)
+        seen_again, untouched = split_by_keys(stored, sightings, self._KEYS)
+        return untouched.unionByName(
+            seen_again.unionByName(sightings)
             .groupBy(*self._KEYS)
             .agg(F.min("first_date").alias("first_date"), F.max(F.struct("last_date", "imageurl")).alias("newest"))
             .select(*self._KEYS, "first_date", "newest.*")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardshelf.functions.dates import elapsed_micros, micros, period_number, utc_date
+from cardshelf.operators.joins import split_by_keys
 from cardshelf.operators.search import SEARCH_KEY, classify_terms, search_keys, term_mode, with_prefixes
 from cardshelf.operators.search_log import VISIT_GAP, join_visits, visit_pieces
 from cardshelf.sources.merge_table import MergeTable
@@ -121,17 +122,17 @@ class SearchMisses(_KeystrokeJob):
 
     def _count(self, keystrokes: DataFrame, batch_id: int) -> None:
         """A prefix is looked up after counting, when it is one row per day however popular it is."""
-        new_misses = materialize(
+        typed = materialize(
             classify_terms(keystrokes)
             .dropna(subset="prefix")
             .groupBy(*SEARCH_KEY, utc_date("typed_at").alias("typed_date"))
             .agg(F.count("*").alias("misses"), F.min("typed_at").alias("first_typed_at"))
-            .join(self._answered, SEARCH_KEY, "left_anti")
         )
-        days = self._misses.partitions_of(new_misses)
+        answered, _ = split_by_keys(self._answered, typed, SEARCH_KEY)
+        days = self._misses.partitions_of(typed)
         misses = (
             self._misses.read(days)
-            .unionByName(new_misses)
+            .unionByName(typed.join(answered, SEARCH_KEY, "left_anti"))
             .groupBy(*SEARCH_KEY, "typed_date")
             .agg(F.sum("misses").alias("misses"), F.min("first_typed_at").alias("first_typed_at"))
         )

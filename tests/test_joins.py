@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cardshelf.operators.joins import balanced_join, broadcast_if_small, broadcast_limit
+from cardshelf.operators.joins import balanced_join, broadcast_if_small, broadcast_limit, split_by_keys
 from cardshelf.workspace import small_frame
 from tests.samples import plan_of, rows_of
 
@@ -52,6 +52,18 @@ def test_only_a_side_that_was_measured_as_small_is_broadcast(spark, configure):
     assert "BroadcastHashJoin" not in plan_of(facts.join(broadcast_if_small(exploded), "id"))
 
 
+def test_only_a_batch_that_was_counted_as_small_splits_a_table(spark, configure):
+    table = small_frame(spark, [("a", 1), ("a", 2), (None, 3), ("b", 4)], "key string, value int")
+    batch = small_frame(spark, [("a",), ("a",), (None,), ("new",)], "key string")
+    near, far = split_by_keys(table, batch, ["key"])
+    assert (rows_of(near), rows_of(far)) == ([(None, 3), ("a", 1), ("a", 2)], [("b", 4)])
+    assert "hashpartitioning" not in plan_of(near) + plan_of(far)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "32")
+    near, far = split_by_keys(table, batch, ["key"])
+    assert (rows_of(near), rows_of(far)) == (rows_of(table), [])
+
+
 def test_joins_that_slicing_would_falsify_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         balanced_join(spark.range(1), spark.range(1), ["id"], "full")

@@ -12,7 +12,7 @@ from cardshelf.jobs.serving_merge import ServingMerge
 from cardshelf.operators.sketches import catalog_counts
 from cardshelf.operators.snapshots import dated
 from cardshelf.sources.daily_table import DailyTable
-from cardshelf.sources.merge_table import MergeTable
+from cardshelf.sources.merge_table import MAX_FOLDERS_PER_PARTITION, MergeTable
 from cardshelf.sources.storage import Progress
 from cardshelf.workspace import small_frame
 from tests.samples import MONDAY, TUESDAY, WEDNESDAY, catalog_of, on, rows_of
@@ -82,6 +82,14 @@ def test_old_versions_do_not_pile_up(spark, tmp_path, counts):
     assert len(list((tmp_path / "rows").iterdir())) == 3
 
 
+def test_many_small_appends_do_not_pile_up_folders(spark, tmp_path, counts):
+    appended = [(2 * version, version) for version in range(2, 2 * MAX_FOLDERS_PER_PARTITION + 4)]
+    for key, version in appended:
+        counts.append(small_frame(spark, [(key, version)], COUNTS), {0}, version)
+    assert rows_of(counts.read()) == [(1, 10), (2, 20), (3, 30), *appended]
+    assert len(list((tmp_path / "rows").iterdir())) <= MAX_FOLDERS_PER_PARTITION + 2
+
+
 def test_a_version_is_merged_only_once(spark, counts):
     counts.merge(small_frame(spark, [(1, 99)], COUNTS), 0, upsert)
     assert rows_of(counts.read()) == [(1, 10), (2, 20), (3, 30)]
