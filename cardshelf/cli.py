@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from cardshelf.jobs.download import live_source
+from cardshelf.jobs.download import live_source, resumable_source
 from cardshelf.jobs.refresh import Outcome, daily_refresh
 from cardshelf.operators.search import search
 from cardshelf.plans.registry import QUERIES
@@ -19,6 +19,7 @@ from cardshelf.schemas import SERVED_LANGUAGE
 from cardshelf.session import build_session
 from cardshelf.sources.jdbc import ServingTable, jdbc_scan
 from cardshelf.sources.paged import PagedService
+from cardshelf.sources.response_log import ResponseLog
 from cardshelf.sources.storage import AlreadyRunningError
 from cardshelf.sources.tables import TABLE_SCHEMAS
 from cardshelf.streaming.catalog import ImageUpsert, LocalizedCatalog, PageIngest
@@ -58,7 +59,10 @@ def _refresh(options: argparse.Namespace) -> int:
     service = PagedService(
         options.url_template, options.first_page, options.last_page, options.page_size, concurrency=options.concurrency
     )
-    source = live_source(spark, service)
+    if options.response_log:
+        source = resumable_source(service, ResponseLog(spark, options.response_log))
+    else:
+        source = live_source(spark, service)
     report = daily_refresh(spark, source, options.root, options.date, _serving_table(options), options.language)
     print(json.dumps(asdict(report), default=str))
     return 0 if report.outcome == Outcome.PUBLISHED else 1
@@ -123,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.set_defaults(command=_refresh)
     refresh.add_argument("--url-template", required=True, help="page address with {page} and {page_size}")
     refresh.add_argument("--root", required=True, help="folder for the landed files and the run log")
+    refresh.add_argument("--response-log", help="folder of kept responses; with it, a rerun fetches only missing pages")
     refresh.add_argument("--date", type=date.fromisoformat, default=datetime.now(UTC).date())
     refresh.add_argument("--language", default=SERVED_LANGUAGE)
     refresh.add_argument("--first-page", type=int, default=PagedService.first_page)

@@ -1,5 +1,7 @@
 """Checks on what was fetched and landed, before any of it is trusted."""
 
+from http import HTTPStatus
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +56,60 @@ def page_refetch_ranges(responses: DataFrame) -> DataFrame:
     )
 
 
+def fetch_health(responses: DataFrame) -> DataFrame:
+    """Per run: how its requests failed, what asking again did to its pages, and whether it ``reached_end``.
+
+    A page is ``recovered`` if a good response followed a bad one, and ``spoiled`` if it failed although
+    an earlier response was good. A run asks for a fixed range of pages: unless an empty page follows
+    the last one with cards, the catalog may have outgrown that range.
+    """
+    status, is_good = F.col("http_status"), is_good_page()
+    kinds_of_request = {
+        "requests": F.lit(True),
+        "timeouts": status.isNull(),
+        "http_errors": status != HTTPStatus.OK.value,
+        "unusable_bodies": (status == HTTPStatus.OK.value) & ~is_good,
+    }
+    pages = (
+        classify_pages(responses)
+        .groupBy("run_date", "page")
+        .agg(
+            *(F.count_if(test).alias(name) for name, test in kinds_of_request.items()),
+            (F.bool_or(is_good) & F.bool_or(~is_good)).alias("had_both"),
+            F.max_by("page_state", "request_id").alias("page_state"),
+        )
+    )
+    last_filled, last_empty = (F.max(F.when(F.col("page_state") == state, F.col("page"))) for state in ("ok", "empty"))
+    return pages.groupBy("run_date").agg(
+        *(F.sum(name).alias(name) for name in kinds_of_request),
+        F.count("*").alias("page_count"),
+        F.count_if(~is_good).alias("failed_pages"),
+        F.count_if(is_good & F.col("had_both")).alias("recovered_pages"),
+        F.count_if(~is_good & F.col("had_both")).alias("spoiled_pages"),
+        last_filled.alias("last_filled_page"),
+        F.coalesce(last_empty > last_filled, last_empty.isNotNull()).alias("reached_end"),
+    )
+
+
+def page_overlaps(responses: DataFrame) -> DataFrame:
+    """The cards that a run received on several pages.
+
+    The listing moved while such a run was paging through it, so other cards may have slipped through unseen.
+    """
+    delivered = responses.select("request_id", "run_date", "page", F.inline(page_records("struct<id:string>")))
+    return (
+        only_latest(delivered.dropna(subset="id"), responses)
+        .groupBy("run_date", "id")
+        .agg(
+            F.count_distinct("page").alias("page_count"),
+            F.min("page").alias("first_page"),
+            F.max("page").alias("last_page"),
+            F.count("*").alias("records"),
+        )
+        .where(F.col("page_count") > 1)
+    )
+
+
 def field_census(responses: DataFrame) -> DataFrame:
     """How many records of each run carry each key with each JSON type, and whether a raw table declares it."""
     fields = "map<string,variant>"

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from cardshelf.functions.cards import fingerprint, has_image_in
 from cardshelf.functions.text import is_filled
-from cardshelf.operators.catalog import daily_catalogs
+from cardshelf.operators.catalog import daily_catalogs, daily_pairs
 from cardshelf.operators.records import union_pages
-from cardshelf.schemas import CARDS, DECLARED_FIELDS, SERVED_LANGUAGE, TRANSLATIONS
+from cardshelf.schemas import CARDS, DECLARED_FIELDS, SERVED_COLUMNS, SERVED_LANGUAGE, TRANSLATIONS
 
 _DIGEST_BYTES = 32
 
@@ -41,6 +41,32 @@ def refresh_funnel(cards: DataFrame, translations: DataFrame, language: str = SE
     return stages.join(served, "snapshot_date", "left").fillna(0)
 
 
+def serving_drift(
+    served: DataFrame, cards: DataFrame, translations: DataFrame, language: str = SERVED_LANGUAGE
+) -> DataFrame:
+    """The names and numbers whose served images differ from those in one snapshot's catalog, null taken as empty.
+
+    The ``drift`` is ``unserved`` if only the catalog has the card, ``withdrawn`` if only the serving
+    table has it, and otherwise ``outdated``. After a successful publication there are no rows.
+    """
+    catalog = daily_pairs(cards, translations, language).select(*SERVED_COLUMNS, F.lit(False).alias("is_served"))
+    rows = catalog.unionByName(served.fillna("").withColumn("is_served", F.lit(True)))
+    in_service, in_catalog = F.col("in_service"), F.col("in_catalog")
+    drift = F.when(~F.bool_or(in_service), "unserved").when(~F.bool_or(in_catalog), "withdrawn").otherwise("outdated")
+    return (
+        rows.groupBy(*SERVED_COLUMNS)
+        .agg(F.bool_or("is_served").alias("in_service"), F.bool_or(~F.col("is_served")).alias("in_catalog"))
+        .groupBy("name", "multiverseid")
+        .agg(
+            drift.alias("drift"),
+            F.count_if(in_service & in_catalog).alias("current_images"),
+            F.count_if(~in_catalog).alias("stale_images"),
+            F.count_if(~in_service).alias("missing_images"),
+        )
+        .where(F.col("stale_images") + F.col("missing_images") > 0)
+    )
+
+
 def column_profile(cards: DataFrame, translations: DataFrame) -> DataFrame:
     """Nulls, empties, distinct values and the greatest length of every text column, per snapshot."""
     cells = _text_cells(cards, CARDS).unionByName(_text_cells(translations, TRANSLATIONS))

@@ -1,9 +1,13 @@
-"""Audits of the fetched pages, the landed lines and the raw tables."""
+"""Audits of the fetched pages, the landed lines, the raw tables and the serving table."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardshelf.jobs import landing
 from cardshelf.operators import ingest_audits, snapshot_audits
+from cardshelf.operators.snapshots import dated
+from cardshelf.schemas import SERVED_LANGUAGE
 from cardshelf.sources.tables import all_snapshots, read_dated, read_snapshot, read_table
 from cardshelf.workspace import job_folder
 
@@ -18,6 +22,16 @@ def page_refetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_audits.page_refetch_ranges(read_table(spark, data_dir, "api_pages"))
 
 
+def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each run's requests fared, and whether its pages reached the end of the catalog."""
+    return ingest_audits.fetch_health(read_table(spark, data_dir, "api_pages"))
+
+
+def page_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards that a run received on more than one page, a sign that the listing moved meanwhile."""
+    return ingest_audits.page_overlaps(read_table(spark, data_dir, "api_pages"))
+
+
 def field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that the API sends, against those that the raw tables declare."""
     return ingest_audits.field_census(read_table(spark, data_dir, "api_pages"))
@@ -61,3 +75,11 @@ def orphan_translations(spark: SparkSession, data_dir: str) -> DataFrame:
 def multiverseid_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog numbers that more than one card of the newest snapshot claims."""
     return snapshot_audits.multiverseid_conflicts(*read_snapshot(spark, data_dir))
+
+
+def serving_drift(
+    spark: SparkSession, data_dir: str, day: date | None = None, language: str = SERVED_LANGUAGE
+) -> DataFrame:
+    """The cards on which the serving table and a snapshot's catalog, by default the newest, disagree."""
+    cards, translations = map(dated, read_snapshot(spark, data_dir, day))
+    return snapshot_audits.serving_drift(read_table(spark, data_dir, "serving_cards"), cards, translations, language)

@@ -41,6 +41,33 @@ FROM gaps g LEFT JOIN recorded r ON r.run_date = g.run_date AND page BETWEEN fir
 WHERE first_page <= last_page
 GROUP BY g.run_date, first_page, last_page"""
 
+FETCH_HEALTH = """
+WITH judged AS (
+    SELECT *, CASE WHEN json_valid(body) THEN body END AS document,
+           coalesce(json_type(document, '$.cards') = 'ARRAY', false) AS good,
+           json_array_length(document, '$.cards') AS card_count
+    FROM api_pages),
+responses AS (
+    SELECT *, request_id = max(request_id) OVER same_page AS is_last,
+           count(DISTINCT good) OVER same_page = 2 AS had_both
+    FROM judged WINDOW same_page AS (PARTITION BY run_date, page))
+SELECT run_date, count(*) AS requests, count(*) FILTER (http_status IS NULL) AS timeouts,
+       count(*) FILTER (http_status <> 200) AS http_errors,
+       count(*) FILTER (http_status = 200 AND NOT good) AS unusable_bodies,
+       count(*) FILTER (is_last) AS page_count, count(*) FILTER (is_last AND NOT good) AS failed_pages,
+       count(*) FILTER (is_last AND had_both AND good) AS recovered_pages,
+       count(*) FILTER (is_last AND had_both AND NOT good) AS spoiled_pages,
+       max(page) FILTER (is_last AND good AND card_count > 0) AS last_filled_page,
+       coalesce(arg_max(card_count, page) FILTER (is_last AND good) = 0, false) AS reached_end
+FROM responses GROUP BY run_date"""
+
+PAGE_OVERLAPS = f"""
+WITH {PAGES}
+SELECT run_date, id, count(DISTINCT page) AS page_count, min(page) AS first_page, max(page) AS last_page,
+       count(*) AS records
+FROM (SELECT run_date, page, record ->> 'id' AS id FROM page_cards)
+WHERE id IS NOT NULL GROUP BY run_date, id HAVING page_count > 1"""
+
 FIELD_CENSUS = f"""
 WITH {PAGES},
 fields AS (
@@ -134,3 +161,16 @@ FROM (SELECT multiverseid, id, true AS own FROM newest_cards
       UNION ALL
       SELECT multiverseid, cardid, false FROM newest_translations)
 WHERE multiverseid <> '' GROUP BY multiverseid HAVING card_count > 1"""
+
+SERVING_DRIFT = f"""
+WITH {SNAPSHOTS},
+images AS (
+    FROM (SELECT DISTINCT {NULLS_AS_EMPTY}, true AS in_service FROM serving_cards)
+    FULL JOIN (SELECT DISTINCT {NULLS_AS_EMPTY}, true AS in_catalog FROM newest_reduced)
+    USING (name, multiverseid, imageurl))
+SELECT name, multiverseid,
+       CASE WHEN count(in_service) = 0 THEN 'unserved' WHEN count(in_catalog) = 0 THEN 'withdrawn'
+            ELSE 'outdated' END AS drift,
+       count(*) FILTER (in_service AND in_catalog) AS current_images,
+       count(*) - count(in_catalog) AS stale_images, count(*) - count(in_service) AS missing_images
+FROM images GROUP BY name, multiverseid HAVING current_images < count(*)"""

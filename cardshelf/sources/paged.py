@@ -7,6 +7,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from itertools import count, islice
 from typing import Any
 
@@ -26,7 +27,7 @@ FIRST_PAGE = 1
 LAST_PAGE = 709
 PAGE_SIZE = 150
 
-_RESULT_FIELDS = "url string, tries int, fetched boolean, http_status int, body string"
+_RESULT_FIELDS = "url string, tries int, fetched boolean, fetched_at timestamp, http_status int, body string"
 # Bodies can be large, so they go back to Spark a few at a time.
 _PAGES_PER_BATCH = 32
 
@@ -80,21 +81,25 @@ def from_recording(_url: str, address: Mapping[str, Any], _service: PagedService
     return ((response["http_status"], response["body"]) for response in address["responses"])
 
 
-def request_pages(spark: SparkSession, service: PagedService, transport: Transport = over_http) -> DataFrame:
-    """Every ``page`` with its ``url``, ``tries``, ``fetched``, ``http_status`` and ``body``.
+def page_range(spark: SparkSession, service: PagedService) -> DataFrame:
+    """The number of every ``page`` of a live service."""
+    if service.last_page is None:
+        raise ValueError("A live service needs a last page.")
+    return spark.range(service.first_page, service.last_page + 1).toDF("page")
+
+
+def request_pages(pages: DataFrame, service: PagedService, transport: Transport = over_http) -> DataFrame:
+    """Each ``page`` with its ``url``, ``tries``, ``fetched``, ``fetched_at``, ``http_status`` and ``body``.
 
     A try succeeds with status 200 and a body. A page on which all tries fail has no body. Every
     action on the result calls the service anew, so write it out once, or use :func:`paged_scan`.
     """
-    if service.last_page is None:
-        raise ValueError("A live service needs a last page.")
-    pages = spark.range(service.first_page, service.last_page + 1).toDF("page")
     return _fetch(pages, ["page"], service, transport)
 
 
 def paged_scan(spark: SparkSession, service: PagedService, transport: Transport = over_http) -> DataFrame:
-    """The result of :func:`request_pages`, stored so that reading it twice never calls the service twice."""
-    return _store_and_report(request_pages(spark, service, transport))
+    """Request every page and store the result, so that reading it twice never calls the service twice."""
+    return _store_and_report(request_pages(page_range(spark, service), service, transport))
 
 
 def recorded_scan(responses: DataFrame, service: PagedService) -> DataFrame:
@@ -135,7 +140,7 @@ def _fetch_page(address: Mapping[str, Any], service: PagedService, transport: Tr
     url = service.url_template.format(page_size=service.page_size, **address)
     result = {"url": url, "tries": 0, "fetched": False}
     for tries, (status, body) in enumerate(islice(transport(url, address, service), service.tries), start=1):
-        result |= {"tries": tries, "http_status": status}
+        result |= {"tries": tries, "fetched_at": datetime.now(UTC), "http_status": status}
         if status == http.client.OK and body is not None:
             return result | {"fetched": True, "body": body}
     return result

@@ -48,7 +48,9 @@ def test_the_join_reads_only_its_columns_and_its_day(plan):
     ]
 
 
-@pytest.mark.parametrize("name", ["page_audit", "page_refetch_ranges", "field_census", "card_sightings"])
+@pytest.mark.parametrize(
+    "name", ["page_audit", "page_refetch_ranges", "fetch_health", "page_overlaps", "field_census", "card_sightings"]
+)
 def test_page_bodies_are_never_shuffled(as_if_large, plan, name):
     shuffles = shuffled_columns(plan(name))
     assert shuffles
