@@ -1,4 +1,4 @@
-"""The command line: refresh the catalog, search it, follow arriving files, or run a ready-made query."""
+"""The command line: refresh, republish or search the catalog, follow arriving files, or run a ready-made query."""
 
 import argparse
 import inspect
@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from cardshelf.jobs.download import live_source, resumable_source
-from cardshelf.jobs.refresh import Outcome, daily_refresh
+from cardshelf.jobs.refresh import NotLandedError, Outcome, RunReport, daily_refresh, republish
 from cardshelf.operators.search import search
 from cardshelf.plans.registry import QUERIES
 from cardshelf.schemas import SERVED_LANGUAGE
@@ -49,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         return options.command(options)
-    except AlreadyRunningError as error:
+    except (AlreadyRunningError, NotLandedError) as error:
         logger.error("%s", error)
         return 1
 
@@ -64,8 +64,12 @@ def _refresh(options: argparse.Namespace) -> int:
     else:
         source = live_source(spark, service)
     report = daily_refresh(spark, source, options.root, options.date, _serving_table(options), options.language)
-    print(json.dumps(asdict(report), default=str))
-    return 0 if report.outcome == Outcome.PUBLISHED else 1
+    return _announce(report)
+
+
+def _republish(options: argparse.Namespace) -> int:
+    spark = build_session(options.master)
+    return _announce(republish(spark, options.root, options.date, _serving_table(options), options.language))
 
 
 def _search(options: argparse.Namespace) -> int:
@@ -96,6 +100,11 @@ def _list(_options: argparse.Namespace) -> int:
     return 0
 
 
+def _announce(report: RunReport) -> int:
+    print(json.dumps(asdict(report), default=str))
+    return 0 if report.outcome == Outcome.PUBLISHED else 1
+
+
 def _deliver(result: DataFrame, output: str | None) -> int:
     if output:
         result.write.parquet(output)
@@ -135,6 +144,12 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--page-size", type=int, default=PagedService.page_size)
     refresh.add_argument("--concurrency", type=int, default=PagedService.concurrency)
 
+    again = commands.add_parser("republish", parents=[database], help="publish a landed day again, without fetching")
+    again.set_defaults(command=_republish)
+    again.add_argument("--root", required=True, help="the folder into which the day was refreshed")
+    again.add_argument("--date", type=date.fromisoformat, required=True)
+    again.add_argument("--language", default=SERVED_LANGUAGE)
+
     find = commands.add_parser("search", parents=[database, output], help="search the serving table")
     find.set_defaults(command=_search)
     find.add_argument("term", help="the start of a name or of a catalog number")

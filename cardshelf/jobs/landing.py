@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from cardshelf.functions.json_text import is_blank, is_record_line, without_trailing_comma
 from cardshelf.operators.ingest_audits import line_faults
 from cardshelf.operators.joins import broadcast_if_small
-from cardshelf.sources.files import snapshot_land
 from cardshelf.sources.warehouse import Warehouse
-from cardshelf.workspace import concurrently
 
 logger = logging.getLogger(__name__)
 
@@ -29,19 +27,15 @@ def load_snapshots(warehouse: Warehouse, landed_lines: DataFrame, kind: str) ->
     is_broken = ~is_blank("line") & ~is_record_line("line")
     # One number per day comes back.
     broken_lines = dict(lines.groupBy("run_date").agg(F.count_if(is_broken)).collect())
-
-    def put_files(day: date) -> None:
-        root = warehouse.folder(f"refused/{kind}" if broken_lines[day] else kind)
-        snapshot_land(lines.where(F.col("run_date") == day), root, day)
-
-    concurrently(warehouse.spark, put_files, broken_lines)
+    refused = {day: broken for day, broken in sorted(broken_lines.items()) if broken}
+    accepted = sorted(broken_lines.keys() - refused.keys())
+    warehouse.file_by_day(lines, {kind: accepted, f"refused/{kind}": refused})
+    for day, broken in refused.items():
+        logger.warning("Refused the %s of %s: %d broken lines", kind, day, broken)
     warehouse.register(kind)
-    for day, broken in sorted(broken_lines.items()):
-        if broken:
-            logger.warning("Refused the %s of %s: %d broken lines", kind, day, broken)
-        else:
-            warehouse.show_only(kind, day)
-    return {day: broken for day, broken in broken_lines.items() if broken}
+    for day in accepted:
+        warehouse.show_only(kind, day)
+    return refused
 
 
 def screen_lines(landed_lines: DataFrame, root: str) -> DataFrame:

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardshelf.operators.catalog import daily_pairs
+from cardshelf.operators.joins import broadcast_if_small
 from cardshelf.operators.snapshots import distinct_days, snapshot_calendar
 from cardshelf.operators.widths import is_too_wide
 from cardshelf.schemas import REDUCED_FIELDS, SERVED_COLUMNS, SERVED_LANGUAGE, SERVING_WIDTHS, ddl
 from cardshelf.sources.daily_table import DailyTable, is_one_of
 from cardshelf.sources.merge_table import DEFAULT_BUCKETS, MergeTable, hash_bucket
+from cardshelf.workspace import materialize
 
 # Days are compared this many at a time, with one bit of a long integer for each.
 _DAYS_PER_COMPARISON = 32
@@ -52,9 +54,12 @@ class ServingMerge:
             self._apply_logged_changes()
 
     def _apply_logged_changes(self) -> None:
-        applicable = self.changes.read().where(F.col("action") != "reject")
-        for day in self._unmerged(self.changes.complete_days()):
-            self.target.merge(applicable.where(F.col("snapshot_date") == day), day.toordinal(), _apply_changes)
+        """Only a row's last change matters, so any number of days rewrites the target once."""
+        days = self._unmerged(self.changes.complete_days())
+        if days:
+            logged = self.changes.read().where(is_one_of(days) & (F.col("action") != "reject"))
+            final = logged.groupBy(*SERVED_COLUMNS).agg(F.max_by("action", "snapshot_date").alias("action"))
+            self.target.merge(materialize(final), days[-1].toordinal(), _apply_changes)
 
     def _unmerged(self, days: Sequence[date]) -> list[date]:
         last_merged = self.target.version
@@ -90,5 +95,5 @@ def _differences(target: DataFrame, sources: DataFrame, days: Sequence[date], wi
 
 
 def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    deletes, inserts = (changes.where(F.col("action") == action) for action in ("delete", "insert"))
-    return stored.join(deletes, list(SERVED_COLUMNS), "left_anti").unionByName(inserts.select(*SERVED_COLUMNS))
+    unchanged = stored.join(broadcast_if_small(changes), list(SERVED_COLUMNS), "left_anti")
+    return unchanged.unionByName(changes.where(F.col("action") == "insert").drop("action"))

@@ -14,6 +14,7 @@ from cardshelf.operators.snapshots import distinct_days, snapshot_calendar
 from cardshelf.schemas import CARD_COLUMNS
 from cardshelf.workspace import materialize
 
+_COMPARED_COLUMNS = sorted(name for name in CARD_COLUMNS if name != "id")
 _DAYS_PER_MASK = 64
 
 
@@ -21,8 +22,9 @@ def card_changes(cards: DataFrame) -> DataFrame:
     """The cards ``added``, ``removed`` or ``changed`` since the previous snapshot, with the changed columns."""
     differing, changed_rows = _compare_days(cards, fingerprint())
     came_or_went = differing.where(F.col("change_type") != "changed").select("snapshot_date", "id", "change_type")
-    changed = _changed_columns(changed_rows).withColumn("change_type", F.lit("changed"))
-    return came_or_went.unionByName(changed, allowMissingColumns=True)
+    changed_rows, has_two = materialize(changed_rows), F.col("versions") == 2
+    changed = _compare_two(changed_rows.where(has_two)).unionByName(_compare_many(changed_rows.where(~has_two)))
+    return came_or_went.unionByName(changed.withColumn("change_type", F.lit("changed")), allowMissingColumns=True)
 
 
 def legality_changes(cards: DataFrame) -> DataFrame:
@@ -100,7 +102,8 @@ def translation_lag(cards: DataFrame, translations: DataFrame) -> DataFrame:
 def _compare_days(cards: DataFrame, version: Column) -> tuple[DataFrame, DataFrame]:
     """The cards whose set of versions differs from the day before, and both days' rows of those that stayed.
 
-    Only digests are shuffled to find them, so just the few changed cards are taken apart afterwards.
+    Each row comes with the number of ``versions`` that its card has on the two days together. Only
+    digests are shuffled to find them, so just the changed cards are taken apart afterwards.
     """
     days = distinct_days(cards, "snapshot_date")
     cards = cards.dropna(subset="id")
@@ -111,10 +114,10 @@ def _compare_days(cards: DataFrame, version: Column) -> tuple[DataFrame, DataFra
     differing = materialize(
         _sides_seen(versions, [*CARD_OF_DAY, "version"])
         .groupBy(CARD_OF_DAY)
-        .agg(change_type.alias("change_type"))
+        .agg(change_type.alias("change_type"), F.count("*").alias("versions"))
         .dropna(subset="change_type")
     )
-    changed = differing.where(F.col("change_type") == "changed").select(CARD_OF_DAY)
+    changed = differing.where(F.col("change_type") == "changed").select(*CARD_OF_DAY, "versions")
     return differing, balanced_join(_on_both_sides(cards, days), changed, CARD_OF_DAY)
 
 
@@ -137,11 +140,21 @@ def _sides_seen(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.bool_or(~F.col("is_after")).alias("before"), F.bool_or("is_after").alias("after"))
 
 
-def _changed_columns(rows: DataFrame) -> DataFrame:
-    """The columns in which some value occurs on one side of a comparison only."""
-    columns = [name for name in CARD_COLUMNS if name != "id"]
-    texts = rows.withColumns({name: comparable_text([name]) for name in columns})
-    cells = texts.unpivot([*CARD_OF_DAY, "is_after"], columns, "column_name", "value")
+def _compare_two(rows: DataFrame) -> DataFrame:
+    """The columns in which a card's two versions differ. This usual case needs no shuffle of single cells."""
+    version, one, other = F.struct(*_COMPARED_COLUMNS), F.col("one"), F.col("other")
+    differing = (F.when(~one[name].eqNullSafe(other[name]), name) for name in _COMPARED_COLUMNS)
+    return (
+        rows.groupBy(CARD_OF_DAY)
+        .agg(F.min(version).alias("one"), F.max(version).alias("other"))
+        .select(*CARD_OF_DAY, F.concat_ws(",", *differing).alias("changed_columns"))
+    )
+
+
+def _compare_many(rows: DataFrame) -> DataFrame:
+    """The columns in which some value occurs on one day only, for cards with any number of versions."""
+    texts = rows.withColumns({name: comparable_text([name]) for name in _COMPARED_COLUMNS})
+    cells = texts.unpivot([*CARD_OF_DAY, "is_after"], _COMPARED_COLUMNS, "column_name", "value")
     return (
         _sides_seen(cells, [*CARD_OF_DAY, "column_name", "value"])
         .where(F.col("before") != F.col("after"))

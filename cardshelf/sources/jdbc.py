@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,7 +89,13 @@ class ServingTable:
 
 def serving_schema_create(spark: SparkSession, table: ServingTable) -> None:
     """Create the table's database unless it exists."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_catalog(spark, table)}.`{table.database}`")
+    database = f"{_catalog(spark, table)}.`{table.database}`"
+    try:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {database}")
+    except AnalysisException:
+        # Spark looks first and creates second, so another job can get in between.
+        if not spark.catalog.databaseExists(database):
+            raise
 
 
 def serving_table_create(spark: SparkSession, table: ServingTable, widths: Mapping[str, int] = SERVING_WIDTHS) -> None:

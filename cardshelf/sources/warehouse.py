@@ -6,14 +6,15 @@
 """
 
 import hashlib
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardshelf.functions.dates import dated_folder
-from cardshelf.operators.snapshots import snapshot_days
+from cardshelf.operators.snapshots import date_parts, snapshot_days
 from cardshelf.schemas import DECLARED_FIELDS, PARTITION_FIELDS, REDUCED_FIELDS
 from cardshelf.sources.external import database_create, insert_overwrite, partition_add, table_create, table_drop
 from cardshelf.sources.files import CSV_OPTIONS, JSON_OPTIONS, csv_scan, lines_scan, lower_case_columns, snapshot_land
@@ -21,6 +22,9 @@ from cardshelf.workspace import scratch_folder
 
 REDUCED = "reduced"
 
+# An insert replaces only the days for which it has rows.
+_DAY_BY_DAY = {"partitionOverwriteMode": "dynamic"}
+
 
 class Warehouse:
     """One root folder, and the database in Spark's catalog that describes it.
@@ -54,8 +58,7 @@ class Warehouse:
         """Declare the raw table of ``kind`` and the partitions of ``days``, as far as they are missing."""
         table, folder = self.table_name(kind), self.folder(kind)
         fields = DECLARED_FIELDS[kind] | PARTITION_FIELDS
-        options = JSON_OPTIONS | {"partitionOverwriteMode": "dynamic"}
-        table_create(self.spark, table, fields, "json", folder, tuple(PARTITION_FIELDS), options)
+        table_create(self.spark, table, fields, "json", folder, tuple(PARTITION_FIELDS), JSON_OPTIONS | _DAY_BY_DAY)
         partition_add(self.spark, table, days, folder)
 
     def show_only(self, kind: str, day: date) -> None:
@@ -70,6 +73,20 @@ class Warehouse:
             self.spark.catalog.refreshTable(self.table_name(kind))
         return folder
 
+    def file_by_day(self, lines: DataFrame, days_by_folder: Mapping[str, Iterable[date]]) -> None:
+        """Replace several days' files in one pass. Each ``line`` goes below the folder that lists its ``run_date``.
+
+        Spark's writer names its own folders ``column=value``, so a short-lived table maps them to ``YYYY/MM/DD``.
+        """
+        table, fields = self.table_name(f"lines_{uuid.uuid4().hex}"), {"line": "string"} | PARTITION_FIELDS
+        table_create(self.spark, table, fields, "text", self.folder("_staging"), tuple(PARTITION_FIELDS), _DAY_BY_DAY)
+        try:
+            for name, days in days_by_folder.items():
+                partition_add(self.spark, table, days, self.folder(name))
+            insert_overwrite(date_parts(lines, "run_date"), table)
+        finally:
+            table_drop(self.spark, table)
+
     def landed_lines(self, kinds_and_days: Iterable[tuple[str, date]]) -> DataFrame:
         """Each unparsed ``line`` in the given days' folders, with the ``kind`` and ``run_date`` of its folder."""
         lines = lines_scan(self.spark, [dated_folder(self.folder(kind), day) for kind, day in kinds_and_days])

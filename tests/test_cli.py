@@ -23,6 +23,11 @@ def test_refresh_then_search(spark, serving, tmp_path, capsys):
     assert main([*refresh, "--last-page", "4"]) == 1
     assert json.loads(capsys.readouterr().out)["outcome"] == "bad_page"
 
+    republish = ["republish", "--root", f"{tmp_path}/root", *database]
+    assert main([*republish, "--date", "2022-01-02"]) == 1
+    assert main([*republish, "--date", "2022-01-03"]) == 0
+    assert json.loads(capsys.readouterr().out)["serving_rows"] == 8
+
     assert main(["search", "AMB", *database]) == 0
     assert capsys.readouterr().out.count("Amber Knight") == 1
 

@@ -5,7 +5,16 @@ from datetime import timedelta
 import pytest
 
 from cardshelf.jobs.download import bad_pages, catalog_download
-from cardshelf.jobs.refresh import Outcome, RunReport, Stage, catch_up, daily_refresh, run_log
+from cardshelf.jobs.refresh import (
+    NotLandedError,
+    Outcome,
+    RunReport,
+    Stage,
+    catch_up,
+    daily_refresh,
+    republish,
+    run_log,
+)
 from cardshelf.operators.records import extract_records
 from cardshelf.sources.jdbc import jdbc_scan, row_count
 from cardshelf.sources.storage import AlreadyRunningError, RunLock
@@ -73,6 +82,18 @@ def test_another_language_can_be_served(spark, serving, refresh):
     assert rows_of(jdbc_scan(spark, serving)) == [("Amber Knight", "1301", "fr/9002")] * 2
 
 
+def test_a_landed_day_can_be_put_back_in_service_in_any_language(spark, tmp_path, serving, refresh):
+    with pytest.raises(NotLandedError):
+        republish(spark, str(tmp_path), MONDAY, serving)
+    refresh(PAGES, MONDAY)
+    refresh([SECOND_PAGE], TUESDAY)
+
+    assert republish(spark, str(tmp_path), MONDAY, serving) == FULL_RUN
+    assert rows_of(jdbc_scan(spark, serving).distinct()) == SERVED_ROWS
+    republish(spark, str(tmp_path), MONDAY, serving, language="French")
+    assert rows_of(jdbc_scan(spark, serving)) == [("Amber Knight", "1301", "fr/9002")] * 2
+
+
 def test_failed_runs_say_why_and_leave_the_serving_table_alone(spark, tmp_path, serving, refresh):
     refresh(PAGES, MONDAY)
 

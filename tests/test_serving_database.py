@@ -11,8 +11,10 @@ from cardshelf.sources.jdbc import (
     jdbc_scan,
     recover_swap,
     row_count,
+    serving_schema_create,
     serving_table_replace,
 )
+from cardshelf.workspace import concurrently
 from tests.samples import SERVED_ROWS, catalog_of, rows_of
 
 
@@ -35,6 +37,13 @@ def test_a_new_database_gets_the_declared_columns_and_widths(spark, serving):
     assert declared == {"name": "varchar(60)", "multiverseid": "varchar(10)", "imageUrl": "varchar(150)"}
 
 
+def test_several_jobs_can_create_the_same_database_at_once(spark, serving):
+    for attempt in range(10):
+        elsewhere = replace(serving, database=f"race_{attempt}_{serving.name}")
+        concurrently(spark, lambda table: serving_schema_create(spark, table), [elsewhere] * 4)
+    assert serving_table_replace(catalog_of(spark, SERVED_ROWS), elsewhere) == len(SERVED_ROWS)
+
+
 def test_values_at_the_limit_load_unchanged_and_null_becomes_empty(spark, loaded):
     rows = [("a ", "1" * 10, "i" * 150), ("🕯" * 60, " ", "i")]
     assert serving_table_replace(catalog_of(spark, [(None, None, None), *rows]), loaded) == 3

@@ -95,6 +95,14 @@ def test_a_refused_day_is_reported_and_spoils_nothing(lines, warehouse, root):
     assert text_in(root / "refused/cards/2022/01/05") == [CUT_OFF]
 
 
+def test_loading_a_day_again_replaces_only_that_day(lines, warehouse, root):
+    load_snapshots(warehouse, lines((MONDAY, "cards", '{"id": "a"}'), (TUESDAY, "cards", '{"id": "b"}')), "cards")
+    assert warehouse.table("cards").count() == 1
+    load_snapshots(warehouse, lines((TUESDAY, "cards", '{"id": "c"}')), "cards")
+    assert rows_of(warehouse.table("cards").select("id")) == [("c",)]
+    assert text_in(root / "cards") == ['{"id": "a"}', '{"id": "c"}']
+
+
 def test_every_line_is_either_quarantined_unchanged_or_passed_on_as_standard_json(lines, tmp_path):
     faulty = {" ": "blank", CUT_OFF: "broken", '{"id": null},': "no_id", '{"id": "a", "imageurl": null}': "key_case"}
     good = [(MONDAY, "cards", '{"id": 7, "foil": true},'), (TUESDAY, "translations", '{"cardid": "a,"}')]
