@@ -1,7 +1,7 @@
 """Recommending served cards to a session from what other sessions searched for together.
 
 A session *picks* a name when it settles on a term that shows only that name. Two names are
-*related* when sessions pick them shortly after one another far more often than their popularity
+*related* when sessions pick them shortly after one another more often than their popularity
 explains. A name's score for a session is its share of all picks, plus its affinity to each name
 that the session picked. Where the log shows no real pattern, the popular names therefore lead.
 """
@@ -16,7 +16,7 @@ from cardshelf.operators.joins import balanced_join
 from cardshelf.operators.ordering import number_rows, top_per_group
 from cardshelf.operators.search import SEARCH_KEY, classify_terms, search_keys, with_prefixes
 from cardshelf.operators.search_log import settled_searches
-from cardshelf.workspace import materialize
+from cardshelf.workspace import concurrently, materialize
 
 
 @dataclass(frozen=True)
@@ -25,13 +25,13 @@ class RecommenderSettings:
 
     Attributes:
         reach: how many picks apart two names may be to count as searched for together.
-        deviations: by how many standard deviations that count must exceed chance.
+        prior_company: chance meetings added to every name's company, so that a few real ones count for little.
         min_affinity: the smallest share of a name's company that makes another name related.
     """
 
     recommendations: int = 5
     reach: int = 3
-    deviations: float = 4.0
+    prior_company: float = 100.0
     min_affinity: float = 0.01
 
 
@@ -44,8 +44,45 @@ def search_recommendations(
         ``session_id``, ``place`` from 1, ``name``, ``score``, and the ``reason``: ``related`` or ``popular``.
     """
     sessions = keystrokes.select("session_id").dropna().distinct()
-    names = served.where(is_filled("name")).groupBy(F.lower("name").alias("search_name"))
-    return recommend(session_picks(keystrokes, served), sessions, names.agg(F.min("name").alias("name")), settings)
+    picks = materialize(session_picks(keystrokes, served))
+    return recommend(picks, related_names(picks, settings), sessions, served, settings.recommendations)
+
+
+def recommendation_quality(
+    keystrokes: DataFrame, served: DataFrame, settings: RecommenderSettings = RecommenderSettings()
+) -> DataFrame:
+    """How often a session's last pick is among its recommendations, when nothing is learned from last picks.
+
+    Sessions with a single pick are learned from but not scored.
+
+    Returns:
+        One row for the ``recommender`` called ``related`` and one for the baseline ``popular``, which
+        knows no affinities: the ``held_out_sessions``, their ``hits`` and the ``hit_rate``.
+    """
+    pick = ["session_id", "search_name"]
+    picks = materialize(session_picks(keystrokes, served))
+    held_out = materialize(
+        picks.groupBy("session_id")
+        .agg(F.max(F.struct("picked_at", "search_name")).alias("last"), F.count("*").alias("picks"))
+        .where(F.col("picks") > 1)
+        .select("session_id", "last.search_name")
+    )
+    training = materialize(picks.join(held_out, pick, "left_anti"))
+    related = related_names(training, settings)
+    recommenders = {"related": related, "popular": related.limit(0)}
+
+    def score(recommender: str) -> DataFrame:
+        sessions = held_out.select("session_id")
+        offers = recommend(training, recommenders[recommender], sessions, served, settings.recommendations)
+        return (
+            held_out.join(offers.withColumn("search_name", F.lower("name")).hint("merge"), pick, "left")
+            .groupBy(F.lit(recommender).alias("recommender"))
+            .agg(F.count("*").alias("held_out_sessions"), F.count("place").alias("hits"))
+            .withColumn("hit_rate", F.col("hits") / F.col("held_out_sessions"))
+        )
+
+    model, baseline = concurrently(picks.sparkSession, score, recommenders)
+    return model.unionByName(baseline)
 
 
 def session_picks(keystrokes: DataFrame, served: DataFrame) -> DataFrame:
@@ -85,36 +122,31 @@ def related_names(picks: DataFrame, settings: RecommenderSettings = RecommenderS
     for side in pair:
         together = balanced_join(together, company.toDF(side, f"{side}_company"), [side])
     by_chance = F.col("search_name_company") / meetings * F.col("related_name_company")
-    # The square root of a Poisson count has a standard deviation of one half, even for rare names.
-    deviations = 2 * (F.sqrt("count") - F.sqrt(by_chance))
-    return (
-        together.where(deviations >= settings.deviations)
-        .select(*pair, ((F.col("count") - by_chance) / F.col("search_name_company")).alias("affinity"))
-        .where(F.col("affinity") >= settings.min_affinity)
-    )
+    affinity = (F.col("count") - by_chance) / (F.col("search_name_company") + settings.prior_company)
+    return together.select(*pair, affinity.alias("affinity")).where(F.col("affinity") >= settings.min_affinity)
 
 
-def recommend(
-    picks: DataFrame, sessions: DataFrame, names: DataFrame, settings: RecommenderSettings = RecommenderSettings()
-) -> DataFrame:
+def recommend(picks: DataFrame, related: DataFrame, sessions: DataFrame, served: DataFrame, places: int) -> DataFrame:
     """The exact top of every session's scores, without scoring every name for every session.
 
     A name can be at the top only if it is related to a pick or among the most popular unpicked
     names. Those lie just below the head of the popularity ranking, or just below a picked name.
 
     Args:
-        names: what may be recommended, as ``search_name`` and the ``name`` to show.
+        picks: the result of :func:`session_picks`, materialized, since it is read several times.
+        related: the result of :func:`related_names`.
     """
-    picks = materialize(picks)
+    spellings = served.where(is_filled("name")).groupBy(F.lower("name").alias("search_name"))
+    names = spellings.agg(F.min("name").alias("name"))
     popularity = names.join(picks.groupBy("search_name").count(), "search_name", "left").fillna(0)
     ranked = number_rows(popularity, [F.desc("count"), "search_name"], "rank")
     ranks = ranked.select("search_name", "rank")
     picked = materialize(balanced_join(picks, ranks, ["search_name"]).drop("picked_at"))
 
-    related = balanced_join(related_names(picks, settings), ranks.toDF("related_name", "rank"), ["related_name"])
+    related = balanced_join(related, ranks.toDF("related_name", "rank"), ["related_name"])
     by_affinity = balanced_join(picked.drop("rank"), materialize(related.drop("related_name")), ["search_name"])
     heads = sessions.withColumn("rank", F.lit(0)).unionByName(picked.drop("search_name"))
-    next_ranks = F.sequence(F.col("rank") + 1, F.col("rank") + settings.recommendations)
+    next_ranks = F.sequence(F.col("rank") + 1, F.col("rank") + places)
     by_popularity = heads.withColumn("rank", F.explode(next_ranks))
     candidates = (
         by_affinity.unionByName(by_popularity, allowMissingColumns=True)
@@ -126,5 +158,5 @@ def recommend(
     score = F.col("count") / max(picks.count(), 1) + F.coalesce("affinity", F.lit(0.0))
     scored = balanced_join(materialize(candidates), ranked.drop("search_name"), ["rank"]).withColumn("score", score)
     reason = F.when(F.col("affinity").isNull(), "popular").otherwise("related")
-    best = top_per_group(scored, ["session_id"], [F.desc("score"), "rank"], settings.recommendations)
+    best = top_per_group(scored, ["session_id"], [F.desc("score"), "rank"], places)
     return best.select("session_id", "place", "name", "score", reason.alias("reason"))

@@ -88,5 +88,10 @@ def search_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.search_recommendations(*_log_and_catalog(spark, data_dir))
 
 
+def recommendation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the recommender foresees a session's last search, beside simply recommending popular names."""
+    return recommendations.recommendation_quality(*_log_and_catalog(spark, data_dir))
+
+
 def _log_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "keystrokes"), read_table(spark, data_dir, "serving_cards")

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A page body can be a megabyte, so Spark's usual 4096 rows at a time would not fit in a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Day-by-day jobs repeat the same plans; a larger cache spares compiling them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -27,6 +27,9 @@ FIRST_PAGE = 1
 LAST_PAGE = 709
 PAGE_SIZE = 150
 
+# The most seconds for which a service's ``Retry-After`` may hold up a task.
+LONGEST_ASKED_PAUSE = 600
+
 _RESULT_FIELDS = "url string, tries int, fetched boolean, fetched_at timestamp, http_status int, body string"
 # Bodies can be large, so they go back to Spark a few at a time.
 _PAGES_PER_BATCH = 32
@@ -63,17 +66,23 @@ Transport = Callable[[str, Mapping[str, Any], PagedService], Iterator[Response]]
 
 
 def over_http(url: str, _address: Mapping[str, Any], service: PagedService) -> Iterator[Response]:
-    """Request ``url`` again and again, waiting longer each time. ``file:`` addresses work too."""
+    """Request ``url`` again and again, waiting longer each time or as long as the service asks.
+
+    ``file:`` addresses work too.
+    """
     for attempt in count():
+        pause = service.backoff * 2**attempt
         try:
             with urllib.request.urlopen(url, timeout=service.timeout) as reply:
                 response = reply.status or http.client.OK, reply.read().decode("utf-8")
         except urllib.error.HTTPError as error:
             response = error.code, None
+            if (asked := error.headers.get("Retry-After", "")).isdecimal():
+                pause = max(pause, min(int(asked), LONGEST_ASKED_PAUSE))
         except (OSError, http.client.HTTPException, UnicodeDecodeError):
             response = None, None
         yield response
-        time.sleep(service.backoff * 2**attempt)
+        time.sleep(pause)
 
 
 def from_recording(_url: str, address: Mapping[str, Any], _service: PagedService) -> Iterator[Response]:

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from cardshelf.models.cost import predict_cost, train_cost_model
 from cardshelf.models.rarity import predict_rarity, train_rarity_model
-from cardshelf.models.recommendations import related_names, search_recommendations, session_picks
+from cardshelf.models.recommendations import (
+    recommendation_quality,
+    related_names,
+    search_recommendations,
+    session_picks,
+)
 from cardshelf.models.traits import card_archetypes
 from cardshelf.sources.tables import newest_cards, read_table
 from tests.samples import catalog_of, rows_of
@@ -145,6 +150,21 @@ def test_recommendations_find_the_search_that_was_kept_back(themed_log):
     assert sum(row.name == kept_back[row.session_id] for row in recommended) >= 0.9 * len(kept_back)
 
 
+def test_the_quality_report_tells_a_learned_pattern_from_popularity(themed_log):
+    keystrokes, served, kept_back = themed_log
+    quality = {row.recommender: row for row in recommendation_quality(keystrokes, served).collect()}
+    assert quality["related"].held_out_sessions == quality["popular"].held_out_sessions == len(kept_back)
+    assert quality["related"].hit_rate >= 0.9
+
+    searched = defaultdict(list)
+    for session_id, _, name in rows_of(keystrokes.select("session_id", "typed_at", "term")):
+        searched[session_id].append(name)
+    popularity = Counter(name for names in searched.values() for name in names[:-1])
+    ranking = sorted(popularity, key=lambda name: (-popularity[name], name))
+    hits = sum(last in [name for name in ranking if name not in earlier][:5] for *earlier, last in searched.values())
+    assert quality["popular"].hits == hits
+
+
 @pytest.mark.parametrize("source", ["themed", "awkward"])
 def test_recommendations_are_the_top_of_scoring_every_name(spark, themed_log, awkward_dir, source):
     awkward = (read_table(spark, awkward_dir, name) for name in ("keystrokes", "serving_cards"))

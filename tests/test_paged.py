@@ -65,6 +65,18 @@ def test_every_request_has_a_timeout_and_the_waits_double(monkeypatch):
     assert (timeouts, waits) == ([7, 7, 7], [2, 4])
 
 
+def test_a_service_that_limits_its_rate_is_given_the_pause_it_asks_for(monkeypatch):
+    asked, waits = iter(["45", "1", "soon", "86400", "0"]), []
+
+    def urlopen(url, timeout):
+        raise urllib.error.HTTPError(url, 429, "slow down", {"Retry-After": next(asked)}, None)
+
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    monkeypatch.setattr(paged.time, "sleep", waits.append)
+    assert list(islice(over_http("https://cards.example/1", {}, PagedService("")), 5)) == [(429, None)] * 5
+    assert waits == [45, 2, 4, paged.LONGEST_ASKED_PAUSE]
+
+
 def test_a_recording_honours_the_page_range(table):
     responses = table(
         "api_pages",

@@ -15,6 +15,7 @@ WITHOUT_SQL = (
     "card_archetypes",
     "cost_model",
     "rarity_model",
+    "recommendation_quality",
     "search_recommendations",
     "served_catalog_collated",
     "similar_cards",
