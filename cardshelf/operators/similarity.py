@@ -58,7 +58,8 @@ class SimilaritySettings:
 
 def similar_cards(cards: DataFrame, settings: SimilaritySettings = SimilaritySettings()) -> DataFrame:
     """Up to ``settings.substitutes`` other names per card ``name``, each with its ``similarity``."""
-    named = materialize(word_sets(cards))
+    # Filtering any earlier would make Spark split every text into words twice.
+    named = materialize(word_sets(cards)).where(F.size("words") > 0)
     # One name more than is asked for, since a name is no substitute for itself.
     enough = settings.substitutes + 1
     sets = materialize(
@@ -87,7 +88,6 @@ def word_sets(cards: DataFrame) -> DataFrame:
     return (
         rules_texts(cards)
         .select("name", F.sort_array(F.array_except(words("text"), words("name"))).alias("words"))
-        .where(F.size("words") > 0)
         .withColumn("digest", F.unhex(F.sha2(F.array_join("words", " "), 256)))
     )
 

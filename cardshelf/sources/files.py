@@ -1,4 +1,4 @@
-"""JSON lines and CSV files."""
+"""JSON lines and CSV files, and the options for each file format."""
 
 from collections.abc import Mapping
 from datetime import date
@@ -27,6 +27,15 @@ CSV_OPTIONS = {
     "maxRecordsPerFile": "1000000",
 }
 
+# For Parquet tables of page bodies, each of which can be a megabyte. Parquet's usual sizes would make every
+# task hold hundreds of them. No reader takes more than one row group at a time, so those are kept small.
+BODY_OPTIONS = {
+    "parquet.block.size": str(2 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "16",
+    "parquet.enable.dictionary": "false",
+}
+
 
 def lower_case_columns(df: DataFrame) -> DataFrame:
     """Rename columns from the API's spelling to the library's."""

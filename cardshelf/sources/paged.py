@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardshelf.operators.ordering import top_per_group
+from cardshelf.sources.files import BODY_OPTIONS
 from cardshelf.workspace import store
 
 logger = logging.getLogger(__name__)
@@ -138,7 +139,7 @@ def _fetch(addresses: DataFrame, keys: Sequence[str], service: PagedService, tra
 
 
 def _store_and_report(requested: DataFrame) -> DataFrame:
-    pages = store(requested)
+    pages = store(requested, options=BODY_OPTIONS)
     failed = pages.where(~F.col("fetched")).agg(F.count("*").alias("pages"), F.min("page").alias("lowest")).first()
     if failed["pages"]:
         logger.warning("Could not fetch %d pages, the lowest being page %d", *failed)

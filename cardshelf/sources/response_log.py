@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardshelf.operators.records import has_records
+from cardshelf.sources.files import BODY_OPTIONS
 from cardshelf.sources.paged import PagedService, Transport, over_http, page_range, request_pages
 from cardshelf.sources.storage import Folder, RunLock
 from cardshelf.sources.tables import TABLE_SCHEMAS
@@ -60,6 +61,7 @@ class ResponseLog:
 
     def _add(self, responses: DataFrame, run_date: date, first_request: int) -> None:
         """Each write has a folder of its own, so it cannot commit files that a crashed write left behind."""
+        folder = f"{self._path}/run_date={run_date}/first_request={first_request}"
         responses.select(
             (first_request + F.pmod("page", F.lit(self._pages_per_block))).alias("request_id"),
             F.lit(run_date).alias("run_date"),
@@ -68,4 +70,4 @@ class ResponseLog:
             "http_status",
             "body",
             has_records().alias("is_good"),
-        ).write.parquet(f"{self._path}/run_date={run_date}/first_request={first_request}", "overwrite")
+        ).write.options(**BODY_OPTIONS).parquet(folder, "overwrite")

@@ -8,6 +8,7 @@ from cardshelf.operators.joins import balanced_join, split_by_keys
 from cardshelf.operators.records import only_latest, page_records
 from cardshelf.operators.snapshots import dated
 from cardshelf.schemas import CARDS, NESTED_TRANSLATIONS, PARTITION_FIELDS, SERVED_LANGUAGE, TRANSLATIONS
+from cardshelf.sources.files import BODY_OPTIONS
 from cardshelf.sources.merge_table import DEFAULT_BUCKETS, MergeTable, hash_bucket
 from cardshelf.sources.storage import Folder
 from cardshelf.streaming.arrivals import log_arrivals
@@ -57,7 +58,7 @@ class PageIngest(StreamingJob):
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         responses = materialize(batch)
         unusable = responses.where(F.col("cards").isNull()).drop("cards")
-        unusable.write.parquet(f"{self.root}/quarantine/batch={batch_id}", "overwrite")
+        unusable.write.options(**BODY_OPTIONS).parquet(f"{self.root}/quarantine/batch={batch_id}", "overwrite")
         self._table.merge(responses, batch_id, self._replace_pages)
 
     @staticmethod

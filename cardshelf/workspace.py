@@ -7,7 +7,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 from urllib.parse import urlparse
@@ -57,14 +57,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def store(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(df: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None) -> DataFrame:
     """Write ``df`` as a scratch Parquet table and return that table.
 
     Loops use this in place of :func:`materialize`: a checkpoint inherits the size estimate of its
     plan, which grows without bound when each pass joins the result of the one before.
     """
     path = scratch_folder(df.sparkSession, "table")
-    df.write.partitionBy(*partition_by).parquet(path)
+    df.write.partitionBy(*partition_by).options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,10 +1,12 @@
 import json
+import random
 import time
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
-from cardshelf.jobs.download import bad_pages, catalog_download
+from cardshelf.jobs.download import bad_pages, catalog_download, store_pages
 from cardshelf.jobs.refresh import (
     NotLandedError,
     Outcome,
@@ -182,6 +184,14 @@ def test_a_refused_download_keeps_the_days_files_and_names_its_bad_pages(spark,
     assert len(landed(tmp_path / "cards/2022/01/03")) == 8
 
 
+def test_large_pages_are_stored_so_that_a_reader_holds_only_a_few_at_once(spark, tmp_path):
+    dice = random.Random(1)
+    pages = source_of(spark, [page({"text": dice.randbytes(250_000).hex()}) for _ in range(40)])(MONDAY)
+    assert store_pages(Warehouse(spark, str(tmp_path)), lambda _day: pages.coalesce(1), MONDAY).card_rows == 40
+    (stored,) = map(pq.read_metadata, tmp_path.glob("pages/2022/01/03/part-*"))
+    assert max(stored.row_group(number).num_rows for number in range(stored.num_row_groups)) <= 8
+
+
 def test_extracting_from_a_page_without_the_array_fails(spark):
     with pytest.raises(Exception, match="Page 2 has no cards array"):
         extract_records(source_of(spark, [page(), '{"Cards": []}'])(MONDAY)).count()

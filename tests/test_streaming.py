@@ -5,8 +5,11 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from cardshelf.sources import merge_table
 from cardshelf.sources.storage import Progress
+from cardshelf.streaming.arrivals import log_arrivals
 from cardshelf.streaming.catalog import ImageUpsert, LocalizedCatalog, PageIngest
 from cardshelf.streaming.inbox import read_inbox
 from cardshelf.streaming.searches import SearchMisses, SearchTraffic, SearchVisits
@@ -44,6 +47,14 @@ def deliver(spark, table, tmp_path, configure):
     return run
 
 
+def test_a_redelivery_is_still_known_after_the_log_has_been_compacted(spark, root, monkeypatch):
+    monkeypatch.setattr(merge_table, "MAX_FOLDERS_PER_PARTITION", 2)
+    for batch_id in (0, 1, 2, 2, 3):
+        new, old = log_arrivals(spark.range(2 * batch_id + 2), batch_id, root, F.col("id") % 2)
+        assert rows_of(new) == [(2 * batch_id,), (2 * batch_id + 1,)]
+        assert rows_of(old) == rows_of(spark.range(2 * batch_id))
+
+
 def test_the_highest_request_wins_whenever_it_arrives(spark, root, deliver):
     job = PageIngest(spark, root)
     images = deliver(job, api_pages=[response(2, 1, "b", "b"), response(5, 2, "x")]).select("page", "imageurl")
