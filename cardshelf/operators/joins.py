@@ -34,6 +34,10 @@ class JoinProfile:
     size_bytes: int
     slices: Mapping[int, int]
 
+    def fits(self, limit: int) -> bool:
+        """Whether this side can be broadcast: it is within ``limit`` bytes, and no key of it is hot."""
+        return self.size_bytes <= limit and not self.slices
+
 
 def profile(df: DataFrame, keys: Sequence[str]) -> JoinProfile:
     """Measure ``df`` in one pass. A key is hot if it would fill over half of an average shuffle partition."""
@@ -93,23 +97,28 @@ def balanced_join(
 ) -> DataFrame:
     """The rows of ``left.join(right, keys, how)``, without any one key overloading a task.
 
-    A small ``right`` is broadcast. Otherwise each hot key is cut into slices on the side where it is
-    hot, and only that key's rows are repeated on the other side.
+    A small ``right`` is broadcast, and so is a small ``left`` of an inner join. Otherwise each hot key
+    is cut into slices on the side where it is hot, and only that key's rows are repeated on the other side.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``. Only an inner join can slice
             ``right``; for the others, aggregate it to a few rows per key.
         left_keys: a cheaper DataFrame in which the hot keys of ``left`` are hot too, such as its
-            input before a shuffle. It is measured in place of ``left``.
+            input before a shuffle. It is measured in place of ``left``, which is then never broadcast.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Unsupported join type: {how}")
     keys = list(keys)
     right_profile = profile(right, keys)
-    if right_profile.size_bytes <= broadcast_limit(left.sparkSession) and not right_profile.slices:
+    limit = broadcast_limit(left.sparkSession)
+    if right_profile.fits(limit):
         return left.join(F.broadcast(right), keys, how)
 
     left_profile = profile((left if left_keys is None else left_keys).select(keys), keys)
+    # The other columns of the left side are only read for measuring if its keys alone are few.
+    if how == "inner" and left_keys is None and left_profile.fits(limit) and profile(left, keys).fits(limit):
+        return F.broadcast(left).join(right, keys, how)
+
     slice_columns = []
     if left_profile.slices:
         left, right = _slice(left, right, keys, left_profile.slices, _LEFT_SLICE)

@@ -52,6 +52,17 @@ def test_only_a_side_that_was_measured_as_small_is_broadcast(spark, configure):
     assert "BroadcastHashJoin" not in plan_of(facts.join(broadcast_if_small(exploded), "id"))
 
 
+def test_a_small_left_side_of_an_inner_join_is_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "64KB")
+    facts, small = spark.range(100_000), spark.range(10)
+    joined = balanced_join(small, facts, ["id"])
+    assert "BroadcastHashJoin" in plan_of(joined) and "BuildLeft" in plan_of(joined)
+    assert rows_of(joined) == rows_of(small)
+
+    few_but_wide = small.withColumn("body", F.repeat(F.col("id").cast("string"), 100_000))
+    assert "BroadcastHashJoin" not in plan_of(balanced_join(few_but_wide, facts, ["id"]))
+
+
 def test_only_a_batch_that_was_counted_as_small_splits_a_table(spark, configure):
     table = small_frame(spark, [("a", 1), ("a", 2), (None, 3), ("b", 4)], "key string, value int")
     batch = small_frame(spark, [("a",), ("a",), (None,), ("new",)], "key string")
