@@ -1,10 +1,12 @@
-"""Graph algorithms over a table of ``node`` and ``neighbour`` that lists every link once in each direction.
+"""Graph algorithms over a table of links between a ``node`` and a ``neighbour``.
 
 Each pass is written to shared storage, so a lost executor repeats one pass at most. Hubs and giant
 components are left to the skew-aware join.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -12,26 +14,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardshelf.operators.joins import balanced_join
+from cardshelf.operators.joins import balanced_join, split_by_keys
+from cardshelf.operators.ordering import top_per_group
 from cardshelf.workspace import materialize, store
 
+# So many links are merged in the memory of one task.
+LINKS_PER_TASK = 250_000
+
+# Most nodes are close to a source, so shortcuts are only built for those that these passes do not reach.
+_PLAIN_PASSES = 4
 # A walk around a ring never ends, and no chain is longer than this many doublings.
 _MAX_DOUBLINGS = 40
+# Beyond this many stored frontiers, the earlier ones are merged into one table.
+_MAX_FRONTIERS = 16
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For every linked ``node``, a ``component``: one arbitrary member that all connected nodes share.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020). Every node merges into the
-    node with the lowest hash that one batch of links connects it to, which is at worst the lowest
-    of its neighbours. That removes a constant share of the nodes whatever the graph's shape, so a
-    chain of N nodes takes at most about log N passes, each smaller than the last.
+    A link may be listed in either direction or in both. This is randomised contraction (Boegeholz,
+    Brand and Todor, 2020). Every node merges into the node with the lowest hash that one task's
+    share of the links connects it to, which is at worst the lowest of its neighbours. That removes
+    a constant share of the nodes whatever the graph's shape, so a chain of N nodes takes at most
+    about log N passes, each smaller than the last.
     """
+    links = links.select("node", "neighbour").where(F.col("node") != F.col("neighbour"))
     merges = []
-    while not links.isEmpty():
-        leaders = materialize(_pick_leaders(links, seed=len(merges)))
-        links = store(_contract(links, leaders))
-        merges.append(leaders)
+    while tasks := math.ceil(links.count() / LINKS_PER_TASK):
+        merges.append(materialize(_pick_leaders(links.repartition(tasks), seed=len(merges))))
+        if tasks == 1:
+            break
+        links = store(_contract(links, merges[-1]))
     components = (merges.pop() if merges else links).toDF("node", "component")
     for leaders in reversed(merges):
         resolved = balanced_join(leaders, components.withColumnRenamed("node", "leader"), ["leader"], "left")
@@ -39,53 +52,56 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def lowest_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes 0 to ``nodes - 1``, the lowest one that the links ``ends[0] - ends[1]`` lead to."""
+    leaders = np.arange(nodes)
+    while np.any(leaders[ends[0]] != leaders[ends[1]]):
+        np.minimum.at(leaders, leaders[ends].max(axis=0), leaders[ends].min(axis=0))
+        while np.any(leaders != leaders[leaders]):
+            leaders = leaders[leaders]
+    return leaders
+
+
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """For every ``node`` that can reach one of ``sources``: the fewest ``hops``, and the smallest such ``source``.
 
-    Nodes offer their best source to their neighbours until nothing improves. Offers also take
-    shortcuts along unbranched chains, so a chain of N nodes takes about log N passes.
+    ``links`` lists every link once in each direction. The nodes that have just improved offer their
+    source to their neighbours, and each pass stores only the nodes that improve in turn. Far from
+    the sources, offers also take shortcuts that double in length and pass by side branches, so a
+    path of N nodes takes about log N passes, with or without twigs on it.
     """
-    at_sources = sources.select("node", F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("source"))
-    # A source cannot improve: links into one are useless, and so is a source without any link left.
-    links = materialize(balanced_join(links, sources.toDF("neighbour"), ["neighbour"], "left_anti"))
-    best = materialize(at_sources.join(links.select("node").distinct(), "node", "left_semi"))
-    for routes in _lengthening_routes(links):
-        offers = balanced_join(routes, best, ["node"]).select(
-            F.col("neighbour").alias("node"), (F.col("hops") + F.col("length")).alias("hops"), "source"
-        )
-        outcome = materialize(_accept_offers(best, offers))
-        best = outcome.drop("is_new")
-        if outcome.where("is_new").isEmpty():
-            break
-    return at_sources.unionByName(best.where(F.col("hops") > 0))
+    steps = links.withColumn("length", F.lit(1).cast("bigint"))
+    frontiers = [sources.select("node", F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("source"))]
+    if not _spread(frontiers, repeat(steps, _PLAIN_PASSES)):
+        # Without shortcuts the first offer to a node is its best, so links into reached nodes are useless.
+        reached = _union(frontiers).select(F.col("node").alias("neighbour"))
+        _spread(frontiers, _lengthening_routes(store(balanced_join(steps, reached, ["neighbour"], "left_anti"))))
+    return _least_per_node(_union(frontiers))
 
 
 def _pick_leaders(links: DataFrame, seed: int) -> DataFrame:
     tickets = {f"{end}_ticket": F.xxhash64(F.lit(seed), end) for end in ("node", "neighbour")}
     return (
-        links.where(F.col("node") < F.col("neighbour"))
-        .withColumns(tickets)
-        .mapInArrow(lambda batches: map(_lowest_in_reach, batches), links.toDF("node", "leader").schema)
+        links.withColumns(tickets)
+        .mapInArrow(_lowest_in_reach, links.toDF("node", "leader").schema)
         .groupBy("node")
         .agg(F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader"))
     )
 
 
-def _lowest_in_reach(links: pa.RecordBatch) -> pa.RecordBatch:
-    """For each node in a batch, the node with the lowest ticket that the batch's own links lead to."""
+def _lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node in a task, the node with the lowest ticket that the task's own links lead to."""
+    if not (batches := list(batches)):
+        return
+    links = pa.concat_batches(batches)
     encoded = pa.concat_arrays([links["node"], links["neighbour"]]).dictionary_encode()
     tickets = np.empty(len(encoded.dictionary), np.int64)
     tickets[encoded.indices] = np.concatenate([links["node_ticket"], links["neighbour_ticket"]])
     # From here on a node is its rank by ticket.
     by_ticket = np.argsort(tickets)
-    ends = np.argsort(by_ticket)[encoded.indices].reshape(2, -1)
-    leaders = np.arange(len(tickets))
-    while np.any(leaders[ends[0]] != leaders[ends[1]]):
-        np.minimum.at(leaders, leaders[ends].max(axis=0), leaders[ends].min(axis=0))
-        while np.any(leaders != leaders[leaders]):
-            leaders = leaders[leaders]
+    leaders = lowest_connected(np.argsort(by_ticket)[encoded.indices].reshape(2, -1), len(tickets))
     nodes = encoded.dictionary.take(by_ticket)
-    return pa.record_batch({"node": nodes, "leader": nodes.take(leaders)})
+    yield pa.record_batch({"node": nodes, "leader": nodes.take(leaders)})
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -93,26 +109,49 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     relabelled = links
     for end in ("node", "neighbour"):
         relabelled = balanced_join(relabelled, leaders.toDF(end, f"new_{end}"), [end], left_keys=links)
+    ends = ("new_node", "new_neighbour")
     remaining = relabelled.where(F.col("new_node") != F.col("new_neighbour"))
-    return remaining.select("new_node", "new_neighbour").toDF("node", "neighbour").distinct()
+    return remaining.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour")).distinct()
+
+
+def _spread(frontiers: list[DataFrame], passes: Iterable[DataFrame]) -> bool:
+    """Add one frontier for each table of routes in ``passes``. True once a pass improves no node."""
+    for routes in passes:
+        offers = balanced_join(routes, frontiers[-1], ["node"]).select(
+            F.col("neighbour").alias("node"), (F.col("hops") + F.col("length")).alias("hops"), "source"
+        )
+        improved = store(_improvements(_union(frontiers), materialize(_least_per_node(offers))))
+        if improved.isEmpty():
+            return True
+        if len(frontiers) == _MAX_FRONTIERS:
+            frontiers[:] = [store(_least_per_node(_union(frontiers)))]
+        frontiers.append(improved)
+    return False
+
+
+def _improvements(known: DataFrame, offers: DataFrame) -> DataFrame:
+    """The offers that are strictly better than all that is known of their nodes."""
+    rivals, _ = split_by_keys(known, offers, ["node"])
+    contest = rivals.withColumn("is_new", F.lit(False)).unionByName(offers.withColumn("is_new", F.lit(True)))
+    return _least_per_node(contest).where("is_new").drop("is_new")
 
 
-def _accept_offers(best: DataFrame, offers: DataFrame) -> DataFrame:
-    """Each node's nearest source so far. It ``is_new`` only if an offer is strictly better."""
-    known = best.withColumn("is_new", F.lit(False)).unionByName(offers.withColumn("is_new", F.lit(True)))
-    nearest = F.min(F.struct("hops", "source", "is_new"))
-    return known.groupBy("node").agg(nearest.alias("nearest")).select("node", "nearest.*")
+def _least_per_node(offers: DataFrame) -> DataFrame:
+    least = F.min(F.struct(*offers.drop("node").columns))
+    return offers.groupBy("node").agg(least.alias("least")).select("node", "least.*")
 
 
-def _lengthening_routes(links: DataFrame) -> Iterator[DataFrame]:
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
+
+
+def _lengthening_routes(steps: DataFrame) -> Iterator[DataFrame]:
     """The routes for each pass: the links, and shortcuts that reach twice as far as in the pass before.
 
     A shortcut is a walk that leaves ``node`` through ``first``, has reached ``neighbour`` after
-    ``length`` links, and would go on to ``onward`` if there is exactly one way on.
+    ``length`` links, and would go on to ``onward`` if there is a main way on.
     """
-    steps = links.withColumn("length", F.lit(1).cast("bigint"))
-    yield steps
-    walks = materialize(_first_steps(steps))
+    walks = store(_first_steps(steps))
     routes = steps
     for _ in range(_MAX_DOUBLINGS):
         if walks.dropna(subset="onward").isEmpty():
@@ -124,13 +163,17 @@ def _lengthening_routes(links: DataFrame) -> Iterator[DataFrame]:
 
 
 def _first_steps(steps: DataFrame) -> DataFrame:
-    exits = steps.groupBy(F.col("node").alias("first")).agg(
-        F.count("*").alias("exits"), F.min("neighbour").alias("one_way"), F.max("neighbour").alias("other_way")
+    """Each link with the way on: the main way through a node joins its two best-connected neighbours."""
+    degrees = materialize(steps.groupBy(F.col("node").alias("neighbour")).agg(F.count("*").alias("degree")))
+    exits = balanced_join(steps, degrees, ["neighbour"], "left")
+    passages = (
+        top_per_group(exits, ["node"], [F.desc("degree"), "neighbour"], limit=2)
+        .groupBy(F.col("node").alias("first"))
+        .agg(F.collect_list("neighbour").alias("main_ways"))
     )
-    passages = exits.where(F.col("exits") <= 2).drop("exits")
-    ways_on = F.array_except(F.array("one_way", "other_way"), F.array("node"))
+    ways_on = F.array_except("main_ways", F.array("node"))
     arrivals = steps.withColumn("first", F.col("neighbour"))
-    return balanced_join(arrivals, passages, ["first"], "left").select(
+    return balanced_join(arrivals, materialize(passages), ["first"], "left").select(
         *arrivals.columns, F.when(F.size(ways_on) == 1, ways_on[0]).alias("onward")
     )
 
@@ -142,7 +185,8 @@ def _doubled(walks: DataFrame) -> DataFrame:
         F.col("first").alias("onward"),
         F.struct("neighbour", "length", "onward").alias("sequel"),
     )
-    extended = balanced_join(walks.dropna(subset="onward"), sequels, ["neighbour", "onward"]).select(
+    # No two walks stop at the same link, so this join has no hot key.
+    extended = walks.join(sequels, ["neighbour", "onward"]).select(
         "node", "first", "sequel.neighbour", "sequel.onward", (F.col("length") + F.col("sequel.length")).alias("length")
     )
     return walks.where(F.col("onward").isNull()).unionByName(extended)

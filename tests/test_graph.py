@@ -45,12 +45,28 @@ def tables_written(monkeypatch):
     return written
 
 
-@pytest.mark.parametrize("links_per_batch", ["3", "10000"])
-def test_components_match_breadth_first_search(spark, configure, links_per_batch):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", links_per_batch)
+@pytest.fixture
+def frontier_sizes(monkeypatch):
+    """The number of nodes that each pass of the search stores."""
+    sizes = []
+
+    def counting_store(df):
+        stored = store(df)
+        if "hops" in df.columns:
+            sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(graph, "store", counting_store)
+    return sizes
+
+
+@pytest.mark.parametrize(("links_per_task", "both_ways"), [(10, True), (10, False), (10_000, True)])
+def test_components_match_breadth_first_search(spark, monkeypatch, links_per_task, both_ways):
+    monkeypatch.setattr(graph, "LINKS_PER_TASK", links_per_task)
     edges, _ = mixed_shapes()
+    links = links_of(spark, edges) if both_ways else small_frame(spark, edges, "node int, neighbour int")
     members = defaultdict(set)
-    for node, component in graph.connected_components(links_of(spark, edges)).collect():
+    for node, component in graph.connected_components(links).collect():
         members[component].add(node)
     assert sum(map(len, members.values())) == len({node for edge in edges for node in edge})
     assert all(nodes == distances_from(component, edges).keys() for component, nodes in members.items())
@@ -66,14 +82,18 @@ def test_nearest_sources_match_breadth_first_search(spark):
     assert rows_of(nearest) == sorted((node, *min(found)) for node, found in offers.items())
 
 
-def test_a_long_chain_is_one_component_after_few_passes(spark, configure, tables_written):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+def test_a_long_chain_is_one_component_after_few_passes(spark, monkeypatch, tables_written):
+    monkeypatch.setattr(graph, "LINKS_PER_TASK", 100)
     components = graph.connected_components(links_of(spark, pairwise(range(2000))))
     assert [row["count"] for row in components.groupBy("component").count().collect()] == [2000]
     assert len(tables_written) < 50
 
 
-def test_a_source_reaches_the_end_of_a_long_chain_in_few_passes(spark, tables_written):
-    nearest = graph.nearest_sources(links_of(spark, pairwise(range(2000))), small_frame(spark, [(0,)], "node int"))
-    assert rows_of(nearest) == [(node, node, 0) for node in range(2000)]
-    assert len(tables_written) < 30
+@pytest.mark.parametrize(("length", "twig_length"), [(2000, 0), (500, 1), (500, 2)])
+def test_a_source_reaches_the_end_of_a_long_path_in_few_passes(spark, frontier_sizes, length, twig_length):
+    edges = list(pairwise(range(length)))
+    edges += [(node, node + length) for node in range(twig_length * length)]
+    nearest = graph.nearest_sources(links_of(spark, edges), small_frame(spark, [(0,)], "node int"))
+    assert rows_of(nearest) == sorted((node, hops, 0) for node, hops in distances_from(0, edges).items())
+    assert len(frontier_sizes) < 30
+    assert sum(frontier_sizes) < 2 * len(edges)
