@@ -24,8 +24,8 @@ from cardshelf.llm.corpus import text_bytes, with_fields
 
 # Closes every text, so that the probabilities of all texts add up to one. UTF-8 never uses this byte.
 END_BYTE = 0xFF
+MAX_ORDER = 7
 
-_HISTORY_BYTES = 8
 # A row has a cell per half-byte. A context uses one row for the upper half and the next 16 for the lower.
 _ROW_CELLS = 16
 _PAGE_CELLS = 2**16
@@ -35,20 +35,22 @@ _LOGIT_STEPS = 12
 # The gate tells apart which predictors have seen their context at least this often.
 _TRUSTED_COUNT = 24
 
-_MIXER_RATE = 0.002
-_MAP_RATE = 0.002
-_MAP_BUCKETS = 8
-# Mixer and map learn from their errors after each stretch of this many bytes of a text.
-_STEP_BYTES = 128
+_MIXER_RATE = 0.3
+_MAP_RATE = 0.1
+_MAX_STEP = 0.1
+_MAX_NATS_PER_BIT = 30
+# The probability map is a weighted sum of the mixed logit clipped at these sizes: a line that bends at each.
+_MAP_KNOTS = np.array([1, 3, np.inf], np.float32).reshape(-1, 1, 1)
+# Mixer and map learn after each stretch of a text. Stretches grow as the weights settle.
+_FIRST_STRETCH_BYTES = 128
 
-_COUNT_BYTES = 2**16
+_BYTES_AT_ONCE = 2**13
 _SCORE_BYTES = 2**22
-_TEXTS_AT_ONCE = 96
 
 
 @dataclass(frozen=True)
 class Context:
-    """What one predictor looks at: the last ``order`` bytes (up to 8), hashed to ``table_bits`` bits.
+    """What one predictor looks at: the last ``order`` bytes, hashed to ``table_bits`` bits.
 
     With ``word_only``, bytes before the last white space are left out. A table takes 65 bytes per hash value.
     """
@@ -57,14 +59,18 @@ class Context:
     table_bits: int
     word_only: bool = False
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.order <= MAX_ORDER:
+            raise ValueError(f"order must be from 0 to {MAX_ORDER}")
+
     @property
     def cells(self) -> int:
         """The size of the table, in whole pages."""
         return math.ceil((2**self.table_bits + _ROW_CELLS) * _ROW_CELLS / _PAGE_CELLS) * _PAGE_CELLS
 
 
-# From the most general to the most specific. Together their tables take 52 MB.
-CONTEXTS = (Context(1, 15), Context(3, 18), Context(6, 19, word_only=True))
+# From the most general to the most specific. Together their tables take 56 MB.
+CONTEXTS = (Context(2, 16), Context(4, 18), Context(6, 19, word_only=True))
 
 
 @dataclass(frozen=True)
@@ -117,103 +123,101 @@ def score_contexts(docs: DataFrame, model: ContextModel) -> DataFrame:
 
 def code_lengths(texts: Ragged, model: ContextModel) -> np.ndarray:
     """The bits that each text costs. Texts are read side by side, one stretch of each at a time."""
-    stream = _Stream(texts)
-    mixer = _Mixer(len(texts), len(model.contexts))
+    stream, predictors = _Stream(texts), len(model.contexts)
+    mixer = _Weights(len(texts), [_prior(gate, predictors) for gate in range(2**predictors)], _MIXER_RATE)
+    # The map starts as the identity: only the logit that is not clipped has any weight.
+    refiner = _Weights(len(texts), [np.isinf(_MAP_KNOTS.ravel())], _MAP_RATE)
     nats = np.zeros(len(texts))
-    reading = np.arange(len(texts))
-    for done in range(0, stream.lengths.max(), _STEP_BYTES):
-        reading = reading[stream.lengths[reading] > done]
-        for first in range(0, len(reading), _TEXTS_AT_ONCE):
-            rows = reading[first : first + _TEXTS_AT_ONCE]
-            lengths = np.minimum(stream.lengths[rows] - done, _STEP_BYTES)
-            cells = stream.cells(ranges(stream.starts[rows] + done, lengths), model.contexts)
-            inputs = model.logits.take(cells).view(np.int8).astype(np.float32)
-            trusted = model.trusted.take(cells[:, :, 0] // _ROW_CELLS)
-            gates = sum(is_trusted << predictor for predictor, is_trusted in enumerate(trusted))
-            nats[rows] += mixer.read(rows, lengths, inputs, gates)
+    for rows, starts, lengths in stream.stretches():
+        table_rows, cells = stream.cells(ranges(starts, lengths), model.contexts)
+        gates = sum(is_trusted * 2**predictor for predictor, is_trusted in enumerate(model.trusted.take(table_rows)))
+        logits = model.logits.take(cells).view(np.int8).transpose(0, 2, 1).astype(np.float32, order="C")
+        logits *= 1 / _LOGIT_STEPS
+
+        pieces = np.clip(mixer.mix(logits, rows, lengths, gates), -_MAP_KNOTS, _MAP_KNOTS)
+        inverse_probabilities = 1 + np.exp(np.minimum(-refiner.mix(pieces, rows, lengths), _MAX_NATS_PER_BIT))
+        nats[rows] += np.add.reduceat(np.log(inverse_probabilities).sum(axis=0), bounds_of(lengths)[:-1])
+
+        errors = 1 - 1 / inverse_probabilities
+        mixer.learn(errors)
+        refiner.learn(errors)
     return nats / math.log(2)
 
 
+def _prior(gate: int, predictors: int) -> np.ndarray:
+    """The mixer's first weights. A trusted predictor takes most weight from the more general ones, any other little."""
+    weights = np.eye(predictors)[0]
+    for predictor in range(1, predictors):
+        share = 0.6 if gate >> predictor & 1 else 0.15
+        weights *= 1 - share
+        weights[predictor] = share
+    return weights
+
+
 class _Stream:
     """Lower-cased texts, each with zeros before it and the end byte after it."""
 
     def __init__(self, texts: Ragged) -> None:
-        before, after = bytes(_HISTORY_BYTES), bytes([END_BYTE])
-        self._data = np.frombuffer(b"".join([before + text.tobytes().lower() + after for text in texts]), np.uint8)
-        self._eight_bytes = eight_bytes_from(self._data)
-        self._blanks = eight_bytes_from((self._data <= ord(" ")).view(np.uint8))
+        before, after = bytes(MAX_ORDER), bytes([END_BYTE])
+        data = b"".join([before + text.tobytes().lower() + after for text in texts])
+        self._eight_bytes = eight_bytes_from(np.frombuffer(data, np.uint8))
         self.lengths = texts.lengths + 1
-        self.starts = bounds_of(self.lengths + _HISTORY_BYTES)[:-1] + _HISTORY_BYTES
-
-    def cells(self, positions: np.ndarray, contexts: tuple[Context, ...]) -> np.ndarray:
-        """For each context and position, the cells of the upper and the lower half of the byte there."""
-        actual = self._data.take(positions).astype(np.int64)
-        upper, lower = actual >> 4, actual + _ROW_CELLS
-        # The most recent byte comes lowest.
-        history = self._eight_bytes[positions - _HISTORY_BYTES].byteswap()
-        blanks = self._blanks[positions - _HISTORY_BYTES].byteswap()
-        cells = np.empty((len(contexts), len(positions), 2), np.int64)
-        table_start = 0
-        for own, context in zip(cells, contexts, strict=True):
+        self.starts = bounds_of(self.lengths + MAX_ORDER)[:-1]
+
+    def stretches(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """In reading order: the numbers of some texts, and the start and the length of each one's next stretch."""
+        reading, done = np.arange(len(self.lengths)), 0
+        while len(reading := reading[self.lengths[reading] > done]):
+            length = min(max(done // 4, _FIRST_STRETCH_BYTES), _BYTES_AT_ONCE)
+            for rows in np.array_split(reading, math.ceil(len(reading) * length / _BYTES_AT_ONCE)):
+                yield rows, self.starts[rows] + done, np.minimum(self.lengths[rows] - done, length)
+            done += length
+
+    def cells(self, positions: np.ndarray, contexts: tuple[Context, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """For each context and position: its first row in the tables, and the cells of both halves of the byte there."""
+        # The byte itself comes lowest, and above it those before it, from the nearest to the farthest.
+        recent = self._eight_bytes[positions].byteswap()
+        actual, history = recent & 255, recent >> 8
+        table_rows = np.empty((len(contexts), len(positions)), np.uint64)
+        first_row = 0
+        for own, context in zip(table_rows, contexts, strict=True):
             seen = history & np.uint64(256**context.order - 1)
             if context.word_only:
+                blanks = (seen.view(np.uint8) <= ord(" ")).view(np.uint64)
                 seen &= (blanks - np.uint64(1)) & ~blanks
-            row = (seen * GOLDEN_RATIO >> np.uint64(64 - context.table_bits)).view(np.int64)
-            first_cell = row * _ROW_CELLS + table_start
-            np.add(first_cell, upper, out=own[:, 0])
-            np.add(first_cell, lower, out=own[:, 1])
-            table_start += context.cells
-        return cells
+            np.add(seen * GOLDEN_RATIO >> np.uint64(64 - context.table_bits), first_row, out=own)
+            first_row += context.cells // _ROW_CELLS
+        # Both cells are computed at once, in the two halves of one number.
+        cells = table_rows * np.uint64(_ROW_CELLS * (1 + 2**32))
+        cells += actual >> 4 | (_ROW_CELLS + actual) << 32
+        return table_rows.view(np.int64), cells.view(np.uint32).reshape(len(contexts), -1, 2).astype(np.int64)
 
 
-class _Mixer:
-    """For each of some texts, the gated weights and the probability map that it has taught so far.
+class _Weights:
+    """Sets of weights for a sum of logits, of which each text has its own copy and which it teaches online.
 
-    The map stretches a logit by a gain that depends on the logit's size. Like the mixer it treats
-    both signs alike, which is why both can work on logits that are signed to favour the real bit.
+    Both signs of a logit are treated alike, which is why they can be signed to favour the real bit.
     """
 
-    def __init__(self, texts: int, predictors: int) -> None:
-        priors = np.array([self._prior(gate, predictors) for gate in range(2**predictors)], np.float32)
-        self._weights = np.repeat(priors.T[:, None, :] / _LOGIT_STEPS, texts, axis=1)
-        self._gains = np.ones((texts, _MAP_BUCKETS), np.float32)
-
-    @staticmethod
-    def _prior(gate: int, predictors: int) -> np.ndarray:
-        """Each predictor takes most of the weight from the more general ones if it is trusted, and little if not."""
-        weights = np.eye(predictors)[0]
-        for predictor in range(1, predictors):
-            share = 0.9 if gate >> predictor & 1 else 0.2
-            weights *= 1 - share
-            weights[predictor] = share
-        return weights
-
-    def read(self, rows: np.ndarray, lengths: np.ndarray, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        """Predict one stretch of each text in ``rows``, then learn from it. Returns each stretch's cost in nats.
-
-        Args:
-            inputs: logits by predictor, byte and bit.
-            gates: the weight set for each byte.
-        """
-        weights, gains = self._weights[:, rows], self._gains[rows]
-        owners = np.repeat(np.arange(len(rows)), lengths)
-        weight_sets = owners * weights.shape[2] + gates
-        mixed = np.einsum("pnb,pn->nb", inputs, weights.reshape(len(weights), -1).take(weight_sets, axis=1))
-        buckets = np.minimum(np.abs(mixed), _MAP_BUCKETS - 1).astype(np.int64)
-        buckets += np.repeat(owners * _MAP_BUCKETS, 8).reshape(-1, 8)
-        inverse_probabilities = 1 + np.exp(np.minimum(-mixed * gains.take(buckets), 30))
-        errors = 1 - 1 / inverse_probabilities
+    def __init__(self, texts: int, sets: list[np.ndarray], rate: float) -> None:
+        self._weights = np.repeat(np.array(sets, np.float32).T[:, None, :], texts, axis=1)
+        self._rate = rate
+        self._last_mix = None
 
-        for own, slopes in zip(weights, np.einsum("pnb,nb->pn", inputs, errors), strict=True):
-            own += self._step(weight_sets, slopes, _MIXER_RATE / _LOGIT_STEPS, own.shape) / _LOGIT_STEPS
-        self._weights[:, rows] = weights
-        self._gains[rows] = gains + self._step(buckets.ravel(), (errors * mixed).ravel(), _MAP_RATE, gains.shape)
-        return np.add.reduceat(np.log(inverse_probabilities).ravel(), 8 * bounds_of(lengths)[:-1])
+    def mix(self, logits: np.ndarray, rows: np.ndarray, lengths: np.ndarray, gates: np.ndarray | int = 0) -> np.ndarray:
+        """Add up ``logits`` (by input, bit and byte) of stretches of the texts in ``rows``, by each byte's gate."""
+        inputs, _, sets = self._weights.shape
+        chosen = np.repeat(sets * np.arange(len(rows)), lengths) + gates
+        self._last_mix = logits, rows, lengths, chosen
+        return np.einsum("ibn,in->bn", logits, self._weights[:, rows].reshape(inputs, -1).take(chosen, axis=1))
 
-    @staticmethod
-    def _step(targets: np.ndarray, slopes: np.ndarray, rate: float, shape: tuple[int, int]) -> np.ndarray:
-        """One step of gradient descent, clipped so that a stretch of surprises cannot derail the next."""
-        return np.clip(rate * np.bincount(targets, slopes, math.prod(shape)), -0.1, 0.1).reshape(shape)
+    def learn(self, errors: np.ndarray) -> None:
+        """One step of gradient descent on the last mix, clipped so that one odd stretch cannot derail the next."""
+        logits, rows, lengths, chosen = self._last_mix
+        inputs, _, sets = self._weights.shape
+        sums = [np.bincount(chosen, slopes, len(rows) * sets) for slopes in np.einsum("ibn,bn->in", logits, errors)]
+        steps = self._rate * np.reshape(sums, (inputs, len(rows), sets)) / lengths[:, None]
+        self._weights[:, rows] += steps.clip(-_MAX_STEP, _MAX_STEP)
 
 
 def _count_pages(batches: Iterator[pa.RecordBatch], contexts: tuple[Context, ...]) -> Iterator[pa.RecordBatch]:
@@ -221,15 +225,16 @@ def _count_pages(batches: Iterator[pa.RecordBatch], contexts: tuple[Context, ...
     counts = np.zeros(sum(context.cells for context in contexts), np.uint32)
     room = np.iinfo(counts.dtype).max
     for batch in batches:
-        for _, block in text_blocks(batch["text"], _COUNT_BYTES):
+        for _, block in text_blocks(batch["text"]):
             stream = _Stream(block)
             positions = ranges(stream.starts, stream.lengths)
             if len(positions) > room:
                 yield from _pages_in_use(counts)
                 counts[:], room = 0, np.iinfo(counts.dtype).max
             room -= len(positions)
-            for first in range(0, len(positions), _COUNT_BYTES):
-                np.add.at(counts, stream.cells(positions[first : first + _COUNT_BYTES], contexts).ravel(), np.uint32(1))
+            for first in range(0, len(positions), _BYTES_AT_ONCE):
+                _, cells = stream.cells(positions[first : first + _BYTES_AT_ONCE], contexts)
+                np.add.at(counts, cells.ravel(), np.uint32(1))
     yield from _pages_in_use(counts)
 
 

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from cardshelf.llm.arrays import Ragged, bounds_of, ranges, text_blocks
 from cardshelf.llm.corpus import text_bytes
 
-_BLOCK_BYTES = 2**24
+_BLOCK_BYTES = 2**25
 _BLOCK_ROWS = 2**16
 _ENCODED_BYTES_AT_ONCE = 2**13
 # In UTF-8, every white-space character starts with one of these bytes.
