@@ -6,9 +6,11 @@ Everything goes below the shared folder that the cluster names in ``spark.checkp
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -21,6 +23,8 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 4
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -64,10 +68,29 @@ def store(df: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str,
     plan, which grows without bound when each pass joins the result of the one before.
     """
     path = scratch_folder(df.sparkSession, "table")
-    df.write.partitionBy(*partition_by).options(**(options or {})).parquet(path)
+    with shuffles_released(df.sparkSession):
+        df.write.partitionBy(*partition_by).options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees the shuffle files of a write as soon as it ends.
+
+    They would otherwise fill the executors' disks until the JVM happens to collect its garbage. The
+    setting holds for the whole session, so it is left alone by jobs that run side by side.
+    """
+    if threading.current_thread() is not threading.main_thread():
+        yield
+        return
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of Python rows, such as one per day, as a DataFrame that needs no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -1,3 +1,5 @@
+import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -24,3 +26,17 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda divisor: 1 / divisor, [1, 0])
+
+
+def test_a_stored_table_leaves_no_shuffle_files_behind(spark):
+    def shuffle_files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*")}
+
+    before = shuffle_files()
+    stored = store(spark.range(100).repartition(3, "id"))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= before
+    assert stored.count() == 100
