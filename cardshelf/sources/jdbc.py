@@ -25,6 +25,7 @@ BATCH_ROWS = 10_000
 LOAD_ATTEMPTS = 3
 
 _CATALOG_CLASS = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+_DIALECTS_WITH_INDEXES = ("mysql", "postgresql")
 
 # The table has no numeric column, so a parallel read splits it on a number computed from each row.
 _ROW_HASH = {
@@ -54,6 +55,10 @@ class ServingTable:
     Attributes:
         properties: JDBC connection properties, such as ``user`` and ``password``.
         connections: the most connections that a load or a scan opens at a time.
+        load_steps: a load reads the catalog and commits so many times, and can be stopped in between.
+        name_splits: starts of names, such as ``("D", "M", "S")``, at which a scan cuts the table into
+            ranges. MySQL and PostgreSQL then get an index on the name, and each connection reads only
+            its range. Without them rows are split by a hash, which is even but scans once per connection.
     """
 
     url: str = field(repr=False)
@@ -61,6 +66,12 @@ class ServingTable:
     name: str = "cards"
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    load_steps: int = 1
+    name_splits: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        if not all(split.isalnum() for split in self.name_splits):
+            raise ValueError("Name splits must consist of letters and digits.")
 
     @property
     def dialect(self) -> str:
@@ -82,6 +93,22 @@ class ServingTable:
         mark = "`" if self.dialect == "mysql" else '"'
         return mark + identifier.replace(mark, mark * 2) + mark
 
+    def column_types(self, widths: Mapping[str, int] = SERVING_WIDTHS) -> dict[str, str]:
+        """The columns that hold so many characters. Derby counts UTF-16 units, of which a character may need two."""
+        units = 2 if self.dialect == "derby" else 1
+        return {api_spelling(name): f"varchar({units * widths[name]})" for name in SERVED_COLUMNS}
+
+    def scan_predicates(self) -> list[str]:
+        """Conditions in the database's own SQL, exactly one of which holds for each row."""
+        name, *others = (self.quote(api_spelling(column)) for column in SERVED_COLUMNS)
+        if not self.name_splits:
+            row_hash = _ROW_HASH.get(self.dialect, _PORTABLE_ROW_HASH).format(name, *others)
+            return [f"MOD({row_hash}, {self.connections}) = {part}" for part in range(self.connections)]
+        # A range excludes all ranges before it, because the database may sort the splits in another order.
+        passed = [f"{name} >= '{split}'" for split in self.name_splits]
+        first, *middle = (" AND ".join([*passed[:n], f"{name} < '{split}'"]) for n, split in enumerate(self.name_splits))
+        return [f"({first} OR {name} IS NULL)", *middle, " AND ".join(passed)]
+
     def sibling(self, role: str) -> "ServingTable":
         """A helper table beside this one."""
         return replace(self, name=f"{self.name}_{role}")
@@ -99,10 +126,11 @@ def serving_schema_create(spark: SparkSession, table: ServingTable) -> None:
 
 
 def serving_table_create(spark: SparkSession, table: ServingTable, widths: Mapping[str, int] = SERVING_WIDTHS) -> None:
-    """Create the table, and its database, unless they exist."""
-    serving_schema_create(spark, table)
-    columns = {api_spelling(name): f"varchar({widths[name]})" for name in SERVED_COLUMNS}
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_catalog_name(spark, table)} ({ddl(columns)})")
+    """Create the table in a database that exists."""
+    name = _catalog_name(spark, table)
+    spark.sql(f"CREATE TABLE {name} ({ddl(table.column_types(widths))})")
+    if table.name_splits and table.dialect in _DIALECTS_WITH_INDEXES:
+        spark.sql(f"CREATE INDEX by_name_{uuid.uuid4().hex} ON {name} (name)")
 
 
 def row_count(spark: SparkSession, table: ServingTable) -> int:
@@ -117,15 +145,18 @@ def jdbc_load(catalog: DataFrame, table: ServingTable) -> None:
     writer.jdbc(table.url, table.sql_name, mode="append", properties=dict(table.properties))
 
 
-def jdbc_scan(spark: SparkSession, table: ServingTable, predicates: Sequence[str] | None = None) -> DataFrame:
-    """Every row, read with one connection per predicate; no rows before the first load.
+def in_parts(catalog: DataFrame, parts: int) -> list[DataFrame]:
+    """The catalog's rows, dealt by their content into so many parts."""
+    part = F.pmod(F.hash(*SERVED_COLUMNS), F.lit(parts))
+    return [catalog.where(part == number) for number in range(parts)] if parts > 1 else [catalog]
 
-    The default predicates split the table by a hash of each row.
-    """
+
+def jdbc_scan(spark: SparkSession, table: ServingTable, predicates: Sequence[str] | None = None) -> DataFrame:
+    """Every row, read with one connection per predicate, by default the table's own; none before the first load."""
     if not _exists(spark, table):
         return small_frame(spark, [], ddl(REDUCED_FIELDS))
     properties = {"fetchsize": str(BATCH_ROWS), **table.properties}
-    predicates = list(predicates or _hash_predicates(table))
+    predicates = list(predicates or table.scan_predicates())
     rows = spark.read.jdbc(table.url, table.sql_name, predicates=predicates, properties=properties)
     return rows.select(*(F.col(api_spelling(name)).alias(name, metadata={}) for name in SERVED_COLUMNS))
 
@@ -134,6 +165,7 @@ def serving_table_replace(
     catalog: DataFrame,
     table: ServingTable,
     widths: Mapping[str, int] = SERVING_WIDTHS,
+    between_steps: Callable[[], None] = lambda: None,
     before_swap: Callable[[], None] = lambda: None,
 ) -> int:
     """Make ``catalog`` the table's only content and return its number of rows.
@@ -145,10 +177,13 @@ def serving_table_replace(
         TooWideError: a value exceeds its width. Values are never cut.
     """
     spark = catalog.sparkSession
-    rows, column_widths = _check_widths(catalog, table, widths)
+    rows, wide_rows = catalog.agg(F.count("*"), F.count_if(is_too_wide(widths))).first()
+    if wide_rows:
+        raise TooWideError(rows, wide_rows, widths)
     staging, retired = table.sibling("staging"), table.sibling("retired")
+    serving_schema_create(spark, table)
     recover_swap(spark, table)
-    _load_exactly(catalog, rows, staging, column_widths)
+    _load_exactly(catalog, rows, staging, widths, between_steps)
     before_swap()
     if _exists(spark, table):
         _rename(spark, table, retired)
@@ -169,8 +204,8 @@ def recover_swap(spark: SparkSession, table: ServingTable) -> None:
 
 
 @contextmanager
-def scratch_table(spark: SparkSession) -> Iterator[ServingTable]:
-    """A serving table under a new name, dropped on exit.
+def scratch_table(spark: SparkSession, **attributes: object) -> Iterator[ServingTable]:
+    """A serving table with the given attributes and a new name, dropped on exit.
 
     It lives in the database that ``spark.cardshelf.jdbc.url`` names. Without that setting it lives
     in an embedded Derby database, which only a single-process session can use.
@@ -178,7 +213,7 @@ def scratch_table(spark: SparkSession) -> Iterator[ServingTable]:
     url = spark.conf.get(URL_SETTING, None)
     if url is None and not runs_in_one_process(spark):
         raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach.")
-    table = ServingTable(url or EMBEDDED_URL, name=f"cards_{uuid.uuid4().hex}")
+    table = ServingTable(url or EMBEDDED_URL, name=f"cards_{uuid.uuid4().hex}", **attributes)
     try:
         yield table
     finally:
@@ -186,37 +221,24 @@ def scratch_table(spark: SparkSession) -> Iterator[ServingTable]:
             _drop(spark, made)
 
 
-def _check_widths(catalog: DataFrame, table: ServingTable, widths: Mapping[str, int]) -> tuple[int, Mapping[str, int]]:
-    """The number of rows and the widths to declare, found in one pass."""
-    # Derby measures VARCHAR in UTF-16 units, so a value that fits may still need a longer column there.
-    measured = list(widths) if table.dialect == "derby" else []
-    utf16_bytes = [F.max(F.octet_length(F.encode(name, "UTF-16BE"))) for name in measured]
-    rows, wide_rows, *longest = catalog.agg(F.count("*"), F.count_if(is_too_wide(widths)), *utf16_bytes).first()
-    if wide_rows:
-        raise TooWideError(rows, wide_rows, widths)
-    needed = {name: max(widths[name], (size or 0) // 2) for name, size in zip(measured, longest, strict=True)}
-    return rows, {**widths, **needed}
-
-
-def _load_exactly(catalog: DataFrame, rows: int, staging: ServingTable, widths: Mapping[str, int]) -> None:
+def _load_exactly(
+    catalog: DataFrame, rows: int, staging: ServingTable, widths: Mapping[str, int], between_steps: Callable[[], None]
+) -> None:
     """Fill a new table. Tasks commit one by one, so one that ran twice doubles its rows: then start over."""
     spark = catalog.sparkSession
     for _ in range(LOAD_ATTEMPTS):
         _drop(spark, staging)
         serving_table_create(spark, staging, widths)
-        jdbc_load(catalog, staging)
+        for step, part in enumerate(in_parts(catalog, staging.load_steps)):
+            if step:
+                between_steps()
+            jdbc_load(part, staging)
         loaded = row_count(spark, staging)
         if loaded == rows:
             return
     raise LoadMismatchError(f"Sent {rows} rows to {staging.sql_name}, but it holds {loaded}")
 
 
-def _hash_predicates(table: ServingTable) -> list[str]:
-    columns = (table.quote(api_spelling(name)) for name in SERVED_COLUMNS)
-    row_hash = _ROW_HASH.get(table.dialect, _PORTABLE_ROW_HASH).format(*columns)
-    return [f"MOD({row_hash}, {table.connections}) = {part}" for part in range(table.connections)]
-
-
 @cache
 def _catalog_alias(connection: tuple[tuple[str, str], ...]) -> str:
     """One catalog name per connection, which gives away nothing about its credentials."""

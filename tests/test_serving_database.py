@@ -29,12 +29,33 @@ def test_a_table_that_was_never_loaded_reads_as_empty(spark, serving):
     assert jdbc_scan(spark, serving).collect() == []
 
 
-def test_a_new_database_gets_the_declared_columns_and_widths(spark, serving):
+@pytest.mark.parametrize("name", ["short", "🕯" * 60])
+def test_a_new_database_gets_the_same_columns_whatever_its_rows(spark, serving, name):
     elsewhere = replace(serving, database=f"new_{serving.name}")
-    serving_table_replace(catalog_of(spark, SERVED_ROWS), elsewhere)
+    serving_table_replace(catalog_of(spark, [(name, "1", "i")]), elsewhere)
     schema = spark.read.jdbc(elsewhere.url, elsewhere.sql_name).schema
     declared = {field.name: field.metadata["__CHAR_VARCHAR_TYPE_STRING"] for field in schema}
-    assert declared == {"name": "varchar(60)", "multiverseid": "varchar(10)", "imageUrl": "varchar(150)"}
+    assert declared == {"name": "varchar(120)", "multiverseid": "varchar(20)", "imageUrl": "varchar(300)"}
+
+
+def test_mysql_gets_widths_in_characters_and_predicates_in_its_own_dialect():
+    table = ServingTable("jdbc:mysql://db.example", connections=2)
+    assert table.column_types() == {"name": "varchar(60)", "multiverseid": "varchar(10)", "imageUrl": "varchar(150)"}
+    row_hash = "CRC32(CONCAT_WS('', `name`, `multiverseid`, `imageUrl`))"
+    assert table.scan_predicates() == [f"MOD({row_hash}, 2) = 0", f"MOD({row_hash}, 2) = 1"]
+    assert replace(table, name_splits=["M"]).scan_predicates() == ["(`name` < 'M' OR `name` IS NULL)", "`name` >= 'M'"]
+    with pytest.raises(ValueError, match="letters and digits"):
+        replace(table, name_splits=["'"])
+
+
+@pytest.mark.parametrize("splits", [["A", "As", "Z"], ["Z", "As", "A"]])
+def test_ranges_of_names_hold_every_row_once_in_any_order(spark, loaded, splits):
+    assert rows_of(jdbc_scan(spark, replace(loaded, name_splits=splits))) == SERVED_ROWS
+
+
+def test_a_load_appends_to_a_filled_table(spark, loaded):
+    jdbc.jdbc_load(catalog_of(spark, SERVED_ROWS[:1]), loaded)
+    assert rows_of(jdbc_scan(spark, loaded)) == [SERVED_ROWS[0], *SERVED_ROWS]
 
 
 def test_several_jobs_can_create_the_same_database_at_once(spark, serving):
