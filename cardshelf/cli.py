@@ -115,7 +115,7 @@ def _deliver(result: DataFrame, output: str | None) -> int:
 
 def _serving_table(options: argparse.Namespace) -> ServingTable:
     properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
-    return ServingTable(options.jdbc_url, options.database, options.table, properties)
+    return ServingTable(options.jdbc_url, options.database, options.table, properties, name_splits=options.name_splits)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -124,6 +124,9 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument("--jdbc-properties", type=Path, help="JSON file with the user, the password and the like")
     database.add_argument("--database", default=ServingTable.database)
     database.add_argument("--table", default=ServingTable.name)
+    database.add_argument(
+        "--name-splits", type=lambda text: text.split(","), default=(), help="such as D,M,S: index and read names in ranges"
+    )
 
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help=f"new folder for the whole result; without it, {_ROWS_SHOWN} rows are shown")
@@ -140,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--date", type=date.fromisoformat, default=datetime.now(UTC).date())
     refresh.add_argument("--language", default=SERVED_LANGUAGE)
     refresh.add_argument("--first-page", type=int, default=PagedService.first_page)
-    refresh.add_argument("--last-page", type=int, default=PagedService.last_page)
+    refresh.add_argument("--last-page", type=int, help="without it, pages are fetched until they are empty")
     refresh.add_argument("--page-size", type=int, default=PagedService.page_size)
     refresh.add_argument("--concurrency", type=int, default=PagedService.concurrency)
 

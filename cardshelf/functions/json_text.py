@@ -15,15 +15,19 @@ _JSON_TYPES = {"ST": "string", "AR": "array", "OB": "object", "BO": "boolean", "
 
 
 def is_json_object(text: Column) -> Column:
-    """True where the text is exactly one complete JSON object; never null.
+    """True where the text is exactly one complete JSON object; never null."""
+    return _ends_with_marker(_parse_with_marker(text))
 
-    Spark's parsers stop after the first value and ignore what follows. The text is therefore put
-    in an array, ahead of a marker, and the marker must come out second.
-    """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":true}}]'))
-    markers = F.from_json(wrapped, f"array<struct<{_END_KEY}:boolean>>", _STANDARD_JSON)
-    expected = F.array(*(F.struct(F.lit(is_marker).cast("boolean").alias(_END_KEY)) for is_marker in (None, True)))
-    return markers.eqNullSafe(expected)
+
+def json_field(text: Column, key: str, data_type: str) -> Column:
+    """A top-level value under a type, or null unless the text is exactly one complete JSON object. It is parsed once."""
+    parsed = F.array(_parse_with_marker(text, f"`{key}`:{data_type}"))
+    return F.transform(parsed, lambda objects: F.when(_ends_with_marker(objects), F.get(objects, 0)[key]))[0]
+
+
+def on_one_line(line: Column | str) -> Column:
+    """A valid JSON text without line breaks. In JSON those can only be white space."""
+    return F.regexp_replace(line, r"[\r\n]", " ")
 
 
 def without_trailing_comma(line: Column | str) -> Column:
@@ -84,3 +88,15 @@ def json_type(value: Column | str) -> Column:
     types = F.create_map(*(F.lit(part) for entry in _JSON_TYPES.items() for part in entry))
     spark_type = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
     return F.coalesce(F.try_element_at(types, F.substring(spark_type, 1, 2)), F.lit("number"))
+
+
+def _parse_with_marker(text: Column, *fields: str) -> Column:
+    """Spark's parsers stop after the first value and ignore what follows, so the text is put ahead of a marker."""
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":true}}]'))
+    return F.from_json(wrapped, f"array<struct<{','.join([f'{_END_KEY}:boolean', *fields])}>>", _STANDARD_JSON)
+
+
+def _ends_with_marker(objects: Column) -> Column:
+    """True where exactly one object came out before the marker."""
+    markers = F.array(F.lit(None).cast("boolean"), F.lit(True))
+    return F.transform(objects, lambda found: F.when(found.isNull(), False).otherwise(found[_END_KEY])).eqNullSafe(markers)

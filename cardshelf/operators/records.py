@@ -1,7 +1,8 @@
 """From API responses to card and translation records.
 
 A raw record is the compact text of a JSON object, in a column called ``record``. It keeps every key
-that the API sent, declared or not, so that landed files lose nothing.
+that the API sent, declared or not, with its nested values. Texts and whole numbers stay exact. A
+number with a fraction or an exponent becomes the nearest double, or the text "Infinity" beyond those.
 """
 
 from functools import reduce
@@ -9,10 +10,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardshelf.functions.json_text import is_json_object, with_key, without_key
+from cardshelf.functions.json_text import is_json_object, json_field, with_key, without_key
 from cardshelf.functions.text import is_filled
 from cardshelf.operators.joins import broadcast_if_small
-from cardshelf.operators.ordering import top_per_group
 from cardshelf.schemas import CARDS, NESTED_TRANSLATIONS, api_spelling
 from cardshelf.workspace import materialize
 
@@ -22,16 +22,10 @@ GOOD_PAGE_STATES = ("ok", "empty")
 _CARD_OUTLINE = f"struct<{NESTED_TRANSLATIONS}:array<struct<>>>"
 
 
-def latest_responses(responses: DataFrame) -> DataFrame:
-    """The response to the last request for each page of each run, body included."""
-    return top_per_group(responses, ["page", "run_date"], [F.desc("request_id")], 1).drop("place")
-
-
 def only_latest(rows: DataFrame, responses: DataFrame) -> DataFrame:
     """Keep the rows whose ``request_id`` is the last request to its page in its run.
 
-    Unlike :func:`latest_responses`, this finds the winners without moving a body. It suits rows
-    that were boiled down from the bodies and are much smaller.
+    The winners are found from the ids alone, and while those fit a broadcast no row is moved.
     """
     latest = responses.groupBy("run_date", "page").agg(F.max("request_id").alias("request_id"))
     return rows.join(broadcast_if_small(materialize(latest.select("request_id"))), "request_id")
@@ -44,7 +38,7 @@ def parse_records(record_type: str = "string", key: str = CARDS) -> Column:
 
 def page_records(record_type: str = "string", key: str = CARDS) -> Column:
     """The records in ``body``, or null unless it is one complete JSON object with an array under ``key``."""
-    return F.when(is_json_object(F.col("body")), parse_records(record_type, key))
+    return json_field(F.col("body"), key, f"array<{record_type}>")
 
 
 def has_records(key: str = CARDS) -> Column:

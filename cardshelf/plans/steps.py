@@ -111,7 +111,8 @@ def search(spark: SparkSession, data_dir: str, term: str = "+1e5") -> DataFrame:
 
 
 def _card_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = records.latest_responses(read_table(spark, data_dir, "api_pages"))
+    responses = read_table(spark, data_dir, "api_pages")
+    pages = records.only_latest(responses, responses)
     return records.extract_records(pages.where(records.has_records()))
 
 

@@ -6,7 +6,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from itertools import count, islice
 from typing import Any
@@ -18,16 +18,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardshelf.operators.ordering import top_per_group
+from cardshelf.operators.records import classify_pages, is_good_page, union_pages
 from cardshelf.sources.files import BODY_OPTIONS
-from cardshelf.workspace import store
+from cardshelf.workspace import materialize, store
 
 logger = logging.getLogger(__name__)
 
-# The extent of the card API's catalog.
 FIRST_PAGE = 1
-LAST_PAGE = 709
 PAGE_SIZE = 150
 
+# A catalog of unknown length is fetched in blocks of this many pages, or of a quarter of those fetched so far.
+MIN_BLOCK_PAGES = 128
+# A single empty page can be a hiccup of the service, so the end of the catalog takes this many.
+EMPTY_PAGES_AT_END = 2
+
 # The most seconds for which a service's ``Retry-After`` may hold up a task.
 LONGEST_ASKED_PAUSE = 600
 
@@ -45,7 +49,7 @@ class PagedService:
 
     Attributes:
         url_template: an address with the placeholders ``{page}`` and ``{page_size}``.
-        last_page: inclusive; ``None`` is allowed for a recording and means all of it.
+        last_page: inclusive. Without one, a live service is read to its end, and all of a recording.
         tries: the most requests per page.
         timeout: the seconds to wait for the service in each request.
         backoff: the seconds before the second try; each further wait is twice as long.
@@ -54,7 +58,7 @@ class PagedService:
 
     url_template: str
     first_page: int = FIRST_PAGE
-    last_page: int | None = LAST_PAGE
+    last_page: int | None = None
     page_size: int = PAGE_SIZE
     tries: int = 3
     timeout: float = 30.0
@@ -92,24 +96,54 @@ def from_recording(_url: str, address: Mapping[str, Any], _service: PagedService
 
 
 def page_range(spark: SparkSession, service: PagedService) -> DataFrame:
-    """The number of every ``page`` of a live service."""
+    """The number of every ``page`` from the first to the last."""
     if service.last_page is None:
-        raise ValueError("A live service needs a last page.")
+        raise ValueError("A range needs a last page.")
     return spark.range(service.first_page, service.last_page + 1).toDF("page")
 
 
+def fetch_to_the_end(service: PagedService, fetch_range: Callable[[PagedService], DataFrame]) -> DataFrame:
+    """The pages of ``service`` up to its last one, or else up to the empty page that follows the last card.
+
+    If not one page of a block is good, fetching stops and the result holds those bad pages, so that
+    an outage is never taken for the end of the catalog.
+
+    Args:
+        fetch_range: returns each ``page`` of a closed range with its ``body``, stored so that it can be read twice.
+    """
+    if service.last_page is not None:
+        return fetch_range(service)
+    blocks, first = [], service.first_page
+    while True:
+        size = max(MIN_BLOCK_PAGES, service.concurrency, (first - service.first_page) // 4)
+        blocks.append(fetch_range(replace(service, first_page=first, last_page=first + size - 1)))
+        good = materialize(classify_pages(blocks[-1]).select("page", "page_state")).where(is_good_page())
+        good_pages, last_filled = good.agg(F.count("*"), F.max(F.when(F.col("page_state") == "ok", F.col("page")))).first()
+        tail = good if last_filled is None else good.where(F.col("page") > last_filled)
+        empty_pages, end = tail.agg(F.count("*"), F.min("page")).first()
+        if empty_pages >= EMPTY_PAGES_AT_END:
+            return union_pages(*blocks).where(F.col("page") <= end)
+        if not good_pages:
+            return union_pages(*blocks)
+        first += size
+
+
 def request_pages(pages: DataFrame, service: PagedService, transport: Transport = over_http) -> DataFrame:
     """Each ``page`` with its ``url``, ``tries``, ``fetched``, ``fetched_at``, ``http_status`` and ``body``.
 
     A try succeeds with status 200 and a body. A page on which all tries fail has no body. Every
     action on the result calls the service anew, so write it out once, or use :func:`paged_scan`.
     """
-    return _fetch(pages, ["page"], service, transport)
+    return _fetch(pages.repartition(service.concurrency, "page"), ["page"], service, transport)
 
 
 def paged_scan(spark: SparkSession, service: PagedService, transport: Transport = over_http) -> DataFrame:
     """Request every page and store the result, so that reading it twice never calls the service twice."""
-    return _store_and_report(request_pages(page_range(spark, service), service, transport))
+
+    def fetch_range(block: PagedService) -> DataFrame:
+        return store(request_pages(page_range(spark, block), block, transport), options=BODY_OPTIONS)
+
+    return _report_failures(fetch_to_the_end(service, fetch_range))
 
 
 def recorded_scan(responses: DataFrame, service: PagedService) -> DataFrame:
@@ -121,7 +155,7 @@ def recorded_scan(responses: DataFrame, service: PagedService) -> DataFrame:
     # Later responses could never be asked for, so an address gathers no more than it has tries.
     reachable = top_per_group(responses, keys, ["request_id"], service.tries)
     addresses = reachable.groupBy(keys).agg(F.sort_array(F.collect_list(recorded)).alias("responses"))
-    return _store_and_report(_fetch(addresses, keys, service, from_recording))
+    return _report_failures(store(_fetch(addresses, keys, service, from_recording), options=BODY_OPTIONS))
 
 
 def _fetch(addresses: DataFrame, keys: Sequence[str], service: PagedService, transport: Transport) -> DataFrame:
@@ -135,11 +169,10 @@ def _fetch(addresses: DataFrame, keys: Sequence[str], service: PagedService, tra
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     # Each task makes one request at a time, so the number of tasks is the limit on concurrency.
-    return addresses.repartition(service.concurrency, *keys).mapInArrow(fetch_batches, schema)
+    return addresses.coalesce(service.concurrency).mapInArrow(fetch_batches, schema)
 
 
-def _store_and_report(requested: DataFrame) -> DataFrame:
-    pages = store(requested, options=BODY_OPTIONS)
+def _report_failures(pages: DataFrame) -> DataFrame:
     failed = pages.where(~F.col("fetched")).agg(F.count("*").alias("pages"), F.min("page").alias("lowest")).first()
     if failed["pages"]:
         logger.warning("Could not fetch %d pages, the lowest being page %d", *failed)

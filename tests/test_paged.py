@@ -8,6 +8,7 @@ from itertools import islice
 import pytest
 from pyspark import TaskContext
 
+from cardshelf.operators.records import classify_pages
 from cardshelf.sources import paged
 from cardshelf.sources.paged import PagedService, over_http, paged_scan, recorded_scan
 from tests.samples import MONDAY, rows_of
@@ -86,6 +87,23 @@ def test_a_recording_honours_the_page_range(table):
     assert rows_of(pages.select("url")) == [("2022-01-03/2?size=150",)]
 
 
-def test_a_live_service_needs_a_last_page(spark):
-    with pytest.raises(ValueError, match="last page"):
-        paged_scan(spark, PagedService("{page}", last_page=None))
+def catalog_with(filled, beyond=(200, '{"cards": []}')):
+    def transport(_url, address, _service):
+        yield (200, '{"cards": [{}]}') if address["page"] in filled else beyond
+
+    return transport
+
+
+@pytest.mark.parametrize("filled", [(), range(1, 16), [*range(1, 16), 17, 19, 20]], ids=len)
+def test_without_a_last_page_fetching_ends_with_the_empty_page_after_the_last_card(spark, monkeypatch, filled):
+    monkeypatch.setattr(paged, "MIN_BLOCK_PAGES", 16)
+    pages = classify_pages(paged_scan(spark, PagedService("{page}"), catalog_with(filled)))
+    states = [state for _, state in rows_of(pages.select("page", "page_state"))]
+    assert [number for number, state in enumerate(states, start=1) if state == "ok"] == list(filled)
+    assert states[max(filled, default=0) :] in (["empty"], ["empty"] * 2)
+
+
+def test_an_outage_is_not_taken_for_the_end_of_the_catalog(spark, monkeypatch):
+    monkeypatch.setattr(paged, "MIN_BLOCK_PAGES", 16)
+    pages = paged_scan(spark, PagedService("{page}"), catalog_with(range(10), beyond=(503, None)))
+    assert rows_of(pages.groupBy("fetched").count()) == [(False, 23), (True, 9)]

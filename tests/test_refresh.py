@@ -1,12 +1,13 @@
 import json
 import random
 import time
+from dataclasses import replace
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
-from cardshelf.jobs.download import bad_pages, catalog_download, store_pages
+from cardshelf.jobs.download import bad_pages, catalog_download, live_source, resumable_source, store_pages
 from cardshelf.jobs.refresh import (
     NotLandedError,
     Outcome,
@@ -19,6 +20,8 @@ from cardshelf.jobs.refresh import (
 )
 from cardshelf.operators.records import extract_records
 from cardshelf.sources.jdbc import jdbc_scan, row_count
+from cardshelf.sources.paged import PagedService
+from cardshelf.sources.response_log import ResponseLog
 from cardshelf.sources.storage import AlreadyRunningError, RunLock
 from cardshelf.sources.warehouse import Warehouse
 from tests.samples import MONDAY, PAGES, SECOND_PAGE, SERVED_ROWS, TUESDAY, german, page, rows_of, source_of
@@ -69,7 +72,7 @@ def test_running_a_date_again_replaces_it(spark, tmp_path, serving, refresh):
 
     assert refresh([page()], MONDAY).serving_rows == 0
     assert landed(tmp_path / "cards/2022/01/03") == []
-    assert rows_of(run_log(spark, str(tmp_path))) == [(MONDAY, "published", 1, 0, 0, 0, 0, None)]
+    assert rows_of(run_log(spark, str(tmp_path))) == [(MONDAY, "published", 1, 0, 0, 0, 0, None, None, None)]
 
 
 def test_a_new_day_hides_the_old_one_but_keeps_its_files(spark, tmp_path, refresh):
@@ -129,6 +132,36 @@ def test_a_stopped_run_resumes_without_fetching_again(spark, tmp_path, serving,
     assert stages == remaining
 
 
+def test_a_run_that_stops_inside_its_load_serves_nothing_until_it_is_resumed(spark, tmp_path, serving):
+    arguments = (spark, source_of(spark, PAGES), str(tmp_path), MONDAY, replace(serving, load_steps=2))
+    with pytest.raises(Stopped):
+        daily_refresh(*arguments, on_stage=stop_at(Stage.LOADING))
+    assert 0 == row_count(spark, serving) < row_count(spark, serving.sibling("staging")) < FULL_RUN.serving_rows
+    assert daily_refresh(*arguments) == FULL_RUN
+
+
+@pytest.mark.parametrize("logged", [False, True])
+def test_a_live_refresh_serves_every_page_of_a_long_catalog(spark, tmp_path, serving, logged):
+    for number in range(1, 1000):
+        cards = [{"id": str(number), "foreignNames": [german(f"de/{number}")]}] if number <= 720 else []
+        (tmp_path / f"{number}.json").write_text(page(*cards))
+    service = PagedService(f"{tmp_path.as_uri()}/{{page}}.json")
+    source = resumable_source(service, ResponseLog(spark, f"{tmp_path}/log")) if logged else live_source(spark, service)
+    report = daily_refresh(spark, source, f"{tmp_path}/root", MONDAY, serving)
+    assert report == RunReport(MONDAY, Outcome.PUBLISHED, 721, 720, 720, 720, 720, reason=None)
+
+
+def test_a_last_page_that_still_holds_cards_is_reported(refresh):
+    report = refresh(PAGES[:2], MONDAY)
+    assert (report.outcome, report.warning) == (Outcome.PUBLISHED, "the last page, 2, still holds cards, so more may follow it")
+
+
+def test_the_report_of_a_refused_run_leads_to_every_bad_page(spark, refresh):
+    report = refresh([page(), "<html>"] * 31, MONDAY)
+    assert report.bad_pages_table in report.reason
+    assert rows_of(spark.read.parquet(report.bad_pages_table)) == [(2 * n, "not_object") for n in range(1, 32)]
+
+
 def test_files_of_an_unfinished_landing_are_not_trusted(tmp_path, refresh):
     with pytest.raises(Stopped):
         refresh(PAGES, MONDAY, on_stage=stop_at(Stage.FETCHED))
