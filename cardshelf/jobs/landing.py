@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardshelf.functions.json_text import is_blank, is_record_line, without_trailing_comma
+from cardshelf.functions.json_text import is_blank, is_record_line, on_one_line, without_trailing_comma
 from cardshelf.operators.ingest_audits import line_faults
 from cardshelf.operators.joins import broadcast_if_small
 from cardshelf.sources.warehouse import Warehouse
@@ -29,7 +29,8 @@ def load_snapshots(warehouse: Warehouse, landed_lines: DataFrame, kind: str) ->
     broken_lines = dict(lines.groupBy("run_date").agg(F.count_if(is_broken)).collect())
     refused = {day: broken for day, broken in sorted(broken_lines.items()) if broken}
     accepted = sorted(broken_lines.keys() - refused.keys())
-    warehouse.file_by_day(lines, {kind: accepted, f"refused/{kind}": refused})
+    as_filed = F.when(F.col("run_date").isin(accepted), on_one_line("line")).otherwise(F.col("line"))
+    warehouse.file_by_day(lines.withColumn("line", as_filed), {kind: accepted, f"refused/{kind}": refused})
     for day, broken in refused.items():
         logger.warning("Refused the %s of %s: %d broken lines", kind, day, broken)
     warehouse.register(kind)
@@ -51,7 +52,7 @@ def screen_lines(landed_lines: DataFrame, root: str) -> DataFrame:
     quarantine = landed_lines.sparkSession.read.schema(faulty.schema).parquet(f"{root}/quarantine")
     (
         landed_lines.join(broadcast_if_small(quarantine.select("line_id")), "line_id", "left_anti")
-        .select("kind", "run_date", without_trailing_comma("line_text").alias("line"))
+        .select("kind", "run_date", on_one_line(without_trailing_comma("line_text")).alias("line"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("kind", "run_date")

@@ -3,13 +3,14 @@
 They show that a file system, a catalog or a database keeps the catalog's text intact, and what each costs.
 """
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardshelf.functions.cards import lists_as_text
-from cardshelf.functions.json_text import is_record_line
+from cardshelf.functions.json_text import is_record_line, on_one_line
 from cardshelf.operators.catalog import count_copies, localized_catalog
 from cardshelf.operators.records import json_encode
 from cardshelf.operators.snapshots import distinct_days
@@ -103,10 +104,11 @@ def insert_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_schema_create(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows per name, in a serving database that is set up from nothing."""
-    with jdbc.scratch_table(spark) as table:
+    """The number of rows per name, in a serving database that is set up from nothing. It is left behind empty."""
+    with jdbc.scratch_table(spark, database=f"cardshelf_{uuid.uuid4().hex}") as table:
         jdbc.serving_schema_create(spark, table)
-        jdbc.serving_table_replace(read_table(spark, data_dir, "serving_cards"), table)
+        jdbc.serving_table_create(spark, table)
+        jdbc.jdbc_load(read_table(spark, data_dir, "serving_cards"), table)
         return materialize(count_copies(jdbc.jdbc_scan(spark, table).select("name")))
 
 
@@ -119,9 +121,11 @@ def serving_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jdbc_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The served rows, repeats included, after a batch load into the database."""
+    """The served rows, repeats included, after one half has been appended to a table that holds the other."""
+    first_half, second_half = jdbc.in_parts(read_table(spark, data_dir, "serving_cards"), 2)
     with jdbc.scratch_table(spark) as table:
-        jdbc.serving_table_replace(read_table(spark, data_dir, "serving_cards"), table)
+        jdbc.serving_table_replace(first_half, table)
+        jdbc.jdbc_load(second_half, table)
         return materialize(jdbc.jdbc_scan(spark, table))
 
 
@@ -136,5 +140,5 @@ def _readable_lines(spark: SparkSession, data_dir: str, kind: str) -> str:
     """Write the lines of one kind that hold a record, trailing commas and all, and return their folder."""
     path = scratch_folder(spark, kind)
     lines = read_table(spark, data_dir, "landed_lines").where((F.col("kind") == kind) & is_record_line("line_text"))
-    files.jsonl_write(lines.withColumnRenamed("line_text", "line"), path)
+    files.jsonl_write(lines.withColumn("line", on_one_line("line_text")), path)
     return path

@@ -83,7 +83,7 @@ class Warehouse:
         try:
             for name, days in days_by_folder.items():
                 partition_add(self.spark, table, days, self.folder(name))
-            insert_overwrite(date_parts(lines, "run_date"), table)
+            insert_overwrite(_by_day(date_parts(lines, "run_date")), table)
         finally:
             table_drop(self.spark, table)
 
@@ -100,7 +100,7 @@ class Warehouse:
         """
         days = snapshot_days(snapshots)
         self.register(kind, days)
-        insert_overwrite(snapshots, self.table_name(kind))
+        insert_overwrite(_by_day(snapshots), self.table_name(kind))
         return days
 
     def declare_reduced(self, file_format: str = "csv") -> None:
@@ -122,3 +122,8 @@ class Warehouse:
 def open_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
     """The warehouse at ``root``, or else an empty one in a new scratch folder."""
     return Warehouse(spark, root or scratch_folder(spark, "warehouse"))
+
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Without this, every task would write a file for every day. Spark still splits a large day over many tasks."""
+    return rows.hint("rebalance", *PARTITION_FIELDS)

@@ -110,3 +110,17 @@ def test_every_line_is_either_quarantined_unchanged_or_passed_on_as_standard_jso
     assert dict(quarantine.select("line_text", "fault").collect()) == faulty
     assert [json.loads(line) for line in text_in(tmp_path / "clean")] == [{"cardid": "a,"}, {"id": 7, "foil": True}]
     assert len(text_in(tmp_path / "clean/kind=cards/run_date=2022-01-03")) == 1
+
+
+def test_line_breaks_inside_an_accepted_line_do_not_split_it(spark, table, tmp_path):
+    texts = enumerate(['{"id":\r"a"},', '{"id":\n"b"}\r\n'])
+    lines = table("landed_lines", [{"line_id": n, "run_date": MONDAY, "kind": "cards", "line_text": t} for n, t in texts])
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert load_snapshots(warehouse, lines, "cards") == {}
+    assert rows_of(warehouse.table("cards").select("id")) == [("a",), ("b",)]
+
+
+def test_mixed_days_are_archived_in_one_file_each(spark, table, tmp_path):
+    cards = table("cards", [on(day, id=str(number)) for day in (MONDAY, TUESDAY) for number in range(50)])
+    Warehouse(spark, str(tmp_path)).archive("cards", cards.repartition(6))
+    assert len(list(tmp_path.glob("cards/**/part-*"))) == 2
