@@ -1,7 +1,9 @@
 """Changing a Parquet table step by step, so that a crash or a replayed step does no harm."""
 
+import time
 from collections import Counter
 from collections.abc import Callable, Sequence, Set
+from datetime import timedelta
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +15,7 @@ from cardshelf.workspace import small_frame
 DEFAULT_BUCKETS = 64
 # Without this limit, a partition would gather small files with every batch of a stream.
 MAX_FOLDERS_PER_PARTITION = 8
+DEFAULT_RETENTION = timedelta(hours=6)
 
 # Takes the stored rows of the touched partitions and the changes; returns those partitions' new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -28,16 +31,26 @@ class MergeTable:
 
     A step writes the partitions that it touches to a folder that is not in use, and then records
     which folder holds which partitions. Readers see all of a step or none of it, untouched
-    partitions cost nothing, and a folder is reused once all of its partitions have moved on. A step
+    partitions cost nothing, and a folder is retired once all of its partitions have moved on. A step
     whose version is not above the table's does nothing.
 
     Args:
         partition: a whole number with few distinct values, such as a day, computed from a row's
             key columns. Leave it out if every step changes the whole table anyway.
+        retention: a retired folder is reused only after this time, so a DataFrame from :meth:`read`
+            stays readable at least this long, however many steps follow.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: Column | None = None,
+        retention: timedelta = DEFAULT_RETENTION,
+    ) -> None:
         self._spark = spark
+        self._retention = retention
         self._rows = f"{path}/rows"
         self._schema = schema
         self._is_partitioned = partition is not None
@@ -90,8 +103,8 @@ class MergeTable:
     def _commit(self, rows: DataFrame, partitions: Set[int], version: int, replaced: Set[int]) -> None:
         if version <= self.version:
             return
-        before = self._contents()
-        target = next(folder for folder in count() if folder not in before)
+        before, retained = self._contents(), self._retained()
+        target = next(folder for folder in count() if folder not in before and folder not in retained)
         if partitions:
             rows = rows.select("*", self._partition)
             # Sorted files let a reader skip the partitions that it does not want.
@@ -99,7 +112,13 @@ class MergeTable:
             rows.write.parquet(self._folder_path(target), "overwrite")
         after = {folder: held - replaced for folder, held in before.items()} | {target: partitions}
         contents = {folder: sorted(held) for folder, held in after.items() if held}
-        self._progress.save({"version": version, "contents": contents})
+        retired = retained | dict.fromkeys(before.keys() - contents.keys(), time.time())
+        self._progress.save({"version": version, "contents": contents, "retired": retired})
+
+    def _retained(self) -> dict[int, float]:
+        """The retired folders that a reader may still need, each with the time at which it was retired."""
+        expired = time.time() - self._retention.total_seconds()
+        return {int(folder): at for folder, at in self._progress.load().get("retired", {}).items() if at > expired}
 
     def _contents(self, partitions: Set[int] | None = None) -> dict[int, set[int]]:
         """The folders in use, each with the partitions whose current rows it holds."""

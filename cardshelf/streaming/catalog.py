@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardshelf.operators.catalog import CARD_OF_DAY, filter_nonempty, images_in
-from cardshelf.operators.joins import balanced_join, split_by_keys
+from cardshelf.operators.joins import balanced_join
 from cardshelf.operators.records import only_latest, page_records
 from cardshelf.operators.snapshots import dated
 from cardshelf.schemas import CARDS, NESTED_TRANSLATIONS, PARTITION_FIELDS, SERVED_LANGUAGE, TRANSLATIONS
 from cardshelf.sources.files import BODY_OPTIONS
-from cardshelf.sources.merge_table import DEFAULT_BUCKETS, MergeTable, hash_bucket
+from cardshelf.sources.merge_table import MergeTable
 from cardshelf.sources.storage import Folder
 from cardshelf.streaming.arrivals import log_arrivals
 from cardshelf.streaming.job import StreamingJob
@@ -115,21 +115,25 @@ class LocalizedCatalog(StreamingJob):
 
 
 class ImageUpsert(StreamingJob):
-    """The newest image of every card and language, with the first and last day on which it had one."""
+    """The newest image of every card and language, with the first and last day on which it had one.
+
+    What is known of a key can be combined in any order. A batch therefore stores only its own keys,
+    as a layer, and reading combines the layers. Every eighth batch takes in the seven layers before
+    it, every 64th the seven larger ones too, and so on, so a row is rewritten only a few times in its life.
+    """
 
     INPUTS = {TRANSLATIONS: _IMAGE_COLUMNS}
+    LAYERS_PER_MERGE = 8
 
     _KEYS = ("cardid", "language")
-    _SCHEMA = "cardid string, language string, imageurl string, first_date date, last_date date"
+    _SCHEMA = "cardid string, language string, imageurl string, first_date date, last_date date, layer int"
 
-    def __init__(
-        self, spark: SparkSession, root: str, interval: str | None = None, buckets: int = DEFAULT_BUCKETS
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, interval: str | None = None) -> None:
         super().__init__(spark, root, interval)
-        self._table = MergeTable(spark, f"{root}/table", self._SCHEMA, hash_bucket(self._KEYS, buckets))
+        self._table = MergeTable(spark, f"{root}/table", self._SCHEMA, F.col("layer"))
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        return self._combined(self._table.read())
 
     def _prepare(self, translations: DataFrame) -> DataFrame:
         day = F.col("snapshot_date")
@@ -137,13 +141,18 @@ class ImageUpsert(StreamingJob):
         return images.select(*self._KEYS, "imageurl", day.alias("first_date"), day.alias("last_date"))
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(batch, batch_id, self._keep_newest)
-
-    def _keep_newest(self, stored: DataFrame, sightings: DataFrame) -> DataFrame:
-        seen_again, untouched = split_by_keys(stored, sightings, self._KEYS)
-        return untouched.unionByName(
-            seen_again.unionByName(sightings)
-            .groupBy(*self._KEYS)
+        """Layers count the batches as an odometer does: one per digit and value, and a carry merges all below it."""
+        number, layers_below = batch_id + 1, 0
+        while number % self.LAYERS_PER_MERGE == 0:
+            number //= self.LAYERS_PER_MERGE
+            layers_below += self.LAYERS_PER_MERGE
+        layer, merged = layers_below + number % self.LAYERS_PER_MERGE, set(range(layers_below))
+        rows = self._combined(batch.unionByName(self._table.read(merged).drop("layer")))
+        self._table.overwrite(rows.withColumn("layer", F.lit(layer)), merged | {layer}, batch_id)
+
+    def _combined(self, sightings: DataFrame) -> DataFrame:
+        return (
+            sightings.groupBy(*self._KEYS)
             .agg(F.min("first_date").alias("first_date"), F.max(F.struct("last_date", "imageurl")).alias("newest"))
-            .select(*self._KEYS, "first_date", "newest.*")
+            .select(*self._KEYS, "newest.imageurl", "first_date", "newest.last_date")
         )

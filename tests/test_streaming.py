@@ -82,6 +82,26 @@ def test_a_late_row_lowers_the_first_date_but_keeps_the_newest_image(spark, root
     assert rows_of(result) == [("a", "German", "m", MONDAY, WEDNESDAY)]
 
 
+def test_a_batch_of_images_writes_only_its_own_keys(spark, tmp_path, root, deliver):
+    def images(count, day):
+        return [on(day, cardid=str(card), language="German", imageurl=str(day)) for card in range(count)]
+
+    deliver(ImageUpsert(spark, root), translations=images(20_000, MONDAY))
+    old_files = set(tmp_path.glob("job/table/**/part-*"))
+    result = deliver(ImageUpsert(spark, root), translations=images(1000, TUESDAY))
+    assert rows_of(result.groupBy("imageurl").count()) == [(str(MONDAY), 19_000), (str(TUESDAY), 1000)]
+    assert spark.read.parquet(*map(str, set(tmp_path.glob("job/table/**/part-*")) - old_files)).count() == 1000
+
+
+def test_merged_layers_of_images_keep_every_key(spark, root, deliver, monkeypatch):
+    monkeypatch.setattr(ImageUpsert, "LAYERS_PER_MERGE", 2)
+    for batch in "abcdef":
+        rows = [on(MONDAY, cardid=card, language="German", imageurl=batch) for card in (batch, "z")]
+        result = deliver(ImageUpsert(spark, root), translations=rows)
+    assert rows_of(result.select("cardid", "imageurl")) == list(zip("abcdefz", "abcdeff", strict=True))
+    assert len({file.rpartition("/")[0] for file in result.inputFiles()}) <= 3
+
+
 def test_a_late_keystroke_joins_two_visits_across_midnight(spark, root, deliver):
     job = SearchVisits(spark, root)
     assert deliver(job, keystrokes=[keystroke(1, 690), keystroke(2, 750, term="")]).count() == 2
