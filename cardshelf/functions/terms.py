@@ -11,8 +11,9 @@ EMPTY = "empty"
 ID = "id"
 NAME = "name"
 
-# JavaScript's numeric literals. Text that is only white space reads as a number too.
-_SPACE = r"\p{IsWhite_Space}*+"
+# JavaScript's numeric literals. Text that is only white space reads as a number too. Unlike Unicode,
+# JavaScript counts U+FEFF as white space, and not U+0085.
+_SPACE = r"[\t-\r\p{Z}\uFEFF]*+"
 _DECIMAL = r"[+-]?(?:Infinity|(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)"
 _OTHER_BASES = r"0[xX][0-9a-fA-F]++|0[oO][0-7]++|0[bB][01]++"
 _NUMBER = rf"\A{_SPACE}(?:{_DECIMAL}|{_OTHER_BASES})?{_SPACE}\z"
@@ -30,24 +31,31 @@ def search_mode(term: Column) -> Column:
     return F.when(term.isNull() | (term == ""), EMPTY).when(term.rlike(_NUMBER), ID).otherwise(NAME)
 
 
-def search_prefix(term: Column, mode: Column) -> Column:
-    """The text with which a match must start: null for an empty term."""
-    return F.when(mode == NAME, F.lower(term)).when(mode == ID, id_prefix(term))
+def id_prefix(term: Column) -> Column:
+    """The integer part of a numeric term as decimal text, or ``NaN`` if it has no leading digits.
 
+    For a column of terms, use :func:`short_id_prefix` and :func:`long_hex_prefix` on separate rows.
+    """
+    return F.when(is_long_hex(term), long_hex_prefix(term)).otherwise(short_id_prefix(term))
 
-def id_prefix(term: Column) -> Column:
-    """The integer part of a numeric term as decimal text, or ``NaN`` if it has no leading digits."""
+
+def is_long_hex(term: Column) -> Column:
+    """True for a hexadecimal number that may not fit 64 bits; never null."""
+    return term.rlike(rf"\A{_SPACE}0[xX][0-9a-fA-F]{{{_HEX_DIGITS_IN_BIGINT + 1},}}+{_SPACE}\z").eqNullSafe(True)
+
+
+def short_id_prefix(term: Column) -> Column:
+    """The :func:`id_prefix` of any numeric term but a long hexadecimal one."""
     hex_digits = F.regexp_extract(term, _HEX_DIGITS, 1)
     digits = F.regexp_extract(term, _INTEGER_DIGITS, 1)
     return (
-        F.when(F.length(hex_digits) > _HEX_DIGITS_IN_BIGINT, _long_hex_to_decimal(hex_digits))
-        .when(hex_digits != "", F.conv(hex_digits, 16, 10))
+        F.when(F.length(hex_digits).between(1, _HEX_DIGITS_IN_BIGINT), F.conv(hex_digits, 16, 10))
         .when(digits == "", "NaN")
         .when(term.rlike(rf"\A{_SPACE}-") & (digits != "0"), F.concat(F.lit("-"), digits))
         .otherwise(digits)
     )
 
 
-def _long_hex_to_decimal(digits: Column) -> Column:
-    """The exact decimal text of a hexadecimal number of any length."""
-    return F.reflect(*map(F.lit, _PARSE_BIG_INTEGER), F.concat(F.lit("0x"), digits))
+def long_hex_prefix(term: Column) -> Column:
+    """The exact decimal text of a hexadecimal number of any length. Spark moves no filter past this call."""
+    return F.reflect(*map(F.lit, _PARSE_BIG_INTEGER), F.concat(F.lit("0x"), F.regexp_extract(term, _HEX_DIGITS, 1)))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardshelf.functions.terms import ID, NAME, id_prefix, search_mode, search_prefix
+from cardshelf.functions.terms import ID, NAME, id_prefix, is_long_hex, long_hex_prefix, search_mode, short_id_prefix
 from cardshelf.functions.text import is_filled
 from cardshelf.operators.catalog import count_pairs
 from cardshelf.operators.joins import balanced_join
@@ -24,13 +24,19 @@ def term_mode(terms: DataFrame) -> DataFrame:
 
 
 def classify_terms(terms: DataFrame) -> DataFrame:
-    """Add each ``term``'s ``mode`` and the ``prefix`` that it searches for."""
-    return term_mode(terms).withColumn("prefix", search_prefix(F.col("term"), F.col("mode")))
+    """Add each ``term``'s ``mode`` and the ``prefix`` that it searches for, which is null for an empty term.
+
+    The rare long hexadecimal terms take a branch of their own, so that filters can pass through the main one.
+    """
+    term, mode = F.col("term"), F.col("mode")
+    prefix = F.when(mode == NAME, F.lower(term)).when(mode == ID, short_id_prefix(term))
+    long_hex = terms.where(is_long_hex(term)).withColumns({"mode": F.lit(ID), "prefix": long_hex_prefix(term)})
+    return term_mode(terms.where(~is_long_hex(term))).withColumn("prefix", prefix).unionByName(long_hex)
 
 
 def term_id_prefix(terms: DataFrame) -> DataFrame:
     """Keep the terms that read as numbers, and add the ``prefix`` of the catalog numbers they search."""
-    return terms.where(search_mode(F.col("term")) == ID).withColumn("prefix", id_prefix(F.col("term")))
+    return classify_terms(terms).where(F.col("mode") == ID).drop("mode")
 
 
 def term_name_prefix(terms: DataFrame) -> DataFrame:
@@ -98,12 +104,13 @@ def with_prefixes(df: DataFrame, column: str, lengths: Sequence[int] | None = No
 
     Give the ``lengths`` that are of interest unless the column's width is limited, as in the serving table.
     """
-    length = F.col("_length")
+    chars = F.char_length(column)
+    listed = F.expr(f"CAST(array({', '.join(map(str, lengths or ()))}) AS array<int>)")
+    cuts = F.sequence(F.lit(1), chars) if lengths is None else F.filter(listed, lambda cut: cut.between(1, chars))
     return (
         df.where(is_filled(column))
-        .withColumn("_length", F.explode(F.sequence(F.lit(1), F.char_length(column))))
-        .where(F.lit(True) if lengths is None else length.isin(*lengths))
-        .withColumn("prefix", F.left(column, length))
+        .withColumn("_length", F.explode(cuts))
+        .withColumn("prefix", F.left(column, "_length"))
         .drop(column, "_length")
     )
 

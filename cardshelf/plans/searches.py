@@ -27,8 +27,8 @@ def search_by_id(spark: SparkSession, data_dir: str, term: str = " 012.9") -> Da
 
 def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct served rows that each saved search finds."""
-    served = read_table(spark, data_dir, "serving_cards").distinct()
-    return search.search_batch(served, read_table(spark, data_dir, "search_terms"))
+    served, terms = (read_table(spark, data_dir, name) for name in ("serving_cards", "search_terms"))
+    return search.search_batch(served, terms).distinct()
 
 
 def search_translated_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ parsed_lines AS (
 
 TERMS = r"""
 trimmed_terms AS (
-    SELECT term, regexp_replace(term, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g') AS core
+    SELECT term, regexp_replace(term, '^[\t-\r\x{FEFF}\pZ]+|[\t-\r\x{FEFF}\pZ]+$', '', 'g') AS core
     FROM (SELECT term FROM search_terms UNION SELECT term FROM keystrokes)),
 term_kinds AS (
     SELECT *, regexp_extract(core, '^[+-]?(\d+)', 1) AS digits,

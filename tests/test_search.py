@@ -33,6 +33,9 @@ CASES = [
     ("001301", "id", "1301", 1),
     (" 13 ", "id", "13", 3),
     ("\u00a013\u3000\n", "id", "13", 3),
+    ("\ufeff13", "id", "13", 3),
+    ("\x8513", "name", "\x8513", 0),
+    ("0x" + "f" * 20 + "g", "name", "0x" + "f" * 20 + "g", 0),
     ("+13", "id", "13", 3),
     ("-13", "id", "-13", 0),
     ("-0", "id", "0", 0),
