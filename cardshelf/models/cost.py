@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cardshelf.functions.text import labelled, words
 from cardshelf.models.training import (
     Evaluation,
-    amount,
+    describe_names,
     evaluate,
     fit_and_reload,
     load_model,
@@ -36,8 +36,7 @@ def train_cost_model(cards: DataFrame, path: str) -> Evaluation:
     if median is None:
         scored = held_out.withColumn("predicted", F.lit(None).cast("double"))
     else:
-        # The normal equations need a single pass over the names.
-        regression = LinearRegression(labelCol="cmc", solver="normal", regParam=0.05, elasticNetParam=1.0)
+        regression = LinearRegression(labelCol="cmc", solver="l-bfgs", regParam=0.06, elasticNetParam=1.0, maxIter=30)
         model = fit_and_reload(training, features.drop("name", "tokens").columns, [regression], path)
         scored = _within_range(model.transform(held_out))
     guesses = {"model": F.col("predicted"), "baseline": F.lit(median).cast("double")}
@@ -52,7 +51,8 @@ def predict_cost(cards: DataFrame, path: str) -> DataFrame:
 
 
 def _within_range(scored: DataFrame) -> DataFrame:
-    return scored.withColumn("predicted", amount(F.col("prediction")))
+    lowest, highest = map(F.lit, PLAUSIBLE_COSTS)
+    return scored.withColumn("predicted", F.greatest(lowest, F.least("prediction", highest)))
 
 
 def _features(cards: DataFrame) -> DataFrame:
@@ -62,5 +62,4 @@ def _features(cards: DataFrame) -> DataFrame:
         labelled("color", "colors"),
         labelled("rarity", F.array("rarity")),
     )
-    described = cards.groupBy("name").agg(*(F.max(column).alias(column) for column in _DESCRIPTION))
-    return described.withColumns({"tokens": tokens, **rules_features()}).drop(*_DESCRIPTION)
+    return describe_names(cards.select("name", *_DESCRIPTION), tokens, rules_features())

@@ -1,6 +1,6 @@
 """Predicting a card's rarity from its rules and traits, to fill in or question catalog values."""
 
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from cardshelf.functions.text import labelled, words
 from cardshelf.models.training import (
     Evaluation,
     amount,
+    describe_names,
     evaluate,
     fit_and_reload,
     load_model,
@@ -21,7 +22,7 @@ _DESCRIPTION = ("text", "type", "colors", "cmc", "power", "toughness")
 
 
 def train_rarity_model(cards: DataFrame, path: str) -> Evaluation:
-    """Train a decision tree on one snapshot, save it, and score it on the held-out names.
+    """Train a sparse logistic regression on one snapshot, save it, and score it on the held-out names.
 
     A name's rarity is the one that most of its printings have. The baseline always guesses the
     commonest rarity among the training names.
@@ -33,11 +34,10 @@ def train_rarity_model(cards: DataFrame, path: str) -> Evaluation:
         commonest = F.lit(None).cast("string")
         scored = held_out.withColumn("predicted", commonest)
     else:
-        # The spare label for unseen rarities gives the tree the two classes that it needs at least.
-        rarities = StringIndexer(inputCol="rarity", outputCol="label", handleInvalid="keep").fit(training)
+        rarities = StringIndexer(inputCol="rarity", outputCol="label").fit(training)
         commonest = F.lit(rarities.labels[0])
         stages = [
-            DecisionTreeClassifier(maxDepth=5, minInstancesPerNode=10, seed=7),
+            LogisticRegression(regParam=0.025, elasticNetParam=1.0, maxIter=30),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=rarities.labels),
         ]
         numbers = features.drop("name", "tokens").columns
@@ -59,6 +59,4 @@ def _usual_rarity(cards: DataFrame) -> DataFrame:
 
 def _features(cards: DataFrame) -> DataFrame:
     tokens = F.concat(labelled("word", words("text")), labelled("type", words("type")), labelled("color", "colors"))
-    described = cards.groupBy("name").agg(*(F.max(column).alias(column) for column in _DESCRIPTION))
-    numbers = rules_features() | {"cost": amount(F.col("cmc"))}
-    return described.withColumns({"tokens": tokens, **numbers}).drop(*_DESCRIPTION)
+    return describe_names(cards.select("name", *_DESCRIPTION), tokens, rules_features() | {"cost": amount(F.col("cmc"))})

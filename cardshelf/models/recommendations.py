@@ -1,38 +1,77 @@
 """Recommending served cards to a session from what other sessions searched for together.
 
-A session *picks* a name when it settles on a term that shows only that name. Two names are
-*related* when sessions pick them shortly after one another more often than their popularity
-explains. A name's score for a session is its share of all picks, plus its affinity to each name
-that the session picked. Where the log shows no real pattern, the popular names therefore lead.
+Every settled search that shows something counts, shared equally among the names that it shows.
+Sessions and their searches are grouped into *themes* by the modularity of their bipartite graph
+(Barber, 2007), so whole sessions count and yet no two searches are ever paired. A name's score for
+a session blends its share of the session's theme with its share of all searches. The blend is
+fitted on searches that the themes have not seen, so where the log has no pattern, popularity leads.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardshelf.functions.text import is_filled
 from cardshelf.operators.joins import balanced_join
 from cardshelf.operators.ordering import number_rows, top_per_group
-from cardshelf.operators.search import SEARCH_KEY, classify_terms, search_keys, with_prefixes
+from cardshelf.operators.search import SEARCH_KEY, classify_terms, prefix_lengths, search_keys, with_prefixes
 from cardshelf.operators.search_log import settled_searches
-from cardshelf.workspace import concurrently, materialize
+from cardshelf.workspace import concurrently, materialize, store
+
+# Stands for the list of popular names among the lists of the themes.
+_NO_THEME = -1
+# The last search of one session in so many is kept from the themes, to fit the blend.
+_BLEND_FOLDS = 3
+_BLENDS = [step / 20 for step in range(20)]
 
 
 @dataclass(frozen=True)
 class RecommenderSettings:
-    """How much to recommend, and what counts as evidence.
+    """How much to recommend, and how sessions are grouped.
 
     Attributes:
-        reach: how many picks apart two names may be to count as searched for together.
-        prior_company: chance meetings added to every name's company, so that a few real ones count for little.
-        min_affinity: the smallest share of a name's company that makes another name related.
+        themes: how many themes the grouping starts with. Those that attract no session vanish.
+        rounds: how often searches and sessions regroup.
+        themes_per_session: a session's searches count in so many of the themes that suit it best.
     """
 
     recommendations: int = 5
-    reach: int = 3
-    prior_company: float = 100.0
-    min_affinity: float = 0.01
+    themes: int = 256
+    rounds: int = 2
+    themes_per_session: int = 3
+
+
+@dataclass(frozen=True)
+class SearchLog:
+    """The settled searches that showed something. Terms that show the same names have the same ``result``.
+
+    Attributes:
+        searches: each ``session_id`` with each ``result``, when it first was ``searched_at``, and the
+            lower-cased ``search_name`` that it *picked* if it showed only one.
+        results: each ``result`` with each ``search_name`` in it, and that name's ``share`` of it.
+        names: each served ``search_name`` with its spelling as a ``name``.
+    """
+
+    searches: DataFrame
+    results: DataFrame
+    names: DataFrame
+
+
+@dataclass(frozen=True)
+class Recommender:
+    """What has been learned.
+
+    Attributes:
+        sessions: the ``theme`` of each ``session_id`` that has searched.
+        shares: each ``search_name``'s ``share`` of the searches of a ``theme``; theme -1 is the whole log.
+        blend: the weight of a session's theme in a score, from 0 to 1.
+    """
+
+    sessions: DataFrame
+    shares: DataFrame
+    blend: float
 
 
 def search_recommendations(
@@ -43,120 +82,187 @@ def search_recommendations(
     Returns:
         ``session_id``, ``place`` from 1, ``name``, ``score``, and the ``reason``: ``related`` or ``popular``.
     """
-    sessions = keystrokes.select("session_id").dropna().distinct()
-    picks = materialize(session_picks(keystrokes, served))
-    return recommend(picks, related_names(picks, settings), sessions, served, settings.recommendations)
+    log, sessions = read_log(keystrokes, served), keystrokes.select("session_id").dropna().distinct()
+    return recommend(log, learn(log, settings), sessions, settings.recommendations)
 
 
 def recommendation_quality(
     keystrokes: DataFrame, served: DataFrame, settings: RecommenderSettings = RecommenderSettings()
 ) -> DataFrame:
-    """How often a session's last pick is among its recommendations, when nothing is learned from last picks.
+    """How often the name that a session picked last is recommended, when nothing is learned from last searches.
 
-    Sessions with a single pick are learned from but not scored.
+    A session is scored if it has several searches and the last one picked a name.
 
     Returns:
         One row for the ``recommender`` called ``related`` and one for the baseline ``popular``, which
-        knows no affinities: the ``held_out_sessions``, their ``hits`` and the ``hit_rate``.
+        knows no themes: the ``held_out_sessions``, their ``hits`` and the ``hit_rate``.
     """
-    pick = ["session_id", "search_name"]
-    picks = materialize(session_picks(keystrokes, served))
-    held_out = materialize(
-        picks.groupBy("session_id")
-        .agg(F.max(F.struct("picked_at", "search_name")).alias("last"), F.count("*").alias("picks"))
-        .where(F.col("picks") > 1)
-        .select("session_id", "last.search_name")
-    )
-    training = materialize(picks.join(held_out, pick, "left_anti"))
-    related = related_names(training, settings)
-    recommenders = {"related": related, "popular": related.limit(0)}
+    log = read_log(keystrokes, served)
+    earlier, last = _hold_out_last(log.searches)
+    log, held_out = replace(log, searches=earlier), last.dropna(subset="search_name")
+    learned = learn(log, settings)
+    recommenders = {"related": learned, "popular": replace(learned, blend=0.0)}
 
     def score(recommender: str) -> DataFrame:
-        sessions = held_out.select("session_id")
-        offers = recommend(training, recommenders[recommender], sessions, served, settings.recommendations)
+        offers = recommend(log, recommenders[recommender], held_out.select("session_id"), settings.recommendations)
+        offers = offers.withColumn("search_name", F.lower("name")).hint("merge")
         return (
-            held_out.join(offers.withColumn("search_name", F.lower("name")).hint("merge"), pick, "left")
+            held_out.join(offers, ["session_id", "search_name"], "left")
             .groupBy(F.lit(recommender).alias("recommender"))
             .agg(F.count("*").alias("held_out_sessions"), F.count("place").alias("hits"))
             .withColumn("hit_rate", F.col("hits") / F.col("held_out_sessions"))
         )
 
-    model, baseline = concurrently(picks.sparkSession, score, recommenders)
+    model, baseline = concurrently(keystrokes.sparkSession, score, recommenders)
     return model.unionByName(baseline)
 
 
-def session_picks(keystrokes: DataFrame, served: DataFrame) -> DataFrame:
-    """Each ``session_id`` with each lower-cased ``search_name`` that it picked, and when it first did."""
-    keys = search_keys(served.where(is_filled("name"))).select("mode", "key", F.lower("name").alias("search_name"))
-    unambiguous = (
-        with_prefixes(keys.distinct(), "key")
-        .groupBy(SEARCH_KEY)
-        .agg(F.min("search_name").alias("search_name"), F.max("search_name").alias("last_name"))
-        .where(F.col("search_name") == F.col("last_name"))
-        .drop("last_name")
+def read_log(keystrokes: DataFrame, served: DataFrame) -> SearchLog:
+    """Answer each settled search from the served catalog. Every distinct prefix is answered once."""
+    served = served.where(is_filled("name")).withColumn("search_name", F.lower("name"))
+    settled = settled_searches(keystrokes).select("session_id", "ended_at", F.col("final_term").alias("term"))
+    typed = materialize(classify_terms(materialize(settled)).drop("term"))
+    asked = materialize(typed.select(SEARCH_KEY).distinct())
+    offered = with_prefixes(search_keys(served).select("mode", "key", "search_name"), "key", prefix_lengths(asked))
+    shown = materialize(balanced_join(offered, asked, SEARCH_KEY, "left_semi").distinct())
+    answers = materialize(
+        shown.groupBy(SEARCH_KEY).agg(
+            F.bit_xor(F.xxhash64("search_name")).alias("result"),
+            (1 / F.count("*")).alias("share"),
+            F.when(F.count("*") == 1, F.min("search_name")).alias("picked"),
+        )
     )
-    searches = settled_searches(keystrokes).select("session_id", "ended_at", F.col("final_term").alias("term"))
-    found = balanced_join(materialize(classify_terms(searches)), materialize(unambiguous), SEARCH_KEY)
-    return found.groupBy("session_id", "search_name").agg(F.min("ended_at").alias("picked_at"))
+    searches = (
+        balanced_join(typed, answers, SEARCH_KEY)
+        .groupBy("session_id", "result", F.col("picked").alias("search_name"))
+        .agg(F.min("ended_at").alias("searched_at"))
+    )
+    results = balanced_join(shown, answers, SEARCH_KEY).select("result", "search_name", "share").distinct()
+    return SearchLog(store(searches), store(results), served.groupBy("search_name").agg(F.min("name").alias("name")))
 
 
-def related_names(picks: DataFrame, settings: RecommenderSettings = RecommenderSettings()) -> DataFrame:
-    """Each ``search_name`` with every ``related_name`` and their ``affinity``.
+def learn(log: SearchLog, settings: RecommenderSettings = RecommenderSettings()) -> Recommender:
+    """Find the themes and their blend, and then count every search of the log towards them."""
+    training, unseen = _hold_out_last(log.searches, _BLEND_FOLDS)
+    by_popularity = number_rows(training.groupBy("result").count(), [F.desc("count"), "result"], "rank")
+    themes = by_popularity.select("result", (F.col("rank") % settings.themes).cast("int").alias("theme"))
+    for _ in range(settings.rounds):
+        sessions = _best_themes(training, themes, "session_id", settings)
+        themes = _best_themes(training, sessions, "result", settings)
 
-    Affinity is the share of the name's company, beyond chance, that the related name makes up.
-    Picks meet only their close neighbours, so the work is linear in the length of a session.
-    """
-    numbered = number_rows(picks, ["session_id", "picked_at", "search_name"], "pick").drop("picked_at")
-    ahead = F.explode(F.sequence(F.col("pick") + 1, F.col("pick") + settings.reach))
-    later = numbered.withColumnRenamed("search_name", "related_name").hint("merge")
-    pair = ("search_name", "related_name")
-    together = materialize(
-        numbered.withColumn("pick", ahead)
-        .join(later, ["session_id", "pick"])
-        .select(F.stack(F.lit(2), *pair, *reversed(pair)).alias(*pair))
-        .groupBy(*pair)
-        .count()
-    )
-    company = materialize(together.groupBy("search_name").agg(F.sum("count")))
-    meetings = together.agg(F.sum("count")).first()[0] or 1
-    for side in pair:
-        together = balanced_join(together, company.toDF(side, f"{side}_company"), [side])
-    by_chance = F.col("search_name_company") / meetings * F.col("related_name_company")
-    affinity = (F.col("count") - by_chance) / (F.col("search_name_company") + settings.prior_company)
-    return together.select(*pair, affinity.alias("affinity")).where(F.col("affinity") >= settings.min_affinity)
+    def counted(searches: DataFrame) -> Recommender:
+        members = _best_themes(searches, themes, "session_id", settings, settings.themes_per_session)
+        in_themes = balanced_join(searches.select("session_id", "result"), members, ["session_id"])
+        everywhere = searches.select(F.lit(_NO_THEME).alias("theme"), "result")
+        shares = _name_shares(everywhere.unionByName(in_themes.select(everywhere.columns)), log.results)
+        return Recommender(members.where(F.col("place") == 0).drop("place"), shares, blend=0.0)
 
+    trial, final = concurrently(training.sparkSession, counted, (training, log.searches))
+    return replace(final, blend=_likeliest_blend(trial, unseen, log.results))
 
-def recommend(picks: DataFrame, related: DataFrame, sessions: DataFrame, served: DataFrame, places: int) -> DataFrame:
-    """The exact top of every session's scores, without scoring every name for every session.
 
-    A name can be at the top only if it is related to a pick or among the most popular unpicked
-    names. Those lie just below the head of the popularity ranking, or just below a picked name.
+def recommend(log: SearchLog, recommender: Recommender, sessions: DataFrame, places: int) -> DataFrame:
+    """The exact top of every session's scores, without scoring every name for every session.
 
-    Args:
-        picks: the result of :func:`session_picks`, materialized, since it is read several times.
-        related: the result of :func:`related_names`.
+    The top lies in two ranked lists, that of the session's theme and that of the popular names, and
+    in each of them just below the head or just below a name that the session has picked.
     """
-    spellings = served.where(is_filled("name")).groupBy(F.lower("name").alias("search_name"))
-    names = spellings.agg(F.min("name").alias("name"))
-    popularity = names.join(picks.groupBy("search_name").count(), "search_name", "left").fillna(0)
-    ranked = number_rows(popularity, [F.desc("count"), "search_name"], "rank")
-    ranks = ranked.select("search_name", "rank")
-    picked = materialize(balanced_join(picks, ranks, ["search_name"]).drop("picked_at"))
-
-    related = balanced_join(related, ranks.toDF("related_name", "rank"), ["related_name"])
-    by_affinity = balanced_join(picked.drop("rank"), materialize(related.drop("related_name")), ["search_name"])
-    heads = sessions.withColumn("rank", F.lit(0)).unionByName(picked.drop("search_name"))
-    next_ranks = F.sequence(F.col("rank") + 1, F.col("rank") + places)
-    by_popularity = heads.withColumn("rank", F.explode(next_ranks))
-    candidates = (
-        by_affinity.unionByName(by_popularity, allowMissingColumns=True)
-        .unionByName(picked.withColumn("is_picked", F.lit(True)), allowMissingColumns=True)
-        .groupBy("session_id", "rank")
-        .agg(F.sum("affinity").alias("affinity"), F.count("is_picked").alias("picked"))
-        .where(F.col("picked") == 0)
+    ranked = number_rows(materialize(_scores(log, recommender)), ["theme", F.desc("score"), "search_name"], "rank")
+    own_themes = recommender.sessions.join(sessions, "session_id", "left_semi")
+    lists = materialize(sessions.withColumn("theme", F.lit(_NO_THEME)).unionByName(own_themes))
+    picks = materialize(balanced_join(log.searches.select("session_id", "search_name").dropna(), lists, ["session_id"]))
+    place_in_list = ["session_id", "theme", "rank"]
+    picked = materialize(balanced_join(picks, ranked, ["theme", "search_name"]).select(place_in_list))
+    heads = lists.join(F.broadcast(ranked.groupBy("theme").agg((F.min("rank") - 1).alias("rank"))), "theme")
+    next_ranks = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + places))
+    candidates = picked.unionByName(heads).withColumn("rank", next_ranks).join(picked, place_in_list, "left_anti")
+    scored = (
+        balanced_join(materialize(candidates), ranked, ["theme", "rank"])
+        .groupBy("session_id", "name")
+        .agg(F.max("score").alias("score"), F.max("theme").alias("theme"))
     )
-    score = F.col("count") / max(picks.count(), 1) + F.coalesce("affinity", F.lit(0.0))
-    scored = balanced_join(materialize(candidates), ranked.drop("search_name"), ["rank"]).withColumn("score", score)
-    reason = F.when(F.col("affinity").isNull(), "popular").otherwise("related")
-    best = top_per_group(scored, ["session_id"], [F.desc("score"), "rank"], places)
+    reason = F.when(F.col("theme") == _NO_THEME, "popular").otherwise("related")
+    best = top_per_group(scored, ["session_id"], [F.desc("score"), F.lower("name")], places)
     return best.select("session_id", "place", "name", "score", reason.alias("reason"))
+
+
+def _hold_out_last(searches: DataFrame, one_in: int = 1) -> tuple[DataFrame, DataFrame]:
+    """All other searches, and the last one of each session that has several; of only ``one_in`` so many sessions."""
+    last = store(
+        searches.where(F.pmod(F.xxhash64("session_id"), F.lit(one_in)) == 0)
+        .groupBy("session_id")
+        .agg(F.max(F.struct("searched_at", "result", "search_name")).alias("last"), F.count("*").alias("searches"))
+        .where(F.col("searches") > 1)
+        .select("session_id", "last.*")
+    )
+    return store(searches.join(last, ["session_id", "result"], "left_anti")), last
+
+
+def _best_themes(
+    searches: DataFrame, labelled: DataFrame, node: str, settings: RecommenderSettings, keep: int = 1
+) -> DataFrame:
+    """For each session or result, the themes that its partners in ``labelled`` have most often beyond chance."""
+    partner = "result" if node == "session_id" else "session_id"
+    links = balanced_join(searches.select(node, partner), labelled.select(partner, "theme"), [partner])
+    votes = materialize(links.groupBy(node, "theme").count())
+    # One number per theme comes back, and a node gathers at most one entry per theme.
+    totals = dict(votes.groupBy("theme").sum("count").collect())
+    chance = _numbers([totals.get(theme, 0) / max(sum(totals.values()), 1) for theme in range(settings.themes)])
+    shortfalls = F.transform(
+        "votes",
+        lambda vote: F.struct(F.col("links") * chance[vote["theme"]] - vote["count"], vote["theme"].alias("theme")),
+    )
+    return store(
+        votes.groupBy(node)
+        .agg(F.collect_list(F.struct("theme", "count")).alias("votes"), F.sum("count").alias("links"))
+        .select(node, F.posexplode(F.slice(F.array_sort(shortfalls), 1, keep)["theme"]).alias("place", "theme"))
+    )
+
+
+def _name_shares(searches: DataFrame, results: DataFrame) -> DataFrame:
+    """Searches are counted per ``theme`` and ``result`` before they are shared among the names."""
+    counts = materialize(searches.groupBy("theme", "result").count())
+    totals = counts.groupBy("theme").agg(F.sum("count").alias("total"))
+    return store(
+        balanced_join(counts, results, ["result"])
+        .join(F.broadcast(totals), "theme")
+        .groupBy("theme", "search_name")
+        .agg(F.round(F.sum(F.col("count") * F.col("share") / F.col("total")), 15).alias("share"))
+    )
+
+
+def _likeliest_blend(recommender: Recommender, unseen: DataFrame, results: DataFrame) -> float:
+    """The blend under which the ``unseen`` searches are most likely. One for names without any share cannot tell."""
+    cases = materialize(unseen.join(recommender.sessions, "session_id").groupBy("theme", "result").count())
+    sources = F.explode(F.array("theme", F.lit(_NO_THEME))).alias("source")
+    names = materialize(balanced_join(cases, results.drop("share"), ["result"]).select("*", sources))
+    is_popular = F.col("source") == _NO_THEME
+    likelihoods = (
+        balanced_join(names, recommender.shares.withColumnRenamed("theme", "source"), ["source", "search_name"])
+        .groupBy(cases.columns)
+        .agg(
+            F.sum(F.when(is_popular, F.col("share"))).alias("overall"),
+            F.zeroifnull(F.sum(F.when(~is_popular, F.col("share")))).alias("in_theme"),
+        )
+        .agg(*(F.expr(f"sum(count * ln({blend} * in_theme + (1 - {blend}) * overall))") for blend in _BLENDS))
+        .first()
+    )
+    return max(zip(_BLENDS, likelihoods, strict=True), key=lambda trial: round(trial[1] or 0, 6))[0]
+
+
+def _scores(log: SearchLog, recommender: Recommender) -> DataFrame:
+    """The list of all names by their popularity alone, and for each theme the list of the names that it has."""
+    blend, is_popular = recommender.blend, F.col("theme") == _NO_THEME
+    popular = log.names.join(recommender.shares.where(is_popular), "search_name", "left").select(
+        "search_name", "name", ((1 - blend) * F.zeroifnull("share")).alias("score")
+    )
+    related = (
+        recommender.shares.where(~is_popular & F.lit(blend > 0))
+        .join(popular, "search_name")
+        .withColumn("score", F.col("score") + blend * F.col("share"))
+    )
+    return popular.withColumn("theme", F.lit(_NO_THEME)).unionByName(related.drop("share"))
+
+
+def _numbers(values: Sequence[float]) -> Column:
+    return F.expr(f"array({', '.join(f'{value!r}D' for value in values)})")

@@ -2,26 +2,29 @@
 
 import json
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardshelf.functions.text import or_empty
 from cardshelf.sources.storage import Folder
+from cardshelf.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-# A model sees only the commonest tokens, which fixes its size however large the vocabulary grows.
-MAX_TOKENS = 512
-MIN_TOKEN_SHARE = 0.005
+# Every token is hashed to one of so many numbers, which bounds what a name can gather from its printings.
+_TOKEN_HASHES = 2**20
+# A model gets so many weights per token of its training names, up to one per hash, so that few tokens share one.
+_WEIGHTS_PER_TOKEN = 8
 
 _HELD_OUT_DIGITS = ("0", "1", "2", "3")
-# Larger numbers on a card are jokes or errors, and must not dominate a linear model.
-_LARGEST_AMOUNT = 20.0
+# Amounts count in full up to about this, and beyond it by their logarithm, so that no joke card dominates.
+_ORDINARY_AMOUNT = 10.0
 
 
 @dataclass(frozen=True)
@@ -49,9 +52,22 @@ def split_names(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def amount(value: Column) -> Column:
-    """A printed value as a number between 0 and 20; 0 if it is missing or no number."""
-    number = F.nanvl(F.coalesce(value.try_cast("double"), F.lit(0.0)), F.lit(0.0))
-    return F.greatest(F.lit(0.0), F.least(number, F.lit(_LARGEST_AMOUNT)))
+    """A printed value as a number on a scale that flattens; 0 if it is missing or no finite number."""
+    number = value.try_cast("double")
+    return F.when(F.abs(number) < math.inf, _ORDINARY_AMOUNT * F.asinh(number / _ORDINARY_AMOUNT)).otherwise(0.0)
+
+
+def describe_names(printings: DataFrame, tokens: Column, numbers: Mapping[str, Column]) -> DataFrame:
+    """One row per ``name``: the hashed ``tokens`` of all its distinct printings, and the mean of each of ``numbers``."""
+    described = materialize(printings.distinct().withColumns({"tokens": tokens, **numbers}).select("name", "tokens", *numbers))
+    token_hash = F.pmod(F.hash("token"), F.lit(_TOKEN_HASHES))
+    pooled = described.select("name", F.explode("tokens").alias("token")).select("name", token_hash.alias("token"))
+    return (
+        described.drop("tokens")
+        .unionByName(pooled.distinct(), allowMissingColumns=True)
+        .groupBy("name")
+        .agg(F.collect_list("token").alias("tokens"), *(F.avg(name).alias(name) for name in numbers))
+    )
 
 
 def rules_features() -> dict[str, Column]:
@@ -74,9 +90,11 @@ def rules_features() -> dict[str, Column]:
 def fit_and_reload(
     training: DataFrame, numbers: Sequence[str], stages: Sequence[Estimator | Transformer], path: str
 ) -> PipelineModel:
-    """Fit ``stages`` on common ``tokens`` and the columns in ``numbers``, save the model and load it back."""
+    """Fit ``stages`` on all ``tokens`` and the columns in ``numbers``, save the model and load it back."""
+    vocabulary = training.select(F.explode("tokens")).distinct().count()
+    weights = min(_TOKEN_HASHES, 2 ** (_WEIGHTS_PER_TOKEN * vocabulary).bit_length())
     features = [
-        CountVectorizer(inputCol="tokens", outputCol="bag", vocabSize=MAX_TOKENS, minDF=MIN_TOKEN_SHARE, binary=True),
+        HashingTF(inputCol="tokens", outputCol="bag", numFeatures=weights, binary=True),
         VectorAssembler(inputCols=[*numbers, "bag"], outputCol="features"),
     ]
     Pipeline(stages=[*features, *stages]).fit(training).write().overwrite().save(f"{path}/model")

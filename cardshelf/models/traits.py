@@ -4,7 +4,7 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, HashingTF
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,8 @@ from cardshelf.functions.text import sorted_list
 from cardshelf.operators.joins import balanced_join
 from cardshelf.workspace import materialize
 
-# K-means keeps dense centres, so it sees at most this many of the commonest traits.
-_MAX_DIMENSIONS = 2**18
+# K-means keeps dense centres of at most this length. If there are more traits, all are hashed into it.
+MAX_DIMENSIONS = 2**18
 
 
 def trait_itemsets(cards: DataFrame, min_share: Fraction = Fraction(2, 100), min_names: int = 5) -> DataFrame:
@@ -85,7 +85,11 @@ def _trait_rows(cards: DataFrame, row_traits: Column) -> DataFrame:
 def _assign_clusters(trait_sets: DataFrame, clusters: int, seed: int) -> DataFrame:
     if len(trait_sets.take(2)) < 2:
         return trait_sets.withColumn("cluster", F.lit(0))
-    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_DIMENSIONS)
-    vectors = vectorizer.fit(trait_sets).transform(trait_sets)
-    k_means = KMeans(k=clusters, seed=seed, weightCol="names", predictionCol="cluster", maxIter=50)
+    if trait_sets.select(F.explode("traits")).distinct().count() <= MAX_DIMENSIONS:
+        vectorizer = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_DIMENSIONS).fit(trait_sets)
+    else:
+        vectorizer = HashingTF(inputCol="traits", outputCol="features", numFeatures=MAX_DIMENSIONS)
+    vectors = vectorizer.transform(trait_sets)
+    # The block solver fails if there are fewer distinct vectors than clusters.
+    k_means = KMeans(k=clusters, seed=seed, weightCol="names", predictionCol="cluster", maxIter=50, solver="row")
     return k_means.fit(vectors).transform(vectors).drop("features")

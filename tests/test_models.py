@@ -4,20 +4,19 @@ import math
 import random
 import statistics
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cardshelf.functions.text import words
+from cardshelf.models import traits as trait_models
 from cardshelf.models.cost import predict_cost, train_cost_model
 from cardshelf.models.rarity import predict_rarity, train_rarity_model
-from cardshelf.models.recommendations import (
-    recommendation_quality,
-    related_names,
-    search_recommendations,
-    session_picks,
-)
+from cardshelf.models.recommendations import learn, read_log, recommend, recommendation_quality, search_recommendations
+from cardshelf.models.training import amount, describe_names, fit_and_reload
 from cardshelf.models.traits import card_archetypes
 from cardshelf.sources.tables import newest_cards, read_table
 from tests.samples import catalog_of, rows_of
@@ -81,6 +80,18 @@ def test_cost_model_beats_the_median_and_learns_nothing_from_held_out_names(card
     assert [row[2] for row in again] == pytest.approx([row[2] for row in predictions], abs=1e-3)
 
 
+def test_a_rare_token_a_second_printing_and_a_large_amount_all_reach_the_features(table, tmp_path):
+    common = " ".join(f"word{number}" for number in range(600))
+    rows = [{"name": f"usual {number}", "text": common, "power": "25"} for number in range(300)]
+    rows += [{"name": "reprinted", "text": text, "power": "25"} for text in (common, "a unique phrase")]
+    rows += [{"name": "strong", "text": common, "power": "99"}]
+    names = describe_names(table("cards", rows), words("text"), {"strength": amount(F.col("power"))})
+    features = dict(fit_and_reload(names, ["strength"], [], str(tmp_path)).transform(names)["name", "features"].collect())
+    assert set(features["reprinted"].indices) > set(features["usual 0"].indices)
+    assert features["usual 0"].numNonzeros() > 550
+    assert features["strong"][0] > features["usual 0"][0]
+
+
 def test_missing_and_absurd_features_drop_no_name(spark, awkward_dir, tmp_path):
     cards = newest_cards(spark, awkward_dir)
     rarities = rows_of(train_rarity_model(cards, f"{tmp_path}/rarity").predictions)
@@ -123,6 +134,13 @@ def test_archetypes_are_a_settled_clustering_with_exact_distances(spark, cards,
         assert share == pytest.approx(means[cluster][vocabulary.index(trait)])
 
 
+def test_rare_traits_still_tell_names_apart_when_there_are_more_than_dimensions(table, tmp_path, monkeypatch):
+    monkeypatch.setattr(trait_models, "MAX_DIMENSIONS", 64)
+    shared = [f"shared {number}" for number in range(64)]
+    cards = table("cards", [{"name": name, "types": shared, "subtypes": [name]} for name in "abc"])
+    assert card_archetypes(cards, str(tmp_path)).select("cluster").distinct().count() == 3
+
+
 def test_names_without_any_trait_form_one_cluster(table, tmp_path):
     cards = table("cards", [{"name": "a"}, {"name": "b", "colors": [None]}])
     assert rows_of(card_archetypes(cards, str(tmp_path))) == [("a", 0, 0, 0.0), ("b", 0, 0, 0.0)]
@@ -165,25 +183,38 @@ def test_the_quality_report_tells_a_learned_pattern_from_popularity(themed_log):
     assert quality["popular"].hits == hits
 
 
+def test_on_the_sample_log_the_recommender_is_not_worse_than_popularity(spark, data_root):
+    tables = (read_table(spark, str(data_root / "sf0.1"), name) for name in ("keystrokes", "serving_cards"))
+    hits = {row.recommender: row.hits for row in recommendation_quality(*tables).collect()}
+    assert hits["related"] >= 0.95 * hits["popular"] > 0
+
+
+def test_an_ambiguous_search_is_shared_among_the_names_that_it_shows(spark, table):
+    typed_at = datetime(2022, 1, 1, tzinfo=UTC)
+    rows = [{"keystroke_id": n, "session_id": n, "typed_at": typed_at, "term": term} for n, term in enumerate("ab")]
+    log = read_log(table("keystrokes", rows), catalog_of(spark, [(name, "1", "i") for name in ("Ash", "Asp", "Bat")]))
+    overall = learn(log).shares.where("theme = -1").drop("theme")
+    assert rows_of(overall) == [("ash", 0.25), ("asp", 0.25), ("bat", 0.5)]
+
+
 @pytest.mark.parametrize("source", ["themed", "awkward"])
 def test_recommendations_are_the_top_of_scoring_every_name(spark, themed_log, awkward_dir, source):
     awkward = (read_table(spark, awkward_dir, name) for name in ("keystrokes", "serving_cards"))
     keystrokes, served = themed_log[:2] if source == "themed" else awkward
-    picks = rows_of(session_picks(keystrokes, served).drop("picked_at"))
-    popularity = Counter(name for _, name in picks)
-    affinity = {row[:2]: row.affinity for row in related_names(session_picks(keystrokes, served)).collect()}
+    log, sessions = read_log(keystrokes, served), keystrokes.select("session_id").dropna().distinct()
+    recommender = replace(learn(log), blend=0.3)
+    picks = set(rows_of(log.searches.select("session_id", "search_name")))
+    themes = dict(rows_of(recommender.sessions))
+    shares = Counter({(theme, name): share for theme, name, share in rows_of(recommender.shares)})
     names = {row.name.lower() for row in served.collect() if row.name}
 
     expected = []
-    for (session_id,) in rows_of(keystrokes.select("session_id").dropna().distinct()):
-        own = {name for session, name in picks if session == session_id}
-        scores = [
-            popularity[name] / len(picks) + sum(affinity.get((picked, name), 0) for picked in own)
-            for name in names - own
-        ]
+    for (session_id,) in rows_of(sessions):
+        unpicked = (name for name in names if (session_id, name) not in picks)
+        scores = [0.7 * shares[-1, name] + 0.3 * shares[themes.get(session_id), name] for name in unpicked]
         best = enumerate(sorted(scores, reverse=True)[:5], start=1)
         expected += [(session_id, place, pytest.approx(score)) for place, score in best]
 
-    recommended = rows_of(search_recommendations(keystrokes, served))
+    recommended = rows_of(recommend(log, recommender, sessions, places=5))
     assert [(session_id, place, score) for session_id, place, _, score, _ in recommended] == expected
-    assert not {(session_id, name.lower()) for session_id, _, name, _, _ in recommended} & set(picks)
+    assert not {(session_id, name.lower()) for session_id, _, name, _, _ in recommended} & picks
