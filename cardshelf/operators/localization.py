@@ -1,5 +1,8 @@
 """One snapshot seen through its translations: what exists in each language, and what is missing."""
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,9 @@ from cardshelf.operators.joins import balanced_join
 from cardshelf.schemas import NESTED_TRANSLATIONS, SERVED_LANGUAGE
 from cardshelf.workspace import materialize
 
+MAX_LANGUAGE_LIST_BYTES = 2**22
+_LIST_ENTRY_BYTES = 16
+
 NAME_ENTRIES = "array<struct<language:string,name:string>>"
 
 
@@ -132,12 +138,16 @@ def _card_names(cards: DataFrame) -> DataFrame:
 
 
 def _per_language(sets: DataFrame, languages: DataFrame) -> DataFrame:
-    """The cells of the coverage report, which by definition are every set with every language.
+    """The cells of the coverage report, which by definition are the product of the sets and the languages.
 
-    Languages are free text, so their list is neither collected nor assumed to be small. Each set
-    opens as many slots as there are languages, and a language joins the slots that its hash names.
+    Every set is given the list of languages. They are free text, so the list is measured first, and
+    one that is too large to send at once is sent in portions.
     """
-    slots = max(languages.count(), 1)
-    opened = sets.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-    filled = languages.withColumn("slot", F.pmod(F.hash("language"), F.lit(slots)))
-    return balanced_join(opened, filled, ["slot"]).drop("slot")
+    size = languages.agg(F.sum(F.octet_length("language") + _LIST_ENTRY_BYTES)).first()[0] or 1
+    portions = math.ceil(size / MAX_LANGUAGE_LIST_BYTES)
+
+    def cells(portion: int) -> DataFrame:
+        listed = languages.where(F.pmod(F.hash("language"), F.lit(portions)) == portion).agg(F.collect_list("language"))
+        return sets.withColumn("language", listed.scalar()).withColumn("language", F.explode("language"))
+
+    return reduce(DataFrame.unionByName, map(cells, range(portions)))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from cardshelf.functions.text import LIST_SEPARATOR
 from cardshelf.jobs import exports
+from cardshelf.models import lexicon
 from cardshelf.operators import localization, sketches, variations
-from cardshelf.schemas import NESTED_TRANSLATIONS
+from cardshelf.schemas import NESTED_TRANSLATIONS, SERVED_LANGUAGE
 from cardshelf.sources.tables import read_snapshot, read_table
 from cardshelf.workspace import job_folder
 
@@ -59,3 +60,11 @@ def card_documents(spark: SparkSession, data_dir: str, root: str | None = None)
 def approx_width_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and greatest value lengths per language over all snapshots, for choosing column widths."""
     return sketches.width_quantiles(read_table(spark, data_dir, "translations"))
+
+
+def rules_lexicon(
+    spark: SparkSession, data_dir: str, language: str = SERVED_LANGUAGE, root: str | None = None
+) -> DataFrame:
+    """The English word that each word of the translated rules most likely means, as a stored table."""
+    word_list = lexicon.rules_lexicon(*read_snapshot(spark, data_dir), language)
+    return exports.export_table(word_list, job_folder(spark, root, "lexicon"))
