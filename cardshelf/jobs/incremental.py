@@ -1,4 +1,4 @@
-"""Tables that grow with each snapshot. Every job works only on the days that it has not seen yet."""
+"""Tables that grow with each snapshot. Of the raw tables, every job reads only the days that it has not seen yet."""
 
 from datetime import date
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardshelf.operators.catalog import daily_catalogs
 from cardshelf.operators.sketches import DAILY_SKETCH_SCHEMA, daily_sketches
-from cardshelf.operators.snapshots import distinct_days, snapshot_days, snapshot_select
+from cardshelf.operators.snapshots import dated, select_days, snapshot_days, snapshot_select
 from cardshelf.schemas import REDUCED_FIELDS, SERVED_LANGUAGE, ddl
 from cardshelf.sources.daily_table import DailyTable
 from cardshelf.sources.merge_table import MergeTable
@@ -25,8 +25,8 @@ def catalog_backfill(
     """Build the served catalog of every snapshot into a table partitioned by date, and return that table."""
     table = DailyTable(cards.sparkSession, path, f"snapshot_date date, {ddl(REDUCED_FIELDS)}, copies bigint")
     table.fill(
-        distinct_days(cards, "snapshot_date"),
-        lambda wanted: daily_catalogs(cards.where(wanted), translations.where(wanted), language),
+        snapshot_days(cards),
+        lambda days: daily_catalogs(dated(select_days(cards, days)), dated(select_days(translations, days)), language),
     )
     return table.read()
 
@@ -34,7 +34,7 @@ def catalog_backfill(
 def sketch_new_days(translations: DataFrame, path: str) -> DataFrame:
     """Add the distinct-count sketches of new days to a table, and return the sketches of all days."""
     table = DailyTable(translations.sparkSession, path, DAILY_SKETCH_SCHEMA)
-    table.fill(distinct_days(translations, "snapshot_date"), lambda wanted: daily_sketches(translations.where(wanted)))
+    table.fill(snapshot_days(translations), lambda days: daily_sketches(dated(select_days(translations, days))))
     return table.read()
 
 

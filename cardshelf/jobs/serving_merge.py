@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from cardshelf.operators.catalog import daily_pairs
 from cardshelf.operators.joins import broadcast_if_small
-from cardshelf.operators.snapshots import distinct_days, snapshot_calendar
+from cardshelf.operators.snapshots import dated, select_days, snapshot_calendar, snapshot_days
 from cardshelf.operators.widths import is_too_wide
 from cardshelf.schemas import REDUCED_FIELDS, SERVED_COLUMNS, SERVED_LANGUAGE, SERVING_WIDTHS, ddl
 from cardshelf.sources.daily_table import DailyTable, is_one_of
 from cardshelf.sources.merge_table import DEFAULT_BUCKETS, MergeTable, hash_bucket
-from cardshelf.workspace import materialize
 
 # Days are compared this many at a time, with one bit of a long integer for each.
 _DAYS_PER_COMPARISON = 32
@@ -41,25 +40,23 @@ class ServingMerge:
         language: str = SERVED_LANGUAGE,
         widths: Mapping[str, int] = SERVING_WIDTHS,
     ) -> None:
-        """Merge the snapshots after the last merged one, oldest first.
+        """Merge the raw tables' snapshots after the last merged one, oldest first.
 
         Changes are logged before they are applied, so a stopped merge first finishes what it logged.
         """
         self._apply_logged_changes()
-        pending = self._unmerged(distinct_days(cards, "snapshot_date"))
+        pending = self._unmerged(snapshot_days(cards))
         for start in range(0, len(pending), _DAYS_PER_COMPARISON):
             days = pending[start : start + _DAYS_PER_COMPARISON]
-            sources = daily_pairs(cards.where(is_one_of(days)), translations.where(is_one_of(days)), language)
+            sources = daily_pairs(dated(select_days(cards, days)), dated(select_days(translations, days)), language)
             self.changes.put(days, _differences(self.target.read(), sources, days, widths))
             self._apply_logged_changes()
 
     def _apply_logged_changes(self) -> None:
-        """Only a row's last change matters, so any number of days rewrites the target once."""
-        days = self._unmerged(self.changes.complete_days())
-        if days:
-            logged = self.changes.read().where(is_one_of(days) & (F.col("action") != "reject"))
-            final = logged.groupBy(*SERVED_COLUMNS).agg(F.max_by("action", "snapshot_date").alias("action"))
-            self.target.merge(materialize(final), days[-1].toordinal(), _apply_changes)
+        """Each date is a commit of its own, after which the target holds exactly that date's catalog."""
+        for day in self._unmerged(self.changes.complete_days()):
+            logged = self.changes.read().where(is_one_of([day]) & (F.col("action") != "reject"))
+            self.target.merge(logged.drop("snapshot_date"), day.toordinal(), _apply_changes)
 
     def _unmerged(self, days: Sequence[date]) -> list[date]:
         last_merged = self.target.version

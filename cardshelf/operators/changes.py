@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardshelf.functions.cards import comparable_text, fingerprint
@@ -16,6 +16,7 @@ from cardshelf.workspace import materialize
 
 _COMPARED_COLUMNS = sorted(name for name in CARD_COLUMNS if name != "id")
 _DAYS_PER_MASK = 64
+_TRANSLATED_FIELDS = ("name", "type", "text", "flavor")
 
 
 def card_changes(cards: DataFrame) -> DataFrame:
@@ -99,6 +100,40 @@ def translation_lag(cards: DataFrame, translations: DataFrame) -> DataFrame:
     )
 
 
+def stale_translations(cards: DataFrame, translations: DataFrame) -> DataFrame:
+    """The translated fields that have stayed as they were while the card's English wording changed.
+
+    A day's wording is the greatest non-empty value among the rows. Only days with both wordings count,
+    and the newest day of the cards must be one of them. ``translated_on`` is the first of the days on
+    which the translation has had its present wording without a break.
+    """
+    newest = cards.agg(F.max("snapshot_date")).first()[0]
+    wordings = F.array(*(F.max(F.nullif(name, F.lit(""))) for name in _TRANSLATED_FIELDS))
+    english = cards.dropna(subset="id").groupBy(CARD_OF_DAY).agg(wordings.alias("english"))
+    translated = translations.withColumnRenamed("cardid", "id").dropna(subset=["id", "language"])
+    local = translated.groupBy(*CARD_OF_DAY, "language").agg(wordings.alias("local"))
+    # By now a card has one row per day and language, so neither the join nor the window has a large group.
+    backwards = Window.partitionBy("id", "language", "field").orderBy(F.desc("snapshot_date"))
+    is_reworded = F.col("local") != F.lag("local").over(backwards)
+    return (
+        english.join(local, CARD_OF_DAY)
+        .withColumn("field", F.lit(list(_TRANSLATED_FIELDS)))
+        .select(*CARD_OF_DAY, "language", F.inline(F.arrays_zip("field", "english", "local")))
+        .dropna()
+        .withColumn("is_reworded", is_reworded)
+        .withColumn("later_wordings", F.count_if("is_reworded").over(backwards))
+        .where(F.col("later_wordings") == 0)
+        .groupBy("id", "language", "field")
+        .agg(
+            F.min("snapshot_date").alias("translated_on"),
+            F.min_by("english", "snapshot_date").alias("english_then"),
+            F.max(F.when(F.col("snapshot_date") == newest, F.col("english"))).alias("english_now"),
+            F.max("local").alias("local_value"),
+        )
+        .where(F.col("english_then") != F.col("english_now"))
+    )
+
+
 def _compare_days(cards: DataFrame, version: Column) -> tuple[DataFrame, DataFrame]:
     """The cards whose set of versions differs from the day before, and both days' rows of those that stayed.
 

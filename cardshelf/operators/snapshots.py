@@ -1,7 +1,9 @@
 """Finding and selecting the daily snapshots of a raw table."""
 
+import operator
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +25,16 @@ def snapshot_days(df: DataFrame) -> list[date]:
 
 def snapshot_select(df: DataFrame, day: date | None) -> DataFrame:
     """The rows of one day, by a filter that prunes partitions; no rows without a day."""
-    if day is None:
-        return df.where(F.lit(False))
-    for column, value in partition_values(day).items():
-        df = df.where(F.col(column) == value)
-    return df
+    return select_days(df, [day] if day else [])
+
+
+def select_days(df: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The rows of some days, by a filter on the three partition columns themselves, which reaches the scan."""
+    on_each_day = [
+        reduce(operator.and_, (F.col(column) == value for column, value in partition_values(day).items()))
+        for day in days
+    ]
+    return df.where(reduce(operator.or_, on_each_day, F.lit(False)))
 
 
 def newest_day(df: DataFrame) -> date | None:

@@ -1,16 +1,22 @@
 """The catalog over time."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardshelf.jobs import exports, incremental
+from cardshelf.jobs.compaction import DifferenceStore
+from cardshelf.jobs.dimensions import CardDimensions
+from cardshelf.jobs.repair import repair_snapshots
 from cardshelf.operators import changes, sketches
-from cardshelf.sources.tables import all_snapshots, read_dated, read_table
-from cardshelf.workspace import job_folder
+from cardshelf.operators.records import union_pages
+from cardshelf.schemas import KINDS
+from cardshelf.sources.tables import all_snapshots, raw_tables, read_dated, read_table
+from cardshelf.workspace import concurrently, job_folder
 
 
 def catalog_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The German catalog of every snapshot, built into one table partitioned by date."""
-    return incremental.catalog_backfill(*all_snapshots(spark, data_dir), job_folder(spark, root, "backfill"))
+    return incremental.catalog_backfill(*raw_tables(spark, data_dir), job_folder(spark, root, "backfill"))
 
 
 def card_master_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -46,5 +52,33 @@ def translation_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_catalog_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Estimates of the distinct cards and images per language, per day and so far, from stored daily sketches."""
-    translations = read_dated(spark, data_dir, "translations")
+    translations = read_table(spark, data_dir, "translations")
     return sketches.catalog_counts(incremental.sketch_new_days(translations, job_folder(spark, root, "sketches")))
+
+
+def stale_translations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The translations that stayed as they were while their card's English name, type, rules or flavor changed."""
+    return changes.stale_translations(*all_snapshots(spark, data_dir))
+
+
+def card_warehouse_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the snapshots into dimension and link tables with stable keys, and report how each member is used."""
+    dimensions = CardDimensions(spark, job_folder(spark, root, "dimensions"))
+    dimensions.load(read_table(spark, data_dir, "cards"))
+    return dimensions.usage()
+
+
+def snapshot_compaction(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store both raw tables as daily differences, and report per card what changed and what can be restored."""
+
+    def compact(kind: str) -> DataFrame:
+        differences = DifferenceStore(spark, job_folder(spark, root, f"{kind}_differences"), kind)
+        differences.add(read_table(spark, data_dir, kind))
+        return differences.turnover().select(F.lit(kind).alias("kind"), "*")
+
+    return union_pages(*concurrently(spark, compact, KINDS))
+
+
+def snapshot_repair(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write clean snapshots with one row per card and day and no gaps, and list their cards."""
+    return repair_snapshots(*all_snapshots(spark, data_dir), job_folder(spark, root, "repaired")).summary()

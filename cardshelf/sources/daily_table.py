@@ -35,18 +35,18 @@ class DailyTable:
         return rows.select("snapshot_date", *rows.drop("snapshot_date").columns)
 
     def fill(
-        self, days: Sequence[date], build: Callable[[Column], DataFrame], days_per_job: int = DAYS_PER_JOB
+        self, days: Sequence[date], build: Callable[[list[date]], DataFrame], days_per_job: int = DAYS_PER_JOB
     ) -> list[date]:
         """Build those of ``days`` that are not complete, and return them.
 
         Args:
-            build: takes a filter on ``snapshot_date`` and returns the rows of the days that pass it.
+            build: takes some days, oldest first, and returns their rows.
             days_per_job: the most days in one write, and so the most work that a stop can lose.
         """
         missing = sorted(set(days) - set(self.complete_days()))
         for start in range(0, len(missing), days_per_job):
             batch = missing[start : start + days_per_job]
-            self.put(batch, build(is_one_of(batch)))
+            self.put(batch, build(batch))
         return missing
 
     def put(self, days: Sequence[date], rows: DataFrame) -> None:

@@ -28,6 +28,11 @@ def read_dated(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return dated(read_table(spark, data_dir, name))
 
 
+def raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The cards and the translations of every day, with their partition columns."""
+    return read_table(spark, data_dir, "cards"), read_table(spark, data_dir, "translations")
+
+
 def all_snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The cards and the translations of every day, each with a ``snapshot_date``."""
     return read_dated(spark, data_dir, "cards"), read_dated(spark, data_dir, "translations")
@@ -41,6 +46,6 @@ def newest_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_snapshot(spark: SparkSession, data_dir: str, day: date | None = None) -> tuple[DataFrame, DataFrame]:
     """The cards and the translations of one day: by default, of the newest day that has cards."""
-    cards, translations = read_table(spark, data_dir, "cards"), read_table(spark, data_dir, "translations")
+    cards, translations = raw_tables(spark, data_dir)
     day = day or newest_day(cards)
     return snapshot_select(cards, day), snapshot_select(translations, day)

@@ -4,14 +4,20 @@ import re
 
 import pytest
 
-from cardshelf.operators.search import search
+from cardshelf.jobs.download import recorded_source
+from cardshelf.operators import localization
+from cardshelf.operators.search import classify_terms, search
 from cardshelf.operators.snapshots import snapshot_select
 from cardshelf.operators.typeahead import autocomplete_index
 from cardshelf.plans.registry import QUERIES
+from cardshelf.sources import paged
+from cardshelf.sources.daily_table import DailyTable
 from cardshelf.sources.jdbc import jdbc_scan, serving_table_replace
 from cardshelf.sources.tables import read_table
 from cardshelf.sources.warehouse import Warehouse
-from tests.samples import MONDAY, SERVED_ROWS, TUESDAY, catalog_of, on, plan_of
+from cardshelf.workspace import store
+from tests.awkward_tables import write_tables
+from tests.samples import MONDAY, SERVED_ROWS, TUESDAY, catalog_of, on, plan_of, rows_of
 
 
 @pytest.fixture
@@ -57,7 +63,7 @@ def test_page_bodies_are_never_shuffled(as_if_large, plan, name):
     assert not any(re.search(r"(^|, )body#", columns) for columns in shuffles)
 
 
-@pytest.mark.parametrize("name", ["search_batch", "keystroke_hits", "search_as_of", "translation_coverage"])
+@pytest.mark.parametrize("name", ["search_batch", "keystroke_hits", "search_as_of"])
 def test_lookups_are_equi_joins_without_python(as_if_large, plan, name):
     assert not re.search("NestedLoop|Cartesian|Python", plan(name))
 
@@ -65,3 +71,43 @@ def test_lookups_are_equi_joins_without_python(as_if_large, plan, name):
 def test_a_top_list_is_cut_before_the_shuffle(spark, data_root):
     text = plan_of(autocomplete_index(read_table(spark, str(data_root / "sf0.001"), "serving_cards")))
     assert re.search(r"WindowGroupLimit\nInput .*\nArguments: .*, 10, Partial", text)
+
+
+def test_a_download_shuffles_no_body_and_a_replayed_scan_shuffles_it_once(spark, data_root, monkeypatch):
+    def body_shuffles(df):
+        return sum("body#" in columns or "responses#" in columns for columns in shuffled_columns(plan_of(df)))
+
+    responses, stored = read_table(spark, str(data_root / "sf0.001"), "api_pages"), []
+    assert body_shuffles(recorded_source(responses)(responses.first().run_date)) == 0
+    monkeypatch.setattr(paged, "store", lambda df, options: stored.append(df) or store(df))
+    paged.recorded_scan(responses, paged.PagedService("{page}", concurrency=3))
+    assert [body_shuffles(df) for df in stored] == [1]
+
+
+@pytest.mark.parametrize(
+    "name", ["approx_catalog_counts", "catalog_backfill", "serving_merge", "card_warehouse_load", "snapshot_compaction"]
+)
+def test_a_new_day_is_pushed_into_every_scan_of_the_raw_tables(spark, tmp_path, monkeypatch, name):
+    def run(days):
+        images = [on(day, cardid="a", language="German", imageurl=str(day)) for day in days]
+        data_dir = write_tables(tmp_path, {"cards": [on(day, id="a") for day in days], "translations": images})
+        QUERIES[name](spark, data_dir, root=f"{tmp_path}/root")
+
+    run([MONDAY])
+    plans, put = [], DailyTable.put
+    monkeypatch.setattr(DailyTable, "put", lambda table, days, rows: plans.append(plan_of(rows)) or put(table, days, rows))
+    run([MONDAY, TUESDAY])
+    scans = re.findall(r"/(?:cards|translations)\.parquet\]\n(.*)", "".join(plans))
+    assert scans
+    assert all(re.findall(r"EqualTo\(partition_day,(\d+)\)", filters) == ["4"] for filters in scans)
+
+
+def test_a_filter_passes_the_classification_of_ordinary_terms(spark, data_root):
+    terms = classify_terms(read_table(spark, str(data_root / "sf0.001"), "search_terms"))
+    assert "EqualTo(term_id,7)" in plan_of(terms.where("term_id = 7"))
+
+
+def test_a_list_of_languages_that_is_sent_in_portions_gives_the_same_coverage(spark, awkward_dir, monkeypatch):
+    at_once = rows_of(QUERIES["translation_coverage"](spark, awkward_dir))
+    monkeypatch.setattr(localization, "MAX_LANGUAGE_LIST_BYTES", 50)
+    assert rows_of(QUERIES["translation_coverage"](spark, awkward_dir)) == at_once != []

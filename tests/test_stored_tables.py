@@ -1,6 +1,7 @@
 """What stays on storage between runs: progress records, merged tables, daily tables and exports."""
 
 import json
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,8 +11,8 @@ from cardshelf.jobs import exports
 from cardshelf.jobs.incremental import card_master_upsert, catalog_backfill, sketch_new_days
 from cardshelf.jobs.serving_merge import ServingMerge
 from cardshelf.operators.sketches import catalog_counts
-from cardshelf.operators.snapshots import dated
-from cardshelf.sources.daily_table import DailyTable
+from cardshelf.operators.snapshots import snapshot_select
+from cardshelf.sources.daily_table import DailyTable, is_one_of
 from cardshelf.sources.merge_table import MAX_FOLDERS_PER_PARTITION, MergeTable
 from cardshelf.sources.storage import Progress
 from cardshelf.workspace import small_frame
@@ -34,7 +35,7 @@ def upsert(stored, changes):
 
 @pytest.fixture
 def counts(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), COUNTS, F.col("key") % 2)
+    table = MergeTable(spark, str(tmp_path), COUNTS, F.col("key") % 2, retention=timedelta(0))
     table.merge(small_frame(spark, [(1, 10), (2, 20), (3, 30)], COUNTS), 0, upsert)
     return table
 
@@ -43,7 +44,7 @@ def counts(spark, tmp_path):
 def two_days(table):
     cards = [on(MONDAY, id="a", name="Old"), on(TUESDAY, id="a", name="New"), on(TUESDAY, id="b", name="w" * 61)]
     images = [on(day, cardid=card, language="German", imageurl=card) for day in (MONDAY, TUESDAY) for card in "ab"]
-    return dated(table("cards", cards)), dated(table("translations", images))
+    return table("cards", cards), table("translations", images)
 
 
 def test_a_torn_progress_record_falls_back_to_the_one_before(spark, tmp_path):
@@ -82,6 +83,14 @@ def test_old_versions_do_not_pile_up(spark, tmp_path, counts):
     assert len(list((tmp_path / "rows").iterdir())) == 3
 
 
+def test_a_reader_keeps_its_rows_while_later_steps_commit(spark, tmp_path):
+    table, readers = MergeTable(spark, str(tmp_path), COUNTS), []
+    for version in range(5):
+        table.merge(small_frame(spark, [(1, version)], COUNTS), version, upsert)
+        readers.append(table.read())
+    assert [rows_of(reader) for reader in readers] == [[(1, version)] for version in range(5)]
+
+
 def test_many_small_appends_do_not_pile_up_folders(spark, tmp_path, counts):
     appended = [(2 * version, version) for version in range(2, 2 * MAX_FOLDERS_PER_PARTITION + 4)]
     for key, version in appended:
@@ -115,20 +124,24 @@ def test_a_merge_that_crashes_before_its_commit_is_invisible(spark, counts, monk
 def test_a_daily_table_hides_and_rebuilds_a_day_that_was_not_recorded(spark, tmp_path, monkeypatch):
     table = DailyTable(spark, str(tmp_path), "snapshot_date date, value int")
     rows = small_frame(spark, [(MONDAY, 1), (TUESDAY, 2)], "snapshot_date date, value int")
-    table.fill([MONDAY], rows.where)
+
+    def build(days):
+        return rows.where(is_one_of(days))
+
+    table.fill([MONDAY], build)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Progress, "save", crash)
-        table.fill([MONDAY, TUESDAY], rows.where)
+        table.fill([MONDAY, TUESDAY], build)
     assert rows_of(table.read()) == [(MONDAY, 1)]
 
-    assert table.fill([MONDAY, TUESDAY, WEDNESDAY], rows.where, days_per_job=1) == [TUESDAY, WEDNESDAY]
-    assert table.fill([MONDAY, TUESDAY, WEDNESDAY], rows.where) == []
+    assert table.fill([MONDAY, TUESDAY, WEDNESDAY], build, days_per_job=1) == [TUESDAY, WEDNESDAY]
+    assert table.fill([MONDAY, TUESDAY, WEDNESDAY], build) == []
     assert rows_of(table.read()) == rows_of(rows)
 
 
 def test_a_backfill_leaves_complete_days_alone(tmp_path, two_days):
     cards, translations = two_days
-    catalog_backfill(cards.where(F.col("snapshot_date") == MONDAY), translations, str(tmp_path))
+    catalog_backfill(snapshot_select(cards, MONDAY), translations, str(tmp_path))
     monday_files = data_files(tmp_path)
     table = catalog_backfill(cards, translations, str(tmp_path))
     assert rows_of(table.groupBy("snapshot_date").count()) == [(MONDAY, 1), (TUESDAY, 2)]
@@ -138,7 +151,7 @@ def test_a_backfill_leaves_complete_days_alone(tmp_path, two_days):
 def test_a_new_days_sketches_need_no_earlier_snapshot(table, tmp_path):
     for day, images in ((MONDAY, "ab"), (TUESDAY, "bcd")):
         snapshot = table("translations", [on(day, language="German", imageurl=image) for image in images])
-        sketches = sketch_new_days(dated(snapshot), str(tmp_path))
+        sketches = sketch_new_days(snapshot, str(tmp_path))
     assert rows_of(catalog_counts(sketches)) == [(MONDAY, "German", 2, 0, 2, 2), (TUESDAY, "German", 3, 0, 3, 4)]
 
 
@@ -165,6 +178,18 @@ def test_merging_the_served_catalog_again_changes_nothing(spark, tmp_path, two_d
         ]
 
 
+def test_the_stored_target_holds_each_dates_catalog_in_turn(spark, tmp_path, two_days, monkeypatch):
+    job, merge, held = ServingMerge(catalog_of(spark, [("Stale", "", "s")]), str(tmp_path)), MergeTable.merge, {}
+
+    def merge_and_look(target, *arguments):
+        merge(target, *arguments)
+        held[target.version] = rows_of(target.read())
+
+    monkeypatch.setattr(MergeTable, "merge", merge_and_look)
+    job.merge(*two_days)
+    assert held == {MONDAY.toordinal(): [("Old", "", "a")], TUESDAY.toordinal(): [("New", "", "a")]}
+
+
 def test_a_stopped_serving_merge_finishes_the_changes_it_logged(spark, tmp_path, two_days, monkeypatch):
     job = ServingMerge(catalog_of(spark, [("Stale", "", "s")]), str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
@@ -183,7 +208,7 @@ def test_days_give_the_same_changes_one_by_one_as_together(spark, tmp_path, two_
     narrow = {"name": 2}
     together.merge(cards, translations, widths=narrow)
     for day in (MONDAY, TUESDAY):
-        one_by_one.merge(cards.where(F.col("snapshot_date") == day), translations, widths=narrow)
+        one_by_one.merge(snapshot_select(cards, day), translations, widths=narrow)
     assert rows_of(together.changes.read()) == rows_of(one_by_one.changes.read())
     assert [row[-1] for row in rows_of(together.changes.read())] == ["reject", "delete", "reject"]
 
