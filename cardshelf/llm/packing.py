@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardshelf.llm.arrays import bounds_of
+from cardshelf.llm.corpus import store_numbered
 from cardshelf.operators.ordering import number_rows
-from cardshelf.workspace import small_frame, store
+from cardshelf.workspace import small_frame
 
 _SLOT_SCHEMA = "length bigint, first bigint, last bigint, per_sequence bigint, sequence_id bigint, offset bigint"
 
@@ -27,26 +28,28 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, order: Sequence[str] =
     Args:
         order: pieces of one length take their places in this order, and then by a hash of the whole row.
     """
-    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
-    rows = store(rows.withColumn("length", F.col("row.length").cast("bigint")))
+    pieces = pieces.drop("sequence_id", "offset")
+    sort_key = F.struct(*order, F.xxhash64(F.struct("*"))).alias("sort_key")
+    rows = store_numbered(pieces.select(F.struct("*").alias("content"), F.col("length").cast("bigint"), sort_key))
     counts = np.zeros(capacity + 1, np.int64)
     for length, count in rows.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect():
         if length is None:
             raise ValueError(f"{count} pieces have no length from 1 to {capacity}")
         counts[length] = count
 
-    ranked = number_rows(rows, ["length", *(f"row.{name}" for name in order), F.xxhash64("row")], "rank")
-    # The plan grows with the capacity, and hardly with the corpus: nearly every filling uses up a length.
+    # The plan grows with the capacity, and hardly with the corpus: each filling at least halves some length's count.
     slots = F.broadcast(small_frame(pieces.sparkSession, _slots(counts), _SLOT_SCHEMA))
-    return (
-        ranked.join(slots, "length")
+    places = (
+        number_rows(rows.drop("content"), ["length", "sort_key", "row"], "rank")
+        .join(slots, "length")
         .where(F.col("rank").between(F.col("first"), F.col("last")))
         .select(
-            "row.*",
+            "row",
             F.expr("sequence_id + (rank - first) div per_sequence").alias("sequence_id"),
             F.expr("offset + (rank - first) % per_sequence * length").alias("offset"),
         )
     )
+    return rows.join(places, "row").select("content.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
