@@ -174,7 +174,7 @@ class _Stream:
             done += length
 
     def cells(self, positions: np.ndarray, contexts: tuple[Context, ...]) -> tuple[np.ndarray, np.ndarray]:
-        """For each context and position: its first row in the tables, and the cells of both halves of the byte there."""
+        """For each context and position: its first row in the tables, and the cells of both halves of the byte."""
         # The byte itself comes lowest, and above it those before it, from the nearest to the farthest.
         recent = self._eight_bytes[positions].byteswap()
         actual, history = recent & 255, recent >> 8

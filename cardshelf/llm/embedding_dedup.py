@@ -104,22 +104,23 @@ def link_embeddings(embeddings: DataFrame, search: CosineSearch | None = None) -
 
 
 def _sample_centres(usable: DataFrame, search: CosineSearch) -> dict[int, np.ndarray]:
-    """For each length of vector, the unit vectors with the lowest digests, without near copies of each other."""
+    """For each length of vector, some unit vectors drawn by their digests, without near copies of each other."""
     labels = usable.groupBy("label").agg(F.count("*").alias("vectors"), F.max(F.size("embedding")).alias("longest"))
-    largest, longest = labels.agg(F.max("vectors"), F.max("longest")).first()
+    total, largest, longest = labels.agg(F.sum("vectors"), F.max("vectors"), F.max("longest")).first()
     wanted = min(MAX_CENTRES, MAX_CENTRE_NUMBERS // (longest or 1), (largest or 0) // search.cell_vectors)
     if wanted < 2:
         return {}
-    # Only about as many rows as are wanted from the largest label enter the sort.
-    is_drawn = F.pmod("digest.half_0", F.lit(largest)) < 2 * wanted
-    sample = usable.where(is_drawn).orderBy("digest.half_1").limit(wanted).select("embedding").toArrow()
+    # Only about twice as many rows as are wanted enter the sort.
+    drawn = usable.where(F.pmod("digest.half_0", F.lit(total)) < 2 * wanted).select("digest", "embedding").distinct()
+    sample = drawn.orderBy("digest").limit(wanted).toArrow()
     vectors = sample["embedding"].combine_chunks()
     lengths = vectors.value_lengths().to_numpy()
     centres = {}
     for dimensions in np.unique(lengths).tolist():
         units = _units(vectors.filter(lengths == dimensions)).astype(np.float32)
         parts = np.array_split(units, len(units) ** 2 // _SCORES_AT_ONCE + 1)
-        first_alike = np.concatenate([(part @ units.T >= search.threshold - _ROUNDING).argmax(axis=1) for part in parts])
+        alike = search.threshold - _ROUNDING
+        first_alike = np.concatenate([(part @ units.T >= alike).argmax(axis=1) for part in parts])
         centres[dimensions] = units[first_alike == np.arange(len(units))]
     return centres
 

@@ -111,7 +111,8 @@ def learn_profiles(labelled: DataFrame, encoder: Encoder | None = None) -> Langu
         .dropna()
         .mapInArrow(lambda batches: _sum_by_language(batches, encoder), "lang string, vector array<bigint>")
     )
-    sums = store(partial_sums.select("lang", F.posexplode("vector")).groupBy("lang", "pos").agg(F.sum("col").alias("sum")))
+    components = partial_sums.select("lang", F.posexplode("vector"))
+    sums = store(components.groupBy("lang", "pos").agg(F.sum("col").alias("sum")))
     if sums.count() > MAX_LANGUAGES * encoder.dimensions:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
     table = sums.toArrow().sort_by([("lang", "ascending"), ("pos", "ascending")])

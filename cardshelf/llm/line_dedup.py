@@ -8,7 +8,7 @@ other lines in the scan, and only the rest are looked up in the exact table.
 """
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from cardshelf.llm.corpus import DOC_KEY, DOC_KEY_SCHEMA, attach, doc_key, text_
 from cardshelf.llm.cuckoo import CuckooFilter
 from cardshelf.operators.joins import balanced_join, shuffle_partitions, split_by_keys
 from cardshelf.sources.storage import Progress
-from cardshelf.workspace import scratch_folder, small_frame, store
+from cardshelf.workspace import scratch_folder, shuffles_released, small_frame, store
 
 # Each change appends to the two ledgers, and replaces the two much smaller tables of frequent keys.
 _SCHEMAS = {
@@ -110,7 +110,8 @@ class LineIndex:
 
         # The keys travel in the column that their count then replaces, so that no other name is taken.
         marked = attach(docs, doomed.groupBy(*DOC_KEY).agg(F.collect_set("key").alias("n_dropped")))
-        return with_fields(marked, drop_lines(text_bytes(), "n_dropped")).withColumn("text", F.col("text").cast("string"))
+        cleaned = with_fields(marked, drop_lines(text_bytes(), "n_dropped"))
+        return cleaned.withColumn("text", F.col("text").cast("string"))
 
     def _keys(self, filters: Mapping[int, bytes | None] | None = None) -> Column:
         """The digests of the distinct keys of ``text``; with ``filters``, only of those that may be frequent."""
@@ -181,7 +182,8 @@ class LineIndex:
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._path}/{folder}")
+        with shuffles_released(self._spark):
+            rows.write.parquet(f"{self._path}/{folder}")
         return folder
 
 

@@ -61,7 +61,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's score by context mixing and by unigrams, which have not seen the seventh that is ``held_out``."""
+    """Every document's score by context mixing and by unigrams. Neither has seen the seventh that is ``held_out``."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", in_fold(7, 2).alias("held_out"), "text")
     training = docs.where(~F.col("held_out"))
     scored = score_unigrams(score_contexts(docs, learn_contexts(training)), count_tokens(training))

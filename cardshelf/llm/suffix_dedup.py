@@ -83,7 +83,8 @@ def _spans_with_shared_anchor(docs: DataFrame, window: int, spread: int) -> Data
     def anchors_of(batch: pa.RecordBatch) -> pa.RecordBatch:
         *segments, occurrences = _segments(Ragged.of_texts(batch["text"]), window, spread)
         rows, starts, ends, anchors = (np.repeat(column, occurrences) for column in segments)
-        return span_batch(batch, rows, starts, ends, anchor=pa.array(anchors, mask=earlier_copies(anchors) >= _WITNESSES))
+        witnesses = pa.array(anchors, mask=earlier_copies(anchors) >= _WITNESSES)
+        return span_batch(batch, rows, starts, ends, anchor=witnesses)
 
     anchors = keyed_texts(docs).mapInArrow(lambda batches: map(anchors_of, batches), f"{SPAN_SCHEMA}, anchor bigint")
     is_surplus = F.col("anchor").isNull()
@@ -130,7 +131,8 @@ def _segments(texts: Ragged, window: int, spread: int) -> np.ndarray:
             lasts = np.append(firsts[1:], len(anchors)) - 1
             rows = block.rows_at(offset + firsts)
             starts, ends = offset + firsts - block.bounds[rows], offset + lasts + window - block.bounds[rows]
-            segments = np.stack([first + rows, starts, ends, anchors[firsts], 1 + (positions[firsts] != positions[lasts])])
+            occurrences = 1 + (positions[firsts] != positions[lasts])
+            segments = np.stack([first + rows, starts, ends, anchors[firsts], occurrences])
             found.append(segments[:, ends <= block.lengths[rows]])
     return np.concatenate(found, axis=1)
 

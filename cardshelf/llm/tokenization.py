@@ -83,7 +83,8 @@ class TextEncoder:
 
     def _encode_each(self, texts: Ragged) -> Ragged:
         decoded = [text.tobytes().decode(errors="replace") for text in texts]
-        ids = [np.array(found.ids, "<u4") for found in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        ids = [np.array(encoding.ids, "<u4") for encoding in encodings]
         return Ragged(np.concatenate(ids), bounds_of([len(own) for own in ids]))
 
     def _encode_by_word(self, parts: list[Ragged]) -> Iterator[Ragged]:
@@ -112,7 +113,7 @@ def _keeps_words_apart(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
-        and (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        and splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and model.get("type") == "BPE"
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and sum(len(token) == 1 for token in model["vocab"]) == 256

@@ -32,7 +32,8 @@ def test_sliding_minima_and_hashes_depend_on_exactly_their_window(values, width)
 @quickly
 @given(small_numbers)
 def test_earlier_copies_are_counted(values):
-    assert earlier_copies(np.array(values)).tolist() == [values[:place].count(value) for place, value in enumerate(values)]
+    expected = [values[:place].count(value) for place, value in enumerate(values)]
+    assert earlier_copies(np.array(values)).tolist() == expected
 
 
 @quickly

@@ -22,7 +22,7 @@ def deduplicated_in_one_loop(texts, min_run_bytes):
         for chunk in chunks_of(text or ""):
             marked.append((chunk in seen, chunk))
             seen.add(chunk)
-        runs = [(repeats, b"".join(chunk for _, chunk in run)) for repeats, run in groupby(marked, lambda pair: pair[0])]
+        runs = [(repeats, b"".join(part for _, part in run)) for repeats, run in groupby(marked, lambda pair: pair[0])]
         yield text and b"".join(run for repeats, run in runs if not repeats or len(run) < min_run_bytes).decode()
 
 

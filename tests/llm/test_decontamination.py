@@ -38,7 +38,7 @@ def hits_by_trying_every_window(text, items):
 def test_every_occurrence_of_every_pattern_is_found_once(unit, repeats, cuts):
     text = (unit * repeats).encode()
     patterns = {text[start : start + length] or b"c" * length for start, length in cuts}
-    expected = [(start, pattern) for start in range(len(text)) for pattern in patterns if text.startswith(pattern, start)]
+    expected = [(at, pattern) for at in range(len(text)) for pattern in patterns if text.startswith(pattern, at)]
     assert sorted(PatternSet(list(patterns)).find(text)) == sorted(expected)
 
 

@@ -77,7 +77,8 @@ def test_odd_rows_have_defined_results(spark):
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0], 2), (23, [1.0, 2.0, 0.0], 1)]
     alone = [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows]
-    rows += [(30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1e300, 2e300], 1), (None, [1e-300, 2e-300], 1), (None, None, 1)]
+    rows += [(30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1e300, 2e300], 1)]
+    rows += [(None, [1e-300, 2e-300], 1), (None, None, 1)]
     assert rows_of(link_embeddings(small_frame(spark, rows, SCHEMA), CosineSearch(cell_vectors=2))) == [
         (None, 0, None, True),
         (None, 3, 30, False),

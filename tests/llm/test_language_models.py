@@ -32,7 +32,8 @@ def model(spark):
 def test_unigram_scores_are_those_of_plain_counting(spark, common_tokens):
     texts = [*TRAINING[:15], prose(300, 77).upper(), "unseen unseen words", prose(100_000, 78)]
     counts = Counter(token for text in TRAINING for token in tokens_of(text))
-    scored = score_unigrams(documents(spark, enumerate(texts)), count_tokens(documents(spark, enumerate(TRAINING))), common_tokens)
+    stored_counts = count_tokens(documents(spark, enumerate(TRAINING)))
+    scored = score_unigrams(documents(spark, enumerate(texts)), stored_counts, common_tokens)
     for row, tokens in zip(by_id(scored), map(tokens_of, texts), strict=True):
         known = sum(token in counts for token in tokens)
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), known, counts.total())
@@ -43,7 +44,8 @@ def test_unigram_scores_are_those_of_plain_counting(spark, common_tokens):
 def test_without_training_every_bit_is_a_coin_toss_and_no_token_is_known(spark):
     nothing, docs = documents(spark, []), documents(spark, enumerate([None, "abc d"]))
     rows = by_id(score_unigrams(score_contexts(docs, learn_contexts(nothing)), count_tokens(nothing)))
-    assert [(row.n_tokens, row.n_known, row.train_tokens, row.base_score) for row in rows] == [(1, 0, 0, 0), (3, 0, 0, 0)]
+    assert [row.n_tokens for row in rows] == [1, 3]
+    assert {(row.n_known, row.train_tokens, row.base_score) for row in rows} == {(0, 0, 0)}
     assert [row.bits_per_byte for row in rows] == pytest.approx([8, 8])
     assert [row.score for row in rows] == pytest.approx([math.log10(256**-1), math.log10(256**-6)])
 
@@ -58,7 +60,8 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, monkeypatch, p
 
     prefix = prose(200, 99).encode()[:prefix_bytes]
     before = bits_of_start(prefix)
-    assert sum(2 ** (before - bits_of_start(prefix + bytes([byte]))) for byte in range(256)) == pytest.approx(1, abs=1e-3)
+    probabilities = [2 ** (before - bits_of_start(prefix + bytes([byte]))) for byte in range(256)]
+    assert sum(probabilities) == pytest.approx(1, abs=1e-3)
 
 
 def test_unseen_prose_is_cheaper_than_shuffled_or_foreign_text(model):

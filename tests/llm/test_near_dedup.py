@@ -53,7 +53,9 @@ def test_similarity_follows_its_definition_and_stays_below_its_ceiling(texts):
         assert expected <= ceilings[one, other] + 1e-9
 
 
-@pytest.mark.parametrize("texts", [("a a a a a a b c", "a b b b c d"), (prose(3000, 1), prose(2000, 1))], ids=["few", "many"])
+@pytest.mark.parametrize(
+    "texts", [("a a a a a a b c", "a b b b c d"), (prose(3000, 1), prose(2000, 1))], ids=["few", "many"]
+)
 def test_signatures_agree_as_often_as_the_weighted_similarity_says(texts):
     shingles = shingles_of(texts, words=1)
     one, other = shingles.signatures(4096)

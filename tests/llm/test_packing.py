@@ -15,7 +15,7 @@ from cardshelf.workspace import small_frame
 from tests.llm.samples import ODD_TEXTS, documents, prose
 from tests.samples import rows_of
 
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1f", "a", "the", "'s", "7", "é", "—", "😀", "."]
+FRAGMENTS = [*"  \n\t\xa0\u2003\u3000\x85\x1fa7é—😀.", "  ", "the", "'s"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -76,7 +76,7 @@ def test_sequences_are_tight_and_give_every_document_back(spark):
     rows = [*enumerate([*ODD_TEXTS, " a" * 63, " a" * 64, " a" * 127, prose(20_000, 1)]), (None, "no id")]
     rows += [(100 + seed, prose(seed % 30, seed)) for seed in range(200)]
     packed = pack_pieces(tokenize(documents(spark, rows), default_tokenizer(), 64), 64)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    sequences = {number: np.frombuffer(ids, "<u4").tolist() for number, ids, _ in assemble_sequences(packed).collect()}
     pieces, tokenizer = packed.orderBy("sequence_id", "offset").collect(), Tokenizer.from_file(str(default_tokenizer()))
 
     for doc_id, text in rows:
@@ -92,7 +92,8 @@ def test_sequences_are_tight_and_give_every_document_back(spark):
 
 
 def test_repeated_pieces_get_places_of_their_own_whatever_their_columns(spark):
-    pieces = small_frame(spark, [(1, 0, 4, "r", "o")] * 5, "doc_id bigint, piece int, length int, rank string, offset string")
+    schema = "doc_id bigint, piece int, length int, rank string, offset string"
+    pieces = small_frame(spark, [(1, 0, 4, "r", "o")] * 5, schema)
     packed = pack_pieces(pieces, capacity=8).select("rank", "sequence_id", "offset")
     assert rows_of(packed) == [("r", 0, 0), ("r", 0, 4), ("r", 1, 0), ("r", 1, 4), ("r", 2, 0)]
 

@@ -35,7 +35,7 @@ TABLE_OF = {
 }
 # Every name that the operators could use for a column of their own.
 CLASHING_NAMES = tuple(
-    sorted({name for file in Path(llm.__file__).parent.glob("*.py") for name in re.findall(r'"([a-z_]+)"', file.read_text())})
+    {name for file in Path(llm.__file__).parent.glob("*.py") for name in re.findall(r'"([a-z_]+)"', file.read_text())}
 )
 
 
@@ -44,7 +44,8 @@ def odd_dir(write_corpus):
     texts = [*ODD_TEXTS, prose(100, 1), edited(prose(100, 1), 0), *(f"{prose(50, seed)}\nfooter" for seed in range(12))]
     docs = [{"doc_id": number, "text": text, "lang": "en" if number % 3 else None} for number, text in enumerate(texts)]
     vectors = [{"vec_id": number, "embedding": [1.0, number / 10], "label": 1} for number in range(9)]
-    pages = [{"page_id": number, "url": url} for number, url in enumerate(["x://a.com/", "x://a.net/es/", "x://org/", ""])]
+    urls = ["x://a.com/", "x://a.net/es/", "x://org/", ""]
+    pages = [{"page_id": number, "url": url} for number, url in enumerate(urls)]
 
     def with_odd_rows(rows):
         key = next(iter(rows[0]))
@@ -89,14 +90,17 @@ def test_checksums_of_the_sample_documents_pieces(spark, sample_dir):
 
 def test_held_out_sample_documents_get_their_language(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
-    judged = queries.document_languages(spark, data_dir).join(queries.read_table(spark, data_dir, "documents"), "doc_id")
+    docs = queries.read_table(spark, data_dir, "documents")
+    judged = queries.document_languages(spark, data_dir).join(docs, "doc_id")
     rows = judged.drop("text").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     hits = [row.lang_pred == row.lang for row in rows if row.held_out]
     assert sum(hits) >= 0.98 * len(hits)
 
 
-@pytest.mark.parametrize(("query", "folds", "fold"), [(queries.document_languages, 5, 0), (queries.language_model_scores, 7, 2)])
+@pytest.mark.parametrize(
+    ("query", "folds", "fold"), [(queries.document_languages, 5, 0), (queries.language_model_scores, 7, 2)]
+)
 def test_nothing_is_learned_from_a_held_out_document(spark, write_corpus, query, folds, fold):
     docs = [{"doc_id": number, "text": prose(50, number), "lang": "en"} for number in range(20)]
     extra_id = next(number for number in range(20, 99) if zlib.crc32(b"%d" % number) % folds == fold)
@@ -115,7 +119,11 @@ def test_odd_rows_and_clashing_columns_give_one_result_each_even_if_tasks_die(sp
     table, read_table = queries.read_table(spark, odd_dir, TABLE_OF[query]), queries.read_table
     undisturbed = rows_of(query(spark, odd_dir))
     assert [row[:1] for row in undisturbed] == rows_of(table.select(table.columns[0]))
-    monkeypatch.setattr(queries, "read_table", lambda *source: dying_once(read_table(*source).select(*SCHEMAS[source[-1]])))
+
+    def read_without_extras(spark, data_dir, name):
+        return dying_once(read_table(spark, data_dir, name).select(*SCHEMAS[name]))
+
+    monkeypatch.setattr(queries, "read_table", read_without_extras)
     assert rows_of(query(spark, odd_dir)) == [pytest.approx(row) for row in undisturbed]
 
 
@@ -133,7 +141,7 @@ def test_each_stage_removes_what_it_is_there_for_and_nothing_else(spark, write_c
     clean, question = [prose(80, seed) for seed in range(12)], prose(15, 99)
     texts = [f"{text}\nAll rights reserved" for text in clean]
     texts += ["12345 ###", "日本語のテキスト", clean[0], edited(clean[1], 40), f"{prose(60, 50)} {question}"]
-    rows = [{"doc_id": number, "text": text, "lang": "en" if number < 12 else None} for number, text in enumerate(texts)]
+    rows = [{"doc_id": n, "text": text, "lang": "en" if n < 12 else None} for n, text in enumerate(texts)]
     data_dir = write_corpus(documents=rows, benchmark=[{"item_id": 1, "text": question}])
 
     docs, survivors = queries.read_table(spark, data_dir, "documents"), []

@@ -48,9 +48,10 @@ def test_exactly_the_repeated_windows_go(spark, monkeypatch, configure, bucket_s
     monkeypatch.setattr(suffix_dedup, "MAX_BUCKET_SUFFIXES", bucket_suffixes)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     passage, line, halves = prose(70, 0, "ru"), prose(25, 1), prose(60, 2)
-    texts = [*ODD_TEXTS, *(f"{prose(40, seed)} {passage if seed % 2 else line} {prose(40, seed + 99)}" for seed in range(10, 50))]
+    texts = [f"{prose(40, seed)} {passage if seed % 2 else line} {prose(40, seed + 99)}" for seed in range(10, 50)]
     texts += [f"{mark}{prose(99, size)[:size]}{mark}" for size in (199, 200, 201) for mark in "<>"]
-    texts += [halves, halves[:150], halves[150:300], "a" * 200, "b" * 201, "cd" * 900, prose(25, 3) * 3, prose(9, 6) * 5]
+    texts += [*ODD_TEXTS, halves, halves[:150], halves[150:300]]
+    texts += ["a" * 200, "b" * 201, "cd" * 900, prose(25, 3) * 3, prose(9, 6) * 5]
     texts += [prose(50_000, 4) + passage, prose(50_000, 4)[261_000:263_000], edited(prose(300, 5), 99), prose(300, 5)]
     assert results_of(spark, texts, 200) == list(removed_by_counting_windows(texts, 200))
 

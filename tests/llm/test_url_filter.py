@@ -68,17 +68,19 @@ def test_the_first_of_equally_long_rules_wins_and_verdicts_are_checked(spark):
 
 
 def test_log_ratios_are_those_of_plain_witten_bell_models(spark, as_if_large):
-    rows = [(address(seed, language, "test"), verdict) for seed in range(30) for language, verdict in (("en", ALLOW), ("de", BLOCK))]
+    verdicts = {"en": ALLOW, "de": BLOCK}
+    rows = [(address(seed, language, "test"), verdicts[language]) for seed in range(30) for language in verdicts]
     labelled = small_frame(spark, rows, "url string, verdict string")
     counted = labelled.where(F.pmod(F.xxhash64("url"), F.lit(5)) != 0).collect()
     allowed, blocked = ([url for url, own in counted if own == verdict] for verdict in (ALLOW, BLOCK))
     urls = ["", "😀😀\n", rows[0][0], address(99, "de", "test"), "https://" + "thing" * 4000]
-    found = {row.url: row.log_ratio for row in score_urls(pages_of(spark, urls), learn_url_model(labelled, 3)).collect()}
-    assert found == pytest.approx({url: log_likelihood(url, allowed, 3) - log_likelihood(url, blocked, 3) for url in urls})
+    found = dict(score_urls(pages_of(spark, urls), learn_url_model(labelled, 3)).select("url", "log_ratio").collect())
+    expected = {url: log_likelihood(url, allowed, 3) - log_likelihood(url, blocked, 3) for url in urls}
+    assert found == pytest.approx(expected)
 
 
 def test_urls_without_a_rule_are_judged_by_their_likeness_to_ruled_ones(spark):
-    urls = [address(seed, language, domain) for seed in range(150) for language, domain in (("en", "good"), ("de", "bad"))]
+    urls = [address(seed, *kind) for seed in range(150) for kind in (("en", "good"), ("de", "bad"))]
     unruled = [address(500 + seed, language, "other") for seed in range(50) for language in ("en", "de")]
     pages = pages_of(spark, [*urls, *unruled, address(1, "de", "good")])
     verdicts = [row.verdict for row in by_id(judge_urls(pages, [Rule(ALLOW, "good"), Rule(BLOCK, "bad")]), "page_id")]
