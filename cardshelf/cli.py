@@ -125,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument("--database", default=ServingTable.database)
     database.add_argument("--table", default=ServingTable.name)
     database.add_argument(
-        "--name-splits", type=lambda text: text.split(","), default=(), help="such as D,M,S: index and read names in ranges"
+        "--name-splits", type=lambda text: text.split(","), default=(), help="read names in ranges cut at, say, D,M,S"
     )
 
     output = argparse.ArgumentParser(add_help=False)

@@ -20,7 +20,7 @@ def is_json_object(text: Column) -> Column:
 
 
 def json_field(text: Column, key: str, data_type: str) -> Column:
-    """A top-level value under a type, or null unless the text is exactly one complete JSON object. It is parsed once."""
+    """A top-level value under a type, in one parse. Null unless the text is exactly one complete JSON object."""
     parsed = F.array(_parse_with_marker(text, f"`{key}`:{data_type}"))
     return F.transform(parsed, lambda objects: F.when(_ends_with_marker(objects), F.get(objects, 0)[key]))[0]
 
@@ -99,4 +99,5 @@ def _parse_with_marker(text: Column, *fields: str) -> Column:
 def _ends_with_marker(objects: Column) -> Column:
     """True where exactly one object came out before the marker."""
     markers = F.array(F.lit(None).cast("boolean"), F.lit(True))
-    return F.transform(objects, lambda found: F.when(found.isNull(), False).otherwise(found[_END_KEY])).eqNullSafe(markers)
+    found = F.transform(objects, lambda parsed: F.when(parsed.isNull(), False).otherwise(parsed[_END_KEY]))
+    return found.eqNullSafe(markers)

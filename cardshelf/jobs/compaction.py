@@ -32,7 +32,8 @@ class DifferenceStore:
         self._spark = spark
         self._columns = [key.lower() for key in DECLARED_FIELDS[kind]]
         self._card_id = "id" if kind == CARDS else "cardid"
-        schema = f"snapshot_date date, digest binary, change bigint, card_id string, {ddl(DECLARED_FIELDS[kind]).lower()}"
+        row = ddl(DECLARED_FIELDS[kind]).lower()
+        schema = f"snapshot_date date, digest binary, change bigint, card_id string, {row}"
         self._table = DailyTable(spark, path, schema)
 
     def days(self) -> list[date]:
@@ -60,7 +61,7 @@ class DifferenceStore:
         return self._restored([day]).drop("snapshot_date")
 
     def verify(self, snapshots: DataFrame, days: Sequence[date]) -> None:
-        """Fail unless restoring each of ``days`` gives exactly its rows in ``snapshots``, in all columns and with repeats."""
+        """Fail unless each of ``days`` is restored to its rows in ``snapshots``, in all columns and with repeats."""
         surplus = (
             self._restored(days)
             .withColumn("surplus", F.lit(1))
@@ -109,7 +110,8 @@ class DifferenceStore:
         """The distinct rows of each of ``days``, with their ``copies``. A digest has at most one stored row per day."""
         history = Window.partitionBy("digest").orderBy("snapshot_date")
         listed = F.lit(list(days)).cast("array<date>")
-        holds_on = F.filter(listed, lambda day: (day >= F.col("snapshot_date")) & ~(day >= F.col("until")).eqNullSafe(True))
+        since, until = F.col("snapshot_date"), F.col("until")
+        holds_on = F.filter(listed, lambda day: (day >= since) & (until.isNull() | (day < until)))
         return (
             self._table.read()
             .where(F.col("snapshot_date") <= max(days, default=None))

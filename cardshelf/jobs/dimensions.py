@@ -1,4 +1,4 @@
-"""The nested card snapshots as dimension and link tables with stable integer keys, for tools that cannot query lists."""
+"""The card snapshots as dimension and link tables with stable integer keys, for tools that cannot query lists."""
 
 from collections.abc import Sequence
 from datetime import date

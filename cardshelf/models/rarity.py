@@ -59,4 +59,5 @@ def _usual_rarity(cards: DataFrame) -> DataFrame:
 
 def _features(cards: DataFrame) -> DataFrame:
     tokens = F.concat(labelled("word", words("text")), labelled("type", words("type")), labelled("color", "colors"))
-    return describe_names(cards.select("name", *_DESCRIPTION), tokens, rules_features() | {"cost": amount(F.col("cmc"))})
+    numbers = rules_features() | {"cost": amount(F.col("cmc"))}
+    return describe_names(cards.select("name", *_DESCRIPTION), tokens, numbers)

@@ -58,8 +58,9 @@ def amount(value: Column) -> Column:
 
 
 def describe_names(printings: DataFrame, tokens: Column, numbers: Mapping[str, Column]) -> DataFrame:
-    """One row per ``name``: the hashed ``tokens`` of all its distinct printings, and the mean of each of ``numbers``."""
-    described = materialize(printings.distinct().withColumns({"tokens": tokens, **numbers}).select("name", "tokens", *numbers))
+    """One row per ``name``: the hashed ``tokens`` of all its distinct printings, and the means of ``numbers``."""
+    features = {"tokens": tokens, **numbers}
+    described = materialize(printings.distinct().withColumns(features).select("name", *features))
     token_hash = F.pmod(F.hash("token"), F.lit(_TOKEN_HASHES))
     pooled = described.select("name", F.explode("tokens").alias("token")).select("name", token_hash.alias("token"))
     return (

@@ -106,7 +106,8 @@ class ServingTable:
             return [f"MOD({row_hash}, {self.connections}) = {part}" for part in range(self.connections)]
         # A range excludes all ranges before it, because the database may sort the splits in another order.
         passed = [f"{name} >= '{split}'" for split in self.name_splits]
-        first, *middle = (" AND ".join([*passed[:n], f"{name} < '{split}'"]) for n, split in enumerate(self.name_splits))
+        below = [f"{name} < '{split}'" for split in self.name_splits]
+        first, *middle = (" AND ".join([*passed[:place], limit]) for place, limit in enumerate(below))
         return [f"({first} OR {name} IS NULL)", *middle, " AND ".join(passed)]
 
     def sibling(self, role: str) -> "ServingTable":

@@ -118,7 +118,8 @@ def fetch_to_the_end(service: PagedService, fetch_range: Callable[[PagedService]
         size = max(MIN_BLOCK_PAGES, service.concurrency, (first - service.first_page) // 4)
         blocks.append(fetch_range(replace(service, first_page=first, last_page=first + size - 1)))
         good = materialize(classify_pages(blocks[-1]).select("page", "page_state")).where(is_good_page())
-        good_pages, last_filled = good.agg(F.count("*"), F.max(F.when(F.col("page_state") == "ok", F.col("page")))).first()
+        filled_page = F.when(F.col("page_state") == "ok", F.col("page"))
+        good_pages, last_filled = good.agg(F.count("*"), F.max(filled_page)).first()
         tail = good if last_filled is None else good.where(F.col("page") > last_filled)
         empty_pages, end = tail.agg(F.count("*"), F.min("page")).first()
         if empty_pages >= EMPTY_PAGES_AT_END:

@@ -42,7 +42,8 @@ def test_every_day_is_restored_from_its_differences_alone(spark, table, tmp_path
 
     differences, whole_row = DifferenceStore(spark, str(tmp_path), "cards"), comparable_text(CARD_COLUMNS)
     for day in days:
-        assert rows_of(differences.restore(day).select(whole_row)) == rows_of(snapshot_select(snapshots, day).select(whole_row))
+        restored, snapshot = differences.restore(day), snapshot_select(snapshots, day)
+        assert rows_of(restored.select(whole_row)) == rows_of(snapshot.select(whole_row))
     assert spark.read.parquet(str(tmp_path)).where("card_id = 'a'").count() == 1
     with pytest.raises(RestoreMismatchError, match=f"first on {TUESDAY}"):
         differences.verify(snapshots.distinct(), list(days))
@@ -74,4 +75,5 @@ def test_a_repair_fills_gaps_reattaches_strays_and_quarantines_the_rest(table, t
         ("shared", "a", WEDNESDAY),
     ]
     assert rows_of(repaired.quarantined_cards.select("name", "reason")) == [("No id", "no_id")]
-    assert rows_of(repaired.quarantined_translations.select("cardid", "reason")) == [(None, "no_cardid"), ("gone", "no_card")]
+    strays = repaired.quarantined_translations.select("cardid", "reason")
+    assert rows_of(strays) == [(None, "no_cardid"), ("gone", "no_card")]

@@ -86,7 +86,8 @@ def test_a_rare_token_a_second_printing_and_a_large_amount_all_reach_the_feature
     rows += [{"name": "reprinted", "text": text, "power": "25"} for text in (common, "a unique phrase")]
     rows += [{"name": "strong", "text": common, "power": "99"}]
     names = describe_names(table("cards", rows), words("text"), {"strength": amount(F.col("power"))})
-    features = dict(fit_and_reload(names, ["strength"], [], str(tmp_path)).transform(names)["name", "features"].collect())
+    model = fit_and_reload(names, ["strength"], [], str(tmp_path))
+    features = dict(model.transform(names).select("name", "features").collect())
     assert set(features["reprinted"].indices) > set(features["usual 0"].indices)
     assert features["usual 0"].numNonzeros() > 550
     assert features["strong"][0] > features["usual 0"][0]

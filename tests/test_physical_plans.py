@@ -95,7 +95,7 @@ def test_a_new_day_is_pushed_into_every_scan_of_the_raw_tables(spark, tmp_path,
 
     run([MONDAY])
     plans, put = [], DailyTable.put
-    monkeypatch.setattr(DailyTable, "put", lambda table, days, rows: plans.append(plan_of(rows)) or put(table, days, rows))
+    monkeypatch.setattr(DailyTable, "put", lambda *arguments: plans.append(plan_of(arguments[-1])) or put(*arguments))
     run([MONDAY, TUESDAY])
     scans = re.findall(r"/(?:cards|translations)\.parquet\]\n(.*)", "".join(plans))
     assert scans

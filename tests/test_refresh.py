@@ -153,7 +153,8 @@ def test_a_live_refresh_serves_every_page_of_a_long_catalog(spark, tmp_path, ser
 
 def test_a_last_page_that_still_holds_cards_is_reported(refresh):
     report = refresh(PAGES[:2], MONDAY)
-    assert (report.outcome, report.warning) == (Outcome.PUBLISHED, "the last page, 2, still holds cards, so more may follow it")
+    assert report.outcome == Outcome.PUBLISHED
+    assert report.warning == "the last page, 2, still holds cards, so more may follow it"
 
 
 def test_the_report_of_a_refused_run_leads_to_every_bad_page(spark, refresh):

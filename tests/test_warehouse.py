@@ -114,7 +114,8 @@ def test_every_line_is_either_quarantined_unchanged_or_passed_on_as_standard_jso
 
 def test_line_breaks_inside_an_accepted_line_do_not_split_it(spark, table, tmp_path):
     texts = enumerate(['{"id":\r"a"},', '{"id":\n"b"}\r\n'])
-    lines = table("landed_lines", [{"line_id": n, "run_date": MONDAY, "kind": "cards", "line_text": t} for n, t in texts])
+    rows = [{"line_id": number, "run_date": MONDAY, "kind": "cards", "line_text": text} for number, text in texts]
+    lines = table("landed_lines", rows)
     warehouse = Warehouse(spark, str(tmp_path))
     assert load_snapshots(warehouse, lines, "cards") == {}
     assert rows_of(warehouse.table("cards").select("id")) == [("a",), ("b",)]
