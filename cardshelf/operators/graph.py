@@ -71,12 +71,13 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     path of N nodes takes about log N passes, with or without twigs on it.
     """
     steps = links.withColumn("length", F.lit(1).cast("bigint"))
-    frontiers = [sources.select("node", F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("source"))]
-    if not _spread(frontiers, repeat(steps, _PLAIN_PASSES)):
+    near, far = [sources.select("node", F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("source"))], []
+    if not _spread(near, repeat(steps, _PLAIN_PASSES)):
         # Without shortcuts the first offer to a node is its best, so links into reached nodes are useless.
-        reached = _union(frontiers).select(F.col("node").alias("neighbour"))
-        _spread(frontiers, _lengthening_routes(store(balanced_join(steps, reached, ["neighbour"], "left_anti"))))
-    return _least_per_node(_union(frontiers))
+        reached = _union(near).select(F.col("node").alias("neighbour"))
+        far.append(near.pop())
+        _spread(far, _lengthening_routes(store(balanced_join(steps, reached, ["neighbour"], "left_anti"))))
+    return _least_per_node(_union([*near, *far]))
 
 
 def _pick_leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -116,8 +117,11 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
 
 def _spread(frontiers: list[DataFrame], passes: Iterable[DataFrame]) -> bool:
     """Add one frontier for each table of routes in ``passes``. True once a pass improves no node."""
+    tried = None
     for routes in passes:
-        offers = balanced_join(routes, frontiers[-1], ["node"]).select(
+        # Routes that are new are news to the earlier frontiers too.
+        offering, tried = frontiers[-1] if routes is tried else _union(frontiers), routes
+        offers = balanced_join(routes, offering, ["node"]).select(
             F.col("neighbour").alias("node"), (F.col("hops") + F.col("length")).alias("hops"), "source"
         )
         improved = store(_improvements(_union(frontiers), materialize(_least_per_node(offers))))
