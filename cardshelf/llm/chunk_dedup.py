@@ -22,8 +22,8 @@ from cardshelf.llm.spans import SPAN_SCHEMA, remove_spans, span_batch
 # Each step shifts the hash left by one bit, so a 16-bit hash forgets a byte after 16 steps.
 GEAR_WINDOW = 16
 GEAR = scramble(np.arange(256)).astype(np.uint16)
-# Text with a short period has no lowest hash, and is cut into chunks of this length.
-MAX_CHUNK_BYTES = 1024
+# No chunk is longer than this many times the radius.
+MAX_CHUNK_RADII = 6
 
 _DIGEST_BYTES = 16
 
@@ -40,6 +40,8 @@ def remove_repeated_chunks(docs: DataFrame, radius: int = 24, min_run_bytes: int
         min_run_bytes: neighbouring repeated chunks go only if they are this long together, so that
             common phrases stay. The defaults find repeated passages from about 40 words up.
     """
+    if 2 * radius < GEAR_WINDOW:
+        raise ValueError(f"radius must be at least {GEAR_WINDOW // 2}")
     chunks = keyed_texts(docs).mapInArrow(
         lambda batches: (_chunk_batch(batch, radius) for batch in batches), f"{SPAN_SCHEMA}, digest binary"
     )
@@ -75,11 +77,11 @@ def chunk_bounds(texts: Ragged, radius: int) -> np.ndarray:
     sees_own_text_only = (cuts - radius - GEAR_WINDOW >= texts.bounds[rows]) & (cuts + radius < texts.bounds[rows + 1])
     bounds = np.union1d(cuts[sees_own_text_only], texts.bounds)
 
-    overruns = (np.diff(bounds) - 1) // MAX_CHUNK_BYTES
-    forced = np.repeat(bounds[:-1], overruns) + ranges(np.ones_like(overruns), overruns) * MAX_CHUNK_BYTES
-    for _ in range(3):
-        forced -= is_inside_character[forced]
-    return np.union1d(bounds, forced)
+    # In text with a short period no hash is the lowest alone. It is cut at even steps, each moved to a lowest hash.
+    gaps = np.diff(bounds)
+    steps = np.where(gaps > MAX_CHUNK_RADII * radius, gaps // (2 * radius) - 1, 0)
+    forced = np.repeat(bounds[:-1], steps) + 2 * radius * ranges(np.ones_like(steps), steps)
+    return np.union1d(bounds, forced + ranks[forced[:, None] + np.arange(radius)].argmin(axis=1))
 
 
 def _chunk_batch(batch: pa.RecordBatch, radius: int) -> pa.RecordBatch:

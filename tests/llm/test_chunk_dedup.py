@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from cardshelf.llm.arrays import Ragged
-from cardshelf.llm.chunk_dedup import GEAR, MAX_CHUNK_BYTES, chunk_bounds, gear_hashes, remove_repeated_chunks
+from cardshelf.llm.chunk_dedup import GEAR, MAX_CHUNK_RADII, chunk_bounds, gear_hashes, remove_repeated_chunks
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose
 from tests.samples import rows_of
 
@@ -43,7 +43,7 @@ def test_an_insertion_changes_only_the_chunks_around_it():
 @pytest.mark.parametrize("text", ["a" * 5000, "x" + "😀" * 2000, prose(500, 1, "ru").replace(" ", "")], ids=len)
 def test_chunks_are_bounded_and_split_no_character(text):
     assert "".join(chunk.decode() for chunk in chunks_of(text)) == text
-    assert max(map(len, chunks_of(text))) <= MAX_CHUNK_BYTES + 3
+    assert max(map(len, chunks_of(text))) <= MAX_CHUNK_RADII * 24
 
 
 @pytest.mark.parametrize(("min_run_bytes", "batch_rows"), [(1, "2"), (96, "10000")])
@@ -64,6 +64,13 @@ def test_passages_of_fifty_words_go_from_later_documents_and_other_text_stays(sp
     assert all(row.n_removed > 0 and row.text.startswith(prose(40, row.doc_id)) for row in cleaned[100:])
 
 
+def test_one_word_over_and_over_is_cut_down(spark):
+    text = f"{prose(40, 1)} {'and ' * 200}{prose(40, 2)}"
+    (cleaned,) = remove_repeated_chunks(documents(spark, [(0, text)])).collect()
+    assert cleaned.text.count("and ") < 60
+    assert cleaned.text.startswith(prose(40, 1)) and cleaned.text.endswith(prose(40, 2))
+
+
 def test_a_repeated_row_is_one_document_and_a_null_id_comes_last(spark):
     text = prose(100, 1)
     cleaned = remove_repeated_chunks(documents(spark, [(None, text), (7, text), (7, text), (8, text)]))
