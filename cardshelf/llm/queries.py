@@ -108,3 +108,17 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked: by ``URL_RULES``, or else by its likeness to what they decide."""
     return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+QUERIES = (
+    chunk_dedup,
+    benchmark_contamination,
+    document_languages,
+    language_model_scores,
+    line_dedup,
+    near_duplicates,
+    substring_dedup,
+    packed_documents,
+    embedding_duplicates,
+    url_verdicts,
+)

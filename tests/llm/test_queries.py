@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from cardshelf import llm
 from cardshelf.llm import queries, queries_sql
+from cardshelf.llm.__main__ import main
 from cardshelf.llm.tokenization import default_tokenizer
 from cardshelf.workspace import store
 from tests.llm.conftest import SCHEMAS
@@ -21,18 +22,8 @@ from tests.llm.test_suffix_dedup import removed_by_counting_windows
 from tests.samples import rows_of
 from tests.test_lost_tasks import dying_once
 
-TABLE_OF = {
-    queries.chunk_dedup: "documents",
-    queries.benchmark_contamination: "documents",
-    queries.document_languages: "documents",
-    queries.language_model_scores: "documents",
-    queries.line_dedup: "documents",
-    queries.near_duplicates: "documents",
-    queries.substring_dedup: "documents",
-    queries.packed_documents: "documents",
-    queries.embedding_duplicates: "embeddings",
-    queries.url_verdicts: "pages",
-}
+TABLE_OF = dict.fromkeys(queries.QUERIES, "documents")
+TABLE_OF |= {queries.embedding_duplicates: "embeddings", queries.url_verdicts: "pages"}
 # Every name that the operators could use for a column of their own.
 CLASHING_NAMES = tuple(
     {name for file in Path(llm.__file__).parent.glob("*.py") for name in re.findall(r'"([a-z_]+)"', file.read_text())}
@@ -127,6 +118,12 @@ def test_odd_rows_and_clashing_columns_give_one_result_each_even_if_tasks_die(sp
     assert rows_of(query(spark, odd_dir)) == [pytest.approx(row) for row in undisturbed]
 
 
+def test_the_command_line_writes_a_whole_result(spark, sample_dir, tmp_path):
+    main(["chunk_dedup", "--data-dir", sample_dir, "--output", f"{tmp_path}/result"])
+    docs = queries.read_table(spark, sample_dir, "documents")
+    assert spark.read.parquet(f"{tmp_path}/result").count() == docs.count()
+
+
 def test_stages_pass_on_every_column_of_odd_documents(spark, odd_dir):
     docs = queries.read_table(spark, odd_dir, "documents")
     extras = [name for name in docs.columns if name not in SCHEMAS["documents"]]
