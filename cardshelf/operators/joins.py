@@ -75,13 +75,18 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return df.hint("broadcast" if size_bytes <= broadcast_limit(df.sparkSession) else "merge")
 
 
+def numbers_fit_broadcast(df: DataFrame) -> bool:
+    """Whether one number for each row of ``df``, which is counted, could be broadcast."""
+    return df.count() * 2 * _FIELD_BYTES <= broadcast_limit(df.sparkSession)
+
+
 def split_by_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows of ``table`` whose keys may occur in ``batch``, and those whose keys surely do not. Null equals null.
 
     This keeps most of a large table out of the shuffle in which it meets a small batch. The hashes
     of the batch's keys are broadcast if their number allows it. If not, the first part is the whole table.
     """
-    if batch.count() * 2 * _FIELD_BYTES > broadcast_limit(table.sparkSession):
+    if not numbers_fit_broadcast(batch):
         return table, table.limit(0)
     hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_hash")))
     matches = F.xxhash64(*keys) == F.col("_hash")

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from cardshelf.functions.json_text import is_json_object, json_field, with_key, without_key
 from cardshelf.functions.text import is_filled
-from cardshelf.operators.joins import broadcast_if_small
+from cardshelf.operators.joins import numbers_fit_broadcast
 from cardshelf.schemas import CARDS, NESTED_TRANSLATIONS, api_spelling
-from cardshelf.workspace import materialize
 
 GOOD_PAGE_STATES = ("ok", "empty")
 
@@ -28,7 +27,8 @@ def only_latest(rows: DataFrame, responses: DataFrame) -> DataFrame:
     The winners are found from the ids alone, and while those fit a broadcast no row is moved.
     """
     latest = responses.groupBy("run_date", "page").agg(F.max("request_id").alias("request_id"))
-    return rows.join(broadcast_if_small(materialize(latest.select("request_id"))), "request_id")
+    strategy = "broadcast" if numbers_fit_broadcast(responses) else "merge"
+    return rows.join(latest.select("request_id").hint(strategy), "request_id")
 
 
 def parse_records(record_type: str = "string", key: str = CARDS) -> Column:

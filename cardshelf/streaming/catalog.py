@@ -68,7 +68,8 @@ class PageIngest(StreamingJob):
         arrived = responses.select(*request, F.inline_outer(translated)).select(
             *request, F.col("id").alias("cardid"), F.explode_outer(NESTED_TRANSLATIONS).alias("entry")
         )
-        return only_latest(stored.unionByName(arrived), stored.select(request).unionByName(responses.select(request)))
+        requests = stored.select(request).distinct().unionByName(responses.select(request))
+        return only_latest(stored.unionByName(arrived), requests)
 
 
 class LocalizedCatalog(StreamingJob):
