@@ -138,7 +138,7 @@ def test_archetypes_are_a_settled_clustering_with_exact_distances(spark, cards,
 def test_rare_traits_still_tell_names_apart_when_there_are_more_than_dimensions(table, tmp_path, monkeypatch):
     monkeypatch.setattr(trait_models, "MAX_DIMENSIONS", 64)
     shared = [f"shared {number}" for number in range(64)]
-    cards = table("cards", [{"name": name, "types": shared, "subtypes": [name]} for name in "abc"])
+    cards = table("cards", [{"name": name, "types": shared, "subtypes": list(name)} for name in ("abc", "def", "ghi")])
     assert card_archetypes(cards, str(tmp_path)).select("cluster").distinct().count() == 3
 
 
