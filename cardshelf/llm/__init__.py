@@ -1,6 +1,6 @@
 """Preparing text for language-model training: filtering, deduplication, scoring and packing.
 
-Most operators take a DataFrame with ``doc_id`` and ``text``. Unless a docstring says otherwise:
+Most operators take a DataFrame with an integer ``doc_id`` and a ``text``. Unless a docstring says otherwise:
 
 - every input row yields one output row, so an empty table yields an empty table;
 - a null text is treated as an empty one, and ids may be null or repeated;

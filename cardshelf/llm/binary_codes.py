@@ -7,7 +7,7 @@ import numpy as np
 from cardshelf.llm.arrays import scramble
 
 _MIN_BITS = 128
-_ROTATION_ROUNDS = 3
+_TRANSFORMS = 3
 
 
 def rotate(vectors: np.ndarray) -> np.ndarray:
@@ -17,7 +17,7 @@ def rotate(vectors: np.ndarray) -> np.ndarray:
     """
     bits = max(_MIN_BITS, 64 * math.ceil(vectors.shape[1] / 64))
     rotated = np.pad(vectors, [(0, 0), (0, bits - vectors.shape[1])])
-    for flips in scramble(np.arange(_ROTATION_ROUNDS * bits)).view(np.int64).reshape(-1, bits) < 0:
+    for flips in scramble(np.arange(_TRANSFORMS * bits)).view(np.int64).reshape(-1, bits) < 0:
         spectrum = np.fft.fft(np.where(flips, -rotated, rotated), norm="ortho")
         rotated = spectrum.real - spectrum.imag
     return rotated

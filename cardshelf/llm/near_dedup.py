@@ -110,7 +110,8 @@ def _sketch(similarity: Similarity) -> Column:
         has_words = spaced.lengths > 1
         signatures = Shingles.of(spaced, similarity.shingle_words).signatures(similarity.bands * similarity.band_size)
         buckets = band_hashes(signatures[has_words], similarity.bands)
-        digests = [xxhash.xxh3_128_digest(words if len(words) > 1 else text) for words, text in zip(spaced, texts)]
+        contents = (words if len(words) > 1 else text for words, text in zip(spaced, texts, strict=True))
+        digests = [xxhash.xxh3_128_digest(content) for content in contents]
         return struct_array(
             n_bytes=texts.lengths,
             digest=pa.array(digests, pa.binary(), mask=is_null),

@@ -105,7 +105,7 @@ def learn_url_model(labelled: DataFrame, order: int = 4) -> UrlModel:
     """Count both models from the distinct rows of ``url`` and ``verdict``, and calibrate their ratio.
 
     The calibration fits two normal distributions of equal variance to the log ratios of held-out URLs.
-    If those do not tell the verdicts apart, the log ratio is taken as the log odds that it would ideally be.
+    If those do not tell the verdicts apart, the log ratio itself is taken as the log odds of allowing.
     """
     examples = store(labelled.select("url", "verdict").dropna().where(F.col("verdict").isin(*VERDICTS)).distinct())
     is_held_out = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
