@@ -13,11 +13,11 @@ _MEANING = ["local_word", "english_word"]
 
 
 def rules_lexicon(
-    cards: DataFrame, translations: DataFrame, language: str = SERVED_LANGUAGE, rounds: int = 10
+    cards: DataFrame, translations: DataFrame, language: str = SERVED_LANGUAGE, passes: int = 10
 ) -> DataFrame:
     """Each ``local_word`` with its likeliest ``english_word``, that ``probability``, and its ``pair_count``.
 
-    It learns from the distinct pairs of a rules text and its translation. In each round, every English
+    It learns from the distinct pairs of a rules text and its translation. In each pass, every English
     word of a pair shares one unit among the pair's local words, by how likely each is to mean it.
     What a local word has received over all pairs then gives its new probabilities.
     """
@@ -26,7 +26,7 @@ def rules_lexicon(
     english, local = _counted_words(pairs, "text", "english"), _counted_words(pairs, "local_text", "local")
     meetings = store(english.join(local, "pair"))
     meanings = _estimate(meetings.withColumn("probability", F.lit(1.0)))
-    for _ in range(rounds - 1):
+    for _ in range(passes - 1):
         meanings = _estimate(balanced_join(meetings, meanings, _MEANING))
 
     likeliest = F.min(F.struct(-F.round("probability", 6), "english_word", "probability"))

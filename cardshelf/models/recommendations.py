@@ -33,13 +33,13 @@ class RecommenderSettings:
 
     Attributes:
         themes: how many themes the grouping starts with. Those that attract no session vanish.
-        rounds: how often searches and sessions regroup.
+        passes: how often searches and sessions regroup.
         themes_per_session: a session's searches count in so many of the themes that suit it best.
     """
 
     recommendations: int = 5
     themes: int = 256
-    rounds: int = 2
+    passes: int = 2
     themes_per_session: int = 3
 
 
@@ -146,7 +146,7 @@ def learn(log: SearchLog, settings: RecommenderSettings = RecommenderSettings())
     training, unseen = _hold_out_last(log.searches, _BLEND_FOLDS)
     by_popularity = number_rows(training.groupBy("result").count(), [F.desc("count"), "result"], "rank")
     themes = by_popularity.select("result", (F.col("rank") % settings.themes).cast("int").alias("theme"))
-    for _ in range(settings.rounds):
+    for _ in range(settings.passes):
         sessions = _best_themes(training, themes, "session_id", settings)
         themes = _best_themes(training, sessions, "result", settings)
 

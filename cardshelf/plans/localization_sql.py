@@ -86,14 +86,14 @@ SELECT language, column_name, n AS value_count, ascending[(50 * n + 99) // 100]
        ascending[(95 * n + 99) // 100] AS p95, ascending[(99 * n + 99) // 100] AS p99, ascending[n] AS max_chars
 FROM lengths"""
 
-_LEXICON_ROUNDS = ",".join(
+_LEXICON_PASSES = ",".join(
     f"""
-round_{number} AS MATERIALIZED (
+pass_{number} AS MATERIALIZED (
     SELECT local_word, english_word, sum(share) / sum(sum(share)) OVER (PARTITION BY local_word) AS probability
     FROM (SELECT local_word, english_word,
                  english_times * local_times * probability
                      / sum(local_times * probability) OVER (PARTITION BY pair, english_word) AS share
-          FROM meetings JOIN round_{number - 1} USING (local_word, english_word))
+          FROM meetings JOIN pass_{number - 1} USING (local_word, english_word))
     GROUP BY local_word, english_word)"""
     for number in range(1, 11)
 )
@@ -108,7 +108,7 @@ english AS (
     SELECT *, count(*) AS english_times FROM (SELECT pair, unnest(english) AS english_word FROM pairs) GROUP BY ALL),
 german AS (SELECT *, count(*) AS local_times FROM (SELECT pair, unnest(german) AS local_word FROM pairs) GROUP BY ALL),
 meetings AS MATERIALIZED (SELECT * FROM english JOIN german USING (pair)),
-round_0 AS (SELECT DISTINCT local_word, english_word, 1::DOUBLE AS probability FROM meetings),{_LEXICON_ROUNDS}
+pass_0 AS (SELECT DISTINCT local_word, english_word, 1::DOUBLE AS probability FROM meetings),{_LEXICON_PASSES}
 SELECT local_word, english_word, probability, pair_count
-FROM round_10 JOIN (SELECT local_word, count(DISTINCT pair) AS pair_count FROM meetings GROUP BY ALL) USING (local_word)
+FROM pass_10 JOIN (SELECT local_word, count(DISTINCT pair) AS pair_count FROM meetings GROUP BY ALL) USING (local_word)
 QUALIFY row_number() OVER (PARTITION BY local_word ORDER BY round(probability, 6) DESC, english_word) = 1"""

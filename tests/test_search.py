@@ -119,4 +119,4 @@ def test_collated_groups_match_folding_case_and_accents_by_hand(spark):
     served = catalog_of(spark, rows)
     expected = {(*min(members), len(members), len(set(members))) for members in groups.values()}
     assert set(rows_of(collated_groups(served))) == expected
-    assert set(rows_of(distinct_rows(served, "UNICODE_CI_AI"))) == {row[:3] for row in expected}
+    assert set(rows_of(distinct_rows(served, collation="UNICODE_CI_AI"))) == {row[:3] for row in expected}
