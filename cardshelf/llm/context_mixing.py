@@ -7,7 +7,8 @@ online while they read a text and start afresh with the next one, so a score dep
 the tables and that text.
 
 The tables count half-bytes. One cell holds the four logits along its half-byte's path, each signed
-to favour the bit that the half-byte really has there, so one lookup serves four bits.
+to favour the bit that the half-byte really has there, so one lookup serves four bits. The lowest bit
+of the first logit is given over to saying whether the context is trusted.
 """
 
 import math
@@ -19,7 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardshelf.llm.arrays import GOLDEN_RATIO, Ragged, bounds_of, eight_bytes_from, ranges, struct_array, text_blocks
+from cardshelf.llm.arrays import (
+    GOLDEN_RATIO,
+    Ragged,
+    bounds_of,
+    eight_bytes_from,
+    ranges,
+    run_bounds,
+    struct_array,
+    text_blocks,
+)
 from cardshelf.llm.corpus import text_bytes, with_fields
 
 # Closes every text, so that the probabilities of all texts add up to one. UTF-8 never uses this byte.
@@ -32,19 +42,20 @@ _PAGE_CELLS = 2**16
 _PSEUDO_COUNT = 0.2
 # Logits are stored as signed bytes, in steps of one over this.
 _LOGIT_STEPS = 12
-# The gate tells apart which predictors have seen their context at least this often.
+# A predictor is trusted where it has seen its context at least this often.
 _TRUSTED_COUNT = 24
 
 _MIXER_RATE = 0.3
 _MAP_RATE = 0.1
 _MAX_STEP = 0.1
-_MAX_NATS_PER_BIT = 30
-# The probability map is a weighted sum of the mixed logit clipped at these sizes: a line that bends at each.
-_MAP_KNOTS = np.array([1, 3, np.inf], np.float32).reshape(-1, 1, 1)
+_MAX_WEIGHT = 4
+_MAP_KNOTS = (1, 3, 16)
 # Mixer and map learn after each stretch of a text. Stretches grow as the weights settle.
 _FIRST_STRETCH_BYTES = 128
+_LONGEST_STRETCH_BYTES = 2**13
 
-_BYTES_AT_ONCE = 2**13
+_BYTES_AT_ONCE = 2**14
+_COUNT_BYTES = 2**20
 _SCORE_BYTES = 2**22
 
 
@@ -52,7 +63,7 @@ _SCORE_BYTES = 2**22
 class Context:
     """What one predictor looks at: the last ``order`` bytes, hashed to ``table_bits`` bits.
 
-    With ``word_only``, bytes before the last white space are left out. A table takes 65 bytes per hash value.
+    With ``word_only``, bytes before the last white space are left out. A table takes 64 bytes per hash value.
     """
 
     order: int
@@ -75,11 +86,10 @@ CONTEXTS = (Context(2, 16), Context(4, 18), Context(6, 19, word_only=True))
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The tables of all ``contexts`` end to end: four logits per cell, and per row whether it is ``trusted``."""
+    """The tables of all ``contexts`` end to end, as ``cells`` of four logits each."""
 
     contexts: tuple[Context, ...]
-    logits: np.ndarray
-    trusted: np.ndarray
+    cells: np.ndarray
 
 
 def learn_contexts(docs: DataFrame, contexts: tuple[Context, ...] = CONTEXTS) -> ContextModel:
@@ -92,16 +102,13 @@ def learn_contexts(docs: DataFrame, contexts: tuple[Context, ...] = CONTEXTS) ->
         docs.select(text_bytes())
         .mapInArrow(lambda batches: _count_pages(batches, contexts), "page int, cells binary, counts binary")
         .groupBy("page")
-        .applyInArrow(_finish_page, "page int, logits binary, trusted binary")
+        .applyInArrow(_finish_page, "page int, cells binary")
         .toArrow()
     )
-    page_count = sum(context.cells for context in contexts) // _PAGE_CELLS
-    logits = np.zeros((page_count, _PAGE_CELLS), np.uint32)
-    trusted = np.zeros((page_count, _PAGE_CELLS // _ROW_CELLS), np.uint8)
-    for page, page_logits, page_trusted in zip(*pages.columns, strict=True):
-        logits[page.as_py()] = np.frombuffer(page_logits.as_py(), np.uint32)
-        trusted[page.as_py()] = np.frombuffer(page_trusted.as_py(), np.uint8)
-    return ContextModel(contexts, logits.ravel(), trusted.ravel())
+    cells = np.zeros(sum(context.cells for context in contexts), "<u4").reshape(-1, _PAGE_CELLS)
+    for page, content in zip(*pages.columns, strict=True):
+        cells[page.as_py()] = np.frombuffer(content.as_py(), "<u4")
+    return ContextModel(contexts, cells.ravel())
 
 
 def score_contexts(docs: DataFrame, model: ContextModel) -> DataFrame:
@@ -109,12 +116,11 @@ def score_contexts(docs: DataFrame, model: ContextModel) -> DataFrame:
 
     A-Z are lower-cased, and the end of the text counts as one more byte. A null text is scored as an empty one.
     """
-    contexts = model.contexts
-    tables = docs.sparkSession.sparkContext.broadcast((model.logits, model.trusted))
+    contexts, cells = model.contexts, docs.sparkSession.sparkContext.broadcast(model.cells)
 
     @F.arrow_udf("score double, bits_per_byte double")
     def mix_contexts(texts: pa.Array) -> pa.Array:
-        local, texts = ContextModel(contexts, *tables.value), Ragged.of_texts(texts)
+        local, texts = ContextModel(contexts, cells.value), Ragged.of_texts(texts)
         bits = np.concatenate([code_lengths(block, local) for _, block in texts.blocks(_SCORE_BYTES)])
         return struct_array(score=-bits * math.log10(2), bits_per_byte=bits / (texts.lengths + 1))
 
@@ -123,35 +129,30 @@ def score_contexts(docs: DataFrame, model: ContextModel) -> DataFrame:
 
 def code_lengths(texts: Ragged, model: ContextModel) -> np.ndarray:
     """The bits that each text costs. Texts are read side by side, one stretch of each at a time."""
-    stream, predictors = _Stream(texts), len(model.contexts)
-    mixer = _Weights(len(texts), [_prior(gate, predictors) for gate in range(2**predictors)], _MIXER_RATE)
-    # The map starts as the identity: only the logit that is not clipped has any weight.
-    refiner = _Weights(len(texts), [np.isinf(_MAP_KNOTS.ravel())], _MAP_RATE)
-    nats = np.zeros(len(texts))
-    for rows, starts, lengths in stream.stretches():
-        table_rows, cells = stream.cells(ranges(starts, lengths), model.contexts)
-        gates = sum(is_trusted * 2**predictor for predictor, is_trusted in enumerate(model.trusted.take(table_rows)))
-        logits = model.logits.take(cells).view(np.int8).transpose(0, 2, 1).astype(np.float32, order="C")
-        logits *= 1 / _LOGIT_STEPS
-
-        pieces = np.clip(mixer.mix(logits, rows, lengths, gates), -_MAP_KNOTS, _MAP_KNOTS)
-        inverse_probabilities = 1 + np.exp(np.minimum(-refiner.mix(pieces, rows, lengths), _MAX_NATS_PER_BIT))
-        nats[rows] += np.add.reduceat(np.log(inverse_probabilities).sum(axis=0), bounds_of(lengths)[:-1])
-
-        errors = 1 - 1 / inverse_probabilities
-        mixer.learn(errors)
-        refiner.learn(errors)
-    return nats / math.log(2)
-
-
-def _prior(gate: int, predictors: int) -> np.ndarray:
-    """The mixer's first weights. A trusted predictor takes most weight from the more general ones, any other little."""
-    weights = np.eye(predictors)[0]
-    for predictor in range(1, predictors):
-        share = 0.6 if gate >> predictor & 1 else 0.15
-        weights *= 1 - share
-        weights[predictor] = share
-    return weights
+    stream, bits = _Stream(texts), np.zeros(len(texts))
+    mixer, refiner = _Mixer(len(texts), len(model.contexts)), _ProbabilityMap(len(texts))
+    for stretches in stream.stretches():
+        places = _cell_numbers(stream.recent(ranges(stretches.starts, stretches.lengths)), model.contexts)
+        odds_against = np.exp(-refiner.refine(mixer.mix(model.cells.take(places), stretches), stretches))
+        inverse_probabilities = odds_against + 1
+        bits[stretches.texts] += stretches.sums(np.log2(inverse_probabilities)).sum(axis=0)
+        errors = np.divide(odds_against, inverse_probabilities, out=odds_against)
+        mixer.learn(errors, stretches)
+        refiner.learn(errors, stretches)
+    return bits
+
+
+@dataclass(frozen=True)
+class _Stretches:
+    """The numbers of some ``texts``, and where the next stretch of each lies in the stream."""
+
+    texts: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    def sums(self, per_byte: np.ndarray) -> np.ndarray:
+        """Add up the last axis within each stretch."""
+        return np.add.reduceat(per_byte, np.cumsum(self.lengths) - self.lengths, axis=-1)
 
 
 class _Stream:
@@ -164,78 +165,135 @@ class _Stream:
         self.lengths = texts.lengths + 1
         self.starts = bounds_of(self.lengths + MAX_ORDER)[:-1]
 
-    def stretches(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """In reading order: the numbers of some texts, and the start and the length of each one's next stretch."""
+    def recent(self, positions: np.ndarray) -> np.ndarray:
+        """For each position one number: lowest its byte, and above it those before, the nearest first."""
+        return self._eight_bytes[positions].byteswap()
+
+    def stretches(self) -> Iterator[_Stretches]:
+        """All stretches of all texts, each text's in reading order."""
         reading, done = np.arange(len(self.lengths)), 0
         while len(reading := reading[self.lengths[reading] > done]):
-            length = min(max(done // 4, _FIRST_STRETCH_BYTES), _BYTES_AT_ONCE)
-            for rows in np.array_split(reading, math.ceil(len(reading) * length / _BYTES_AT_ONCE)):
-                yield rows, self.starts[rows] + done, np.minimum(self.lengths[rows] - done, length)
+            length = min(max(done // 4, _FIRST_STRETCH_BYTES), _LONGEST_STRETCH_BYTES)
+            for texts in np.array_split(reading, math.ceil(len(reading) * length / _BYTES_AT_ONCE)):
+                yield _Stretches(texts, self.starts[texts] + done, np.minimum(self.lengths[texts] - done, length))
             done += length
 
-    def cells(self, positions: np.ndarray, contexts: tuple[Context, ...]) -> tuple[np.ndarray, np.ndarray]:
-        """For each context and position: its first row in the tables, and the cells of both halves of the byte."""
-        # The byte itself comes lowest, and above it those before it, from the nearest to the farthest.
-        recent = self._eight_bytes[positions].byteswap()
-        actual, history = recent & 255, recent >> 8
-        table_rows = np.empty((len(contexts), len(positions)), np.uint64)
-        first_row = 0
-        for own, context in zip(table_rows, contexts, strict=True):
-            seen = history & np.uint64(256**context.order - 1)
-            if context.word_only:
-                blanks = (seen.view(np.uint8) <= ord(" ")).view(np.uint64)
-                seen &= (blanks - np.uint64(1)) & ~blanks
-            np.add(seen * GOLDEN_RATIO >> np.uint64(64 - context.table_bits), first_row, out=own)
-            first_row += context.cells // _ROW_CELLS
-        # Both cells are computed at once, in the two halves of one number.
-        cells = table_rows * np.uint64(_ROW_CELLS * (1 + 2**32))
-        cells += actual >> 4 | (_ROW_CELLS + actual) << 32
-        return table_rows.view(np.int64), cells.view(np.uint32).reshape(len(contexts), -1, 2).astype(np.int64)
-
-
-class _Weights:
-    """Sets of weights for a sum of logits, of which each text has its own copy and which it teaches online.
+
+class _Mixer:
+    """For each text, one set of weights per gate. The gate says which predictors are trusted at a byte.
 
     Both signs of a logit are treated alike, which is why they can be signed to favour the real bit.
     """
 
-    def __init__(self, texts: int, sets: list[np.ndarray], rate: float) -> None:
-        self._weights = np.repeat(np.array(sets, np.float32).T[:, None, :], texts, axis=1)
-        self._rate = rate
-        self._last_mix = None
-
-    def mix(self, logits: np.ndarray, rows: np.ndarray, lengths: np.ndarray, gates: np.ndarray | int = 0) -> np.ndarray:
-        """Add up ``logits`` (by input, bit and byte) of stretches of the texts in ``rows``, by each byte's gate."""
-        inputs, _, sets = self._weights.shape
-        chosen = np.repeat(sets * np.arange(len(rows)), lengths) + gates
-        self._last_mix = logits, rows, lengths, chosen
-        return np.einsum("ibn,in->bn", logits, self._weights[:, rows].reshape(inputs, -1).take(chosen, axis=1))
+    def __init__(self, texts: int, predictors: int) -> None:
+        priors = np.array([self._prior(gate, predictors) for gate in range(2**predictors)], np.float32)
+        self._weights = np.repeat(priors.T[:, None, :], texts, axis=1)
+        self._logits = self._chosen = None
+
+    @staticmethod
+    def _prior(gate: int, predictors: int) -> np.ndarray:
+        """A trusted predictor takes most of the weight from the more general ones, and any other takes little."""
+        weights = np.eye(predictors)[0]
+        for predictor in range(1, predictors):
+            share = 0.6 if gate >> predictor & 1 else 0.15
+            weights *= 1 - share
+            weights[predictor] = share
+        return weights
+
+    def mix(self, cells: np.ndarray, stretches: _Stretches) -> np.ndarray:
+        """The mixed logits by bit and byte, from the ``cells`` by predictor, byte and half."""
+        predictors, _, gates = self._weights.shape
+        steps = cells.view(np.int8).transpose(0, 2, 1).copy()
+        trusted = steps[:, 0] & 1
+        steps[:, ::4] &= ~1
+        self._logits = steps.astype(np.float32)
+        self._chosen = np.repeat(gates * np.arange(len(stretches.texts)), stretches.lengths)
+        self._chosen += sum(is_trusted * np.int16(2**predictor) for predictor, is_trusted in enumerate(trusted))
+        weights = self._weights[:, stretches.texts].reshape(predictors, -1) / _LOGIT_STEPS
+        return np.einsum("pbn,pn->bn", self._logits, weights.take(self._chosen, axis=1))
+
+    def learn(self, errors: np.ndarray, stretches: _Stretches) -> None:
+        """Move the weights of the last mix against its errors."""
+        predictors, _, gates = self._weights.shape
+        per_byte = np.einsum("pbn,bn->pn", self._logits, errors)
+        slopes = np.array([np.bincount(self._chosen, own, len(stretches.texts) * gates) for own in per_byte])
+        slopes = slopes.reshape(predictors, -1, gates) / (_LOGIT_STEPS * stretches.lengths[:, None])
+        _descend(self._weights, stretches.texts, _MIXER_RATE * slopes)
+
+
+class _ProbabilityMap:
+    """For each text, a curve through the origin that corrects the mixed logit, and that bends at ``_MAP_KNOTS``.
+
+    It is a weighted sum of the logit clipped at each knot, and starts as the identity up to the last one.
+    """
 
-    def learn(self, errors: np.ndarray) -> None:
-        """One step of gradient descent on the last mix, clipped so that one odd stretch cannot derail the next."""
-        logits, rows, lengths, chosen = self._last_mix
-        inputs, _, sets = self._weights.shape
-        sums = [np.bincount(chosen, slopes, len(rows) * sets) for slopes in np.einsum("ibn,bn->in", logits, errors)]
-        steps = self._rate * np.reshape(sums, (inputs, len(rows), sets)) / lengths[:, None]
-        self._weights[:, rows] += steps.clip(-_MAX_STEP, _MAX_STEP)
+    def __init__(self, texts: int) -> None:
+        self._weights = np.zeros((len(_MAP_KNOTS), texts), np.float32)
+        self._weights[-1] = 1
+        self._pieces = None
+
+    def refine(self, logits: np.ndarray, stretches: _Stretches) -> np.ndarray:
+        """The corrected logits by bit and byte."""
+        self._pieces = np.empty((len(_MAP_KNOTS), *logits.shape), np.float32)
+        for piece, knot in zip(self._pieces, _MAP_KNOTS, strict=True):
+            logits.clip(-knot, knot, out=piece)
+        weights = np.repeat(self._weights[:, stretches.texts], stretches.lengths, axis=1)
+        return np.einsum("kbn,kn->bn", self._pieces, weights, out=logits)
+
+    def learn(self, errors: np.ndarray, stretches: _Stretches) -> None:
+        """Move the curves against the errors of the last refinement."""
+        slopes = stretches.sums(np.einsum("kbn,bn->kn", self._pieces, errors)) / stretches.lengths
+        _descend(self._weights, stretches.texts, _MAP_RATE * slopes)
+
+
+def _descend(weights: np.ndarray, texts: np.ndarray, steps: np.ndarray) -> None:
+    """Steps and weights are clipped, so that an odd stretch cannot derail the next and no odds overflow."""
+    weights[:, texts] = (weights[:, texts] + steps.clip(-_MAX_STEP, _MAX_STEP)).clip(-_MAX_WEIGHT, _MAX_WEIGHT)
+
+
+def _cell_numbers(recent: np.ndarray, contexts: tuple[Context, ...]) -> np.ndarray:
+    """By context, byte and half: the cell that predicts that half of the lowest byte of ``recent``."""
+    actual, history = recent & 255, recent >> 8
+    rows = np.empty((len(contexts), len(recent)), np.uint64)
+    first_row = 0
+    for own, context in zip(rows, contexts, strict=True):
+        seen = history & np.uint64(256**context.order - 1)
+        if context.word_only:
+            blanks = (seen.view(np.uint8) <= ord(" ")).view(np.uint64)
+            seen &= (blanks - np.uint64(1)) & ~blanks
+        np.add(seen * GOLDEN_RATIO >> np.uint64(64 - context.table_bits), first_row, out=own)
+        first_row += context.cells // _ROW_CELLS
+    # Both cells are computed at once, in the two halves of one number.
+    rows *= np.uint64(_ROW_CELLS * (1 + 2**32))
+    rows += actual >> 4 | (_ROW_CELLS + actual) << 32
+    return rows.view(np.uint32).reshape(len(contexts), -1, 2)
 
 
 def _count_pages(batches: Iterator[pa.RecordBatch], contexts: tuple[Context, ...]) -> Iterator[pa.RecordBatch]:
     """A task's counts: for each page in use, the cells that are not zero and their counts."""
     counts = np.zeros(sum(context.cells for context in contexts), np.uint32)
     room = np.iinfo(counts.dtype).max
+    for recent, times in _counted_strings(batches, max(context.order for context in contexts) + 1):
+        # At the very worst, both halves of every byte fall into one cell.
+        if 2 * times.sum() > room:
+            yield from _pages_in_use(counts)
+            counts[:], room = 0, np.iinfo(counts.dtype).max
+        room -= 2 * int(times.sum())
+        for cells in _cell_numbers(recent, contexts):
+            np.add.at(counts, cells.ravel(), np.repeat(times.astype(counts.dtype), 2))
+    yield from _pages_in_use(counts)
+
+
+def _counted_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Part by part, the distinct strings of ``length`` bytes that end at any position, and how often each does."""
     for batch in batches:
-        for _, block in text_blocks(batch["text"]):
+        for _, block in text_blocks(batch["text"], _COUNT_BYTES):
             stream = _Stream(block)
             positions = ranges(stream.starts, stream.lengths)
-            if len(positions) > room:
-                yield from _pages_in_use(counts)
-                counts[:], room = 0, np.iinfo(counts.dtype).max
-            room -= len(positions)
-            for first in range(0, len(positions), _BYTES_AT_ONCE):
-                _, cells = stream.cells(positions[first : first + _BYTES_AT_ONCE], contexts)
-                np.add.at(counts, cells.ravel(), np.uint32(1))
-    yield from _pages_in_use(counts)
+            for part in np.array_split(positions, len(positions) // (2 * _COUNT_BYTES) + 1):
+                strings = np.sort(stream.recent(part) & np.uint64(256**length - 1))
+                runs = run_bounds(strings)
+                yield strings[runs[:-1]], np.diff(runs)
 
 
 def _pages_in_use(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -257,4 +315,5 @@ def _finish_page(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
         steps = np.rint((branches - branches[:, ::-1]) * _LOGIT_STEPS).clip(-127, 127)
         logits[:, bit] = np.repeat(steps.ravel(), cells_below)
     trusted = counts.reshape(-1, _ROW_CELLS).sum(axis=1) >= _TRUSTED_COUNT
-    yield pa.record_batch({"page": pa.array(key), "logits": [logits.tobytes()], "trusted": [trusted.tobytes()]})
+    logits[:, 0] = 2 * np.trunc(logits[:, 0] / 2) + np.repeat(trusted, _ROW_CELLS)
+    yield pa.record_batch({"page": pa.array(key), "cells": [logits.tobytes()]})

@@ -83,7 +83,7 @@ def test_mixer_and_map_each_adapt_to_an_unfamiliar_text(model, monkeypatch, rate
 
 def test_a_score_depends_neither_on_other_texts_nor_on_partitioning(spark, model):
     relearned = learn_contexts(documents(spark, enumerate(TRAINING), partitions=1))
-    assert np.array_equal(model.logits, relearned.logits) and np.array_equal(model.trusted, relearned.trusted)
+    assert np.array_equal(model.cells, relearned.cells)
     texts = [*ODD_TEXTS, "z" * 100_000, *(prose(words, words) for words in range(0, 600, 5))]
     alone = [-bits_of([(text or "").encode()], model)[0] * math.log10(2) for text in texts]
     scores = [row.score for row in by_id(score_contexts(documents(spark, enumerate(texts), partitions=1), model))]
