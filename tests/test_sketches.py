@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cardshelf.jobs.incremental import sketch_new_days
 from cardshelf.operators.sketches import catalog_counts, top_terms
-from cardshelf.sources.tables import read_dated, read_table
+from cardshelf.operators.snapshots import dated
+from cardshelf.sources.tables import read_table
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -23,9 +24,9 @@ def assert_top_terms_within_bounds(keystrokes):
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir, tmp_path):
-    translations = read_dated(spark, data_dir, "translations")
+    translations = read_table(spark, data_dir, "translations")
     days, seen, expected = defaultdict(list), defaultdict(set), {}
-    for row in translations.select("snapshot_date", "language", "cardid", "imageurl").collect():
+    for row in dated(translations).select("snapshot_date", "language", "cardid", "imageurl").collect():
         if row.language is not None and row.imageurl:
             days[row.snapshot_date, row.language].append(row)
     for (day, language), rows in sorted(days.items()):
