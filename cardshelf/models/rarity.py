@@ -37,7 +37,7 @@ def train_rarity_model(cards: DataFrame, path: str) -> Evaluation:
         rarities = StringIndexer(inputCol="rarity", outputCol="label").fit(training)
         commonest = F.lit(rarities.labels[0])
         stages = [
-            LogisticRegression(regParam=0.025, elasticNetParam=1.0, maxIter=30),
+            LogisticRegression(regParam=0.04, elasticNetParam=1.0, maxIter=30),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=rarities.labels),
         ]
         numbers = features.drop("name", "tokens").columns
@@ -60,4 +60,7 @@ def _usual_rarity(cards: DataFrame) -> DataFrame:
 def _features(cards: DataFrame) -> DataFrame:
     tokens = F.concat(labelled("word", words("text")), labelled("type", words("type")), labelled("color", "colors"))
     numbers = rules_features() | {"cost": amount(F.col("cmc"))}
-    return describe_names(cards.select("name", *_DESCRIPTION), tokens, numbers)
+    names = describe_names(cards.select("name", *_DESCRIPTION), tokens, numbers)
+    # Rarity does not rise evenly with a number, so each whole value of it is a token too.
+    values = F.array(*(F.hash(F.lit(name), F.round(name)) for name in numbers))
+    return names.withColumn("tokens", F.concat("tokens", values))
