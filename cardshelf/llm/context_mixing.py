@@ -1,6 +1,6 @@
 """Scoring text by online logistic context mixing, as PAQ compressors do (Mahoney, 2005).
 
-A text is predicted bit by bit. Several predictors each hash a context, such as the last three
+A text is predicted bit by bit. Several predictors each hash a context, such as the last four
 bytes, into a table of counts that covers the whole training corpus. A mixer adds their logits with
 weights that a gate selects, and an adaptive probability map refines the sum. Mixer and map learn
 online while they read a text and start afresh with the next one, so a score depends on nothing but
