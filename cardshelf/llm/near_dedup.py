@@ -5,8 +5,13 @@ bucket, and the result is what verifying every pair of every bucket would give.
 listing those pairs, each member is first verified against one pivot of its bucket, which settles a
 group of copies of any size in linear work. Only the buckets that still span several classes are
 then compared in tiles, and there only across classes.
+
+A passage or template that many different texts have would make those tiles grow with the square of
+a bucket. In such crowded buckets, counting shingles first rules out the texts that have too much of
+their own to link with any other, and finds the most typical one as a second pivot for the rest.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardshelf.llm.arrays import Ragged, bounds_of, struct_array, text_blocks
+from cardshelf.llm.arrays import Ragged, bounds_of, run_bounds, struct_array, text_blocks
 from cardshelf.llm.corpus import DOC_KEY, attach, doc_key, store_numbered, text_bytes, with_own_columns
 from cardshelf.llm.linking import TILE, in_tiles, linked_classes, pairs_to_compare
 from cardshelf.llm.probminhash import Shingles, band_hashes
@@ -27,8 +32,14 @@ from cardshelf.workspace import materialize, store
 # A block of a tile holds about so many texts, or so many bytes of them.
 BLOCK_TEXTS = 256
 BLOCK_BYTES = 2**21
+# A bucket is crowded if its hosts fill more blocks than this. Its tiles would then outweigh its shingles.
+CROWDED_BLOCKS = 4
 
 _SKETCH_ROWS = 128
+_POOL_BYTES = 2**20
+_POOLED_SHINGLE = 0
+_ROUNDING = 1e-9
+_SHINGLE_SCHEMA = "node bigint, component bigint, total bigint, shingle bigint, weight bigint"
 
 
 @dataclass(frozen=True)
@@ -135,18 +146,83 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     texts = attach(docs.select("doc_id", "text"), wanted).dropna(subset="node")
     texts = store(texts.select("node", text_bytes()).distinct(), options={"compression": "zstd"})
 
+    links = _links_to_pivots(seats, texts, similarity)
+    components = connected_components(links)
+    seats = _unsettled(seats, components)
+
+    loads = seats.where("is_host").groupBy("bucket").agg(F.sum(_block_share()).alias("blocks"))
+    crowded = materialize(loads.where(F.col("blocks") > CROWDED_BLOCKS).select("bucket"))
+    if not crowded.isEmpty():
+        crowds, others = (balanced_join(seats, crowded, ["bucket"], how) for how in ("left_semi", "left_anti"))
+        crowds = _within_reach(crowds, texts, similarity)
+        links = links.unionByName(_links_to_pivots(crowds, texts, similarity))
+        components = connected_components(links)
+        seats = _unsettled(crowds.unionByName(others, allowMissingColumns=True), components)
+
+    more_links = _verified_links(seats, texts, similarity)
+    return components if more_links.isEmpty() else connected_components(links.unionByName(more_links))
+
+
+def _links_to_pivots(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Verify each ``node`` against the ``pivot`` of its bucket, once however many buckets they share."""
     stars = seats.select(F.col("pivot").alias("bucket"), "node", "n_bytes").distinct()
     stars = stars.withColumns({"is_host": F.col("node") == F.col("bucket"), "component": F.col("node")})
-    links = _verified_links(materialize(stars), texts, similarity)
-    components = connected_components(links)
+    return _verified_links(materialize(stars), texts, similarity)
 
-    unsettled = _unsettled(seats.where(F.col("node") != F.col("pivot")).drop("pivot"), components)
-    more_links = _verified_links(unsettled, texts, similarity)
-    return components if more_links.isEmpty() else connected_components(links.unionByName(more_links))
+
+def _within_reach(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The seats whose text may link to another component of its bucket, with the most typical text as ``pivot``.
+
+    A text's excess is the weight of the shingles that no other component has, over that of its other
+    shingles. Texts of different components have a similarity of at most ``1 / (1 + both excesses)``.
+    """
+    members = store(texts.join(seats.select("node", "component").distinct(), "node"), options={"compression": "zstd"})
+    shingles = members.mapInArrow(lambda batches: _each_shingle(batches, similarity), _SHINGLE_SCHEMA)
+    holders = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("is_shared"))
+    excesses = (
+        balanced_join(shingles, store(holders.where("is_shared").select("shingle")), ["shingle"], "left_semi")
+        .groupBy("node")
+        .agg((F.max("total") / F.sum("weight") - 1).alias("excess"))
+    )
+    seats = store(seats.join(excesses, "node"))
+    pivots = seats.groupBy("bucket").agg(F.min(F.struct("excess", "node")).alias("pivot"))
+    ceiling = 1 / (1 + F.col("excess") + F.col("pivot.excess"))
+    hopeful = balanced_join(seats, materialize(pivots), ["bucket"]).where(ceiling >= similarity.threshold - _ROUNDING)
+    return store(hopeful.withColumn("pivot", F.col("pivot.node")))
+
+
+def _each_shingle(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """Rows of ``_SHINGLE_SCHEMA``, in which ``total`` is the weight of all shingles of the text."""
+    for batch in batches:
+        for first, block in text_blocks(batch["text"], _POOL_BYTES):
+            owners = batch.slice(first, len(block))
+            shingles = Shingles.of(spaced_words(block), similarity.shingle_words)
+            rows, hashes, weights = _pooled(shingles, owners["component"].to_numpy())
+            ids = {name: owners[name].take(rows) for name in ("node", "component")}
+            yield pa.record_batch({**ids, "total": shingles.totals[rows], "shingle": hashes, "weight": weights})
+
+
+def _pooled(shingles: Shingles, components: np.ndarray) -> np.ndarray:
+    """The text, hash and weight of each shingle, with far fewer entries for those that are shared among these texts.
+
+    Such a shingle keeps only two weightless entries from different components, which tell other tasks
+    that it is shared. Each text's weight on all of them moves to one entry for ``_POOLED_SHINGLE``.
+    """
+    entries = np.stack([shingles.hashes.rows(), shingles.hashes.values.view(np.int64), shingles.weights.values])
+    rows, hashes, weights = entries[:, np.lexsort([components[entries[0]], entries[1]])]
+    runs = run_bounds(hashes)
+    firsts, lasts = runs[:-1], runs[1:] - 1
+    is_shared = np.repeat(components[rows[firsts]] != components[rows[lasts]], np.diff(runs))
+    stays = ~is_shared
+    stays[firsts] = stays[lasts] = True
+    pools = np.bincount(rows, weights * is_shared).astype(np.int64)
+    pooled = np.stack([np.arange(len(pools)), np.full_like(pools, _POOLED_SHINGLE), pools])
+    return np.hstack([np.stack([rows, hashes, weights * ~is_shared])[:, stays], pooled[:, pools > 0]])
 
 
 def _unsettled(seats: DataFrame, components: DataFrame) -> DataFrame:
-    """The seats of the buckets that span several components. All but the largest component's are hosts."""
+    """The seats, pivots aside, of the buckets that span several components. All but the largest one's are hosts."""
+    seats = seats.where(~F.col("node").eqNullSafe(F.col("pivot"))).select("bucket", "node", "n_bytes")
     seats = materialize(seats.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
     membership = {f"members_{seed}": F.xxhash64(F.lit(seed), "node") for seed in range(2)}
     largest = F.max_by("component", F.struct("size", "component")).alias("largest")
@@ -166,15 +242,18 @@ def _unsettled(seats: DataFrame, components: DataFrame) -> DataFrame:
 
 def _verified_links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough verified links to join all components that a host and another member of a bucket join."""
-    tiles = in_tiles(seats, ["bucket"], F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_TEXTS)))
-    with_texts = tiles.join(texts, "node").groupBy("bucket", *TILE)
+    with_texts = in_tiles(seats, ["bucket"], _block_share()).join(texts, "node").groupBy("bucket", *TILE)
     return store(with_texts.applyInArrow(lambda tile: _verify(tile, similarity), "node bigint, neighbour bigint"))
 
 
+def _block_share() -> Column:
+    return F.least(F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_TEXTS)), F.lit(1))
+
+
 def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
     shingles = Shingles.of(spaced_words(Ragged.of_texts(tile["text"].combine_chunks())), similarity.shingle_words)
     left, pairs = pairs_to_compare(tile)
-    pairs &= shingles.similarity_ceilings(left) >= similarity.threshold - 1e-9
+    pairs &= shingles.similarity_ceilings(left) >= similarity.threshold - _ROUNDING
     components = tile["component"].to_numpy().copy()
     links = []
     for one, partners in zip(left, pairs, strict=True):

@@ -47,6 +47,11 @@ class Shingles:
         bounds = np.searchsorted(runs, shingles.bounds)
         return cls(Ragged(shingles.values[runs[:-1]], bounds), Ragged(np.diff(runs), bounds))
 
+    @property
+    def totals(self) -> np.ndarray:
+        """The sum of each text's weights."""
+        return np.diff(bounds_of(self.weights.values)[self.weights.bounds])
+
     def signatures(self, size: int) -> np.ndarray:
         """``size`` shingles per text. Two texts have the same one in a place with the probability of their similarity.
 
@@ -100,7 +105,7 @@ class Shingles:
             holds = np.zeros((len(self.hashes), len(block)), np.float32)
             holds[block.values, block.rows()] = 1
             shared += holds[left] @ holds.T
-        totals = np.diff(bounds_of(self.weights.values)[self.weights.bounds])
+        totals = self.totals
         repeats = totals - self.hashes.lengths
         return (shared + repeats[left, None] + repeats) / np.maximum(totals[left, None] + totals - shared, 1)
 

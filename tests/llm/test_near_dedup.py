@@ -97,6 +97,33 @@ def test_crowded_buckets_lose_no_link_to_pivots_or_tiles(spark, as_if_large, mon
     assert [row.class_id for row in found] == expected
 
 
+@settings(deadline=None, database=None)
+@given(*[st.lists(st.sampled_from("abcdef")).map(lambda words: Counter(["a", *words]))] * 2)
+def test_what_two_texts_do_not_share_bounds_their_similarity(x, y):
+    excesses = [weights.total() / sum(weights[shingle] for shingle in x & y) - 1 for weights in (x, y)]
+    assert by_definition(x, y) <= 1 / (1 + sum(excesses)) + 1e-9
+
+
+def test_no_crowd_of_texts_that_share_a_template_is_compared_pair_by_pair(spark, monkeypatch):
+    template, quoted = prose(104, 1), prose(150, 2)
+    # Up to 25 more words, a text is a near copy of the bare template, but of no other text.
+    texts = [f"{template} own{seed} {prose(14 + seed % 20, 100 + seed)}" for seed in range(200)]
+    texts += [f"{quoted} own{seed} {prose(45, 400 + seed)}" for seed in range(200)]
+    texts += [edited(texts[-1], 190), template]
+    hosts_per_bucket = []
+
+    def counting_hosts(members, *arguments):
+        hosts_per_bucket.extend(hosts for _, hosts in members.where("is_host").groupBy("bucket").count().collect())
+        return in_tiles(members, *arguments)
+
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 4)
+    monkeypatch.setattr(near_dedup, "in_tiles", counting_hosts)
+    found = by_id(near_duplicate_classes(documents(spark, enumerate(texts))))
+    around_template = [0 if seed % 20 <= 10 else seed for seed in range(200)]
+    assert [row.class_id for row in found] == [*around_template, *range(200, 400), 399, 0]
+    assert max(hosts_per_bucket) <= near_dedup.CROWDED_BLOCKS * near_dedup.BLOCK_TEXTS
+
+
 def test_odd_texts_and_the_threshold_itself(spark):
     long, nine_words = prose(150_000, 1), "a b c d e f g h i"
     texts = [None, None, "", "", "?!", "...", "Hi there", "hi, THERE!", "hi", long, edited(long, 7, 140_000)]
