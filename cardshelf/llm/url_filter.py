@@ -24,7 +24,7 @@ _START, _END = "\x02", "\x03"
 _UNIFORM = 1 / 256
 # Log ratios are added up as whole multiples of this, so that the order of adding cannot matter.
 _RESOLUTION = 2**-30
-# One labelled URL in so many is kept from the models, to calibrate them.
+# One labelled URL in so many is kept from a trial model, whose ratios for them give the calibration.
 _CALIBRATION_FOLDS = 5
 _MIN_VARIANCE = 1e-4
 
@@ -102,28 +102,24 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def learn_url_model(labelled: DataFrame, order: int = 4) -> UrlModel:
-    """Count both models from the distinct rows of ``url`` and ``verdict``, and calibrate their ratio.
+    """Count both models from all distinct rows of ``url`` and ``verdict``, and calibrate their ratio.
 
-    The calibration fits two normal distributions of equal variance to the log ratios of held-out URLs.
-    If those do not tell the verdicts apart, the log ratio itself is taken as the log odds of allowing.
+    The calibration fits two normal distributions of equal variance to the log ratios that a trial
+    model gives to URLs that it has not seen. If those do not tell the verdicts apart, the log ratio
+    itself is taken as the log odds of allowing.
     """
     examples = store(labelled.select("url", "verdict").dropna().where(F.col("verdict").isin(*VERDICTS)).distinct())
     is_held_out = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
     grams = store(
-        examples.where(~is_held_out)
-        .select("verdict", _each_gram(order))
-        .groupBy("gram")
+        examples.withColumn("is_held_out", is_held_out)
+        .select("verdict", "is_held_out", _each_gram(order))
+        .groupBy("gram", "is_held_out")
         .agg(*(F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS))
-        .select(_each_suffix(order), *VERDICTS)
-        .groupBy("suffix")
-        .agg(*(F.sum(verdict).alias(verdict) for verdict in VERDICTS))
     )
-    totals = [F.sum(verdict).alias(f"{verdict}_total") for verdict in VERDICTS]
-    kinds = [F.count_if(F.col(verdict) > 0).alias(f"{verdict}_kinds") for verdict in VERDICTS]
-    model = UrlModel(order, grams, store(grams.groupBy(_context()).agg(*totals, *kinds)))
-    if not all(grams.agg(*totals).first()):
-        return replace(model, slope=0.0)
-    return _calibrated(model, examples.where(is_held_out))
+    model, trial_grams = _model_of(grams, order), grams.where(~F.col("is_held_out"))
+    if _has_both_verdicts(trial_grams):
+        return _calibrated(model, _log_ratios(examples.where(is_held_out), _model_of(trial_grams, order)))
+    return model if _has_both_verdicts(grams) else replace(model, slope=0.0)
 
 
 def score_urls(pages: DataFrame, model: UrlModel) -> DataFrame:
@@ -136,11 +132,24 @@ def score_urls(pages: DataFrame, model: UrlModel) -> DataFrame:
     return ratios.withColumn("block_probability", 1 / (1 + F.exp(model.slope * (F.col("log_ratio") - model.midpoint))))
 
 
+def _model_of(grams: DataFrame, order: int) -> UrlModel:
+    """The counts of all orders, from those of the longest grams."""
+    sums = [F.sum(verdict).alias(verdict) for verdict in VERDICTS]
+    suffixes = store(grams.select(_each_suffix(order), *VERDICTS).groupBy("suffix").agg(*sums))
+    totals = [F.sum(verdict).alias(f"{verdict}_total") for verdict in VERDICTS]
+    kinds = [F.count_if(F.col(verdict) > 0).alias(f"{verdict}_kinds") for verdict in VERDICTS]
+    return UrlModel(order, suffixes, store(suffixes.groupBy(_context()).agg(*totals, *kinds)))
+
+
+def _has_both_verdicts(grams: DataFrame) -> bool:
+    return all(grams.agg(*map(F.sum, VERDICTS)).first())
+
+
 def _calibrated(model: UrlModel, held_out: DataFrame) -> UrlModel:
     ratios = [F.when(F.col("verdict") == verdict, F.col("log_ratio")) for verdict in VERDICTS]
     variance = F.greatest(sum(F.var_pop(ratio) for ratio in ratios) / 2, F.lit(_MIN_VARIANCE))
     moments = [F.round(moment, 9) for moment in (*map(F.avg, ratios), variance)]
-    allowed, blocked, variance = _log_ratios(held_out, model).agg(*moments).first()
+    allowed, blocked, variance = held_out.agg(*moments).first()
     if allowed is None or blocked is None or allowed <= blocked:
         return model
     return replace(model, midpoint=(allowed + blocked) / 2, slope=(allowed - blocked) / variance)

@@ -71,8 +71,7 @@ def test_log_ratios_are_those_of_plain_witten_bell_models(spark, as_if_large):
     verdicts = {"en": ALLOW, "de": BLOCK}
     rows = [(address(seed, language, "test"), verdicts[language]) for seed in range(30) for language in verdicts]
     labelled = small_frame(spark, rows, "url string, verdict string")
-    counted = labelled.where(F.pmod(F.xxhash64("url"), F.lit(5)) != 0).collect()
-    allowed, blocked = ([url for url, own in counted if own == verdict] for verdict in (ALLOW, BLOCK))
+    allowed, blocked = ([url for url, own in rows if own == verdict] for verdict in (ALLOW, BLOCK))
     urls = ["", "😀😀\n", rows[0][0], address(99, "de", "test"), "https://" + "thing" * 4000]
     found = dict(score_urls(pages_of(spark, urls), learn_url_model(labelled, 3)).select("url", "log_ratio").collect())
     expected = {url: log_likelihood(url, allowed, 3) - log_likelihood(url, blocked, 3) for url in urls}
@@ -87,6 +86,14 @@ def test_urls_without_a_rule_are_judged_by_their_likeness_to_ruled_ones(spark):
     assert verdicts == [ALLOW, BLOCK] * 200 + [ALLOW]
 
 
+def test_the_only_blocked_url_teaches_the_model_even_if_it_serves_for_calibration(spark):
+    candidates = pages_of(spark, [address(seed, "de", "bad") for seed in range(40)])
+    blocked = candidates.where(F.pmod(F.xxhash64("url"), F.lit(5)) == 0).first().url
+    urls = [blocked.replace(".bad/", ".other/"), blocked, *(address(seed, "en", "good") for seed in range(20))]
+    judged = by_id(judge_urls(pages_of(spark, urls), [Rule(ALLOW, "good"), Rule(BLOCK, "bad")]), "page_id")
+    assert (judged[0].rule, judged[0].verdict) == (None, BLOCK)
+
+
 def test_without_examples_of_both_verdicts_the_model_allows(spark):
     rows = [(1, "x://a.bad/"), (1, "x://a.bad/"), (2, None), (None, "x://a.bad.org/")]
     judged = judge_urls(small_frame(spark, rows, "page_id bigint, url string"), [Rule(BLOCK, "bad")])
