@@ -27,10 +27,11 @@ FROM texts LEFT JOIN hits ON hits.number = texts.number"""
 LINE_DEDUP = rf"""
 WITH lines AS MATERIALIZED (
     SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'), {_LOWER_ASCII}) AS key
-    FROM (SELECT number, doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
-          FROM (SELECT row_number() OVER () AS number, doc_id, string_split(coalesce(text, ''), chr(10)) AS parts
+    FROM (SELECT number, doc_id, document, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+          FROM (SELECT row_number() OVER () AS number, doc_id, dense_rank() OVER (ORDER BY doc_id, text) AS document,
+                       string_split(coalesce(text, ''), chr(10)) AS parts
                 FROM documents))),
-frequent AS (SELECT key, true AS goes FROM lines WHERE key <> '' GROUP BY key HAVING count(DISTINCT doc_id) >= 10)
+frequent AS (SELECT key, true AS goes FROM lines WHERE key <> '' GROUP BY key HAVING count(DISTINCT document) >= 10)
 SELECT doc_id, count(*) AS n_lines, count(goes) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (goes IS NULL), '')) AS kept_sha256
 FROM lines LEFT JOIN frequent USING (key) GROUP BY number, doc_id"""

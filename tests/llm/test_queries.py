@@ -1,8 +1,10 @@
 """The ready-made queries and the pipeline: on the sample tables, on odd ones and on empty ones."""
 
 import hashlib
+import math
 import re
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -18,6 +20,7 @@ from cardshelf.llm.tokenization import default_tokenizer
 from cardshelf.workspace import store
 from tests.llm.conftest import SCHEMAS
 from tests.llm.samples import ODD_TEXTS, edited, prose
+from tests.llm.test_language_models import tokens_of
 from tests.llm.test_suffix_dedup import removed_by_counting_windows
 from tests.samples import rows_of
 from tests.test_lost_tasks import dying_once
@@ -52,15 +55,61 @@ def sample_dir(data_root):
     return str(data_root / "sf0.001")
 
 
-@pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.line_dedup, queries.embedding_duplicates])
-def test_a_query_returns_what_its_statement_does(spark, data_root, query):
+def assert_matches_statement(spark, query, data_dir):
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_root}/sf0.01/{name}.parquet").create_view(name)
+        for name, columns in SCHEMAS.items():
+            connection.read_parquet(f"{data_dir}/{name}.parquet").select(*columns).create_view(name)
         expected = connection.sql(getattr(queries_sql, query.__name__.upper())).to_arrow_table()
-    found = query(spark, f"{data_root}/sf0.01").toArrow()
+    found = query(spark, data_dir).toArrow()
     assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
-    assert found.sort_by(found.column_names[0]).to_pylist() == expected.sort_by(found.column_names[0]).to_pylist()
+    assert sorted(found.to_pylist(), key=repr) == sorted(expected.to_pylist(), key=repr)
+
+
+@pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.line_dedup, queries.embedding_duplicates])
+def test_a_query_returns_what_its_statement_does(spark, data_root, query):
+    assert_matches_statement(spark, query, f"{data_root}/sf0.01")
+
+
+@pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.line_dedup])
+def test_a_query_agrees_with_its_statement_on_odd_rows(spark, odd_dir, query):
+    assert_matches_statement(spark, query, odd_dir)
+
+
+def test_a_line_counts_once_for_each_pair_of_id_and_text(spark, write_corpus):
+    different = [{"doc_id": [None, 1][number % 2], "text": f"page {number}\nfooter"} for number in range(10)]
+    data_dir = write_corpus(documents=different + [{"doc_id": 2, "text": "delivered ten times"}] * 10)
+    assert_matches_statement(spark, queries.line_dedup, data_dir)
+    dropped = {(row.doc_id, row.n_dropped) for row in queries.line_dedup(spark, data_dir).collect()}
+    assert dropped == {(None, 1), (1, 1), (2, 0)}
+
+
+def test_base_scores_of_the_sample_documents(spark, sample_dir):
+    texts = rows_of(queries.read_table(spark, sample_dir, "documents").select("doc_id", "text"))
+    docs = [(doc_id, zlib.crc32(b"%d" % doc_id) % 7 == 2, tokens_of(text)) for doc_id, text in texts]
+    counts = Counter(token for _, held_out, tokens in docs if not held_out for token in tokens)
+    total = counts.total()
+    found = rows_of(queries.language_model_scores(spark, sample_dir).drop("bits_per_byte"))
+    for (*exact, base_score, score), (doc_id, held_out, tokens) in zip(found, docs, strict=True):
+        assert exact == [doc_id, held_out, len(tokens), sum(token in counts for token in tokens), total]
+        expected = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in tokens)
+        assert base_score == pytest.approx(expected, rel=1e-9)
+        assert -math.inf < score < 0
+
+
+def test_sample_pages_get_the_verdict_of_their_longest_rule(spark, sample_dir):
+    urls = dict(rows_of(queries.read_table(spark, sample_dir, "pages").select("page_id", "url")))
+    judged = queries.url_verdicts(spark, sample_dir).collect()
+    assert sorted(page.page_id for page in judged) == sorted(urls)
+    for page in judged:
+        address = (urls[page.page_id] or "").partition("://")[2].partition("?")[0].partition("#")[0]
+        host, slash, rest = address.partition("/")
+        host, path = host.encode().lower().decode(), slash + rest
+        domains = {host.split(".", labels)[-1] for labels in range(host.count(".") + 1)}
+        fitting = [rule for rule in queries.URL_RULES if rule.host in domains and path.startswith(rule.path)]
+        longest = max(fitting, key=lambda rule: len(str(rule)), default=None)
+        by_model = "block" if page.block_probability > 0.5 else "allow"
+        assert (page.host, page.path) == (host, path)
+        assert (page.rule, page.verdict) == ((str(longest), longest.verdict) if longest else (None, by_model))
 
 
 def test_repeated_substrings_of_the_sample_documents(spark, sample_dir):
