@@ -44,15 +44,16 @@ class CosineSearch:
         threshold: vectors are linked if their cosine, in double precision, is at least this.
         confidence: a pair is recomputed exactly unless its estimate is so many standard errors below the threshold.
         cell_vectors: about so many vectors of the largest label live in one cell.
-        probe: how far a vector looks across a border, in standard deviations of what half the difference
-            of a linked pair measures in one direction. By default about 1 in 10,000 pairs at the threshold
-            is missed if differences have no preferred direction. With ``math.inf``, the cells miss no pair at all.
+        probe: how far a vector looks across a border. By default that is half the greatest distance of a linked
+            pair. One of the two is always so close to the border between their cells, so the cells miss no pair.
+            A finite value trades links for speed. It counts standard deviations of half a pair's difference in one
+            direction, as if differences spread evenly over all dimensions, and loses many links where they do not.
     """
 
     threshold: float = 0.98
     confidence: float = 6.0
     cell_vectors: int = 512
-    probe: float = 2.0
+    probe: float = math.inf
 
     def margin(self, dimensions: int) -> float:
         """The distance from a border within which a vector visits the cell beyond."""

@@ -72,6 +72,20 @@ def test_recall_close_to_the_threshold_with_many_cells(spark):
     assert (found <= expected).all() and found.sum() >= 0.995 * expected.sum() > 1000
 
 
+@pytest.mark.parametrize("dimensions", [64, 768])
+def test_no_link_is_lost_between_cells_when_vectors_vary_in_few_directions(spark, dimensions):
+    dice = np.random.default_rng(1)
+    originals = units(dice.normal(size=(600, 6)))
+    directions = np.linalg.qr(dice.normal(size=(dimensions, 6))).Q.T
+    vectors = np.vstack([originals, at_cosines(originals, 0.9801, dice)]) @ directions
+    labels = np.zeros(len(vectors), int)
+    expected = links_of_all_pairs(vectors, labels)
+    found = linked(spark, vectors, labels, CosineSearch(cell_vectors=10))
+    assert sum(row.n_links for row in found) == expected.sum()
+    assert [row.n_links for row in found] == expected.sum(axis=1).tolist()
+    assert [row.component_id for row in found] == least_connected(len(vectors), np.argwhere(expected).tolist())
+
+
 def test_odd_rows_have_defined_results(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
