@@ -1,50 +1,34 @@
 """Scoring text by online logistic context mixing, as PAQ compressors do (Mahoney, 2005).
 
-A text is predicted bit by bit. Several predictors each hash a context, such as the last four
-bytes, into a table of counts that covers the whole training corpus. A mixer adds their logits with
+A text is predicted bit by bit. Several predictors each look up a context, such as the last four
+bytes, in a table of counts that covers the whole training corpus. A mixer adds their logits with
 weights that a gate selects, and an adaptive probability map refines the sum. Mixer and map learn
 online while they read a text and start afresh with the next one, so a score depends on nothing but
 the tables and that text.
 
-The tables count half-bytes. One cell holds the four logits along its half-byte's path, each signed
-to favour the bit that the half-byte really has there, so one lookup serves four bits. The lowest bit
-of the first logit is given over to saying whether the context is trusted.
+Every context has counts of its own, so the tables grow with the corpus. The commonest contexts are
+broadcast, and a join brings each text those of the others that occur in it.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardshelf.llm.arrays import (
-    GOLDEN_RATIO,
-    Ragged,
-    bounds_of,
-    eight_bytes_from,
-    ranges,
-    run_bounds,
-    struct_array,
-    text_blocks,
-)
+from cardshelf.llm.arrays import Ragged, bounds_of, eight_bytes_from, ranges, run_bounds, struct_array, text_blocks
+from cardshelf.llm.context_table import LOGIT_STEPS, ContextTable, cells_of
 from cardshelf.llm.corpus import text_bytes, with_fields
+from cardshelf.workspace import store
 
 # Closes every text, so that the probabilities of all texts add up to one. UTF-8 never uses this byte.
 END_BYTE = 0xFF
 MAX_ORDER = 7
 
-# A row has a cell per half-byte. A context uses one row for the upper half and the next 16 for the lower.
-_ROW_CELLS = 16
-_PAGE_CELLS = 2**16
-_PSEUDO_COUNT = 0.2
-# Logits are stored as signed bytes, in steps of one over this.
-_LOGIT_STEPS = 12
-# A predictor is trusted where it has seen its context at least this often.
-_TRUSTED_COUNT = 24
-
 _MIXER_RATE = 0.3
 _MAP_RATE = 0.1
 _MAX_STEP = 0.1
@@ -57,58 +41,83 @@ _LONGEST_STRETCH_BYTES = 2**13
 _BYTES_AT_ONCE = 2**14
 _COUNT_BYTES = 2**20
 _SCORE_BYTES = 2**22
+# A task merges a predictor's counts once it holds so many, and hands them on if over half remain.
+_HELD_COUNTS = 2**20
 
 
 @dataclass(frozen=True)
 class Context:
-    """What one predictor looks at: the last ``order`` bytes, hashed to ``table_bits`` bits.
+    """What one predictor looks at: the last ``order`` bytes.
 
-    With ``word_only``, bytes before the last white space are left out. A table takes 64 bytes per hash value.
+    With ``word_only``, bytes before the last white space are left out.
     """
 
     order: int
-    table_bits: int
-    word_only: bool = False
+    word_only: bool = field(default=False, kw_only=True)
 
     def __post_init__(self) -> None:
         if not 0 <= self.order <= MAX_ORDER:
             raise ValueError(f"order must be from 0 to {MAX_ORDER}")
 
-    @property
-    def cells(self) -> int:
-        """The size of the table, in whole pages."""
-        return math.ceil((2**self.table_bits + _ROW_CELLS) * _ROW_CELLS / _PAGE_CELLS) * _PAGE_CELLS
+    def keys(self, recent: np.ndarray) -> np.ndarray:
+        """The lowest byte of each of ``recent``, and above it only those that this predictor looks at."""
+        keys = recent & np.uint64(256 ** (self.order + 1) - 1)
+        if self.word_only:
+            blanks = (keys.view(np.uint8) <= ord(" ")).view(np.uint64) & ~np.uint64(255)
+            keys &= (blanks - np.uint64(1)) & ~blanks
+        return keys
 
 
-# From the most general to the most specific. Together their tables take 56 MB.
-CONTEXTS = (Context(2, 16), Context(4, 18), Context(6, 19, word_only=True))
+# From the most general to the most specific.
+CONTEXTS = (Context(2), Context(4), Context(6, word_only=True))
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The tables of all ``contexts`` end to end, as ``cells`` of four logits each."""
+    """For each of ``contexts`` a table of its ``common`` values, and a row for each ``rare`` one, if there are any."""
 
     contexts: tuple[Context, ...]
-    cells: np.ndarray
+    common: tuple[ContextTable, ...]
+    rare: DataFrame | None = None
+
+    @property
+    def cells(self) -> np.ndarray:
+        """The cells of all common contexts, end to end."""
+        return np.concatenate([table.cells for table in self.common])
 
 
-def learn_contexts(docs: DataFrame, contexts: tuple[Context, ...] = CONTEXTS) -> ContextModel:
+def learn_contexts(
+    docs: DataFrame, contexts: tuple[Context, ...] = CONTEXTS, common_cells: int = 2**22
+) -> ContextModel:
     """Count every byte of every ``text`` in each context. Without any text, every bit is a coin toss.
 
-    Each task counts its own texts, the pages of the tables are summed across the cluster, and only
-    the finished tables, whose size ``contexts`` fixes, are collected.
+    Args:
+        common_cells: the commonest contexts are collected, up to so many cells of 16 bytes. All others stay
+            in a stored table. This decides where the counts are kept, and changes no score.
     """
-    pages = (
+    counted = (
         docs.select(text_bytes())
-        .mapInArrow(lambda batches: _count_pages(batches, contexts), "page int, cells binary, counts binary")
-        .groupBy("page")
-        .applyInArrow(_finish_page, "page int, cells binary")
-        .toArrow()
+        .mapInArrow(lambda batches: _count_keys(batches, contexts), "predictor int, key bigint, count bigint")
+        .groupBy("predictor", "key")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("predictor", F.shiftrightunsigned("key", 8).alias("context"))
+        .agg(F.sum("count").alias("total"), F.sort_array(F.collect_list(F.struct("key", "count"))).alias("followers"))
     )
-    cells = np.zeros(sum(context.cells for context in contexts), "<u4").reshape(-1, _PAGE_CELLS)
-    for page, content in zip(*pages.columns, strict=True):
-        cells[page.as_py()] = np.frombuffer(content.as_py(), "<u4")
-    return ContextModel(contexts, cells.ravel())
+    finish = F.arrow_udf(cells_of, "cells binary, magnitudes binary")
+    rows = store(with_fields(counted, finish("followers")).drop("followers"))
+
+    level, taken, rare = F.floor(F.log2("total")), 0, None
+    for highest_rare, cells in sorted(rows.groupBy(level).agg(F.sum(F.length("magnitudes"))).collect(), reverse=True):
+        taken += cells
+        if taken > common_cells:
+            rows, rare = rows.where(level > highest_rare), rows.where(level <= highest_rare)
+            break
+
+    def collect(predictor: int) -> ContextTable:
+        own = rows.where(F.col("predictor") == predictor).select("cells", "magnitudes")
+        return ContextTable(*[column.combine_chunks() for column in own.toArrow().columns])
+
+    return ContextModel(contexts, tuple(map(collect, range(len(contexts)))), rare)
 
 
 def score_contexts(docs: DataFrame, model: ContextModel) -> DataFrame:
@@ -116,24 +125,48 @@ def score_contexts(docs: DataFrame, model: ContextModel) -> DataFrame:
 
     A-Z are lower-cased, and the end of the text counts as one more byte. A null text is scored as an empty one.
     """
-    contexts, cells = model.contexts, docs.sparkSession.sparkContext.broadcast(model.cells)
+    common = docs.sparkSession.sparkContext.broadcast(ContextModel(model.contexts, model.common))
 
     @F.arrow_udf("score double, bits_per_byte double")
-    def mix_contexts(texts: pa.Array) -> pa.Array:
-        local, texts = ContextModel(contexts, cells.value), Ragged.of_texts(texts)
-        bits = np.concatenate([code_lengths(block, local) for _, block in texts.blocks(_SCORE_BYTES)])
+    def mix_contexts(texts: pa.Array, rare_cells: pa.Array) -> pa.Array:
+        local, texts, parts = common.value, Ragged.of_texts(texts), []
+        for first, block in texts.blocks(_SCORE_BYTES):
+            predictors, cells = rare_cells.slice(first, len(block)).flatten().flatten()
+            rare = [ContextTable(cells.filter(predictors.to_numpy() == own)) for own in range(len(local.contexts))]
+            parts.append(code_lengths(block, local, rare))
+        bits = np.concatenate(parts)
         return struct_array(score=-bits * math.log10(2), bits_per_byte=bits / (texts.lengths + 1))
 
-    return with_fields(docs, mix_contexts(text_bytes()))
+    if model.rare is None:
+        nothing = F.array().cast("array<struct<predictor:int, cells:binary>>")
+        return with_fields(docs, mix_contexts(text_bytes(), nothing))
+
+    # Cells carry their keys, so different texts with the same hash merely get some that they do not need.
+    text_hash = F.xxhash64(text_bytes())
+    fetched = store(
+        docs.select(text_hash.alias("_rare_for"), F.inline(_uncommon_contexts(common)))
+        .distinct()
+        .join(model.rare, ["predictor", "context"])
+        .groupBy("_rare_for")
+        .agg(F.collect_list(F.struct("predictor", "cells")).alias("_rare_cells"))
+    )
+    joined = docs.join(fetched, text_hash == F.col("_rare_for"), "left")
+    return with_fields(joined, mix_contexts(text_bytes(), "_rare_cells")).drop(*fetched.columns)
+
 
+def code_lengths(texts: Ragged, model: ContextModel, rare: Sequence[ContextTable] = ()) -> np.ndarray:
+    """The bits that each text costs. Texts are read side by side, one stretch of each at a time.
 
-def code_lengths(texts: Ragged, model: ContextModel) -> np.ndarray:
-    """The bits that each text costs. Texts are read side by side, one stretch of each at a time."""
+    Args:
+        rare: for each predictor, those of the model's rare contexts that occur in the texts.
+    """
+    if model.rare is not None and not rare:
+        raise ValueError("this model has rare contexts, which score_contexts fetches")
     stream, bits = _Stream(texts), np.zeros(len(texts))
     mixer, refiner = _Mixer(len(texts), len(model.contexts)), _ProbabilityMap(len(texts))
     for stretches in stream.stretches():
-        places = _cell_numbers(stream.recent(ranges(stretches.starts, stretches.lengths)), model.contexts)
-        odds_against = np.exp(-refiner.refine(mixer.mix(model.cells.take(places), stretches), stretches))
+        logits = _predictions(stream.recent(ranges(stretches.starts, stretches.lengths)), model, rare)
+        odds_against = np.exp(-refiner.refine(mixer.mix(logits, stretches), stretches))
         inverse_probabilities = odds_against + 1
         bits[stretches.texts] += stretches.sums(np.log2(inverse_probabilities)).sum(axis=0)
         errors = np.divide(odds_against, inverse_probabilities, out=odds_against)
@@ -200,16 +233,16 @@ class _Mixer:
             weights[predictor] = share
         return weights
 
-    def mix(self, cells: np.ndarray, stretches: _Stretches) -> np.ndarray:
-        """The mixed logits by bit and byte, from the ``cells`` by predictor, byte and half."""
+    def mix(self, logits: np.ndarray, stretches: _Stretches) -> np.ndarray:
+        """The mixed logits by bit and byte, from the stored ``logits`` by predictor, byte and bit."""
         predictors, _, gates = self._weights.shape
-        steps = cells.view(np.int8).transpose(0, 2, 1).copy()
+        steps = logits.transpose(0, 2, 1).copy()
         trusted = steps[:, 0] & 1
-        steps[:, ::4] &= ~1
+        steps[:, 0] &= ~1
         self._logits = steps.astype(np.float32)
         self._chosen = np.repeat(gates * np.arange(len(stretches.texts)), stretches.lengths)
         self._chosen += sum(is_trusted * np.int16(2**predictor) for predictor, is_trusted in enumerate(trusted))
-        weights = self._weights[:, stretches.texts].reshape(predictors, -1) / _LOGIT_STEPS
+        weights = self._weights[:, stretches.texts].reshape(predictors, -1) / LOGIT_STEPS
         return np.einsum("pbn,pn->bn", self._logits, weights.take(self._chosen, axis=1))
 
     def learn(self, errors: np.ndarray, stretches: _Stretches) -> None:
@@ -217,7 +250,7 @@ class _Mixer:
         predictors, _, gates = self._weights.shape
         per_byte = np.einsum("pbn,bn->pn", self._logits, errors)
         slopes = np.array([np.bincount(self._chosen, own, len(stretches.texts) * gates) for own in per_byte])
-        slopes = slopes.reshape(predictors, -1, gates) / (_LOGIT_STEPS * stretches.lengths[:, None])
+        slopes = slopes.reshape(predictors, -1, gates) / (LOGIT_STEPS * stretches.lengths[:, None])
         _descend(self._weights, stretches.texts, _MIXER_RATE * slopes)
 
 
@@ -251,69 +284,74 @@ def _descend(weights: np.ndarray, texts: np.ndarray, steps: np.ndarray) -> None:
     weights[:, texts] = (weights[:, texts] + steps.clip(-_MAX_STEP, _MAX_STEP)).clip(-_MAX_WEIGHT, _MAX_WEIGHT)
 
 
-def _cell_numbers(recent: np.ndarray, contexts: tuple[Context, ...]) -> np.ndarray:
-    """By context, byte and half: the cell that predicts that half of the lowest byte of ``recent``."""
-    actual, history = recent & 255, recent >> 8
-    rows = np.empty((len(contexts), len(recent)), np.uint64)
-    first_row = 0
-    for own, context in zip(rows, contexts, strict=True):
-        seen = history & np.uint64(256**context.order - 1)
-        if context.word_only:
-            blanks = (seen.view(np.uint8) <= ord(" ")).view(np.uint64)
-            seen &= (blanks - np.uint64(1)) & ~blanks
-        np.add(seen * GOLDEN_RATIO >> np.uint64(64 - context.table_bits), first_row, out=own)
-        first_row += context.cells // _ROW_CELLS
-    # Both cells are computed at once, in the two halves of one number.
-    rows *= np.uint64(_ROW_CELLS * (1 + 2**32))
-    rows += actual >> 4 | (_ROW_CELLS + actual) << 32
-    return rows.view(np.uint32).reshape(len(contexts), -1, 2)
-
-
-def _count_pages(batches: Iterator[pa.RecordBatch], contexts: tuple[Context, ...]) -> Iterator[pa.RecordBatch]:
-    """A task's counts: for each page in use, the cells that are not zero and their counts."""
-    counts = np.zeros(sum(context.cells for context in contexts), np.uint32)
-    room = np.iinfo(counts.dtype).max
-    for recent, times in _counted_strings(batches, max(context.order for context in contexts) + 1):
-        # At the very worst, both halves of every byte fall into one cell.
-        if 2 * times.sum() > room:
-            yield from _pages_in_use(counts)
-            counts[:], room = 0, np.iinfo(counts.dtype).max
-        room -= 2 * int(times.sum())
-        for cells in _cell_numbers(recent, contexts):
-            np.add.at(counts, cells.ravel(), np.repeat(times.astype(counts.dtype), 2))
-    yield from _pages_in_use(counts)
-
-
-def _counted_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Part by part, the distinct strings of ``length`` bytes that end at any position, and how often each does."""
+def _predictions(recent: np.ndarray, model: ContextModel, rare: Sequence[ContextTable]) -> np.ndarray:
+    """By predictor, byte and bit: the stored logits for the lowest byte of ``recent``."""
+    logits = np.empty((len(model.contexts), len(recent)), "<u8")
+    for predictor, (own, context) in enumerate(zip(logits, model.contexts, strict=True)):
+        keys = context.keys(recent)
+        own[:] = model.common[predictor].logits(keys)
+        if rare and len(rare[predictor].cells):
+            unknown = np.flatnonzero(own == 0)
+            own[unknown] = rare[predictor].logits(keys[unknown])
+    return logits.view(np.int8).reshape(len(logits), -1, 8)
+
+
+def _uncommon_contexts(common: Broadcast) -> Column:
+    """The distinct contexts in ``text`` about which the broadcast model says nothing."""
+
+    def of_block(block: Ragged) -> pa.Array:
+        stream, parts = _Stream(block), []
+        recent = stream.recent(ranges(stream.starts, stream.lengths))
+        owners = np.repeat(np.arange(len(block)), stream.lengths)
+        for predictor, (context, table) in enumerate(zip(common.value.contexts, common.value.common, strict=True)):
+            keys = context.keys(recent)
+            unknown = np.flatnonzero(table.logits(keys) == 0)
+            parts.append([owners[unknown], np.full(len(unknown), predictor), (keys[unknown] >> 8).view(np.int64)])
+        wanted = np.hstack(parts)
+        wanted = wanted[:, np.lexsort(wanted[::-1])]
+        rows, predictors, contexts = wanted.take(run_bounds(*wanted)[:-1], axis=1)
+        entries = struct_array(predictor=predictors.astype(np.int32), context=contexts)
+        return pa.ListArray.from_arrays(bounds_of(np.bincount(rows, minlength=len(block))), entries)
+
+    @F.arrow_udf("array<struct<predictor:int, context:bigint>>")
+    def uncommon_contexts(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([of_block(block) for _, block in text_blocks(texts)])
+
+    return uncommon_contexts(text_bytes())
+
+
+def _count_keys(batches: Iterator[pa.RecordBatch], contexts: tuple[Context, ...]) -> Iterator[pa.RecordBatch]:
+    """A task's counts of each predictor's keys. A key may come more than once."""
+    held = [[] for _ in contexts]
+    for recent in _recent_strings(batches):
+        for predictor, (context, tallies) in enumerate(zip(contexts, held, strict=True)):
+            keys = np.sort(context.keys(recent))
+            runs = run_bounds(keys)
+            tallies.append((keys[runs[:-1]], np.diff(runs)))
+            if sum(len(counts) for _, counts in tallies) > _HELD_COUNTS:
+                tallies[:] = [_merged(tallies)]
+                if 2 * len(tallies[0][0]) > _HELD_COUNTS:
+                    yield _count_batch(predictor, *tallies.pop())
+    yield from (_count_batch(predictor, *_merged(tallies)) for predictor, tallies in enumerate(held) if tallies)
+
+
+def _recent_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Part by part, the eight bytes that end at each position."""
     for batch in batches:
         for _, block in text_blocks(batch["text"], _COUNT_BYTES):
             stream = _Stream(block)
             positions = ranges(stream.starts, stream.lengths)
-            for part in np.array_split(positions, len(positions) // (2 * _COUNT_BYTES) + 1):
-                strings = np.sort(stream.recent(part) & np.uint64(256**length - 1))
-                runs = run_bounds(strings)
-                yield strings[runs[:-1]], np.diff(runs)
+            yield from map(stream.recent, np.array_split(positions, len(positions) // (2 * _COUNT_BYTES) + 1))
 
 
-def _pages_in_use(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for number, page in enumerate(counts.reshape(-1, _PAGE_CELLS)):
-        if len(cells := np.flatnonzero(page > 0)):
-            used = {"cells": [cells.astype(np.uint16).tobytes()], "counts": [page[cells].tobytes()]}
-            yield pa.record_batch({"page": pa.array([number], pa.int32()), **used})
+def _merged(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of several sorted tallies, and the sum of each one's counts."""
+    keys, counts = map(np.concatenate, zip(*tallies, strict=True))
+    order = np.argsort(keys, kind="stable")
+    firsts = run_bounds(keys[order])[:-1]
+    return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
 
 
-def _finish_page(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the counts of all tasks for one page, and turn them into logits."""
-    counts = np.zeros(_PAGE_CELLS, np.int64)
-    for batch in batches:
-        for cells, more in zip(batch["cells"], batch["counts"], strict=True):
-            counts[np.frombuffer(cells.as_py(), np.uint16)] += np.frombuffer(more.as_py(), np.uint32)
-    logits = np.empty((_PAGE_CELLS, 4), np.int8)
-    for bit, cells_below in enumerate((8, 4, 2, 1)):
-        branches = np.log(counts.reshape(-1, 2, cells_below).sum(axis=2) + _PSEUDO_COUNT)
-        steps = np.rint((branches - branches[:, ::-1]) * _LOGIT_STEPS).clip(-127, 127)
-        logits[:, bit] = np.repeat(steps.ravel(), cells_below)
-    trusted = counts.reshape(-1, _ROW_CELLS).sum(axis=1) >= _TRUSTED_COUNT
-    logits[:, 0] = 2 * np.trunc(logits[:, 0] / 2) + np.repeat(trusted, _ROW_CELLS)
-    yield pa.record_batch({"page": pa.array(key), "cells": [logits.tobytes()]})
+def _count_batch(predictor: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    predictors = np.full(len(keys), predictor, np.int32)
+    return pa.record_batch({"predictor": predictors, "key": keys.view(np.int64), "count": counts})

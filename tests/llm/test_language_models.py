@@ -1,6 +1,8 @@
 import math
 import random
+import re
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -88,3 +90,66 @@ def test_a_score_depends_neither_on_other_texts_nor_on_partitioning(spark, model
     alone = [-bits_of([(text or "").encode()], model)[0] * math.log10(2) for text in texts]
     scores = [row.score for row in by_id(score_contexts(documents(spark, enumerate(texts), partitions=1), model))]
     assert scores == pytest.approx(alone, rel=1e-5) and all(-math.inf < score < 0 for score in scores)
+
+
+def noise(letters, seed):
+    """Random characters, made up for the tests, in which nearly every context is new."""
+    return "".join(random.Random(seed).choices("abcdefghijklmnopqrstuvwxyz0123456789é ", k=letters))
+
+
+def strings_of(text):
+    """For each byte and each of the default predictors: the context, and the byte as bits."""
+    data = bytes(6) + text.encode().lower() + b"\xff"
+    for end in range(6, len(data)):
+        word = re.split(rb"[\0- ]", data[end - 6 : end])[-1]
+        yield [(context, f"{data[end]:08b}") for context in enumerate([data[end - 2 : end], data[end - 4 : end], word])]
+
+
+def test_contexts_share_neither_counts_nor_trust(spark):
+    training = [noise(20_000, 1), prose(3000, 1)]
+    counts = Counter()
+    for text, copies in zip(training, (30, 1), strict=True):
+        for context, bits in chain.from_iterable(strings_of(text)):
+            for depth in range(9):
+                counts[context, bits[:depth]] += copies
+
+    def bits_by_plain_counting(text):
+        for strings in strings_of(text):
+            gate = sum((counts[context, ""] >= 24) << own for own, (context, _) in enumerate(strings))
+            for depth in range(8):
+                both, own = (np.array([counts[c, bits[:end]] for c, bits in strings]) for end in (depth, depth + 1))
+                steps = np.rint(12 * np.log((own + 0.2) / (both - own + 0.2))).clip(-127, 127)
+                steps = steps if depth else 2 * np.trunc(steps / 2)
+                yield math.log2(1 + math.exp(-context_mixing._Mixer._prior(gate, 3) @ steps / 12))
+
+    # These end before mixer and map first learn.
+    texts = [training[0][:100], *(noise(100, seed) for seed in range(2, 8)), prose(40, 2)[:100]]
+    learned = learn_contexts(documents(spark, enumerate([training[0]] * 30 + [training[1]])))
+    expected = [sum(bits_by_plain_counting(text)) for text in texts]
+    assert bits_of([text.encode() for text in texts], learned) == pytest.approx(expected, rel=1e-5)
+
+
+@pytest.mark.parametrize("common_cells", [0, 3000])
+def test_contexts_that_are_not_broadcast_give_the_same_scores(spark, as_if_large, model, common_cells):
+    split = learn_contexts(documents(spark, enumerate(TRAINING)), common_cells=common_cells)
+    assert len(split.cells) <= common_cells < len(model.cells)
+    texts = [*TRAINING[:14], *TRAINING[:14], prose(50_000, 77), prose(100, 78, "de"), noise(500, 1)]
+    docs = documents(spark, enumerate(texts))
+    joined, broadcast = score_contexts(docs, split), score_contexts(docs, model)
+    assert joined.columns == broadcast.columns
+    assert [row.score for row in by_id(joined)] == pytest.approx([row.score for row in by_id(broadcast)], rel=1e-6)
+    with pytest.raises(ValueError, match="rare contexts"):
+        bits_of([b"a"], split)
+
+
+def test_a_task_that_hands_on_its_counts_early_loses_none(monkeypatch):
+    def counted():
+        counts, batches = Counter(), (pa.record_batch({"text": [prose(300, seed).encode()]}) for seed in range(9))
+        for batch in context_mixing._count_keys(batches, context_mixing.CONTEXTS):
+            for row in batch.to_pylist():
+                counts[row["predictor"], row["key"]] += row["count"]
+        return counts
+
+    at_once = counted()
+    monkeypatch.setattr(context_mixing, "_HELD_COUNTS", 2000)
+    assert counted() == at_once
