@@ -37,8 +37,8 @@ def remove_repeated_chunks(docs: DataFrame, radius: int = 24, min_run_bytes: int
 
     Args:
         radius: chunks are longer than this, and about twice as long on average.
-        min_run_bytes: neighbouring repeated chunks go only if they are this long together, so that
-            common phrases stay. The defaults find repeated passages from about 40 words up.
+        min_run_bytes: neighbouring repeated chunks go only if they are this long together or are the whole
+            text, so that common phrases stay. The defaults find repeated passages from about 40 words up.
     """
     if 2 * radius < GEAR_WINDOW:
         raise ValueError(f"radius must be at least {GEAR_WINDOW // 2}")

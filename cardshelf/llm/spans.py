@@ -20,7 +20,7 @@ def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def remove_spans(docs: DataFrame, spans: DataFrame, min_bytes: int = 1) -> DataFrame:
-    """Remove every maximal run of at least ``min_bytes`` that ``spans`` cover.
+    """Remove every maximal run that ``spans`` cover, if it has at least ``min_bytes`` or is the whole text.
 
     Adds ``n_bytes`` (before), ``n_removed``, ``spans`` (the removed runs, in order) and the bytes of the ``remainder``.
     """
@@ -55,7 +55,7 @@ def merged_spans(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _cut_out(texts: Ragged, lists: pa.Array, min_bytes: int) -> pa.Array:
     rows, starts, ends = merged_spans(lists)
-    is_long = ends - starts >= min_bytes
+    is_long = ends - starts >= texts.lengths[rows].clip(1, min_bytes)
     rows, starts, ends = rows[is_long], starts[is_long], ends[is_long]
     edges = (np.column_stack([starts, ends]) + texts.bounds[rows, None]).ravel()
     stays = np.repeat(np.arange(len(edges) + 1) % 2 == 0, np.diff(edges, prepend=0, append=len(texts.values)))

@@ -75,3 +75,12 @@ def test_a_repeated_row_is_one_document_and_a_null_id_comes_last(spark):
     text = prose(100, 1)
     cleaned = remove_repeated_chunks(documents(spark, [(None, text), (7, text), (7, text), (8, text)]))
     assert rows_of(cleaned.select("doc_id", "text")) == [(None, ""), (7, text), (7, text), (8, "")]
+
+
+def test_a_short_copy_goes_if_it_is_the_whole_text_and_stays_within_a_longer_one(spark):
+    short = ["a", "naïve 😀", prose(40, 1)[:95]]
+    longer = f"{short[-1]} {prose(40, 2)}"
+    assert chunks_of(longer)[0] == chunks_of(short[-1])[0]
+    cleaned = by_id(remove_repeated_chunks(documents(spark, enumerate([*short, *short, longer, "", "", None]))))
+    assert [row.text for row in cleaned] == [*short, "", "", "", longer, "", "", None]
+    assert [row.n_removed for row in cleaned] == [0, 0, 0, 1, 11, 95, 0, 0, 0, 0]
