@@ -1,5 +1,8 @@
 """Predicting what a card should cost from its rules and strength, to spot costs that look wrong."""
 
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from cardshelf.models.training import (
     describe_names,
     evaluate,
     fit_and_reload,
+    least_useful_share,
     load_model,
     rules_features,
     split_names,
@@ -20,6 +24,7 @@ PLAUSIBLE_COSTS = (0, 20)
 
 # The printed mana cost would give the answer away, so it is not among these.
 _DESCRIPTION = ("text", "types", "colors", "rarity", "power", "toughness")
+_PENALTY = 0.06
 
 
 def train_cost_model(cards: DataFrame, path: str) -> Evaluation:
@@ -36,8 +41,7 @@ def train_cost_model(cards: DataFrame, path: str) -> Evaluation:
     if median is None:
         scored = held_out.withColumn("predicted", F.lit(None).cast("double"))
     else:
-        regression = LinearRegression(labelCol="cmc", solver="l-bfgs", regParam=0.06, elasticNetParam=1.0, maxIter=30)
-        model = fit_and_reload(training, features.drop("name", "tokens").columns, [regression], path)
+        model = _fit(training, features.drop("name", "tokens").columns, path)
         scored = _within_range(model.transform(held_out))
     guesses = {"model": F.col("predicted"), "baseline": F.lit(median).cast("double")}
     errors = {guesser: F.abs(guess - F.col("cmc")) for guesser, guess in guesses.items()}
@@ -50,6 +54,18 @@ def predict_cost(cards: DataFrame, path: str) -> DataFrame:
     return _within_range(scored).select("name", "predicted")
 
 
+def _fit(training: DataFrame, numbers: Sequence[str], path: str) -> PipelineModel:
+    """Assume that the errors span no more than the costs do. If they span more, rarer tokens may count: fit again."""
+    regression = LinearRegression(labelCol="cmc", solver="l-bfgs", regParam=_PENALTY, elasticNetParam=1.0, maxIter=30)
+    error, assumed_span = F.col("prediction") - F.col("cmc"), PLAUSIBLE_COSTS[1] - PLAUSIBLE_COSTS[0]
+    while True:
+        model = fit_and_reload(training, numbers, [regression], path, least_useful_share(_PENALTY, assumed_span))
+        span = model.transform(training).agg(F.max(error) - F.min(error)).first()[0]
+        if not span > assumed_span:
+            return model
+        assumed_span = 1.25 * span
+
+
 def _within_range(scored: DataFrame) -> DataFrame:
     lowest, highest = map(F.lit, PLAUSIBLE_COSTS)
     return scored.withColumn("predicted", F.greatest(lowest, F.least("prediction", highest)))

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +19,8 @@ logger = logging.getLogger(__name__)
 
 # Every token is hashed to one of so many numbers, which bounds what a name can gather from its printings.
 _TOKEN_HASHES = 2**20
-# A model gets so many weights per token of its training names, up to one per hash, so that few tokens share one.
-_WEIGHTS_PER_TOKEN = 8
+# There are so many slots per token of the training names, up to one per hash, so that few tokens share one.
+_SLOTS_PER_TOKEN = 8
 
 _HELD_OUT_DIGITS = ("0", "1", "2", "3")
 # Amounts count in full up to about this, and beyond it by their logarithm, so that no joke card dominates.
@@ -88,14 +88,34 @@ def rules_features() -> dict[str, Column]:
     }
 
 
+def least_useful_share(penalty: float, error_span: float) -> float:
+    """The share of the training names below which an L1 ``penalty`` holds a token's weight at zero.
+
+    If all errors lie within ``error_span`` of one another, the loss has a slope of at most
+    ``error_span * sqrt(share)`` along a standardized token. A weight moves only if that exceeds the penalty.
+    """
+    return (penalty / error_span) ** 2
+
+
 def fit_and_reload(
-    training: DataFrame, numbers: Sequence[str], stages: Sequence[Estimator | Transformer], path: str
+    training: DataFrame,
+    numbers: Sequence[str],
+    stages: Sequence[Estimator | Transformer],
+    path: str,
+    least_share: float = 0.0,
 ) -> PipelineModel:
-    """Fit ``stages`` on all ``tokens`` and the columns in ``numbers``, save the model and load it back."""
+    """Fit ``stages`` on all ``tokens`` and the columns in ``numbers``, save the model and load it back.
+
+    Every step of a fit handles the whole vector of weights in one process. So the vector leaves out the slots
+    whose weight can only be zero: those of no training name, and those below a :func:`least_useful_share`.
+    """
     vocabulary = training.select(F.explode("tokens")).distinct().count()
-    weights = min(_TOKEN_HASHES, 2 ** (_WEIGHTS_PER_TOKEN * vocabulary).bit_length())
+    slot_count = min(_TOKEN_HASHES, 2 ** (_SLOTS_PER_TOKEN * vocabulary).bit_length())
+    slots = f"transform(tokens, token -> string(pmod(hash(token), {slot_count})))"
+    least_names = max(1, math.ceil(least_share * training.count()))
     features = [
-        HashingTF(inputCol="tokens", outputCol="bag", numFeatures=weights, binary=True),
+        SQLTransformer(statement=f"SELECT *, {slots} AS slots FROM __THIS__"),
+        CountVectorizer(inputCol="slots", outputCol="bag", vocabSize=slot_count, minDF=least_names, binary=True),
         VectorAssembler(inputCols=[*numbers, "bag"], outputCol="features"),
     ]
     Pipeline(stages=[*features, *stages]).fit(training).write().overwrite().save(f"{path}/model")
