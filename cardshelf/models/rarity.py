@@ -12,6 +12,7 @@ from cardshelf.models.training import (
     describe_names,
     evaluate,
     fit_and_reload,
+    least_useful_share,
     load_model,
     rules_features,
     split_names,
@@ -19,6 +20,9 @@ from cardshelf.models.training import (
 from cardshelf.workspace import materialize
 
 _DESCRIPTION = ("text", "type", "colors", "cmc", "power", "toughness")
+_PENALTY = 0.04
+# The error of a predicted probability lies between -1 and 1.
+_ERROR_SPAN = 2.0
 
 
 def train_rarity_model(cards: DataFrame, path: str) -> Evaluation:
@@ -37,11 +41,12 @@ def train_rarity_model(cards: DataFrame, path: str) -> Evaluation:
         rarities = StringIndexer(inputCol="rarity", outputCol="label").fit(training)
         commonest = F.lit(rarities.labels[0])
         stages = [
-            LogisticRegression(regParam=0.04, elasticNetParam=1.0, maxIter=30),
+            LogisticRegression(regParam=_PENALTY, elasticNetParam=1.0, maxIter=30),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=rarities.labels),
         ]
         numbers = features.drop("name", "tokens").columns
-        scored = fit_and_reload(rarities.transform(training), numbers, stages, path).transform(held_out)
+        least_share = least_useful_share(_PENALTY, _ERROR_SPAN)
+        scored = fit_and_reload(rarities.transform(training), numbers, stages, path, least_share).transform(held_out)
     guesses = {"model": F.col("predicted"), "baseline": commonest}
     hits = {guesser: (guess == F.col("rarity")).cast("double") for guesser, guess in guesses.items()}
     return evaluate(scored.select("name", "rarity", "predicted"), "accuracy", hits, path)
