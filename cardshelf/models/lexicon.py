@@ -1,15 +1,26 @@
-"""Learning which English word a word of the translated rules means, by IBM Model 1 (Brown and others, 1993)."""
+"""Learning which English word a word of the translated rules means, by IBM Model 1 (Brown and others, 1993).
 
+Every English word of a text meets every word of its translation. Those meetings are too many to shuffle,
+so a *line* holds one English word of a pair with the list of the pair's local words, all as numbers. Lines
+are dealt into blocks by their English word, and are spread into meetings only inside a block's task.
+"""
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardshelf.functions.text import words
 from cardshelf.operators.catalog import count_pairs, filter_language
 from cardshelf.operators.joins import balanced_join
+from cardshelf.operators.ordering import number_rows
 from cardshelf.schemas import SERVED_LANGUAGE
-from cardshelf.workspace import store
+from cardshelf.workspace import small_frame, store
+
+# A block has about so many meetings. An English word with more is dealt over several blocks.
+MEETINGS_PER_BLOCK = 500_000
 
-_MEANING = ["local_word", "english_word"]
+_MEANING = "block int, english int, local int"
 
 
 def rules_lexicon(
@@ -22,35 +33,76 @@ def rules_lexicon(
     What a local word has received over all pairs then gives its new probabilities.
     """
     texts = count_pairs(cards.select("id", "text"), filter_language(translations, language).select("cardid", "text"))
-    pairs = store(texts.select("text", "local_text").distinct().withColumn("pair", F.monotonically_increasing_id()))
-    english, local = _counted_words(pairs, "text", "english"), _counted_words(pairs, "local_text", "local")
-    meetings = store(english.join(local, "pair"))
-    meanings = _estimate(meetings.withColumn("probability", F.lit(1.0)))
+    worded = texts.select("text", "local_text").where((F.size(words("text")) > 0) & (F.size(words("local_text")) > 0))
+    pairs = store(worded.distinct().withColumn("pair", F.monotonically_increasing_id()))
+    english_words, english = _counted_words(pairs, "text", "english")
+    local_words, local = _counted_words(pairs, "local_text", "local")
+    lines = _lines(english, local)
+    meanings = _estimate(lines, small_frame(cards.sparkSession, [], f"{_MEANING}, probability double"))
     for _ in range(passes - 1):
-        meanings = _estimate(balanced_join(meetings, meanings, _MEANING))
+        meanings = _estimate(lines, meanings)
 
-    likeliest = F.min(F.struct(-F.round("probability", 6), "english_word", "probability"))
-    pair_counts = meetings.select("pair", "local_word").distinct().groupBy("local_word").count()
+    likeliest = F.min(F.struct(-F.round("probability", 6), "english", "probability"))
     return (
-        meanings.groupBy("local_word")
+        meanings.groupBy("local")
         .agg(likeliest.alias("best"))
-        .join(pair_counts, "local_word")
-        .select("local_word", "best.english_word", "best.probability", F.col("count").alias("pair_count"))
+        .select("local", "best.english", "best.probability")
+        .join(local_words, "local")
+        .join(english_words.drop("pair_count"), "english")
+        .select("local_word", "english_word", "probability", "pair_count")
     )
 
 
-def _counted_words(pairs: DataFrame, text: str, side: str) -> DataFrame:
-    """Each ``pair`` with each distinct word of one of its texts, and how many times that occurs."""
-    occurrences = pairs.select("pair", F.explode(words(text)).alias(f"{side}_word"))
-    return occurrences.groupBy(occurrences.columns).agg(F.count("*").alias(f"{side}_times"))
+def _counted_words(pairs: DataFrame, text: str, side: str) -> tuple[DataFrame, DataFrame]:
+    """One side's words, numbered in order, and each ``pair`` with how many times it holds each of these numbers."""
+    word = f"{side}_word"
+    occurrences = pairs.select("pair", F.explode(words(text)).alias(word))
+    counted = store(occurrences.groupBy("pair", word).agg(F.count("*").cast("int").alias(f"{side}_times")))
+    numbered = number_rows(counted.groupBy(word).agg(F.count("*").alias("pair_count")), [word], side)
+    vocabulary = store(numbered.withColumn(side, F.col(side).cast("int")))
+    return vocabulary, balanced_join(counted, vocabulary.select(word, side), [word]).drop(word)
+
+
+def _lines(english: DataFrame, local: DataFrame) -> DataFrame:
+    """Each English word of each pair with the lists of the pair's ``locals`` and ``local_times``, and its ``block``."""
+    lists = local.groupBy("pair").agg(F.sort_array(F.collect_list(F.struct("local", "local_times"))).alias("words"))
+    lines = store(english.join(lists.select("pair", F.col("words.local").alias("locals"), "words.local_times"), "pair"))
+    sizes = store(lines.groupBy("english").agg(F.sum(F.size("locals")).alias("meetings")))
+    meetings = sizes.agg(F.sum("meetings")).first()[0] or 0
+    blocks = max(meetings // MEETINGS_PER_BLOCK, lines.sparkSession.sparkContext.defaultParallelism)
+    # There are no more such words than blocks.
+    common = sizes.where(F.col("meetings") > MEETINGS_PER_BLOCK)
+    slices = F.coalesce(F.ceil(F.col("meetings") / MEETINGS_PER_BLOCK), F.lit(1))
+    block = F.pmod(F.hash("english") + F.pmod(F.xxhash64("pair"), slices), F.lit(blocks)).cast("int")
+    return lines.join(F.broadcast(common), "english", "left").withColumn("block", block).drop("pair", "meetings")
+
+
+def _estimate(lines: DataFrame, meanings: DataFrame) -> DataFrame:
+    """The next ``probability`` of each meaning, once for every block that has it. Without any, all start equal."""
 
+    def share_out(block: pa.Table, known: pa.Table) -> pa.Table:
+        lists = block["locals"].combine_chunks()
+        line = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        meetings = block["english"].to_numpy().astype(np.int64)[line] << 32 | lists.flatten().to_numpy()
+        keys, meaning = np.unique(meetings, return_inverse=True)
+        claim = block["local_times"].combine_chunks().flatten().to_numpy().astype(np.float64)
+        if known.num_rows:
+            known_keys = known["english"].to_numpy().astype(np.int64) << 32 | known["local"].to_numpy()
+            claim *= known["probability"].to_numpy()[np.argsort(known_keys)][meaning]
+        share = block["english_times"].to_numpy()[line] * claim / np.bincount(line, claim)[line]
+        return pa.table(
+            {
+                "block": pa.repeat(block["block"][0], len(keys)),
+                "english": (keys >> 32).astype(np.int32),
+                "local": keys.astype(np.int32),
+                "received": np.bincount(meaning, share),
+            }
+        )
 
-def _estimate(meetings: DataFrame) -> DataFrame:
-    """The next ``probability`` of each meaning, from meetings that carry the current one."""
-    claim = F.col("probability") * F.col("local_times")
-    share = F.col("english_times") * claim / F.sum(claim).over(Window.partitionBy("pair", "english_word"))
-    received = store(meetings.withColumn("share", share).groupBy(_MEANING).agg(F.sum("share").alias("received")))
-    totals = received.groupBy("local_word").agg(F.sum("received").alias("total"))
-    probability = F.col("received") / F.col("total")
-    # A word has one row per English word here, however often it occurs.
-    return received.join(totals, "local_word").select(*_MEANING, probability.alias("probability"))
+    by_block = lines.groupBy("block").cogroup(meanings.groupBy("block"))
+    received = by_block.applyInArrow(share_out, f"{_MEANING}, received double")
+    # A word has one row per English word and block here, however often it occurs.
+    of_word = Window.partitionBy("local").orderBy("english")
+    from_one = F.sum("received").over(of_word.rangeBetween(Window.currentRow, Window.currentRow))
+    from_all = F.sum("received").over(of_word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return store(received.select("block", "english", "local", (from_one / from_all).alias("probability")))
