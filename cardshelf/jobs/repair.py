@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from cardshelf.functions.cards import has_image_in
 from cardshelf.operators.catalog import filter_nonempty
-from cardshelf.operators.joins import balanced_join
+from cardshelf.operators.joins import balanced_join, split_by_keys
 from cardshelf.operators.snapshots import distinct_days
 from cardshelf.schemas import CARD_COLUMNS, SERVED_LANGUAGE
 from cardshelf.workspace import concurrently, materialize, store
 
+_CARD_OF_DAY = ["id", "source_date"]
 _TRANSLATION_OF_DAY = ["cardid", "snapshot_date"]
 
 
@@ -47,42 +48,67 @@ def repair_snapshots(cards: DataFrame, translations: DataFrame, root: str) -> Re
     A card without translations on a day takes those of the day from which its values come.
     """
     clean_cards = _replace(_one_card_per_day(cards), f"{root}/cards")
-    attached = store(_reattached(translations).distinct())
-    card_days = clean_cards.select(F.col("id").alias("cardid"), "snapshot_date", "source_date")
-    borrowers = card_days.where(F.col("source_date") != F.col("snapshot_date")).join(
-        attached.select(_TRANSLATION_OF_DAY).distinct(), _TRANSLATION_OF_DAY, "left_anti"
-    )
-    lenders = attached.withColumnRenamed("snapshot_date", "source_date")
-    borrowed = balanced_join(lenders, materialize(borrowers), ["cardid", "source_date"])
-    matched = balanced_join(attached, card_days, _TRANSLATION_OF_DAY, "left")
-    has_card = F.col("source_date").isNotNull()
+    attached = _reattached(translations)
+    owned, strays = attached.dropna(subset="cardid"), attached.where(F.col("cardid").isNull())
+    exceptions = store(_exceptional_days(owned, clean_cards))
+    affected, ordinary = split_by_keys(owned, exceptions, _TRANSLATION_OF_DAY)
+    placed = store(balanced_join(affected, exceptions, _TRANSLATION_OF_DAY, "left"))
+    kept = placed.withColumn("snapshot_date", F.explode(F.coalesce("stands_on", F.array("snapshot_date"))))
+    cardless = strays.unionByName(placed.where(F.size("stands_on") == 0).drop("stands_on"))
     reason = F.when(F.col("cardid").isNull(), "no_cardid").otherwise("no_card")
     tables = {
-        "translations": matched.where(has_card).unionByName(borrowed).select(translations.columns),
+        "translations": ordinary.unionByName(kept.drop("stands_on")).select(translations.columns).distinct(),
         "quarantine/cards": cards.where(F.col("id").isNull()).withColumn("reason", F.lit("no_id")),
-        "quarantine/translations": matched.where(~has_card).select(*translations.columns, reason.alias("reason")),
+        "quarantine/translations": cardless.distinct().select(*translations.columns, reason.alias("reason")),
     }
     stored = concurrently(cards.sparkSession, lambda name: _replace(tables[name], f"{root}/{name}"), tables)
     return RepairedSnapshots(clean_cards, *stored)
 
 
 def _one_card_per_day(cards: DataFrame) -> DataFrame:
+    """Gaps are found from the keys alone, so whole cards are shuffled only once."""
     filled = sum(F.col(name).isNotNull().cast("int") for name in CARD_COLUMNS)
     merit = F.struct(filled, "name", "multiverseid", "rarity", F.struct(*CARD_COLUMNS).alias("card"))
     source_date, next_date = F.col("source_date"), F.col("next_date")
     days = F.lit(distinct_days(cards, "snapshot_date")).cast("array<date>")
-    stands_on = F.filter(days, lambda day: (day == source_date) | ((day > source_date) & (day < next_date)))
+    copies = cards.dropna(subset="id").withColumnRenamed("snapshot_date", "source_date")
+    gaps = (
+        copies.select(_CARD_OF_DAY)
+        .distinct()
+        .withColumn("next_date", F.lead(source_date).over(Window.partitionBy("id").orderBy(source_date)))
+        .select(*_CARD_OF_DAY, F.filter(days, lambda day: (day > source_date) & (day < next_date)).alias("missed"))
+        .where(F.size("missed") > 0)
+    )
+    stands_on = F.coalesce(F.array_append("missed", source_date), F.array(source_date))
     return (
-        cards.dropna(subset="id")
-        .groupBy("id", F.col("snapshot_date").alias("source_date"))
+        copies.groupBy(_CARD_OF_DAY)
         .agg(F.max(merit).alias("winner"), F.count("*").alias("copies"))
-        .withColumn("next_date", F.lead(source_date).over(Window.partitionBy("id").orderBy(source_date)))
+        .join(gaps.hint("merge"), _CARD_OF_DAY, "left")
         .withColumn("snapshot_date", F.explode(stands_on))
         .withColumn("copies", F.when(F.col("snapshot_date") == source_date, F.col("copies")).otherwise(0))
         .select("snapshot_date", "winner.card.*", "copies", source_date)
     )
 
 
+def _exceptional_days(translations: DataFrame, clean_cards: DataFrame) -> DataFrame:
+    """Each card and day whose translations do not simply stay there, with the days that each ``stands_on``.
+
+    These are none if the card is missing, and several if later days borrow the translations.
+    """
+    card_days = clean_cards.select(F.col("id").alias("cardid"), "snapshot_date", "source_date")
+    translated = translations.select(_TRANSLATION_OF_DAY).distinct().withColumn("translated", F.lit(True))
+    day, source_date = F.col("snapshot_date"), F.col("source_date")
+    borrows = F.col("translated").isNull() & (source_date != day)
+    stands_on = F.when(F.size("borrowers") > 0, F.array_append("borrowers", day)).otherwise(F.col("borrowers"))
+    return (
+        translated.join(card_days, _TRANSLATION_OF_DAY, "full")
+        .where(source_date.isNull() | borrows)
+        .groupBy("cardid", F.coalesce(source_date, day).alias("snapshot_date"))
+        .agg(F.collect_list(F.when(borrows, day)).alias("borrowers"))
+        .select(*_TRANSLATION_OF_DAY, stands_on.alias("stands_on"))
+    )
+
+
 def _reattached(translations: DataFrame) -> DataFrame:
     """Only the rows that share an image with a stray one are shuffled to find its owner."""
     strays, owned = translations.where(F.col("cardid").isNull()), translations.dropna(subset="cardid")
@@ -96,6 +122,6 @@ def _reattached(translations: DataFrame) -> DataFrame:
 
 
 def _replace(rows: DataFrame, path: str) -> DataFrame:
-    writer = rows.hint("rebalance", "snapshot_date").write.partitionBy("snapshot_date")
+    writer = rows.write.partitionBy("snapshot_date")
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
