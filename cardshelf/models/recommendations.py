@@ -7,10 +7,11 @@ a session blends its share of the session's theme with its share of all searches
 fitted on searches that the themes have not seen, so where the log has no pattern, popularity leads.
 """
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardshelf.functions.text import is_filled
@@ -25,6 +26,10 @@ _NO_THEME = -1
 # The last search of one session in so many is kept from the themes, to fit the blend.
 _BLEND_FOLDS = 3
 _BLENDS = [step / 20 for step in range(20)]
+# A task adds up the shares of about so many names in all themes.
+_NAMES_PER_BLOCK = 2000
+# A theme's list ends between two bands of scores. So many bands lie between a score and its double.
+_BANDS_PER_DOUBLING = 16
 
 
 @dataclass(frozen=True)
@@ -65,14 +70,20 @@ class Recommender:
 
     Attributes:
         sessions: the ``theme`` of each ``session_id`` that has searched.
-        shares: each ``search_name``'s ``share`` of the searches of a ``theme``; theme -1 is the whole log.
+        names: each ``search_name`` with a map of its ``shares`` of each theme's searches; theme -1 is the whole log.
         blend: the weight of a session's theme in a score, from 0 to 1.
     """
 
     sessions: DataFrame
-    shares: DataFrame
+    names: DataFrame
     blend: float
 
+    @property
+    def shares(self) -> DataFrame:
+        """One row for each ``theme`` and ``search_name``, with its ``share``."""
+        entries = self.names.select("search_name", F.explode("shares").alias("theme", "share"))
+        return entries.select("theme", "search_name", "share")
+
 
 def search_recommendations(
     keystrokes: DataFrame, served: DataFrame, settings: RecommenderSettings = RecommenderSettings()
@@ -167,10 +178,13 @@ def recommend(log: SearchLog, recommender: Recommender, sessions: DataFrame, pla
     The top lies in two ranked lists, that of the session's theme and that of the popular names, and
     in each of them just below the head or just below a name that the session has picked.
     """
-    ranked = number_rows(materialize(_scores(log, recommender)), ["theme", F.desc("score"), "search_name"], "rank")
     own_themes = recommender.sessions.join(sessions, "session_id", "left_semi")
     lists = materialize(sessions.withColumn("theme", F.lit(_NO_THEME)).unionByName(own_themes))
     picks = materialize(balanced_join(log.searches.select("session_id", "search_name").dropna(), lists, ["session_id"]))
+    pick_counts = picks.groupBy("session_id", "theme").count()
+    depths = pick_counts.groupBy("theme").agg((F.max("count") + places).alias("depth"))
+    scores = store(_scores(log, recommender, depths, places))
+    ranked = number_rows(scores, ["theme", F.desc("score"), "search_name"], "rank")
     place_in_list = ["session_id", "theme", "rank"]
     picked = materialize(balanced_join(picks, ranked, ["theme", "search_name"]).select(place_in_list))
     heads = lists.join(F.broadcast(ranked.groupBy("theme").agg((F.min("rank") - 1).alias("rank"))), "theme")
@@ -220,48 +234,85 @@ def _best_themes(
 
 
 def _name_shares(searches: DataFrame, results: DataFrame) -> DataFrame:
-    """Searches are counted per ``theme`` and ``result`` before they are shared among the names."""
+    """Searches are counted per ``theme`` and ``result`` before they are shared among the names.
+
+    A short prefix shows many names and is searched in most themes. So a result's counts travel once to each
+    block of its names, and themes meet names only inside the task that adds them up.
+    """
     counts = materialize(searches.groupBy("theme", "result").count())
     totals = counts.groupBy("theme").agg(F.sum("count").alias("total"))
+    per_result = store(counts.groupBy("result").agg(_by_theme("count").alias("counts")))
+    name_count = results.select("search_name").distinct().count()
+    blocks = max(name_count // _NAMES_PER_BLOCK, results.sparkSession.sparkContext.defaultParallelism)
+    block = F.pmod(F.hash("search_name"), F.lit(blocks)).alias("block")
+    shown = results.groupBy("result", "share", block).agg(F.collect_list("search_name").alias("names"))
     return store(
-        balanced_join(counts, results, ["result"])
+        balanced_join(shown, per_result, ["result"], left_keys=results)
+        .repartitionById(blocks, "block")
+        .select("block", "share", "names", F.explode("counts").alias("theme", "count"))
         .join(F.broadcast(totals), "theme")
-        .groupBy("theme", "search_name")
+        .withColumn("search_name", F.explode("names"))
+        .groupBy("block", "search_name", "theme")
         .agg(F.round(F.sum(F.col("count") * F.col("share") / F.col("total")), 15).alias("share"))
+        .groupBy("search_name", "block")
+        .agg(_by_theme("share").alias("shares"))
+        .drop("block")
     )
 
 
+def _by_theme(value: str) -> Column:
+    return F.map_from_entries(F.sort_array(F.collect_list(F.struct("theme", value))))
+
+
 def _likeliest_blend(recommender: Recommender, unseen: DataFrame, results: DataFrame) -> float:
     """The blend under which the ``unseen`` searches are most likely. One for names without any share cannot tell."""
     cases = materialize(unseen.join(recommender.sessions, "session_id").groupBy("theme", "result").count())
-    sources = F.explode(F.array("theme", F.lit(_NO_THEME))).alias("source")
-    names = materialize(balanced_join(cases, results.drop("share"), ["result"]).select("*", sources))
-    is_popular = F.col("source") == _NO_THEME
+    per_result = materialize(cases.groupBy("result").agg(F.collect_list("theme").alias("themes")))
     likelihoods = (
-        balanced_join(names, recommender.shares.withColumnRenamed("theme", "source"), ["source", "search_name"])
-        .groupBy(cases.columns)
+        balanced_join(results.drop("share"), per_result, ["result"])
+        .join(recommender.names.hint("merge"), "search_name")
+        .select("result", "shares", F.explode("themes").alias("theme"))
+        .groupBy("theme", "result")
         .agg(
-            F.sum(F.when(is_popular, F.col("share"))).alias("overall"),
-            F.zeroifnull(F.sum(F.when(~is_popular, F.col("share")))).alias("in_theme"),
+            F.sum(F.col("shares")[_NO_THEME]).alias("overall"),
+            F.zeroifnull(F.sum(F.try_element_at("shares", "theme"))).alias("in_theme"),
         )
+        .join(cases, ["theme", "result"])
         .agg(*(F.expr(f"sum(count * ln({blend} * in_theme + (1 - {blend}) * overall))") for blend in _BLENDS))
         .first()
     )
     return max(zip(_BLENDS, likelihoods, strict=True), key=lambda trial: round(trial[1] or 0, 6))[0]
 
 
-def _scores(log: SearchLog, recommender: Recommender) -> DataFrame:
-    """The list of all names by their popularity alone, and for each theme the list of the names that it has."""
-    blend, is_popular = recommender.blend, F.col("theme") == _NO_THEME
-    popular = log.names.join(recommender.shares.where(is_popular), "search_name", "left").select(
-        "search_name", "name", ((1 - blend) * F.zeroifnull("share")).alias("score")
+def _scores(log: SearchLog, recommender: Recommender, depths: DataFrame, places: int) -> DataFrame:
+    """The list of all names by their popularity alone, and each theme's list as far as a session can need it.
+
+    That is its ``depth`` in ``depths``, or ``places`` where no session of the theme has picked a name.
+    """
+    blend, overall = recommender.blend, F.col("shares")[_NO_THEME].alias("overall")
+    popular = log.names.join(recommender.names.select("search_name", overall), "search_name", "left").select(
+        "search_name", "name", ((1 - blend) * F.zeroifnull("overall")).alias("score"), F.lit(_NO_THEME).alias("theme")
     )
+    if blend <= 0:
+        return popular
     related = (
-        recommender.shares.where(~is_popular & F.lit(blend > 0))
-        .join(popular, "search_name")
-        .withColumn("score", F.col("score") + blend * F.col("share"))
+        recommender.names.select("search_name", overall, F.explode("shares").alias("theme", "share"))
+        .where(F.col("theme") != _NO_THEME)
+        .withColumn("score", (1 - blend) * F.col("overall") + blend * F.col("share"))
+        .withColumn("band", F.floor(_BANDS_PER_DOUBLING * F.log2(F.greatest("score", F.lit(sys.float_info.min)))))
+    )
+    better = F.sum("count").over(Window.partitionBy("theme").orderBy(F.desc("band"))) - F.col("count")
+    last_bands = (
+        related.groupBy("theme", "band")
+        .count()
+        .withColumn("better", better)
+        .join(depths, "theme", "left")
+        .where(F.col("better") < F.coalesce("depth", F.lit(places)))
+        .groupBy("theme")
+        .agg(F.min("band").alias("last_band"))
     )
-    return popular.withColumn("theme", F.lit(_NO_THEME)).unionByName(related.drop("share"))
+    needed = related.join(F.broadcast(last_bands), "theme").where(F.col("band") >= F.col("last_band"))
+    return popular.unionByName(needed.hint("merge").join(log.names, "search_name").select(popular.columns))
 
 
 def _numbers(values: Sequence[float]) -> Column:
