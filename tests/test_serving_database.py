@@ -1,6 +1,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cardshelf.sources import jdbc
@@ -65,6 +66,23 @@ def test_several_jobs_can_create_the_same_database_at_once(spark, serving):
     assert serving_table_replace(catalog_of(spark, SERVED_ROWS), elsewhere) == len(SERVED_ROWS)
 
 
+@pytest.mark.parametrize("failures", [2, jdbc.CREATE_ATTEMPTS])
+def test_creating_a_database_outlasts_a_passing_failure_but_not_a_lasting_one(spark, serving, monkeypatch, failures):
+    elsewhere, run, failing = replace(serving, database=f"busy_{serving.name}"), spark.sql, iter([True] * failures)
+
+    def busy(statement):
+        if next(failing, False):
+            raise AnalysisException("The database is busy.")
+        return run(statement)
+
+    monkeypatch.setattr(spark, "sql", busy)
+    if failures < jdbc.CREATE_ATTEMPTS:
+        assert serving_table_replace(catalog_of(spark, SERVED_ROWS), elsewhere) == len(SERVED_ROWS)
+    else:
+        with pytest.raises(AnalysisException, match="busy"):
+            serving_schema_create(spark, elsewhere)
+
+
 def test_values_at_the_limit_load_unchanged_and_null_becomes_empty(spark, loaded):
     rows = [("a ", "1" * 10, "i" * 150), ("🕯" * 60, " ", "i")]
     assert serving_table_replace(catalog_of(spark, [(None, None, None), *rows]), loaded) == 3
