@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, HashingTF, SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,18 +106,21 @@ def fit_and_reload(
 ) -> PipelineModel:
     """Fit ``stages`` on all ``tokens`` and the columns in ``numbers``, save the model and load it back.
 
-    Every step of a fit handles the whole vector of weights in one process. So the vector leaves out the slots
-    whose weight can only be zero: those of no training name, and those below a :func:`least_useful_share`.
+    Every step of a fit handles the whole vector of weights in one process. Given a
+    :func:`least_useful_share`, the vector leaves out the slots below it, whose weight can only be zero.
     """
     vocabulary = training.select(F.explode("tokens")).distinct().count()
     slot_count = min(_TOKEN_HASHES, 2 ** (_SLOTS_PER_TOKEN * vocabulary).bit_length())
-    slots = f"transform(tokens, token -> string(pmod(hash(token), {slot_count})))"
-    least_names = max(1, math.ceil(least_share * training.count()))
-    features = [
-        SQLTransformer(statement=f"SELECT *, {slots} AS slots FROM __THIS__"),
-        CountVectorizer(inputCol="slots", outputCol="bag", vocabSize=slot_count, minDF=least_names, binary=True),
-        VectorAssembler(inputCols=[*numbers, "bag"], outputCol="features"),
-    ]
+    if least_share:
+        slots = f"transform(tokens, token -> string(pmod(hash(token), {slot_count})))"
+        least_names = max(1, math.ceil(least_share * training.count()))
+        bag = [
+            SQLTransformer(statement=f"SELECT *, {slots} AS slots FROM __THIS__"),
+            CountVectorizer(inputCol="slots", outputCol="bag", vocabSize=slot_count, minDF=least_names, binary=True),
+        ]
+    else:
+        bag = [HashingTF(inputCol="tokens", outputCol="bag", numFeatures=slot_count, binary=True)]
+    features = [*bag, VectorAssembler(inputCols=[*numbers, "bag"], outputCol="features")]
     Pipeline(stages=[*features, *stages]).fit(training).write().overwrite().save(f"{path}/model")
     return load_model(path)
 
