@@ -8,26 +8,24 @@ fitted on searches that the themes have not seen, so where the log has no patter
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardshelf.functions.text import is_filled
+from cardshelf.models.name_shares import NO_THEME, Block, NameShares, name_blocks, name_shares
 from cardshelf.operators.joins import balanced_join
 from cardshelf.operators.ordering import number_rows, top_per_group
 from cardshelf.operators.search import SEARCH_KEY, classify_terms, prefix_lengths, search_keys, with_prefixes
 from cardshelf.operators.search_log import settled_searches
 from cardshelf.workspace import concurrently, materialize, store
 
-# Stands for the list of popular names among the lists of the themes.
-_NO_THEME = -1
 # The last search of one session in so many is kept from the themes, to fit the blend.
 _BLEND_FOLDS = 3
 _BLENDS = [step / 20 for step in range(20)]
-# A task adds up the shares of about so many names in all themes.
-_NAMES_PER_BLOCK = 2000
 # A theme's list ends between two bands of scores. So many bands lie between a score and its double.
 _BANDS_PER_DOUBLING = 16
 
@@ -70,19 +68,18 @@ class Recommender:
 
     Attributes:
         sessions: the ``theme`` of each ``session_id`` that has searched.
-        names: each ``search_name`` with a map of its ``shares`` of each theme's searches; theme -1 is the whole log.
+        names: each name's share of each theme's searches; theme -1 is the whole log.
         blend: the weight of a session's theme in a score, from 0 to 1.
     """
 
     sessions: DataFrame
-    names: DataFrame
+    names: NameShares
     blend: float
 
     @property
     def shares(self) -> DataFrame:
         """One row for each ``theme`` and ``search_name``, with its ``share``."""
-        entries = self.names.select("search_name", F.explode("shares").alias("theme", "share"))
-        return entries.select("theme", "search_name", "share")
+        return self.names.of_themes(self.names.totals)
 
 
 def search_recommendations(
@@ -134,7 +131,8 @@ def read_log(keystrokes: DataFrame, served: DataFrame) -> SearchLog:
     settled = settled_searches(keystrokes).select("session_id", "ended_at", F.col("final_term").alias("term"))
     typed = materialize(classify_terms(materialize(settled)).drop("term"))
     asked = materialize(typed.select(SEARCH_KEY).distinct())
-    offered = with_prefixes(search_keys(served).select("mode", "key", "search_name"), "key", prefix_lengths(asked))
+    keys = materialize(search_keys(served).select("mode", "key", "search_name").distinct())
+    offered = with_prefixes(keys, "key", prefix_lengths(asked))
     shown = materialize(balanced_join(offered, asked, SEARCH_KEY, "left_semi").distinct())
     answers = materialize(
         shown.groupBy(SEARCH_KEY).agg(
@@ -148,7 +146,10 @@ def read_log(keystrokes: DataFrame, served: DataFrame) -> SearchLog:
         .groupBy("session_id", "result", F.col("picked").alias("search_name"))
         .agg(F.min("ended_at").alias("searched_at"))
     )
-    results = balanced_join(shown, answers, SEARCH_KEY).select("result", "search_name", "share").distinct()
+    # Any one of the prefixes with the same result shows all its names.
+    one_prefix = answers.groupBy("result", "share").agg(F.min(F.struct(*SEARCH_KEY)).alias("key"))
+    one_prefix = materialize(one_prefix.select("result", "share", "key.*"))
+    results = balanced_join(shown, one_prefix, SEARCH_KEY).select("result", "search_name", "share")
     return SearchLog(store(searches), store(results), served.groupBy("search_name").agg(F.min("name").alias("name")))
 
 
@@ -160,16 +161,17 @@ def learn(log: SearchLog, settings: RecommenderSettings = RecommenderSettings())
     for _ in range(settings.passes):
         sessions = _best_themes(training, themes, "session_id", settings)
         themes = _best_themes(training, sessions, "result", settings)
+    blocks = name_blocks(log.results)
 
     def counted(searches: DataFrame) -> Recommender:
         members = _best_themes(searches, themes, "session_id", settings, settings.themes_per_session)
         in_themes = balanced_join(searches.select("session_id", "result"), members, ["session_id"])
-        everywhere = searches.select(F.lit(_NO_THEME).alias("theme"), "result")
-        shares = _name_shares(everywhere.unionByName(in_themes.select(everywhere.columns)), log.results)
+        everywhere = searches.select(F.lit(NO_THEME).alias("theme"), "result")
+        shares = name_shares(everywhere.unionByName(in_themes.select(everywhere.columns)), blocks)
         return Recommender(members.where(F.col("place") == 0).drop("place"), shares, blend=0.0)
 
     trial, final = concurrently(training.sparkSession, counted, (training, log.searches))
-    return replace(final, blend=_likeliest_blend(trial, unseen, log.results))
+    return replace(final, blend=_likeliest_blend(trial, unseen))
 
 
 def recommend(log: SearchLog, recommender: Recommender, sessions: DataFrame, places: int) -> DataFrame:
@@ -179,10 +181,10 @@ def recommend(log: SearchLog, recommender: Recommender, sessions: DataFrame, pla
     in each of them just below the head or just below a name that the session has picked.
     """
     own_themes = recommender.sessions.join(sessions, "session_id", "left_semi")
-    lists = materialize(sessions.withColumn("theme", F.lit(_NO_THEME)).unionByName(own_themes))
+    lists = materialize(sessions.withColumn("theme", F.lit(NO_THEME)).unionByName(own_themes))
     picks = materialize(balanced_join(log.searches.select("session_id", "search_name").dropna(), lists, ["session_id"]))
     pick_counts = picks.groupBy("session_id", "theme").count()
-    depths = pick_counts.groupBy("theme").agg((F.max("count") + places).alias("depth"))
+    depths = dict(pick_counts.groupBy("theme").agg(F.max("count") + places).collect())
     scores = store(_scores(log, recommender, depths, places))
     ranked = number_rows(scores, ["theme", F.desc("score"), "search_name"], "rank")
     place_in_list = ["session_id", "theme", "rank"]
@@ -195,7 +197,7 @@ def recommend(log: SearchLog, recommender: Recommender, sessions: DataFrame, pla
         .groupBy("session_id", "name")
         .agg(F.max("score").alias("score"), F.max("theme").alias("theme"))
     )
-    reason = F.when(F.col("theme") == _NO_THEME, "popular").otherwise("related")
+    reason = F.when(F.col("theme") == NO_THEME, "popular").otherwise("related")
     best = top_per_group(scored, ["session_id"], [F.desc("score"), F.lower("name")], places)
     return best.select("session_id", "place", "name", "score", reason.alias("reason"))
 
@@ -233,50 +235,11 @@ def _best_themes(
     )
 
 
-def _name_shares(searches: DataFrame, results: DataFrame) -> DataFrame:
-    """Searches are counted per ``theme`` and ``result`` before they are shared among the names.
-
-    A short prefix shows many names and is searched in most themes. So a result's counts travel once to each
-    block of its names, and themes meet names only inside the task that adds them up.
-    """
-    counts = materialize(searches.groupBy("theme", "result").count())
-    totals = counts.groupBy("theme").agg(F.sum("count").alias("total"))
-    per_result = store(counts.groupBy("result").agg(_by_theme("count").alias("counts")))
-    name_count = results.select("search_name").distinct().count()
-    blocks = max(name_count // _NAMES_PER_BLOCK, results.sparkSession.sparkContext.defaultParallelism)
-    block = F.pmod(F.hash("search_name"), F.lit(blocks)).alias("block")
-    shown = results.groupBy("result", "share", block).agg(F.collect_list("search_name").alias("names"))
-    return store(
-        balanced_join(shown, per_result, ["result"], left_keys=results)
-        .repartitionById(blocks, "block")
-        .select("block", "share", "names", F.explode("counts").alias("theme", "count"))
-        .join(F.broadcast(totals), "theme")
-        .withColumn("search_name", F.explode("names"))
-        .groupBy("block", "search_name", "theme")
-        .agg(F.round(F.sum(F.col("count") * F.col("share") / F.col("total")), 15).alias("share"))
-        .groupBy("search_name", "block")
-        .agg(_by_theme("share").alias("shares"))
-        .drop("block")
-    )
-
-
-def _by_theme(value: str) -> Column:
-    return F.map_from_entries(F.sort_array(F.collect_list(F.struct("theme", value))))
-
-
-def _likeliest_blend(recommender: Recommender, unseen: DataFrame, results: DataFrame) -> float:
+def _likeliest_blend(recommender: Recommender, unseen: DataFrame) -> float:
     """The blend under which the ``unseen`` searches are most likely. One for names without any share cannot tell."""
     cases = materialize(unseen.join(recommender.sessions, "session_id").groupBy("theme", "result").count())
-    per_result = materialize(cases.groupBy("result").agg(F.collect_list("theme").alias("themes")))
     likelihoods = (
-        balanced_join(results.drop("share"), per_result, ["result"])
-        .join(recommender.names.hint("merge"), "search_name")
-        .select("result", "shares", F.explode("themes").alias("theme"))
-        .groupBy("theme", "result")
-        .agg(
-            F.sum(F.col("shares")[_NO_THEME]).alias("overall"),
-            F.zeroifnull(F.sum(F.try_element_at("shares", "theme"))).alias("in_theme"),
-        )
+        recommender.names.of_results(cases)
         .join(cases, ["theme", "result"])
         .agg(*(F.expr(f"sum(count * ln({blend} * in_theme + (1 - {blend}) * overall))") for blend in _BLENDS))
         .first()
@@ -284,34 +247,52 @@ def _likeliest_blend(recommender: Recommender, unseen: DataFrame, results: DataF
     return max(zip(_BLENDS, likelihoods, strict=True), key=lambda trial: round(trial[1] or 0, 6))[0]
 
 
-def _scores(log: SearchLog, recommender: Recommender, depths: DataFrame, places: int) -> DataFrame:
+def _scores(log: SearchLog, recommender: Recommender, depths: Mapping[int, int], places: int) -> DataFrame:
     """The list of all names by their popularity alone, and each theme's list as far as a session can need it.
 
     That is its ``depth`` in ``depths``, or ``places`` where no session of the theme has picked a name.
+    One pass over the blocks of names finds the band in which each list ends, and a second one lists the names.
     """
-    blend, overall = recommender.blend, F.col("shares")[_NO_THEME].alias("overall")
-    popular = log.names.join(recommender.names.select("search_name", overall), "search_name", "left").select(
-        "search_name", "name", ((1 - blend) * F.zeroifnull("overall")).alias("score"), F.lit(_NO_THEME).alias("theme")
+    blend, names = recommender.blend, recommender.names
+    popularity = names.of_themes([NO_THEME]).select("search_name", F.col("share").alias("overall"))
+    popular = log.names.join(popularity.hint("merge"), "search_name", "left").select(
+        "search_name", "name", ((1 - blend) * F.zeroifnull("overall")).alias("score"), F.lit(NO_THEME).alias("theme")
     )
     if blend <= 0:
         return popular
-    related = (
-        recommender.names.select("search_name", overall, F.explode("shares").alias("theme", "share"))
-        .where(F.col("theme") != _NO_THEME)
-        .withColumn("score", (1 - blend) * F.col("overall") + blend * F.col("share"))
-        .withColumn("band", F.floor(_BANDS_PER_DOUBLING * F.log2(F.greatest("score", F.lit(sys.float_info.min)))))
-    )
+
+    def banded_scores(block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        overall = block.shares(NO_THEME)
+        for theme in block.totals.keys() - {NO_THEME}:
+            shares = block.shares(theme)
+            found = np.flatnonzero(shares)
+            scores = (1 - blend) * overall[found] + blend * shares[found]
+            yield theme, found, scores, np.floor(_BANDS_PER_DOUBLING * np.log2(np.maximum(scores, sys.float_info.min)))
+
+    def best_bands(block: Block) -> Iterator[list]:
+        for theme, _, _, bands in banded_scores(block):
+            depth = depths.get(theme, places)
+            best, counts = np.unique(np.sort(bands)[::-1][:depth], return_counts=True)
+            yield [np.full(len(best), theme), np.full(len(best), depth), best, counts]
+
     better = F.sum("count").over(Window.partitionBy("theme").orderBy(F.desc("band"))) - F.col("count")
-    last_bands = (
-        related.groupBy("theme", "band")
-        .count()
+    last_bands = dict(
+        names.per_block(best_bands, "theme int, depth bigint, band double, count bigint")
+        .groupBy("theme", "depth", "band")
+        .agg(F.sum("count").alias("count"))
         .withColumn("better", better)
-        .join(depths, "theme", "left")
-        .where(F.col("better") < F.coalesce("depth", F.lit(places)))
+        .where(F.col("better") < F.col("depth"))
         .groupBy("theme")
-        .agg(F.min("band").alias("last_band"))
+        .min("band")
+        .collect()
     )
-    needed = related.join(F.broadcast(last_bands), "theme").where(F.col("band") >= F.col("last_band"))
+
+    def down_to_last_band(block: Block) -> Iterator[list]:
+        for theme, found, scores, bands in banded_scores(block):
+            kept = np.flatnonzero(bands >= last_bands.get(theme, np.inf))
+            yield [np.full(len(kept), theme), block.names.take(found[kept]), scores[kept]]
+
+    needed = names.per_block(down_to_last_band, "theme int, search_name string, score double")
     return popular.unionByName(needed.hint("merge").join(log.names, "search_name").select(popular.columns))
 
 

@@ -2,11 +2,13 @@
 
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cardshelf.models import recommendations
-from cardshelf.workspace import store
+from cardshelf.workspace import shared_folder, store
 from tests.samples import catalog_of
 
 THEMES, NAMES = 10, 1000
@@ -39,6 +41,18 @@ def test_every_share_is_kept_without_storing_a_row_per_theme_and_name(log, monke
     assert all(total == pytest.approx(1) for _, total in shares.groupBy("theme").sum("share").collect())
 
 
+def test_no_stored_column_holds_a_value_per_theme_and_name_even_in_lists(spark, log):
+    def longest_column(table):
+        files = [pq.read_metadata(file) for file in table.glob("*.parquet")]
+        groups = [file.row_group(number) for file in files for number in range(file.num_row_groups)]
+        return max(sum(group.column(column).num_values for group in groups) for column in range(files[0].num_columns))
+
+    folder = Path(shared_folder(spark))
+    earlier_tables = set(folder.glob("table-*"))
+    shares = recommendations.learn(log).shares
+    assert max(map(longest_column, set(folder.glob("table-*")) - earlier_tables)) < shares.count() / 5
+
+
 def test_a_theme_is_ranked_only_as_far_as_its_sessions_need(log, monkeypatch):
     def counted_ranking(df, *arguments):
         row_counts.append(df.count())
@@ -52,3 +66,13 @@ def test_a_theme_is_ranked_only_as_far_as_its_sessions_need(log, monkeypatch):
     monkeypatch.setattr(recommendations, "_BANDS_PER_DOUBLING", 0, raising=False)
     assert sorted(recommendations.recommend(log, recommender, sessions, 2).collect()) == recommended
     assert row_counts[0] < row_counts[1] / 4
+
+
+def test_recommendations_do_not_depend_on_the_number_of_blocks(log, monkeypatch):
+    def recommended():
+        learned, sessions = recommendations.learn(log), log.searches.select("session_id").distinct()
+        return learned.blend, sorted(recommendations.recommend(log, replace(learned, blend=0.5), sessions, 2).collect())
+
+    in_one_block = recommended()
+    monkeypatch.setattr("cardshelf.models.name_shares._PAIRS_PER_BLOCK", 50)
+    assert recommended() == in_one_block
