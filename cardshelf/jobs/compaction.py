@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardshelf.functions.cards import fingerprint
-from cardshelf.operators.joins import balanced_join
+from cardshelf.operators import joins
 from cardshelf.operators.snapshots import dated, select_days, snapshot_days
 from cardshelf.schemas import CARDS, DECLARED_FIELDS, ddl
 from cardshelf.sources.daily_table import DailyTable
@@ -58,15 +58,17 @@ class DifferenceStore:
         """The rows of a stored day, with all columns and repeats."""
         if day not in self.days():
             raise LookupError(f"{day} is not in the store")
-        return self._restored([day]).drop("snapshot_date")
+        return self._restored([day], F.struct(*self._columns)).select("row.*")
 
     def verify(self, snapshots: DataFrame, days: Sequence[date]) -> None:
         """Fail unless each of ``days`` is restored to its rows in ``snapshots``, in all columns and with repeats."""
+        # The stored columns are hashed anew: the stored digest would not show damage to them.
+        row = fingerprint(self._columns).alias("row")
         surplus = (
-            self._restored(days)
+            self._restored(days, row)
             .withColumn("surplus", F.lit(1))
-            .unionByName(dated(select_days(snapshots, days)).withColumn("surplus", F.lit(-1)))
-            .groupBy(fingerprint(self._columns), "snapshot_date")
+            .unionByName(dated(select_days(snapshots, days)).select("snapshot_date", row, F.lit(-1).alias("surplus")))
+            .groupBy("row", "snapshot_date")
             .agg(F.sum("surplus").alias("surplus"))
         )
         rows, first_day = surplus.where(F.col("surplus") != 0).agg(F.count("*"), F.min("snapshot_date")).first()
@@ -75,17 +77,15 @@ class DifferenceStore:
 
     def turnover(self) -> DataFrame:
         """Per day and ``card_id``: the rows ``gained`` and ``lost``, and the rows and versions that are restored."""
-        change = F.col("change")
+        change = F.when(F.col("snapshot_date") == F.col("since"), F.col("change"))
         counts = {
             "gained": F.sum(F.when(change > 0, change)),
             "lost": F.sum(F.when(change < 0, -change)),
             "restored_rows": F.sum("copies"),
-            "restored_versions": F.count("copies"),
+            "restored_versions": F.count_if(F.col("copies") > 0),
         }
         return (
-            self._table.read()
-            .select("snapshot_date", "card_id", "change")
-            .unionByName(self._versions(self.days()), allowMissingColumns=True)
+            self._versions(self.days(), F.struct(*self._columns))
             .groupBy("snapshot_date", "card_id")
             .agg(*(F.zeroifnull(count).alias(name) for name, count in counts.items()))
         )
@@ -95,39 +95,56 @@ class DifferenceStore:
         rows = select_days(snapshots, [day]).select(
             fingerprint(self._columns).alias("digest"), F.col(self._card_id).alias("card_id"), *self._columns
         )
+        held = self._table.read().select("digest", "card_id", F.col("change").alias("held"))
+        change, repeats = F.col("change"), Observation()
         changes = store(
-            rows.select("digest", "card_id", F.lit(1).alias("change"))
-            .unionByName(self._table.read().select("digest", "card_id", (-F.col("change")).alias("change")))
+            rows.select("digest", "card_id", F.lit(1).alias("copy"))
+            .unionByName(held, allowMissingColumns=True)
             .groupBy("digest", "card_id")
-            .agg(F.sum("change").alias("change"))
-            .where(F.col("change") != 0)
+            .agg(F.count("copy").alias("copies"), F.zeroifnull(F.sum("held")).alias("held"))
+            .observe(repeats, F.max("copies").alias("most"))
+            .select("digest", "card_id", (F.col("copies") - F.col("held")).alias("change"))
+            .where(change != 0)
         )
-        gained = balanced_join(rows, changes.where(F.col("change") > 0).drop("card_id"), ["digest"]).distinct()
-        lost = changes.where(F.col("change") < 0)
-        return gained.unionByName(lost, allowMissingColumns=True).withColumn("snapshot_date", F.lit(day))
+        # Looking for hot keys reads and hashes the whole day again, so it is done only if a row could be one.
+        maybe_hot = rows if repeats.get["most"] > joins.MIN_SLICE_ROWS else rows.limit(0)
+        gained = joins.balanced_join(rows, changes.where(change > 0).drop("card_id"), ["digest"], left_keys=maybe_hot)
+        lost = changes.where(change < 0)
+        return gained.distinct().unionByName(lost, allowMissingColumns=True).withColumn("snapshot_date", F.lit(day))
+
+    def _versions(self, days: Sequence[date], row: Column) -> DataFrame:
+        """The distinct rows of each of ``days`` with their ``copies``, which are 0 on the day that the last one went.
+
+        Each has its latest ``change`` and the day ``since`` which that holds. A digest has at most one change per day.
 
-    def _versions(self, days: Sequence[date]) -> DataFrame:
-        """The distinct rows of each of ``days``, with their ``copies``. A digest has at most one stored row per day."""
-        history = Window.partitionBy("digest").orderBy("snapshot_date")
+        Args:
+            row: what to give of a row's columns. It is computed once per stored row, ahead of the shuffle.
+        """
+        history = Window.partitionBy("digest").orderBy("since")
         listed = F.lit(list(days)).cast("array<date>")
-        since, until = F.col("snapshot_date"), F.col("until")
-        holds_on = F.filter(listed, lambda day: (day >= since) & (until.isNull() | (day < until)))
+        since, until = F.col("since"), F.col("until")
+
+        def shows_on(day: Column) -> Column:
+            return (day == since) | ((F.col("copies") > 0) & (day > since) & (until.isNull() | (day < until)))
+
         return (
             self._table.read()
             .where(F.col("snapshot_date") <= max(days, default=None))
+            .select(F.col("snapshot_date").alias("since"), "digest", "card_id", "change", row.alias("row"))
             .select(
-                "snapshot_date",
+                since,
                 "card_id",
+                "change",
                 F.sum("change").over(history).alias("copies"),
-                F.lead("snapshot_date").over(history).alias("until"),
-                F.first(F.struct(*self._columns)).over(history).alias("row"),
+                F.lead(since).over(history).alias("until"),
+                F.first("row").over(history).alias("row"),
             )
-            .where(F.col("copies") > 0)
-            .select(F.explode(holds_on).alias("snapshot_date"), "card_id", "copies", "row")
+            .withColumn("snapshot_date", F.explode(F.filter(listed, shows_on)))
         )
 
-    def _restored(self, days: Sequence[date]) -> DataFrame:
+    def _restored(self, days: Sequence[date], row: Column) -> DataFrame:
         firsts = F.sequence(F.lit(1), "copies", F.lit(_COPIES_AT_ONCE))
         numbers = F.sequence("first", F.least(F.col("first") + _COPIES_AT_ONCE - 1, "copies"))
-        copies = self._versions(days).withColumn("first", F.explode(firsts)).withColumn("copy", F.explode(numbers))
-        return copies.select("snapshot_date", "row.*")
+        present = self._versions(days, row).where(F.col("copies") > 0)
+        copies = present.withColumn("first", F.explode(firsts)).withColumn("copy", F.explode(numbers))
+        return copies.select("snapshot_date", "row")

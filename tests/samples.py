@@ -3,6 +3,7 @@
 import contextlib
 import io
 import json
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +81,18 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return sorted((tuple(row) for row in df.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def counting_passes(df: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """The same rows, and a function that tells how many times they have been read so far."""
+    rows, rows_read = df.count(), df.sparkSession.sparkContext.accumulator(0)
+
+    def pass_on(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return df.coalesce(1).mapInArrow(pass_on, df.schema), lambda: rows_read.value / rows
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     with contextlib.redirect_stdout(io.StringIO()) as printed:
