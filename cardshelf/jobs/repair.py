snapshot_repair: reattach stray translations once

Symptom: A repair scanned the raw translations ten times.
Evidence: Four later steps each ran the reattachment again, at two full scans apiece. The ten scans were 7.9 of the 9.9 million rows read.
Fix: The strays are set aside and reattached once, as scratch tables. One pass over the keys now tells both who owns their images and on which days a card is translated, which leaves four scans.
Effect: at 1 GB of input CPU 574 -> 579 s, shuffle 3.38 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 2.70 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 2042 -> 1996 s, shuffle 20.80 -> 21.16 GB, spill 0.00 -> 0.00 GB, read 25.63 -> 16.45 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 654 -> 654 MB; with hot keys, at 1 GB of input CPU 665 -> 572 s, shuffle 3.32 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 2.64 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -48,9 +48,13 @@ def repair_snapshots(cards: DataFrame, translations: DataFrame, root: str) -> Re
     A card without translations on a day takes those of the day from which its values come.
     """
     clean_cards = _replace(_one_card_per_day(cards), f"{root}/cards")
-    attached = _reattached(translations)
-    owned, strays = attached.dropna(subset="cardid"), attached.where(F.col("cardid").isNull())
-    exceptions = store(_exceptional_days(owned, clean_cards))
+    unowned = store(translations.where(F.col("cardid").isNull()))
+    claims = store(_claims(translations, unowned))
+    reattached = store(_reattached(unowned, claims))
+    adopted, strays = reattached.dropna(subset="cardid"), reattached.where(F.col("cardid").isNull())
+    owned = translations.dropna(subset="cardid").unionByName(adopted)
+    translated = claims.select(_TRANSLATION_OF_DAY).union(adopted.select(_TRANSLATION_OF_DAY))
+    exceptions = store(_exceptional_days(translated, clean_cards))
     affected, ordinary = split_by_keys(owned, exceptions, _TRANSLATION_OF_DAY)
     placed = store(balanced_join(affected, exceptions, _TRANSLATION_OF_DAY, "left"))
     kept = placed.withColumn("snapshot_date", F.explode(F.coalesce("stands_on", F.array("snapshot_date"))))
@@ -109,16 +113,28 @@ def _exceptional_days(translations: DataFrame, clean_cards: DataFrame) -> DataFr
     )
 
 
-def _reattached(translations: DataFrame) -> DataFrame:
-    """Only the rows that share an image with a stray one are shuffled to find its owner."""
-    strays, owned = translations.where(F.col("cardid").isNull()), translations.dropna(subset="cardid")
+def _claims(translations: DataFrame, strays: DataFrame) -> DataFrame:
+    """Each card and day that has translations, with each ``imageurl`` that it shares with a stray one, or else null.
+
+    One pass thus tells both who owns the strays and on which days a card is translated.
+    """
     stray_images = materialize(filter_nonempty(strays).select("imageurl").distinct())
+    images = translations.dropna(subset="cardid").select(*_TRANSLATION_OF_DAY, "imageurl")
+    return (
+        balanced_join(images, stray_images.withColumn("shared", F.lit(True)), ["imageurl"], "left")
+        .select(*_TRANSLATION_OF_DAY, F.when(F.col("shared"), F.col("imageurl")).alias("imageurl"))
+        .distinct()
+    )
+
+
+def _reattached(strays: DataFrame, claims: DataFrame) -> DataFrame:
+    """The stray translations, each with the ``cardid`` of its image if only one card claims that."""
     owners = (
-        balanced_join(owned.select("imageurl", "cardid"), stray_images, ["imageurl"], "left_semi")
+        claims.dropna(subset="imageurl")
         .groupBy("imageurl")
         .agg(F.when(F.min("cardid") == F.max("cardid"), F.min("cardid")).alias("cardid"))
     )
-    return owned.unionByName(balanced_join(strays.drop("cardid"), materialize(owners), ["imageurl"], "left"))
+    return balanced_join(strays.drop("cardid"), materialize(owners), ["imageurl"], "left")
 
 
 def _replace(rows: DataFrame, path: str) -> DataFrame:

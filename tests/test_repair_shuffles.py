@@ -1,4 +1,4 @@
-"""What a repair moves between tasks."""
+"""What a repair reads, and what it moves between tasks."""
 
 import re
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from cardshelf import workspace
 from cardshelf.jobs.repair import repair_snapshots
 from cardshelf.operators.snapshots import dated
-from tests.samples import MONDAY, TUESDAY, WEDNESDAY, on, plan_of, rows_of
+from tests.samples import MONDAY, TUESDAY, WEDNESDAY, counting_passes, on, plan_of, rows_of
 
 
 @pytest.fixture
@@ -45,3 +45,30 @@ def test_translations_are_borrowed_and_quarantined_once(snapshots, tmp_path, con
     ]
     reasons = repaired.quarantined_translations.select("cardid", "reason")
     assert rows_of(reasons) == [(None, "no_cardid"), ("gone", "no_card")]
+
+
+def test_the_raw_translations_are_read_four_times(snapshots, tmp_path):
+    translations, passes = counting_passes(snapshots[1])
+    repair_snapshots(snapshots[0], translations, str(tmp_path))
+    # For the strays, the keys, the rows that move and the rows that stay.
+    assert passes() <= 4
+
+
+def test_strays_with_null_empty_and_repeated_images_are_placed_without_a_broadcast(table, tmp_path, as_if_large):
+    cards = [on(day, id=card) for day in (MONDAY, WEDNESDAY) for card in ("a", "")] + [on(TUESDAY)]
+    images = [on(MONDAY, cardid="a", imageurl=image) for image in ("own", "shared", "", None)]
+    images += [on(MONDAY, cardid="", imageurl="shared"), on(MONDAY, cardid="gone", imageurl="lost")]
+    images += [on(TUESDAY, imageurl=image) for image in ("own", "shared", "lost", "unknown", "", None)]
+    repaired = repair_snapshots(dated(table("cards", cards)), dated(table("translations", images * 2)), str(tmp_path))
+    assert rows_of(repaired.translations.select("snapshot_date", "cardid", "imageurl")) == [
+        (MONDAY, "", "shared"),
+        *((MONDAY, "a", image) for image in (None, "", "own", "shared")),
+        (TUESDAY, "", "shared"),
+        # A card that gets a stray translation borrows none.
+        (TUESDAY, "a", "own"),
+    ]
+    assert rows_of(repaired.quarantined_translations.select("snapshot_date", "cardid", "imageurl", "reason")) == [
+        (MONDAY, "gone", "lost", "no_card"),
+        *((TUESDAY, None, image, "no_cardid") for image in (None, "", "shared", "unknown")),
+        (TUESDAY, "gone", "lost", "no_card"),
+    ]
