@@ -118,9 +118,9 @@ class DifferenceStore:
         Each has its latest ``change`` and the day ``since`` which that holds. A digest has at most one change per day.
 
         Args:
-            row: what to give of a row's columns. It is computed once per stored row, ahead of the shuffle.
+            row: what to give of a row's columns. It is computed once per stored row, not once per day.
         """
-        history = Window.partitionBy("digest").orderBy("since")
+        history = Window.partitionBy("digest").orderBy("snapshot_date")
         listed = F.lit(list(days)).cast("array<date>")
         since, until = F.col("since"), F.col("until")
 
@@ -130,15 +130,16 @@ class DifferenceStore:
         return (
             self._table.read()
             .where(F.col("snapshot_date") <= max(days, default=None))
-            .select(F.col("snapshot_date").alias("since"), "digest", "card_id", "change", row.alias("row"))
             .select(
-                since,
+                F.col("snapshot_date").alias("since"),
                 "card_id",
                 "change",
                 F.sum("change").over(history).alias("copies"),
-                F.lead(since).over(history).alias("until"),
-                F.first("row").over(history).alias("row"),
+                F.lead("snapshot_date").over(history).alias("until"),
+                F.first(F.struct(*self._columns)).over(history).alias("stored"),
             )
+            .select("*", "stored.*")
+            .select(since, until, "card_id", "change", "copies", row.alias("row"))
             .withColumn("snapshot_date", F.explode(F.filter(listed, shows_on)))
         )
 
